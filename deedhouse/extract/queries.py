@@ -1,12 +1,14 @@
 """The extractors, run over all captured pages of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedhouse.extract import pages, residential, results, site
+from deedhouse.operators.details import lacking_site
 from deedhouse.operators.records import accepted
-from deedhouse.schemas import CAPTURED_PAGES, REJECTS, SALE_COLUMNS
+from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, REJECTS, SALE_COLUMNS
 from deedhouse.sources.folders import materialize
-from deedhouse.sources.tables import read_table
+from deedhouse.sources.tables import read_table, read_tables
 from deedhouse.sources.warehouse import trial_warehouse
 
 
@@ -42,3 +44,25 @@ def owner_history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as the text a reader sees."""
     return pages.page_texts(read_table(spark, data_dir, CAPTURED_PAGES))
+
+
+def result_rows_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of every result grid as it stands, headings and links included, for tracing a rejected row."""
+    rows = results.grid_rows(read_table(spark, data_dir, CAPTURED_PAGES))
+    return rows.select("page_id", "row_pos", F.posexplode("cells").alias("cell_pos", "cell_text"))
+
+
+def residential_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every residential page as a row of typed attributes, or as a placeholder if the parcel has no home."""
+    return residential.building_attributes(residential.building_sheets(read_table(spark, data_dir, CAPTURED_PAGES)))
+
+
+def site_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five site fields that the warehouse keeps, from the first usable page of every captured parcel."""
+    return site.first_sites(read_table(spark, data_dir, CAPTURED_PAGES).dropna(subset="parcel_id"))
+
+
+def parcel_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All capture attempts of the parcels that still lack their site details."""
+    captured, parcels = read_tables(spark, data_dir, CAPTURED_PAGES, DIM_PARCEL)
+    return pages.pages_of(captured, lacking_site(parcels)).select("page_id", "parcel_id", "page_kind", "url", "captured_at")

@@ -99,3 +99,9 @@ def one_per_sale(
 def with_parcel_key(rows: DataFrame, parcels: DataFrame) -> DataFrame:
     """Add the surrogate key `id` of each row's parcel. Rows of unknown parcels drop out."""
     return rows.join(parcels.select("parcel_id", "id"), "parcel_id")
+
+
+def stored_sale_dates(facts: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The distinct `parcel_id` and `sales_date` of the dated facts."""
+    dates = facts.where(F.col("sales_date").isNotNull()).select("id", "sales_date")
+    return dates.join(parcels, "id").select("parcel_id", "sales_date").distinct()

@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 from datetime import date, timedelta
 from string import ascii_lowercase
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,36 +15,50 @@ from deedhouse.functions.values import to_iso_date
 DEFAULT_SEARCH_DAYS = 365
 
 
+def on_street(street: str) -> Column:
+    """Whether a sale's street starts with the text, in any case. No character is a wildcard."""
+    return F.lower(street_of(F.col("property_address"))).startswith(F.lower(F.lit(street)))
+
+
 @dataclass(frozen=True)
-class StreetSearch:
-    """Sales on streets that start with `street`, in any case, from `start` to `end` inclusive."""
+class Period:
+    """The days from `start` to `end`, both included."""
 
-    street: str
     start: date
     end: date
 
     @classmethod
-    def parse(
-        cls, street: str, start: str | None = None, end: str | None = None, today: date | None = None
-    ) -> "StreetSearch":
-        """Read a search as a user types it. Each missing date has its own default: a year ago, and today."""
-        if not street:
-            raise ValueError("a search needs the start of a street name")
+    def parse(cls, start: str | None = None, end: str | None = None, today: date | None = None) -> Self:
+        """Read yyyy-MM-dd dates. Each missing one has its own default: 365 days ago, and today."""
         today = today or date.today()
         return cls(
-            street,
             today - timedelta(days=DEFAULT_SEARCH_DAYS) if start is None else _iso_day(start),
             today if end is None else _iso_day(end),
         )
 
-    def on_street(self) -> Column:
-        return F.lower(street_of(F.col("property_address"))).startswith(F.lower(F.lit(self.street)))
-
-    def in_period(self) -> Column:
+    def matches(self) -> Column:
         return F.col("sales_date").between(self.start, self.end)
 
+
+@dataclass(frozen=True)
+class StreetSearch:
+    """The sales of a period on streets that start with `street`."""
+
+    street: str
+    period: Period
+
+    @classmethod
+    def parse(cls, street: str, start: str | None = None, end: str | None = None, today: date | None = None) -> Self:
+        """Read a search as a user types it. Raises `ValueError` for an empty street or an unreadable date."""
+        if not street:
+            raise ValueError("a search needs the start of a street name")
+        return cls(street, Period.parse(start, end, today))
+
     def matches(self) -> Column:
-        return self.in_period() & self.on_street()
+        return self.period.matches() & on_street(self.street)
+
+    def __str__(self) -> str:
+        return f"streets starting with {self.street!r} from {self.period.start} to {self.period.end}"
 
 
 @dataclass(frozen=True)
@@ -61,8 +76,8 @@ class Backfill:
             raise ValueError(f"{self.first_year} to {self.last_year} is no ascending range of years")
 
     def matches(self) -> Column:
-        in_years = F.col("sales_date").between(date(self.first_year, 1, 1), date(self.last_year, 12, 31))
-        return in_years & street_initial(F.col("property_address")).isNotNull()
+        years = Period(date(self.first_year, 1, 1), date(self.last_year, 12, 31))
+        return years.matches() & street_initial(F.col("property_address")).isNotNull()
 
     def precedence(self) -> list[Column]:
         """Sort keys that stand for running the slices in turn: newest year first, then by letter."""

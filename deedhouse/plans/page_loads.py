@@ -38,7 +38,7 @@ def load_street(
         staged = _load_matches(transaction, pages, search.matches(), _PAGE_ORDER, options or LoadOptions())
         export_sales(staged, csv_destination)
     n_found = staged.count()
-    log.info("found %d rows on streets starting with %r from %s to %s", n_found, search.street, search.start, search.end)
+    log.info("found %d rows on %s", n_found, search)
     return n_found
 
 

@@ -1,10 +1,11 @@
 """Spark settings that the jobs are designed for, and running independent Spark actions side by side."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -30,3 +31,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need not have the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -61,14 +61,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table, and read that in their own session or in `spark`.
 
     This cuts the lineage in a way that outlives any executor, and shows the planner the true size of the rows.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
