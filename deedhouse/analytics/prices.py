@@ -39,21 +39,23 @@ def yearly_change(facts: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def trailing_prices(facts: DataFrame, parcels: DataFrame, months: int = 12) -> DataFrame:
     """Each municipality's home prices over a moving window, for every month from its first sale to its last."""
-    keys = ["municipality", "sale_month"]
-    amount = F.col("sales_amount")
-    tally = priced_sales(facts, homes(parcels)).groupBy(*keys, amount).count()
-    in_windows = tally.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).withColumn(
-        "sale_month", F.add_months("sale_month", "age")
+    keys, amount = ["municipality", "month_no"], F.col("sales_amount")
+    sales = priced_sales(facts, homes(parcels)).withColumn("month_no", F.col("sale_year") * 12 + F.month("sales_date") - 1)
+    tally = sales.groupBy(*keys, amount).count()
+    trailing = summarize(tally, keys, amount, totals={"total": amount}, weight="count", periods=months)
+
+    monthly = tally.groupBy(*keys).agg(F.sum("count").alias("n_month"))
+    series = monthly.groupBy("municipality").agg(
+        F.sequence(F.min("month_no"), F.max("month_no")).alias("all_months"),
+        F.map_from_entries(F.collect_list(F.struct("month_no", "n_month"))).alias("counts"),
+    )
+    calendar = series.withColumn("month_no", F.explode("all_months")).select(
+        *keys, F.coalesce(F.try_element_at("counts", "month_no"), F.lit(0)).alias("n_month")
     )
-    totals = {"total": amount, "n_month": (F.col("age") == 0).cast("int")}
-    trailing = summarize(in_windows, keys, amount, totals, weight="count")
-
-    every_month = F.sequence(F.min("sale_month"), F.max("sale_month"), F.expr("INTERVAL 1 MONTH"))
-    spans = tally.groupBy("municipality").agg(every_month.alias("months"))
-    calendar = spans.select("municipality", F.explode("months").alias("sale_month"))
     return join_groups(calendar, trailing, keys, "left").select(
-        *keys,
-        F.coalesce("n_month", F.lit(0)).alias("n_month"),
+        "municipality",
+        F.expr("make_date(month_no div 12, month_no % 12 + 1, 1)").alias("sale_month"),
+        "n_month",
         F.coalesce("n_values", F.lit(0)).alias("n_trailing"),
         (F.col("total").cast("double") / F.col("n_values")).alias("trailing_mean"),
         _median_as("trailing_median"),
@@ -130,7 +132,7 @@ def outliers(facts: DataFrame, parcels: DataFrame, factor: int = 3, min_peers: i
 def priced_sales(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     """The priced facts of the given parcels, with the parcel's columns, the `sale_year` and the `sale_month`."""
     calendar = {"sale_year": F.year("sales_date"), "sale_month": F.trunc("sales_date", "month")}
-    return priced(facts).join(parcels, "id").withColumns(calendar)
+    return join_groups(priced(facts), parcels, ["id"]).withColumns(calendar)
 
 
 def _median_amounts(sales: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.functions.values import CUT_OFF_MARKER, NOMINAL_PRICE, is_cut_off
 from deedhouse.operators.facts import priced, top_amounts
+from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.history import check_history
 from deedhouse.operators.records import accepted
 from deedhouse.operators.sales import with_parcel_key
@@ -16,7 +17,7 @@ def history_against_facts(history: DataFrame, parcels: DataFrame, facts: DataFra
         F.min_by("sales_amount", "src_seq").alias("history_amount")
     )
     listed = with_parcel_key(first_prices, parcels).withColumn("is_listed", F.lit(True))
-    stored = top_amounts(facts.join(listed, "id", "left_semi")).withColumn("is_stored", F.lit(True))
+    stored = top_amounts(facts).join(listed.select("id"), "id", "left_semi").withColumn("is_stored", F.lit(True))
     status = (
         F.when(F.col("is_stored").isNull(), "history_only")
         .when(F.col("is_listed").isNull(), "fact_only")
@@ -39,9 +40,10 @@ def recovered_amounts(amount_errors: DataFrame, history: DataFrame) -> DataFrame
     known_digits = F.when(is_cut_off(amount), F.regexp_replace(F.substring_index(amount, CUT_OFF_MARKER, 1), r"\D", ""))
     cut_off = amount_errors.select(*day, amount).distinct().withColumn("digits", known_digits)
 
-    prices = _dated_entries(history).where(amount > NOMINAL_PRICE).join(amount_errors, day, "left_semi")
+    prices = _dated_entries(history).where(amount > NOMINAL_PRICE).select(*day, amount)
+    of_interest = join_groups(prices, amount_errors.select(*day).distinct(), day, "left_semi").distinct()
     dollars = F.floor(amount).cast("string")
-    lengths = prices.select(*day, amount).distinct().withColumn("n", F.explode(F.sequence(F.lit(1), F.length(dollars))))
+    lengths = of_interest.withColumn("n", F.explode(F.sequence(F.lit(1), F.length(dollars))))
     fitting = lengths.groupBy(*day, F.left(dollars, F.col("n")).alias("digits")).agg(
         F.count("*").alias("n_candidates"), F.when(F.count("*") == 1, F.max(amount)).alias("recovered_amount")
     )

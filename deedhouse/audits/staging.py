@@ -17,8 +17,9 @@ def sale_outcomes(staged: DataFrame, parcels: DataFrame, facts: DataFrame) -> Da
     row = ["src_seq", "batch_id", "parcel_id"]
     unfit = staged.select(*row, sales.sale_problem().alias("outcome")).where(F.col("outcome").isNotNull())
 
-    sale = ["parcel_id", "sales_date", "undated"]
-    loadable = sales.loadable_sales(staged).select(*row, "sales_date", sales.undated_identity().alias("undated"))
+    sale = ["parcel_id", "sales_date", "sales_amount", "owner_name"]
+    if_undated = [F.when(F.col("sales_date").isNull(), F.col(name)).alias(name) for name in sale[2:]]
+    loadable = sales.loadable_sales(staged).select(*row, "sales_date", *if_undated)
     stored = sales.stored_sale_dates(facts, parcels).withColumn("is_stored", F.lit(True))
     firsts = loadable.groupBy(*sale).agg(F.min("src_seq").alias("first_seq"))
     verdicts = firsts.join(stored, ["parcel_id", "sales_date"], "left")

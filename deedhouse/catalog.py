@@ -1,4 +1,4 @@
-"""The queries that run over a data folder, by name."""
+"""The library's queries and tables, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedhouse.schemas import LOADED_FILES, REJECTS, WAREHOUSE_TABLES, Table
+from deedhouse.streaming.pages import CAPTURE_BURSTS, SALE_PAGE_MATCHES, SEEN_PAGES, SEEN_SALES
+from deedhouse.streaming.sales import CURRENT_OWNERS, DISTINCT_SALES, LOAD_QUALITY, MONTHLY_TOTALS
+
 _PACKAGES = ("plans", "sources", "extract", "operators", "audits", "analytics", "matching", "models", "streaming")
 
 
@@ -20,3 +24,11 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def stored_tables() -> dict[str, Table]:
+    """Every table that a warehouse can hold."""
+    of_sale_streams = (DISTINCT_SALES, MONTHLY_TOTALS, LOAD_QUALITY, CURRENT_OWNERS)
+    of_page_streams = (CAPTURE_BURSTS, SALE_PAGE_MATCHES, SEEN_SALES, SEEN_PAGES)
+    tables = (*WAREHOUSE_TABLES, REJECTS, LOADED_FILES, *of_sale_streams, *of_page_streams)
+    return {table.name: table for table in tables}

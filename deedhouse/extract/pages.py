@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.functions.html import visible_text, without_hidden_markup
+from deedhouse.operators.grouping import join_groups
 
 
 def captures_of_kind(pages: DataFrame, page_kind: str) -> DataFrame:
@@ -14,7 +15,7 @@ def captures_of_kind(pages: DataFrame, page_kind: str) -> DataFrame:
 
 def pages_of(pages: DataFrame, parcels: DataFrame) -> DataFrame:
     """The pages of a work list of parcels. Apply it before extracting, so that no other page is parsed."""
-    return pages.join(parcels.select("parcel_id"), "parcel_id", "left_semi")
+    return join_groups(pages.dropna(subset="parcel_id"), parcels.select("parcel_id"), ["parcel_id"], "left_semi")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from deedhouse.operators.details import lacking_site
 from deedhouse.operators.records import accepted
 from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, REJECTS, SALE_COLUMNS
 from deedhouse.sources.folders import materialize
-from deedhouse.sources.tables import read_table, read_tables
-from deedhouse.sources.warehouse import trial_warehouse
+from deedhouse.sources.tables import read_table, read_tables, trial_warehouse
 
 
 def result_pages_extract(spark: SparkSession, data_dir: str) -> DataFrame:

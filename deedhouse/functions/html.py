@@ -18,19 +18,28 @@ _SPACE_CODE_POINTS = (0x09, 0x0A, 0x0D, 0xA0)
 _NAME = r"[a-z][^\s/>]*+"
 _NAME_END = r"(?=[\s/>])"
 _SAME_NAME = r"\k<tag>"
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_OTHER_ATTRIBUTES = rf"(?>\s*+[^\s=>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?)*?\s*+"
+_ATTRIBUTE = r"""\s*+[^\s=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?"""
 # Tags that enclose nothing, and row groups, which a browser adds and a raw capture may lack.
 _NO_LEVEL = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr|tbody|thead|tfoot"
 
-_COMMENT = r"<!--.*?(?:-->|\z)"
-_SCRIPT_OR_STYLE = rf"<(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>|\z)"
-_UP_TO_BRACKETED_VALUE = r"""(?:<[a-z]|\G(?<=["']))(?:[^<>=]++|=\s*+(?:"[^"<>]*+"|'[^'<>]*+'|(?!["'])))*+"""
+_HARMLESS_VALUE = r"""=\s*+(?:"[^"<>]*+"|'[^'<>]*+'|(?!["'])[^\s<>]*+)"""
+_PLAIN_WORDS = r"\A(?:[^<&\s\u00a0]++(?: (?!\z))?)*+\z"
+
+# These three follow an opening angle bracket. Matching that bracket first, once for all, is several times faster.
+_COMMENT = r"!--.*?(?:-->|\z)"
+_SCRIPT_OR_STYLE = rf"(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>|\z)"
+_TAG_WITH_BRACKETED_VALUE = (
+    rf"(?=[a-z][^<>=]*+(?:{_HARMLESS_VALUE}[^<>=]*+)*+=)(?<=(<))({_NAME})"
+    rf"(?:(\s++id\s*+{_HARMLESS_VALUE})|(\s++class\s*+{_HARMLESS_VALUE})|{_ATTRIBUTE})*+\s*+(>)"
+)
 
 
 def without_hidden_markup(html: Column) -> Column:
-    """Drop whatever could be mistaken for a tag: comments, scripts, styles and attribute values with angle brackets."""
-    return F.regexp_replace(html, rf"(?is){_COMMENT}|{_SCRIPT_OR_STYLE}|({_UP_TO_BRACKETED_VALUE})=\s*+{_QUOTED}", "$2")
+    """Drop whatever could be mistaken for a tag.
+
+    Comments, scripts and styles vanish, and a tag with an angle bracket in an attribute keeps only its id and class.
+    """
+    return F.regexp_replace(html, f"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_TAG_WITH_BRACKETED_VALUE})", "$2$3$4$5$6")
 
 
 def elements_named(html: Column, tag: str) -> Column:
@@ -41,7 +50,7 @@ def elements_named(html: Column, tag: str) -> Column:
 def elements_of_class(html: Column, class_name: str) -> Column:
     """The contents of all elements that have the class, in page order."""
     name = _literal(class_name)
-    in_quotes = [rf"{quote}(?:[^{quote}]*\s)?{name}(?=[\s{quote}])" for quote in "\"'"]
+    in_quotes = [rf"{quote}\s*+(?>[^\s{quote}]++\s++)*?{name}(?=[\s{quote}])" for quote in "\"'"]
     opening = _opening_with("class", "|".join([*in_quotes, rf"{name}(?=[\s>])"]))
     return F.regexp_extract_all(html, F.lit(f"(?i){opening}(?=({_content(_SAME_NAME)}))"), 2)
 
@@ -63,15 +72,21 @@ def element_at_path(html: Column, root_id: str, path: Sequence[str]) -> Column:
 
 def row_cells(row: Column) -> Column:
     """The visible texts of a table row's data cells."""
-    return F.transform(elements_named(row, "td"), visible_text)
+    return visible_texts(elements_named(row, "td"))
+
+
+def visible_texts(elements: Column) -> Column:
+    """The `visible_text` of each element in an array. Most cells are plain words already, and skip the work."""
+    return F.transform(elements, lambda html: F.when(html.rlike(_PLAIN_WORDS), html).otherwise(visible_text(html)))
 
 
 def visible_text(html: Column) -> Column:
     """Trimmed, non-empty lines joined by LF. Row ends and `<br>` break the line; cell ends are spaces."""
-    text = F.regexp_replace(html, rf"(?i)[\t\r\n\u00a0]|</t[dh]{_NAME_END}[^>]*+>", " ")
+    text = F.regexp_replace(html, r"[\t\r\n ]", " ")
+    text = F.regexp_replace(text, rf"(?i)</t[dh]{_NAME_END}[^>]*+>", " ")
     text = F.regexp_replace(text, rf"(?i)<(?:/?br|/tr){_NAME_END}[^>]*+>", "\n")
-    text = F.regexp_replace(text, r"(?i)<(?:/?[a-z]|[!?])[^>]*+>", "")
-    text = F.regexp_replace(_decode_entities(text), r" *+(\n)[ \n]*+|( ) ++", "$1$2")
+    text = F.regexp_replace(text, r"<[a-zA-Z/!?][^>]*+>", "")
+    text = F.regexp_replace(_decode_entities(text), r"(?=[ \n]{2})(?: *+(\n)[ \n]*+|( ) ++)", "$1$2")
     return F.btrim(text, F.lit(" \n"))
 
 
@@ -84,7 +99,7 @@ def _opening(tag: str) -> str:
 
 
 def _opening_with(attribute: str, value: str, tag: str = _NAME) -> str:
-    return rf"<(?<tag>{tag})(?=\s){_OTHER_ATTRIBUTES}{attribute}\s*+=\s*+(?:{value})[^>]*+>"
+    return rf"<(?<tag>{tag})(?=\s)(?>{_ATTRIBUTE})*?\s*+{attribute}\s*+=\s*+(?:{value})[^>]*+>"
 
 
 def _opening_with_id(element_id: str, tag: str = _NAME) -> str:

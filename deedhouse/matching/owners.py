@@ -87,12 +87,16 @@ def _slips_for_frequent_names(usage: DataFrame) -> DataFrame:
 
     def without_one_character(names: DataFrame) -> DataFrame:
         at = F.explode(F.sequence(F.lit(1), F.length("key") + 1))
-        return names.withColumn("at", at).select("key", "n_days", F.overlay("key", F.lit(""), "at", 1).alias("stem"))
+        return names.withColumn("at", at).withColumn("stem", F.xxhash64(F.overlay("key", F.lit(""), "at", 1)))
+
+    frequent = usage.where(F.col("n_days") >= FREQUENT_DAYS)
+    longest = frequent.agg(F.max(F.length("key"))).scalar()
+    rare = usage.where((F.col("n_days") <= RARE_DAYS) & (F.length("key") <= longest + 1))
 
-    frequent = without_one_character(usage.where(F.col("n_days") >= FREQUENT_DAYS)).withColumnRenamed("key", "meant")
     likeliest = [-F.col("n_days"), "meant"]
-    rare = without_one_character(usage.where(F.col("n_days") <= RARE_DAYS)).drop("n_days")
-    slips = rare.join(materialize(first_per_key(frequent, ["stem"], likeliest)), "stem")
+    meanings = without_one_character(frequent).select("stem", F.col("key").alias("meant"), "n_days")
+    best_meanings = materialize(first_per_key(meanings, ["stem"], likeliest))
+    slips = without_one_character(rare).select("stem", "key").join(best_meanings, "stem")
     return first_per_key(slips, ["key"], likeliest).select("key", "meant")
 
 

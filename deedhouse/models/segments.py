@@ -23,7 +23,8 @@ def segment_homes(details: DataFrame, n_segments: int = 6, seed: int = 1) -> Dat
     if kinds.isEmpty():
         return homes.withColumn("segment", F.lit(0))
     point = _standardized(kinds, [F.log("area"), *[F.col(name).cast("double") for name in _MEASURES[1:]]])
-    k_means = KMeans(k=n_segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01)
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=n_segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01, solver="row")
     model = k_means.fit(kinds.withColumn("features", point))
     return model.transform(homes.withColumn("features", point)).drop("features")
 

@@ -36,7 +36,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         roots = passes.pop().join(later, "leader", "left").withColumn("leader", F.coalesce("root", "leader")).drop("root")
     roots = materialize(roots)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_groups(roots, components, ["leader"]).select("node", "n_links", "component", "size")
+    return roots.join(materialize(components), "leader").select("node", "n_links", "component", "size")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

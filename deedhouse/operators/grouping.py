@@ -22,24 +22,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to figures of their group, a null key being a group like any other.
 
-    Use it for every join back to an aggregate. A plain equality would reuse the aggregate's partitioning, and
-    adaptive execution cannot split the hot key of such a join; null-safe keys get a shuffle that it can split.
+    Use it also for a hot key whenever an aggregate or another join on that key comes just before or after. A plain
+    equality would share their shuffle, which adaptive execution does not split; null-safe keys get one that it does.
     """
     renamed = {key: f"group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key is not stored. A key containing a null never counts as stored.
-
-    An anti-join can only broadcast its right side, so it would shuffle all stored keys for the smallest batch.
-    Narrowing them to the batch's keys first lets Spark scan the stored table in place whenever the batch is small.
-    """
-    clashes = stored.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
-    return batch.join(clashes, list(keys), "left_anti")
-
-
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[name for name in rows.columns if name not in keys])
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from deedhouse.operators.grouping import join_groups
 
-# A band spans about 0.025% of its values. All amounts up to a billion dollars fit in 85,000 bands.
-_BANDS_PER_E_FOLD = 4096
+# Bands per factor of e. A band of 0.8% has room for only so many distinct amounts or areas; nothing limits the
+# distinct ratios in a band, so theirs span 0.025%.
+_BANDS_FOR_EXACT_NUMBERS = 128
+_BANDS_FOR_RATIOS = 4096
 
 
 def summarize(
@@ -22,51 +24,73 @@ def summarize(
     value: Column,
     totals: Mapping[str, Column] | None = None,
     weight: str | None = None,
+    periods: int = 1,
 ) -> DataFrame:
     """One row per group with `n_values`, `minimum`, `maximum` and the exact `median` of the non-null values.
 
     Null keys form groups, and a group without values is kept with a null median. `totals` names further expressions
     to sum over each group's rows in the same pass. `weight` names a column that tells how many rows a row stands for.
+    With several `periods`, the last key numbers periods of time, and a group takes in the periods before its own.
     """
     totals = totals or {}
-    addends = [addend.alias(name) for name, addend in totals.items()]
-    tally = (
-        rows.groupBy(*keys, value.alias("value"), *addends)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("copies"))
-        .withColumn("band", F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_E_FOLD))
+    tally = rows.groupBy(*keys, value.alias("value"), *[addend.alias(name) for name, addend in totals.items()]).agg(
+        (F.sum(weight) if weight else F.count("*")).alias("copies")
     )
-    middle = _middle_bands(tally, keys, list(totals))
-    near_middle = join_groups(tally.select(*keys, "band", "value", "copies"), middle, [*keys, "band"])
+    fineness = _BANDS_FOR_RATIOS if dict(tally.dtypes)["value"] == "double" else _BANDS_FOR_EXACT_NUMBERS
+    tally = tally.withColumn("band", F.floor(F.signum("value") * F.log1p(F.abs("value")) * fineness))
+
+    bands = _count_bands(tally, keys, list(totals), periods)
+    near_middle = _values_in(_middle_bands(bands, keys, list(totals)), tally, keys, periods)
 
     so_far = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = near_middle.withColumn("last_rank", F.min("n_below").over(so_far) + F.sum("copies").over(so_far))
     lower, upper = (F.min(F.when(F.col("last_rank") >= rank, F.col("value"))) for rank in _middle_ranks())
-    return ranked.groupBy(*keys, "n_values", "minimum", "maximum", *totals).agg(((lower + upper) / 2).alias("median"))
+    return ranked.groupBy(*keys, *_combined(list(totals))).agg(((lower + upper) / 2).alias("median"))
+
+
+def _combined(totals: Sequence[str]) -> dict[str, Column]:
+    """How the figures of parts give those of the whole."""
+    return {"minimum": F.min("minimum"), "maximum": F.max("maximum"), **{n: F.sum(n) for n in ("n_values", *totals)}}
 
 
 def _middle_ranks() -> tuple[Column, Column]:
     return F.expr("(n_values + 1) div 2"), F.expr("n_values div 2 + 1")
 
 
-def _middle_bands(tally: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+def _count_bands(tally: DataFrame, keys: Sequence[str], totals: Sequence[str], periods: int) -> DataFrame:
+    figures = {
+        "minimum": F.col("value"),
+        "maximum": F.col("value"),
+        "n_values": F.when(F.col("value").isNotNull(), F.col("copies")).otherwise(0),
+        **{name: F.col(name) * F.col("copies") for name in totals},
+    }
+    combined = [figure.alias(name) for name, figure in _combined(totals).items()]
+    bands = tally.withColumns(figures).groupBy(*keys, "band").agg(*combined)
+    if periods == 1:
+        return bands
+    own_and_later = F.explode(F.sequence(keys[-1], F.col(keys[-1]) + (periods - 1)))
+    return bands.withColumn(keys[-1], own_and_later).groupBy(*keys, "band").agg(*combined)
+
+
+def _middle_bands(bands: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """The one or two bands that hold a group's middle values, each with the figures of the whole group."""
-    bands = tally.groupBy(*keys, "band").agg(
-        F.sum(F.when(F.col("value").isNotNull(), F.col("copies")).otherwise(0)).alias("size"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-        *[F.sum(F.col(name) * F.col("copies")).alias(name) for name in totals],
-    )
     in_order = Window.partitionBy(*keys).orderBy("band")
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = bands.select(
         *keys,
         "band",
-        "size",
-        (F.sum("size").over(in_order) - F.col("size")).alias("n_below"),
-        F.sum("size").over(group).alias("n_values"),
-        F.min("minimum").over(group).alias("minimum"),
-        F.max("maximum").over(group).alias("maximum"),
-        *[F.sum(name).over(group).alias(name) for name in totals],
+        F.sum("n_values").over(in_order).alias("n_through"),
+        (F.sum("n_values").over(in_order) - F.col("n_values")).alias("n_below"),
+        *[figure.over(group).alias(name) for name, figure in _combined(totals).items()],
     )
     lower, upper = _middle_ranks()
-    return placed.where((F.col("n_below") < upper) & (F.col("n_below") + F.col("size") >= lower))
+    return placed.where((F.col("n_below") < upper) & (F.col("n_through") >= lower))
+
+
+def _values_in(bands: DataFrame, tally: DataFrame, keys: Sequence[str], periods: int) -> DataFrame:
+    values = tally.select(*keys, "band", "value", "copies")
+    if periods == 1:
+        return join_groups(values, bands, [*keys, "band"])
+    *others, period = keys
+    covering = bands.withColumn("covered", F.explode(F.sequence(F.col(period) - (periods - 1), period)))
+    return join_groups(values.withColumnRenamed(period, "covered"), covering, [*others, "covered", "band"])

@@ -80,8 +80,12 @@ SELECT * EXCLUDE (batch_id, scraped_at) REPLACE (nullif({AMOUNT}, 1) AS sales_am
 FROM sales_upload WHERE length(parcel_id) <= 11 AND {AMOUNT} IS NOT NULL"""
 
 SALES_KEY_LOOKUP = f"""
+SELECT src_seq, id, sales_date, sales_amount, owner_name
+FROM ({VALID_AMOUNT_FILTER}) JOIN dim_parcel USING (parcel_id)"""
+
+FACT_SALES_MERGE = f"""
 SELECT id, sales_date, sales_amount, owner_name
-FROM ({distinct_sales("FROM sales_upload", "src_seq")}) JOIN dim_parcel USING (parcel_id)"""
+FROM ({unstored(distinct_sales("FROM sales_upload", "src_seq"))}) JOIN dim_parcel USING (parcel_id)"""
 
 SALE_HISTORY_TYPING = f"""
 SELECT src_seq, sale_date, sale_price, sales_date, sales_amount, problem FROM ({checked_history("FROM stg_sale_history")})"""

@@ -33,10 +33,15 @@ def valid_amount_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct staged sales of stored parcels in the shape of facts, whether or not they are stored already."""
+    """The loadable staged sales of stored parcels, with the surrogate key in place of the parcel id."""
     staged, parcels = read_tables(spark, data_dir, SALES_UPLOAD, DIM_PARCEL)
-    distinct_sales = sales.one_per_sale(sales.loadable_sales(staged), ["src_seq"])
-    return sales.with_parcel_key(distinct_sales, parcels).select(*FACT_SALES.columns)
+    return sales.with_parcel_key(sales.loadable_sales(staged), parcels).select("src_seq", *FACT_SALES.columns)
+
+
+def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that the staged sales would add to the parcels that are stored already."""
+    keyed, facts = sales_key_lookup(spark, data_dir), read_table(spark, data_dir, FACT_SALES)
+    return sales.unseen_sales(keyed, facts, ["src_seq"])
 
 
 def sale_history_typing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def check_sale_fields(records: DataFrame, raw: Column) -> DataFrame:
         .when(F.col("parcel_id").isNull() | F.col("tax_map_id").isNull(), "missing_id")
         .when(F.col("date_text").isNotNull() & F.col("sales_date").isNull(), "bad_date")
     )
-    checked = typed.withColumn("problem", problem)
+    checked = typed.withColumn("problem", computed_once(problem))
     return checked.withColumn("raw", F.when(F.col("problem").isNotNull(), raw)).drop("fields")
 
 

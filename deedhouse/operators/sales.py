@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.functions.parcels import cut_parcel_id, cut_tax_map_id, land_use_subtype, land_use_type, parcel_id_fits
 from deedhouse.functions.values import is_cut_off, market_price, to_dollars
+from deedhouse.operators.facts import dated
 from deedhouse.operators.grouping import first_per_key
 from deedhouse.operators.numbering import with_new_keys
 from deedhouse.operators.records import rejected
@@ -75,25 +76,22 @@ def rejected_sales(staged: DataFrame) -> DataFrame:
     return rejected(checked, SALES_UPLOAD.name, "src_seq", F.to_json(F.struct(*SALE_COLUMNS)))
 
 
-def undated_identity(*scope: str) -> Column:
-    """What tells a parcel's undated sales apart: amount and owner, within the `scope` columns. Null if dated."""
-    return F.when(F.col("sales_date").isNull(), F.struct("sales_amount", "owner_name", *scope))
-
-
-def one_per_sale(
-    sales: DataFrame, precedence: Sequence[Column | str], undated_scope: Sequence[str] = ()
+def unseen_sales(
+    keyed: DataFrame, facts: DataFrame, precedence: Sequence[Column | str], undated_scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The first row per parcel and date, and of undated rows the first per parcel, amount and owner."""
-    slim = sales.select(
-        "parcel_id",
-        "sales_date",
-        "sales_amount",
-        "owner_name",
-        *[column for column in FACT_SALES.lineage if column in sales.columns],
-        undated_identity(*undated_scope).alias("undated"),
-        F.struct(*precedence).alias("precedence"),
-    )
-    return first_per_key(slim, ["parcel_id", "sales_date", "undated"], ["precedence"]).drop("undated", "precedence")
+    """The facts that typed sales with a parcel key add.
+
+    Of dated sales that is the first per parcel and date, unless the date is stored. Undated sales conflict with
+    nothing stored, and are added once per parcel, amount, owner and value of the `undated_scope` columns.
+    """
+    lineage = [column for column in FACT_SALES.lineage if column in keyed.columns]
+    slim = keyed.select(*FACT_SALES.columns, *lineage, F.struct(*precedence).alias("precedence"))
+    day = ["id", "sales_date"]
+    stored_days = dated(facts).select(*day).distinct()
+    new_days = first_per_key(dated(slim), day, ["precedence"]).join(stored_days, day, "left_anti")
+    undated = slim.where(F.col("sales_date").isNull())
+    distinct_undated = first_per_key(undated, ["id", "sales_amount", "owner_name", *undated_scope], ["precedence"])
+    return new_days.unionByName(distinct_undated).drop("precedence")
 
 
 def with_parcel_key(rows: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -103,5 +101,4 @@ def with_parcel_key(rows: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def stored_sale_dates(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     """The distinct `parcel_id` and `sales_date` of the dated facts."""
-    dates = facts.where(F.col("sales_date").isNotNull()).select("id", "sales_date")
-    return dates.join(parcels, "id").select("parcel_id", "sales_date").distinct()
+    return dated(facts).join(parcels, "id").select("parcel_id", "sales_date").distinct()

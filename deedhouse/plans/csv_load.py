@@ -17,6 +17,8 @@ from deedhouse.sources.warehouse import Transaction, Warehouse, new_job_name
 
 log = logging.getLogger(__name__)
 
+# The most files whose paths are broadcast to the tasks that read them.
+BROADCAST_FILES = 200_000
 # Within a file the record with the smallest fields wins, so the outcome does not depend on how the file is sorted.
 _FIELD_ORDER = tuple("date_text" if column == "sales_date" else column for column in SALE_COLUMNS)
 
@@ -35,7 +37,8 @@ def load_csv_folder(spark: SparkSession, folder: str, location: str, options: Lo
     if not n_files:
         return 0
 
-    records = folder_records(spark, folder).join(files, "file_name").drop("file_name")
+    file_ids = F.broadcast(files) if n_files <= BROADCAST_FILES else files.hint("shuffle_hash")
+    records = folder_records(spark, folder).join(file_ids, "file_name").drop("file_name")
     checked = materialize(check_csv_records(records))
     with warehouse.transaction(new_job_name("csv-load")) as transaction:
         transaction.append(LOADED_FILES, files)

@@ -29,8 +29,8 @@ from deedhouse.schemas import (
     Table,
 )
 from deedhouse.sources.folders import scratch_path
-from deedhouse.sources.tables import read_table
-from deedhouse.sources.warehouse import Warehouse, trial_warehouse
+from deedhouse.sources.tables import read_table, trial_warehouse
+from deedhouse.sources.warehouse import Warehouse
 
 # Trial runs have a fixed name and clock, so that they are repeatable.
 TRIAL = "trial"
@@ -60,7 +60,7 @@ def dim_parcel_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unseen parcels of the staged sales, and return the whole dimension."""
     warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL)
     with warehouse.transaction(TRIAL) as transaction:
-        sales_load.add_parcels(transaction, read_table(spark, data_dir, SALES_UPLOAD), TRIAL_OPTIONS.loaded_at)
+        sales_load.Batch(transaction, read_table(spark, data_dir, SALES_UPLOAD)).add_parcels(TRIAL_OPTIONS.loaded_at)
     return _with_is_new(warehouse, DIM_PARCEL)
 
 

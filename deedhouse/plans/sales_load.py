@@ -6,18 +6,21 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from deedhouse.functions.parcels import cut_parcel_id
 from deedhouse.operators import sales
-from deedhouse.operators.grouping import not_yet_stored
+from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.numbering import highest
 from deedhouse.schemas import AMOUNT_ERRORS, DIM_PARCEL, FACT_SALES, REJECTS, RESIDENTIAL_DETAILS
 from deedhouse.session import side_by_side
-from deedhouse.sources.folders import materialize
 from deedhouse.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 STAGING_ORDER = ("src_seq",)
+# The most rows of a batch whose parcel ids are broadcast. Ids are cut to size first, so this is about 25 MB.
+BROADCAST_ROWS = 500_000
 
 
 class RejectedRowsError(ValueError):
@@ -32,6 +35,46 @@ class LoadOptions:
     strict: bool = False
 
 
+class Batch:
+    """Staged rows on their way into the dimension and the facts. `precedence` decides between rows that conflict.
+
+    A small batch is broadcast to the stored tables, which are then only scanned, however large they are. A large
+    one is joined with them by a shuffle.
+    """
+
+    def __init__(self, transaction: Transaction, staged: DataFrame, precedence: Sequence[Column | str] = STAGING_ORDER):
+        self._transaction = transaction
+        self._staged = staged
+        self._precedence = precedence
+        self._is_small = staged.count() <= BROADCAST_ROWS
+
+    def add_parcels(self, loaded_at: datetime) -> None:
+        """Add the staged parcels that the dimension lacks.
+
+        New keys lie above every id in any table, so that a new parcel never inherits orphaned sales or details.
+        """
+        staged = self._staged.withColumn("parcel_id", cut_parcel_id(F.col("parcel_id")))
+        unknown = join_groups(staged, self._parcel_keys(), ["parcel_id"], "left_anti")
+        unseen = sales.listed_parcels(unknown, self._precedence)
+        last_id = highest("id", *map(self._transaction.read, (DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS)))
+        self._transaction.append(DIM_PARCEL, sales.as_new_parcels(unseen, last_id, loaded_at))
+
+    def add_facts(self, typed: DataFrame, undated_scope: Sequence[str] = ()) -> None:
+        """Add the unseen sales of known parcels. `typed` holds those of the batch's rows that can become facts."""
+        parcels, facts = self._parcel_keys(), self._transaction.read(FACT_SALES)
+        if self._is_small:
+            facts = facts.join(parcels, "id", "left_semi")
+        keyed = sales.with_parcel_key(typed, parcels)
+        self._transaction.append(FACT_SALES, sales.unseen_sales(keyed, facts, self._precedence, undated_scope))
+
+    def _parcel_keys(self) -> DataFrame:
+        parcels = self._transaction.read(DIM_PARCEL).select("parcel_id", "id")
+        if not self._is_small:
+            return parcels
+        mentioned = self._staged.select(cut_parcel_id(F.col("parcel_id")).alias("parcel_id"))
+        return F.broadcast(parcels.join(F.broadcast(mentioned), "parcel_id", "left_semi"))
+
+
 def already_ran(warehouse: Warehouse, job: str) -> bool:
     finished = warehouse.has_finished(job)
     if finished:
@@ -65,12 +108,12 @@ def merge_sales(
     if options.strict and (reject := rejects.first()):
         raise RejectedRowsError(f"{reject.reason} in {reject.source} {reject.source_id}: {reject.raw}")
 
-    batch = ["batch_id"] if separate_batches else []
-    order = [*batch, *precedence]
+    by_batch = ["batch_id"] if separate_batches else []
+    batch = Batch(transaction, staged, [*by_batch, *precedence])
 
     def add_parcels_and_their_sales() -> None:
-        add_parcels(transaction, staged, options.loaded_at, order)
-        add_facts(transaction, sales.one_per_sale(sales.loadable_sales(staged), order, undated_scope=batch))
+        batch.add_parcels(options.loaded_at)
+        batch.add_facts(sales.loadable_sales(staged), undated_scope=by_batch)
 
     side_by_side(
         transaction.spark,
@@ -80,24 +123,5 @@ def merge_sales(
     )
 
 
-def add_parcels(
-    transaction: Transaction, staged: DataFrame, loaded_at: datetime, precedence: Sequence[Column | str] = STAGING_ORDER
-) -> None:
-    """Add the staged parcels that the dimension lacks.
-
-    New keys lie above every id in any table, so that a new parcel never inherits orphaned sales or details.
-    """
-    listed = sales.listed_parcels(staged, precedence)
-    unseen = not_yet_stored(listed, transaction.read(DIM_PARCEL), ["parcel_id"])
-    last_id = highest("id", *map(transaction.read, (DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS)))
-    transaction.append(DIM_PARCEL, sales.as_new_parcels(unseen, last_id, loaded_at))
-
-
-def add_facts(transaction: Transaction, distinct_sales: DataFrame) -> None:
-    """Add the sales of known parcels whose parcel and date are not stored. Undated sales never conflict."""
-    keyed = materialize(sales.with_parcel_key(distinct_sales, transaction.read(DIM_PARCEL)).drop("parcel_id"))
-    transaction.append(FACT_SALES, not_yet_stored(keyed, transaction.read(FACT_SALES), ["id", "sales_date"]))
-
-
 def quarantine_cut_off_amounts(transaction: Transaction, staged: DataFrame) -> None:
     transaction.append(AMOUNT_ERRORS, sales.cut_off_sales(staged))

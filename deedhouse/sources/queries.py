@@ -11,8 +11,7 @@ from deedhouse.schemas import DIM_PARCEL, FACT_SALES, REJECTS, SALE_COLUMNS, SAL
 from deedhouse.sources import csv_files
 from deedhouse.sources.database import Database
 from deedhouse.sources.folders import materialize, scratch_path
-from deedhouse.sources.tables import read_table
-from deedhouse.sources.warehouse import trial_warehouse
+from deedhouse.sources.tables import read_table, trial_warehouse
 
 
 def sales_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.schemas import CAPTURED_PAGES, SALES_FILES, Table
+from deedhouse.sources.folders import scratch_path
+from deedhouse.sources.warehouse import Warehouse, new_job_name
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -22,12 +24,30 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return rows
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Tables of a data folder. The location of a warehouse serves too; they are then all read as of one version."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists():
+        return list(map(warehouse.snapshot().read, tables))
+    return [read_parquet(spark, table_path(data_dir, table), table) for table in tables]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, table), table)
+    return read_tables(spark, data_dir, table)[0]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
+def attach_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
+    """Make tables of a data folder part of a warehouse without copying them."""
+    with warehouse.transaction(new_job_name("attach")) as transaction:
+        for table in tables:
+            transaction.attach(table, table_path(data_dir, table))
+
+
+def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+    """A scratch warehouse that starts from tables of a data folder, to see what a job would do to them."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    attach_tables(warehouse, data_dir, *tables)
+    return warehouse
 
 
 def stream_parquet(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.operators.grouping import join_groups
 from deedhouse.schemas import Table, ddl
-from deedhouse.sources.folders import Folder, scratch_path
-from deedhouse.sources.tables import table_path
+from deedhouse.sources.folders import Folder
 
 _VERSION_FILE = "_versions/{:012d}.json"
 # Readers merge a table's folders of updated rows, so beyond this many they are folded into one.
@@ -147,6 +146,9 @@ class Warehouse:
         self._folder = Folder(spark, location)
         self.location = self._folder.uri
 
+    def exists(self) -> bool:
+        return self._folder.has(_VERSION_FILE.format(1))
+
     def snapshot(self) -> Snapshot:
         """The newest version. Read several tables from one snapshot to see them in step with each other."""
         return Snapshot(self.spark, self._folder)
@@ -170,15 +172,6 @@ def new_job_name(purpose: str) -> str:
     return f"{purpose}-{uuid4().hex[:12]}"
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A scratch warehouse that starts from tables of a data folder, to see what a job would do to them."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    with warehouse.transaction("attach") as transaction:
-        for table in tables:
-            transaction.attach(table, table_path(data_dir, table))
-    return warehouse
-
-
 def _conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     present = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(*[f"CAST({present.get(name, 'NULL')} AS {kind}) `{name}`" for name, kind in types.items()])

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.plans.queries import TRIAL_OPTIONS, added_facts
 from deedhouse.schemas import AMOUNT_ERRORS, CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, SALES_UPLOAD, SITE_ATTRIBUTES
-from deedhouse.sources.tables import stream_table
-from deedhouse.sources.warehouse import trial_warehouse
+from deedhouse.sources.tables import stream_table, trial_warehouse
 from deedhouse.streaming import pages, sales
 
 

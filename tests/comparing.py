@@ -15,13 +15,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Names, types and rows must agree. Row order does not matter, and doubles may differ in their last digits."""
+def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Names, types and rows must agree, in any row order and with doubles rounded. Returns the number of rows."""
     actual, expected = _in_utc(result.toArrow()), _in_utc(run_sql(sql, data_dir))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_agree, actual_row, expected_row)), f"{actual_row} != {expected_row}"
+    return actual.num_rows
 
 
 def _in_utc(table: pa.Table) -> pa.Table:
