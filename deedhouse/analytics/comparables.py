@@ -2,31 +2,26 @@
 
 The search is exact, yet never pairs all sales of a market and never holds a whole market in one task. A market is
 cut into bands of floor area with a bounded number of sales, and each band is sent the few sales from outside it that
-could still be among the nearest. Within a band, sorted arrays are searched outwards from each sale's own area.
+could still be among the nearest.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedhouse.analytics.band_search import search_band
 from deedhouse.operators.facts import measured, priced, top_amounts
 from deedhouse.operators.grouping import join_groups
 from deedhouse.schemas import MONEY
-from deedhouse.session import ship_by_value
 from deedhouse.sources.folders import materialize
 
-ship_by_value(__name__)
-
 SALES_PER_TASK = 500_000
 
 _MARKET = ["municipality", "style"]
 _TILE = [*_MARKET, "band", "salt"]
-_RESULT = f"id bigint, sales_date date, comp_rank int, comp_id bigint, comp_date date, comp_amount {MONEY}, area_gap int"
-# More than any floor area, which has at most nine digits.
-_BEYOND_ANY_AREA = 10**9
-# How many shelves are looked at in one vectorised step, which bounds a task's memory.
-_PROBES_PER_STEP = 1_000_000
+_RESULT = (
+    f"id bigint, sales_date date, comp_rank int, comp_id bigint, comp_date date, comp_amount {MONEY}, area_gap int"
+)
 
 
 def comparables(
@@ -37,7 +32,7 @@ def comparables(
     within_days: int = 365,
     sales_per_task: int = SALES_PER_TASK,
 ) -> DataFrame:
-    """The `top` earlier sales of other parcels for each home sale: by closest area, then latest date, then lowest id."""
+    """The `top` earlier sales of other parcels for each home sale: by closest area, latest date, then lowest id."""
     homes = parcels.join(measured(details), "id").select("id", *_MARKET, "area").dropna(subset=_MARKET)
     sales = materialize(top_amounts(priced(facts)).join(homes, "id"))
     bands = materialize(_area_bands(sales, sales_per_task))
@@ -49,7 +44,7 @@ def comparables(
     offers = join_groups(_offers_by_band(banded, top), tiles, [*_MARKET, "band"])
 
     def search(tile_subjects: pa.Table, tile_offers: pa.Table) -> pa.Table:
-        return _search_tile(tile_subjects, tile_offers, top, within_days)
+        return search_band(tile_subjects, tile_offers, top, within_days)
 
     # Both sides stem from the same sales, and a cogroup can only tell their columns apart if one side's are new.
     columns = [*_TILE, "id", "sales_date", "area"]
@@ -90,99 +85,3 @@ def _offers_by_band(banded: DataFrame, top: int) -> DataFrame:
     )
     bands = F.explode(F.sequence("from_band", "to_band"))
     return reach.select(*_MARKET, bands.alias("band"), "id", "sales_date", "area", "sales_amount")
-
-
-class _Sales:
-    """The columns of some sales as integer arrays."""
-
-    def __init__(self, table: pa.Table):
-        self.id = table["id"].to_numpy()
-        self.day = table["sales_date"].cast(pa.int32()).to_numpy().astype(np.int64)
-        self.area = table["area"].to_numpy().astype(np.int64)
-
-
-class _Shelves:
-    """Offers arranged for searching.
-
-    Time is cut into periods as long as the look-back, and an offer is filed under its own period and the next, so a
-    subject finds all it needs under one period. A shelf holds the offers of one period and area, best first.
-    """
-
-    def __init__(self, offers: _Sales, within_days: int):
-        self.offers, self.within_days = offers, within_days
-        offer = np.tile(np.arange(len(offers.id)), 2)
-        period = np.concatenate([offers.day // within_days, offers.day // within_days + 1])
-        self.labels, shelf = np.unique(period * _BEYOND_ANY_AREA + offers.area[offer], return_inverse=True)
-        places = self._place(shelf, period, offers.day[offer])
-        order = np.lexsort((offers.id[offer], places))
-        self.places, self.offer = places[order], offer[order]
-
-    def nearest(self, subjects: _Sales, asking: np.ndarray, width: int, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """Look `width` shelves to either side for the `asking` subjects.
-
-        Returns rows of subject, offer and rank for those whose answer no further shelf can change, and the others.
-        """
-        day, area = subjects.day[asking, None], subjects.area[asking, None]
-        period = day // self.within_days
-        shelf = np.searchsorted(self.labels, period * _BEYOND_ANY_AREA + area) + np.arange(-width - 1, width + 2)
-        shelf_period, shelf_area = np.divmod(self.labels.take(shelf, mode="clip"), _BEYOND_ANY_AREA)
-        exists = (shelf >= 0) & (shelf < len(self.labels)) & (shelf_period == period)
-        unseen_gap = np.where(exists, np.abs(shelf_area - area), _BEYOND_ANY_AREA)[:, [0, -1]].min(axis=1)
-        exists[:, [0, -1]] = False
-
-        start = np.searchsorted(self.places, self._place(shelf, period, day - 1), "left")
-        end = np.searchsorted(self.places, self._place(shelf, period, day - self.within_days), "right")
-        stocked = exists & (end > start)
-        asker, offer = self._best_on_shelves(stocked.nonzero()[0], start[stocked], end[stocked], subjects.id[asking], top)
-
-        gap = np.abs(self.offers.area[offer] - area[asker, 0])
-        order = np.lexsort((self.offers.id[offer], -self.offers.day[offer], gap, asker))
-        asker, offer, gap = asker[order], offer[order], gap[order]
-        rank = np.arange(len(asker)) - np.searchsorted(asker, asker) + 1
-        settled = unseen_gap == _BEYOND_ANY_AREA
-        settled[asker[(rank == top) & (gap < unseen_gap[asker])]] = True
-        return np.column_stack([asking[asker], offer, rank])[settled[asker] & (rank <= top)], asking[~settled]
-
-    def _place(self, shelf: np.ndarray, period: np.ndarray, day: np.ndarray) -> np.ndarray:
-        """A number that sorts by shelf and then by latest day."""
-        days_to_period_end = (period + 1) * self.within_days - 1 - day
-        return shelf * 2 * self.within_days + days_to_period_end
-
-    def _best_on_shelves(
-        self, asker: np.ndarray, at: np.ndarray, end: np.ndarray, own_ids: np.ndarray, top: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Walk all the stretches of shelves in step, taking from each the first `top` offers of other parcels."""
-        askers, offers = [asker[:0]], [at[:0]]
-        wanted = np.full(len(asker), top)
-        while len(asker):
-            is_other = self.offers.id[self.offer[at]] != own_ids[asker]
-            askers.append(asker[is_other])
-            offers.append(self.offer[at[is_other]])
-            wanted = wanted - is_other
-            goes_on = (wanted > 0) & (at + 1 < end)
-            asker, at, end, wanted = asker[goes_on], at[goes_on] + 1, end[goes_on], wanted[goes_on]
-        return np.concatenate(askers), np.concatenate(offers)
-
-
-def _search_tile(subject_table: pa.Table, offer_table: pa.Table, top: int, within_days: int) -> pa.Table:
-    subjects, offers = _Sales(subject_table), _Sales(offer_table)
-    shelves = _Shelves(offers, within_days)
-    answers = [np.empty((0, 3), dtype=np.int64)]
-    unsettled, width = np.arange(subject_table.num_rows), 1
-    while len(unsettled):
-        n_steps = 2 * width * len(unsettled) // _PROBES_PER_STEP + 1
-        found, left = zip(*[shelves.nearest(subjects, asking, width, top) for asking in np.array_split(unsettled, n_steps)])
-        answers.extend(found)
-        unsettled, width = np.concatenate(left), width * 8
-    subject, offer, rank = np.concatenate(answers).T
-    return pa.table(
-        {
-            "id": subject_table["id"].take(subject),
-            "sales_date": subject_table["sales_date"].take(subject),
-            "comp_rank": rank.astype(np.int32),
-            "comp_id": offer_table["id"].take(offer),
-            "comp_date": offer_table["sales_date"].take(offer),
-            "comp_amount": offer_table["sales_amount"].take(offer),
-            "area_gap": np.abs(offers.area[offer] - subjects.area[subject]).astype(np.int32),
-        }
-    )

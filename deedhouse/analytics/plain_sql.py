@@ -11,7 +11,8 @@ SELECT *, CAST(sales_amount AS DOUBLE) AS amount, CAST(year(sales_date) AS INTEG
 FROM fact_sales JOIN dim_parcel USING (id) WHERE sales_date IS NOT NULL AND sales_amount > 0"""
 
 MONTHLY_PRICE_TREND = f"""
-SELECT municipality, land_use_type, sale_month, count(*) AS n_sales, CAST(sum(sales_amount) AS DECIMAL(29,2)) AS total_amount,
+SELECT municipality, land_use_type, sale_month, count(*) AS n_sales,
+       CAST(sum(sales_amount) AS DECIMAL(29,2)) AS total_amount,
        min(sales_amount) AS min_amount, max(sales_amount) AS max_amount, median(amount) AS median_amount
 FROM ({PRICED_SALES}) GROUP BY ALL"""
 
@@ -21,14 +22,16 @@ WITH years AS (
     FROM ({PRICED_SALES}) WHERE land_use_type = 'R' GROUP BY ALL)
 SELECT y.*, p.median_amount AS prior_median, y.median_amount / p.median_amount AS price_ratio,
        CAST(rank() OVER (PARTITION BY y.sale_year ORDER BY y.median_amount DESC) AS INTEGER) AS price_rank
-FROM years y LEFT JOIN years p ON p.school_district IS NOT DISTINCT FROM y.school_district AND p.sale_year = y.sale_year - 1"""
+FROM years y LEFT JOIN years p
+    ON p.school_district IS NOT DISTINCT FROM y.school_district AND p.sale_year = y.sale_year - 1"""
 
 TRAILING_YEAR_PRICES = f"""
 WITH sales AS (FROM ({PRICED_SALES}) WHERE land_use_type = 'R'),
 months AS (
     SELECT municipality, CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE) AS sale_month
     FROM (SELECT municipality, min(sale_month) AS first_month, max(sale_month) AS last_month FROM sales GROUP BY ALL))
-SELECT m.municipality, m.sale_month, count(*) FILTER (s.sale_month = m.sale_month) AS n_month, count(amount) AS n_trailing,
+SELECT m.municipality, m.sale_month, count(*) FILTER (s.sale_month = m.sale_month) AS n_month,
+       count(amount) AS n_trailing,
        avg(amount) AS trailing_mean, median(amount) AS trailing_median
 FROM months m LEFT JOIN sales s ON s.municipality IS NOT DISTINCT FROM m.municipality
     AND s.sale_month BETWEEN m.sale_month - INTERVAL 11 MONTH AND m.sale_month
@@ -42,13 +45,15 @@ WHERE area IS NOT NULL GROUP BY ALL"""
 
 SEASONAL_PROFILE = f"""
 WITH sales AS (
-    SELECT *, amount / median(amount) OVER (PARTITION BY land_use_type, sale_year) AS relative_price FROM ({PRICED_SALES})),
+    SELECT *, amount / median(amount) OVER (PARTITION BY land_use_type, sale_year) AS relative_price
+    FROM ({PRICED_SALES})),
 months AS (
     SELECT *, CAST(unnest(range(1, 13)) AS INTEGER) AS month_of_year
     FROM (SELECT land_use_type, count(*) AS n_type FROM sales GROUP BY ALL))
 SELECT m.land_use_type, month_of_year, count(amount) AS n_sales, count(amount) / max(n_type) AS sales_share,
        median(relative_price) AS price_factor
-FROM months m LEFT JOIN sales s ON s.land_use_type IS NOT DISTINCT FROM m.land_use_type AND month(sales_date) = month_of_year
+FROM months m LEFT JOIN sales s
+    ON s.land_use_type IS NOT DISTINCT FROM m.land_use_type AND month(sales_date) = month_of_year
 GROUP BY 1, 2"""
 
 TOP_STREETS = f"""
@@ -103,13 +108,16 @@ FROM ({TOP_AMOUNTS}) WHERE sales_amount > 0 WINDOW later AS (PARTITION BY id ORD
 
 REPEAT_SALE_PAIRS = f"""
 SELECT *, CAST(sell_date - buy_date AS INTEGER) AS days_held, CAST(sell_amount - buy_amount AS DECIMAL(19,2)) AS gain,
-       ln(CAST(sell_amount AS DOUBLE) / CAST(buy_amount AS DOUBLE)) * 365.25 / (sell_date - buy_date) AS annual_log_return
+       ln(CAST(sell_amount AS DOUBLE) / CAST(buy_amount AS DOUBLE)) * 365.25 / (sell_date - buy_date)
+           AS annual_log_return
 FROM ({_PURCHASES}) WHERE sell_date IS NOT NULL"""
 
 QUICK_RESALE_RATES = f"""
-SELECT municipality, CAST(year(buy_date) AS INTEGER) AS purchase_year, count(*) AS n_purchases, count(gain) AS n_flipped,
+SELECT municipality, CAST(year(buy_date) AS INTEGER) AS purchase_year, count(*) AS n_purchases,
+       count(gain) AS n_flipped,
        count(gain) / count(*) AS flip_share, median(gain) AS median_gain
-FROM (SELECT *, if(sell_date - buy_date <= 365, CAST(sell_amount - buy_amount AS DOUBLE), NULL) AS gain FROM ({_PURCHASES}))
+FROM (SELECT *, if(sell_date - buy_date <= 365, CAST(sell_amount - buy_amount AS DOUBLE), NULL) AS gain
+      FROM ({_PURCHASES}))
 JOIN dim_parcel USING (id) GROUP BY ALL"""
 
 HOLDING_TIME_SURVIVAL = """
@@ -122,7 +130,8 @@ ended AS (
            count(*) AS n_ended, count(sold_on) AS n_sold FROM holdings GROUP BY ALL)
 SELECT *, product(1 - n_sold / n_at_risk) OVER (PARTITION BY land_use_subtype ORDER BY years_held) AS survival
 FROM (SELECT land_use_subtype, years_held,
-             CAST(sum(n_ended) OVER (PARTITION BY land_use_subtype ORDER BY years_held DESC) AS BIGINT) AS n_at_risk, n_sold
+             CAST(sum(n_ended) OVER (PARTITION BY land_use_subtype ORDER BY years_held DESC) AS BIGINT) AS n_at_risk,
+             n_sold
       FROM ended)"""
 
 PARCEL_PROFILE = f"""
@@ -149,7 +158,8 @@ WITH held AS (
     SELECT as_of_year, id, last("owner" ORDER BY sales_date) AS "owner"
     FROM (SELECT *, CAST(unnest(range(greatest(year(sales_date), 1985), 2025)) AS INTEGER) AS as_of_year FROM ({DEEDS}))
     GROUP BY 1, 2)
-SELECT as_of_year, CAST(row_number() OVER (PARTITION BY as_of_year ORDER BY n_parcels DESC, "owner") AS INTEGER) AS owner_rank,
+SELECT as_of_year,
+       CAST(row_number() OVER (PARTITION BY as_of_year ORDER BY n_parcels DESC, "owner") AS INTEGER) AS owner_rank,
        "owner", n_parcels, n_parcels / sum(n_parcels) OVER (PARTITION BY as_of_year) AS parcel_share
 FROM (SELECT as_of_year, "owner", count(*) AS n_parcels FROM held WHERE "owner" IS NOT NULL GROUP BY ALL)
 QUALIFY owner_rank <= 20"""
@@ -164,7 +174,8 @@ HOUSING_STOCK_PROFILE = f"""
 SELECT municipality,
        TRY_CAST(regexp_extract(year_built_effective_year, '^[1-9][0-9]{{3}}') AS INTEGER) // 10 * 10 AS decade_built,
        count(*) AS n_homes, median({floor_area()}) AS median_area, avg(bed_rooms) AS mean_bed_rooms,
-       avg(full_baths) AS mean_full_baths, count(*) FILTER (regexp_full_match(remodeled_year, '[0-9]{{4}}')) AS n_remodeled
+       avg(full_baths) AS mean_full_baths,
+       count(*) FILTER (regexp_full_match(remodeled_year, '[0-9]{{4}}')) AS n_remodeled
 FROM dim_parcel_residential_details JOIN dim_parcel USING (id)
 WHERE {" OR ".join(f'"{column}" IS NOT NULL' for column in BUILDING_TYPES)} GROUP BY ALL"""
 

@@ -40,7 +40,8 @@ def yearly_change(facts: DataFrame, parcels: DataFrame) -> DataFrame:
 def trailing_prices(facts: DataFrame, parcels: DataFrame, months: int = 12) -> DataFrame:
     """Each municipality's home prices over a moving window, for every month from its first sale to its last."""
     keys, amount = ["municipality", "month_no"], F.col("sales_amount")
-    sales = priced_sales(facts, homes(parcels)).withColumn("month_no", F.col("sale_year") * 12 + F.month("sales_date") - 1)
+    month_no = F.year("sales_date") * 12 + F.month("sales_date") - 1
+    sales = priced_sales(facts, homes(parcels)).withColumn("month_no", month_no)
     tally = sales.groupBy(*keys, amount).count()
     trailing = summarize(tally, keys, amount, totals={"total": amount}, weight="count", periods=months)
 

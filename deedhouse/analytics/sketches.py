@@ -12,9 +12,12 @@ from deedhouse.operators.facts import dated
 # A quantile's rank is off by at most 0.1% of the group, and a distinct count by about 1%.
 _QUANTILE_ACCURACY = 1000
 _HLL_LOG_REGISTERS = 13
+_SKETCH_MERGERS = 1000
 
 
-def price_quantiles(facts: DataFrame, parcels: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def price_quantiles(
+    facts: DataFrame, parcels: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90)
+) -> DataFrame:
     """The spread of prices in each municipality and year, one row per percentile."""
     keys = ["municipality", "sale_year"]
     fractions = [percentile / 100 for percentile in percentiles]
@@ -32,7 +35,7 @@ def distinct_buyers(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     The facts are sketched once, by municipality and year. The coarser levels are unions of those sketches.
     """
     keys = ["municipality", "sale_year"]
-    sales = dated(facts).select("id", F.year("sales_date").alias("sale_year"), owner_of(F.col("owner_name")).alias("buyer"))
+    sales = dated(facts).withColumns({"sale_year": F.year("sales_date"), "buyer": owner_of(F.col("owner_name"))})
     finest = sales.dropna(subset="buyer").join(parcels, "id").groupBy(*keys).agg(
         F.count("*").alias("n_sales"), F.hll_sketch_agg("buyer", _HLL_LOG_REGISTERS).alias("buyers")
     )
@@ -49,17 +52,20 @@ def frequent_keys(
 ) -> DataFrame:
     """The values that hold at least `min_share` of the rows, and perhaps some that come within a fifth of it.
 
-    A frequent-items sketch tracks enough values to count each within a tenth of `min_share` of the rows.
+    A frequent-items sketch tracks enough values to count each within a tenth of `min_share` of the rows. The tasks'
+    sketches are merged in two levels, so that no one task has to read them all.
     """
-    n_candidates, n_tracked = int(1.25 / min_share) + 1, int(35 / min_share)
-    tops = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(n_candidates), F.lit(n_tracked)).alias("top"),
-        )
-        for name in columns
-    ]
-    sketched = staged.agg(F.count("*").alias("n_rows"), F.array(*tops).alias("tops"))
-    candidates = sketched.select("n_rows", F.inline("tops")).select("n_rows", "column_name", F.inline("top"))
+    n_candidates, n_tracked = F.lit(int(1.25 / min_share) + 1), F.lit(int(35 / min_share))
+    values = staged.unpivot([], list(columns), "column_name", "value")
+    assigned = values.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+    merged_once = assigned.groupBy("column_name", "merger").agg(
+        F.count("*").alias("n_rows"),
+        F.call_function("approx_top_k_accumulate", F.col("value"), n_tracked).alias("sketch"),
+    )
+    merged = merged_once.groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked).alias("sketch"),
+    )
+    candidates = merged.select("*", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), n_candidates)))
     frequent = candidates.where(F.col("item").isNotNull() & (F.col("count") >= 0.9 * min_share * F.col("n_rows")))
     return frequent.select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))

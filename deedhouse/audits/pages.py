@@ -9,7 +9,7 @@ from deedhouse.schemas import BUILDING_ATTRIBUTES, STAGED_SITE_FIELDS
 
 
 def label_usage(pages: DataFrame) -> DataFrame:
-    """One row per label that residential pages show or should show. A renamed label turns up as a new, unexpected one."""
+    """One row per label that residential pages show or should show. A renamed label turns up as an unexpected one."""
     values = labelled_values(building_sheets(pages)).where(F.col("label") != "")
     per_value = values.groupBy("label", "label_value").agg(
         F.count("*").alias("n"), F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen")
@@ -23,7 +23,8 @@ def label_usage(pages: DataFrame) -> DataFrame:
     )
     labels = F.lit([attribute.label for attribute in BUILDING_ATTRIBUTES])
     expected = pages.sparkSession.tvf.explode(labels).toDF("label").withColumn("is_expected", F.lit(True))
-    return expected.join(seen, "label", "full").fillna({"is_expected": False, "n_pages": 0, "n_empty": 0, "n_values": 0})
+    compared = expected.join(seen, "label", "full")
+    return compared.fillna({"is_expected": False, "n_pages": 0, "n_empty": 0, "n_values": 0})
 
 
 def disagreeing_captures(pages: DataFrame) -> DataFrame:

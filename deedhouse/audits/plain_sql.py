@@ -28,7 +28,7 @@ _RULES = [
     ("dim_parcel", "id", "unique", "count(id) OVER (PARTITION BY id) > 1"),
     ("dim_parcel", "parcel_id", "unique", "count(parcel_id) OVER (PARTITION BY parcel_id) > 1"),
     ("dim_parcel_residential_details", "id", "unique", "count(id) OVER (PARTITION BY id) > 1"),
-    ("fact_sales", "id,sales_date", "unique", "id IS NOT NULL AND count(sales_date) OVER (PARTITION BY id, sales_date) > 1"),
+    ("fact_sales", "id,sales_date", "unique", "count(sales_date) OVER (PARTITION BY id, sales_date) > 1"),
 ]
 CONSTRAINT_CHECK = "\nUNION ALL\n".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) FILTER (broken) AS n_rows
@@ -63,7 +63,8 @@ WITH judged AS (
         WHEN EXISTS (SELECT 1 FROM fact_sales f JOIN dim_parcel p USING (id)
                      WHERE p.parcel_id = s.parcel_id AND f.sales_date = s.sales_date) THEN 'already_stored' END AS fate
     FROM sales_upload s)
-SELECT src_seq, batch_id, parcel_id, coalesce(fate, if(row_number() OVER same_sale = 1, 'loaded', 'duplicate')) AS outcome
+SELECT src_seq, batch_id, parcel_id, coalesce(fate, if(row_number() OVER same_sale = 1, 'loaded', 'duplicate'))
+    AS outcome
 FROM judged
 WINDOW same_sale AS (PARTITION BY fate, parcel_id, sales_date, if(sales_date IS NULL, amount, NULL),
                                   if(sales_date IS NULL, owner_name, NULL) ORDER BY src_seq)"""
@@ -92,7 +93,8 @@ WITH bounds AS (
     SELECT *, if(start_date IS NULL, requested_on - 365, {iso_date("start_date")}) AS first_day,
               if(end_date IS NULL, requested_on, {iso_date("end_date")}) AS last_day FROM street_searches),
 searches AS (
-    SELECT *, coalesce(street_name, '') <> '' AND first_day IS NOT NULL AND last_day IS NOT NULL AS is_valid FROM bounds),
+    SELECT *, coalesce(street_name, '') <> '' AND first_day IS NOT NULL AND last_day IS NOT NULL AS is_valid
+    FROM bounds),
 sales AS MATERIALIZED (SELECT parcel_id, sales_date, lower({street()}) AS street FROM sales_upload)
 SELECT search_id, is_valid, if(is_valid, first_day, NULL) AS range_start, if(is_valid, last_day, NULL) AS range_end,
        if(is_valid, count(parcel_id), NULL) AS n_rows, if(is_valid, count(DISTINCT parcel_id), NULL) AS n_parcels,
@@ -143,7 +145,8 @@ SELECT label, bool_or(e.label IS NOT NULL) AS is_expected, count(page_id) AS n_p
        count(*) FILTER (label_value = '') AS n_empty, count(DISTINCT nullif(label_value, '')) AS n_values,
        min(captured_at) AS first_seen, max(captured_at) AS last_seen
 FROM ({DATALET_EXTRACT}) JOIN captured_pages USING (page_id)
-FULL JOIN (VALUES {", ".join(f"({quoted(attribute.label)})" for attribute in BUILDING_ATTRIBUTES)}) e(label) USING (label)
+FULL JOIN (VALUES {", ".join(f"({quoted(attribute.label)})" for attribute in BUILDING_ATTRIBUTES)}) e(label)
+    USING (label)
 WHERE label <> '' GROUP BY 1"""
 
 RECAPTURE_DIFFERENCES = f"""

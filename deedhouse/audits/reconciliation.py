@@ -9,6 +9,7 @@ from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.history import check_history
 from deedhouse.operators.records import accepted
 from deedhouse.operators.sales import with_parcel_key
+from deedhouse.schemas import FACT_SALES
 
 
 def history_against_facts(history: DataFrame, parcels: DataFrame, facts: DataFrame) -> DataFrame:
@@ -52,10 +53,13 @@ def recovered_amounts(amount_errors: DataFrame, history: DataFrame) -> DataFrame
 
 def double_recordings(facts: DataFrame, within_days: int = 14) -> DataFrame:
     """Sales that repeat the parcel, price and buyer of one a few days earlier, which the table's key cannot catch."""
-    deal = ["id", "sales_amount", "owner_name"]
-    distinct = priced(facts).dropna(subset="owner_name").select("id", "sales_date", "sales_amount", "owner_name").distinct()
-    paired = distinct.withColumn("earlier_date", F.lag("sales_date").over(Window.partitionBy(*deal).orderBy("sales_date")))
-    return paired.withColumn("days_apart", F.datediff("sales_date", "earlier_date")).where(F.col("days_apart") <= within_days)
+    recordings = priced(facts).dropna(subset="owner_name").select(*FACT_SALES.columns).distinct()
+    same_deal = Window.partitionBy("id", "sales_amount", "owner_name").orderBy("sales_date")
+    return (
+        recordings.withColumn("earlier_date", F.lag("sales_date").over(same_deal))
+        .withColumn("days_apart", F.datediff("sales_date", "earlier_date"))
+        .where(F.col("days_apart") <= within_days)
+    )
 
 
 def _dated_entries(history: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def site_worklist(parcels: DataFrame, site_staging: DataFrame) -> DataFrame:
 
 
 def backlog(parcels: DataFrame, details: DataFrame, site_staging: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per kind of detail: how many parcels are pending, and whether their page is captured, failed or untried."""
+    """One row per kind of detail: how many parcels are pending, with a captured page, failed attempts or none."""
     n_parcels = parcels.agg(F.count("*")).scalar()
     buildings = _backlog_of("residential", lacking_building(parcels, details), pages, n_parcels)
     return buildings.unionByName(_backlog_of("site", unstaged_sites(parcels, site_staging), pages, n_parcels))

@@ -60,7 +60,7 @@ def _check(args: Namespace) -> None:
     if args.run is _load_street:
         StreetSearch.parse(args.street, args.start, args.end)
     elif args.run is _backfill:
-        Backfill(args.first_year, args.last_year)
+        Backfill(args.first_year, args.last_year, args.initials)
     elif args.run is _stream and len(args.folders) != len(tables := STREAMS[args.name][1]):
         raise ValueError(f"{args.name} reads one folder each of: {', '.join(table.name for table in tables)}")
     elif args.run is _query and args.name not in find_queries():
@@ -96,8 +96,8 @@ def _load_street(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the sales of a range of years from captured result pages."""
-    years = args.first_year, args.last_year
-    backfill_years(_warehouse(spark, args), _pages(spark, args), *years, _job(args), LoadOptions(strict=args.strict))
+    warehouse, pages, options = _warehouse(spark, args), _pages(spark, args), LoadOptions(strict=args.strict)
+    backfill_years(warehouse, pages, args.first_year, args.last_year, _job(args), options, args.initials)
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
@@ -210,6 +210,7 @@ def _build_parser() -> ArgumentParser:
     backfill = add(_backfill, "pages", "--job", "--strict")
     backfill.add_argument("first_year", type=int)
     backfill.add_argument("last_year", type=int)
+    backfill.add_argument("--initials", default=Backfill.initials, help="the first characters of the streets to load")
 
     add(_enrich, "pages", "--job").add_argument("--kind", choices=DETAIL_KINDS, help="by default both")
     add(_refresh, "staged", "pages", "--job", "--strict")

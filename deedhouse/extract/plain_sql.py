@@ -1,4 +1,4 @@
-"""The extractors as plain DuckDB SQL. These statements know only flat tables, which is what the county's site serves."""
+"""The extractors as plain DuckDB SQL. These statements know only the flat tables that the county's site serves."""
 
 from deedhouse.functions.plain_sql import cells, fraction, integer, markup, quoted, table_rows, visible
 from deedhouse.operators.plain_sql import SALE, checked_records
@@ -26,7 +26,8 @@ def _site_field(label: str) -> str:
 
 
 PAGE_VISIBLE_TEXT = f"""
-SELECT *, CAST(CASE WHEN visible_text = '' THEN 0 ELSE len(string_split(visible_text, chr(10))) END AS INTEGER) AS n_lines
+SELECT *, CAST(CASE WHEN visible_text = '' THEN 0 ELSE len(string_split(visible_text, chr(10))) END AS INTEGER)
+    AS n_lines
 FROM (SELECT page_id, page_kind, CASE WHEN html IS NOT NULL THEN {visible(markup())} END AS visible_text
       FROM captured_pages)"""
 
@@ -64,7 +65,8 @@ _NUMERIC_LABELS = ", ".join(
 RESIDENTIAL_VALUE_REJECTS = f"""
 SELECT page_id, parcel_id, column_name, label_value AS raw_value
 FROM ({DATALET_EXTRACT}) JOIN (VALUES {_NUMERIC_LABELS}) attributes(label, column_name, kind) USING (label)
-WHERE label_value <> '' AND CASE kind WHEN 'int' THEN {integer("label_value")} ELSE {fraction("label_value")} END IS NULL"""
+WHERE label_value <> '' AND CASE kind WHEN 'int' THEN {integer("label_value")}
+    ELSE {fraction("label_value")} END IS NULL"""
 
 _TYPED_ATTRIBUTES = ", ".join(
     f'max({_READERS[kind]("label_value")}) FILTER (label = {quoted(label)} AND NOT is_placeholder) AS "{column}"'
@@ -79,7 +81,8 @@ _OPENING_LINE = quoted(f"(?m)^({'|'.join([*SITE_LABELS.values(), CLOSING_SITE_LA
 SITE_BLOCK_EXTRACT = rf"""
 SELECT page_id, parcel_id, {", ".join(f"{_site_field(label)} AS {column}" for column, label in SITE_LABELS.items())}
 FROM (SELECT page_id, parcel_id,
-             string_split(regexp_replace({visible("block")}, {_OPENING_LINE}, chr(9) || '\1\2', 'g'), chr(9))[2:] AS fields
+             string_split(regexp_replace({visible("block")}, {_OPENING_LINE}, chr(9) || '\1\2', 'g'), chr(9))[2:]
+                 AS fields
       FROM (SELECT page_id, parcel_id, {_table_with_id("Parcel")} AS block FROM ({_pages("site")}))
       WHERE block IS NOT NULL)"""
 

@@ -64,4 +64,5 @@ def site_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All capture attempts of the parcels that still lack their site details."""
     captured, parcels = read_tables(spark, data_dir, CAPTURED_PAGES, DIM_PARCEL)
-    return pages.pages_of(captured, lacking_site(parcels)).select("page_id", "parcel_id", "page_kind", "url", "captured_at")
+    attempts = pages.pages_of(captured, lacking_site(parcels))
+    return attempts.select("page_id", "parcel_id", "page_kind", "url", "captured_at")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedhouse.functions.values import empty_to_null
+from deedhouse.functions.values import empty_to_null, look_up
 
 # Postal abbreviations of street suffixes, directions and unit designators, each with its other spellings.
 SUFFIXES = {
@@ -77,7 +77,6 @@ def address_parts(clean: Column) -> dict[str, Column]:
 
 
 def _shorten_first_word(text: Column, abbreviations: Mapping[str, str]) -> Column:
-    standard = _standard_by_spelling(abbreviations)
     word = F.substring_index(text, " ", 1)
-    short = F.try_element_at(F.map_from_arrays(F.lit(list(standard)), F.lit(list(standard.values()))), word)
+    short = look_up(word, _standard_by_spelling(abbreviations))
     return F.coalesce(F.concat(short, F.substr(text, F.length(word) + 1)), text)

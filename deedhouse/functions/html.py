@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deedhouse.functions.values import look_up
+
 # How many elements of one name may lie inside each other, such as a div in a div.
 MAX_NESTING = 24
 
@@ -17,11 +19,10 @@ _SPACE_CODE_POINTS = (0x09, 0x0A, 0x0D, 0xA0)
 
 _NAME = r"[a-z][^\s/>]*+"
 _NAME_END = r"(?=[\s/>])"
-_SAME_NAME = r"\k<tag>"
 _ATTRIBUTE = r"""\s*+[^\s=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?"""
-# Tags that enclose nothing, and row groups, which a browser adds and a raw capture may lack.
-_NO_LEVEL = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr|tbody|thead|tfoot"
-
+_VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+# A browser adds these and a raw capture may lack them, so they count as no level of a path.
+_ROW_GROUPS = "tbody|thead|tfoot"
 _HARMLESS_VALUE = r"""=\s*+(?:"[^"<>]*+"|'[^'<>]*+'|(?!["'])[^\s<>]*+)"""
 _PLAIN_WORDS = r"\A(?:[^<&\s\u00a0]++(?: (?!\z))?)*+\z"
 
@@ -51,13 +52,12 @@ def elements_of_class(html: Column, class_name: str) -> Column:
     """The contents of all elements that have the class, in page order."""
     name = _literal(class_name)
     in_quotes = [rf"{quote}\s*+(?>[^\s{quote}]++\s++)*?{name}(?=[\s{quote}])" for quote in "\"'"]
-    opening = _opening_with("class", "|".join([*in_quotes, rf"{name}(?=[\s>])"]))
-    return F.regexp_extract_all(html, F.lit(f"(?i){opening}(?=({_content(_SAME_NAME)}))"), 2)
+    return _contents_after(html, _opening_with("class", "|".join([*in_quotes, rf"{name}(?=[\s>])"])))
 
 
 def element_with_id(html: Column, element_id: str, tag: str = _NAME) -> Column:
     """The content of the first element with the id, optionally only of one `tag`; null if there is none."""
-    return _first_match(html, f"(?i){_opening_with_id(element_id, tag)}({_content(_SAME_NAME)})", 2)
+    return F.get(_contents_after(html, _opening_with_id(element_id, tag)), 0)
 
 
 def has_element_with_id(html: Column, element_id: str) -> Column:
@@ -67,7 +67,8 @@ def has_element_with_id(html: Column, element_id: str) -> Column:
 def element_at_path(html: Column, root_id: str, path: Sequence[str]) -> Column:
     """The content of the first element at `#root_id > path[0] > path[1] ...`; null if there is none."""
     steps = "".join(_earlier_siblings(f"sibling{depth}") + _opening(tag) for depth, tag in enumerate(path))
-    return _first_match(html, f"(?i){_opening_with_id(root_id)}{steps}({_content(path[-1])})", len(path) + 2)
+    pattern = f"(?i){_opening_with_id(root_id)}{steps}({_content(path[-1])})"
+    return F.get(F.regexp_extract_all(html, F.lit(pattern), len(path) + 2), 0)
 
 
 def row_cells(row: Column) -> Column:
@@ -82,7 +83,7 @@ def visible_texts(elements: Column) -> Column:
 
 def visible_text(html: Column) -> Column:
     """Trimmed, non-empty lines joined by LF. Row ends and `<br>` break the line; cell ends are spaces."""
-    text = F.regexp_replace(html, r"[\t\r\n ]", " ")
+    text = F.regexp_replace(html, r"[\t\r\n\u00a0]", " ")
     text = F.regexp_replace(text, rf"(?i)</t[dh]{_NAME_END}[^>]*+>", " ")
     text = F.regexp_replace(text, rf"(?i)<(?:/?br|/tr){_NAME_END}[^>]*+>", "\n")
     text = F.regexp_replace(text, r"<[a-zA-Z/!?][^>]*+>", "")
@@ -121,11 +122,13 @@ def _earlier_siblings(group: str) -> str:
     """Text and whole elements before a child. It neither enters a closed element nor leaves the parent."""
     tag = rf"\k<{group}>"
     element = f"<(?<{group}>{_NAME})[^>]*+>(?:{_content(tag)}</{tag}[^>]*+>)?"
-    return f"(?>[^<]++|<(?!/?[a-z])|</?(?:{_NO_LEVEL}){_NAME_END}[^>]*+>|{element})*?"
+    return f"(?>[^<]++|<(?!/?[a-z])|</?(?:{_VOID_TAGS}|{_ROW_GROUPS}){_NAME_END}[^>]*+>|{element})*?"
 
 
-def _first_match(html: Column, pattern: str, group: int) -> Column:
-    return F.get(F.regexp_extract_all(html, F.lit(pattern), group), 0)
+def _contents_after(html: Column, opening: str) -> Column:
+    """The contents of the elements that an `_opening_with` starts, nested ones too. One without an end tag is empty."""
+    tag = r"\k<tag>"
+    return F.regexp_extract_all(html, F.lit(f"(?i){opening}(?=({_content(tag)}(?=</)|))"), 2)
 
 
 def _decode_entities(text: Column) -> Column:
@@ -137,8 +140,7 @@ def _decode_entities(text: Column) -> Column:
 def _decode_piece(piece: Column) -> Column:
     end = F.instr(piece, ";")
     entity = F.left(piece, end - 1)
-    named = F.create_map(*[F.lit(text) for pair in _NAMED_ENTITIES.items() for text in pair])
-    character = F.coalesce(F.try_element_at(named, entity), _numbered_character(entity))
+    character = F.coalesce(look_up(entity, _NAMED_ENTITIES), _numbered_character(entity))
     return F.coalesce(F.concat(character, F.substr(piece, end + 1)), F.concat(F.lit("&"), piece))
 
 

@@ -1,8 +1,11 @@
 """Identifiers and attributes of a parcel, derived from the text that the county lists."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deedhouse.functions.values import look_up
 from deedhouse.schemas import PARCEL_ID_LENGTH, TAX_MAP_ID_LENGTH
 
 
@@ -34,10 +37,10 @@ def street_of(address: Column) -> Column:
     return F.regexp_replace(address, r"\A\d++ ++", "")
 
 
-def street_initial(address: Column) -> Column:
-    """The street's first letter in lower case, or null if it starts with anything but an ASCII letter."""
-    initial = F.substring(street_of(address), 1, 1)
-    return F.when(initial.rlike("[A-Za-z]"), F.lower(initial))
+def street_initial(address: Column, initials: str = ascii_lowercase) -> Column:
+    """The one of the `initials` that the street starts with in either case, or null."""
+    spellings = {spelling: initial for initial in initials for spelling in (initial.lower(), initial.upper())}
+    return look_up(F.substring(street_of(address), 1, 1), spellings)
 
 
 def floor_area(base_area: Column) -> Column:

@@ -16,7 +16,7 @@ def integer(text: str) -> str:
 
 
 def fraction(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST({text} AS DOUBLE) END"
+    return rf"CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)') THEN TRY_CAST({text} AS DOUBLE) END"
 
 
 def dollars(amount: str) -> str:

@@ -3,6 +3,9 @@
 Each reader checks the exact form first, because Spark's casts forgive more than the warehouse should.
 """
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +25,11 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def look_up(text: Column, table: Mapping[str, str]) -> Column:
+    """The text's entry in a small fixed table, or null. The table reaches the JVM as a single literal."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string,string>"), text)
+
+
 def to_integer(text: Column) -> Column:
     """An optional sign and ASCII digits that fit 32 bits."""
     return F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast("int"))

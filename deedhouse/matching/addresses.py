@@ -20,7 +20,8 @@ def standard_addresses(staged: DataFrame, parcels: DataFrame, site_staging: Data
         F.sum("votes").alias("votes"), F.bool_or("is_stored").alias("is_stored")
     )
     is_address = F.col("street").isNotNull()
-    worst_last = F.struct(~is_address, F.col("house_number").isNull(), -F.col("votes"), ~F.col("is_stored"), *ADDRESS_PARTS)
+    lacks_number = F.col("house_number").isNull()
+    worst_last = F.struct(~is_address, lacks_number, -F.col("votes"), ~F.col("is_stored"), *ADDRESS_PARTS)
     settled = candidates.groupBy("parcel_id").agg(
         F.min_by(F.struct(*ADDRESS_PARTS, "votes"), worst_last).alias("winner"),
         F.sum(F.when(is_address, F.col("votes")).otherwise(0)).alias("n_votes"),

@@ -41,10 +41,7 @@ def owner_identities(
         records.groupBy("key").agg(F.count_distinct("sales_date").alias("n_days"), F.sum("n_records").alias("n_uses"))
     )
     links = _same_deed(records).union(_slips_for_frequent_names(usage))
-    linked = connected_components(links).select(F.col("node").alias("key"), "component")
-    members = usage.join(linked, "key")
-    best = members.groupBy("component").agg(F.min_by("key", F.struct(-F.col("n_days"), -F.col("n_uses"), "key")).alias("best"))
-    canonical = join_groups(linked, best, ["component"])
+    canonical = _most_used_names(links, usage)
 
     names = records.groupBy("owner_name", "key").agg(F.sum("n_records").alias("n_records"))
     named = names.join(canonical, "key", "left").withColumn("canonical_name", F.coalesce("best", "key"))
@@ -100,14 +97,24 @@ def _slips_for_frequent_names(usage: DataFrame) -> DataFrame:
     return first_per_key(slips, ["key"], likeliest).select("key", "meant")
 
 
+def _most_used_names(links: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each linked `key` with the `best` of all keys that a chain of links leads to."""
+    linked = connected_components(links).select(F.col("node").alias("key"), "component")
+    most_used_first = F.struct(-F.col("n_days"), -F.col("n_uses"), "key")
+    best = usage.join(linked, "key").groupBy("component").agg(F.min_by("key", most_used_first).alias("best"))
+    return join_groups(linked, best, ["component"])
+
+
 def _with_earlier_ids(identities: DataFrame, earlier: DataFrame) -> DataFrame:
     """An earlier id passes to the owner that has most of its records. An owner left with several keeps the largest."""
     shared = identities.join(earlier.select("owner_name", F.col("owner_id").alias("earlier_id")), "owner_name")
     claims = shared.groupBy("owner_id", "earlier_id").agg(F.sum("n_records").alias("weight"))
-    heirs = first_per_key(claims, ["earlier_id"], [F.col("owner_id") != F.col("earlier_id"), -F.col("weight"), "owner_id"])
+    # An owner whose own digest is the earlier id goes first, or two owners would end up with it.
+    is_other_digest = F.col("owner_id") != F.col("earlier_id")
+    heirs = first_per_key(claims, ["earlier_id"], [is_other_digest, -F.col("weight"), "owner_id"])
     kept = first_per_key(heirs, ["owner_id"], [-F.col("weight"), "earlier_id"])
-    renamed = join_groups(identities, kept, ["owner_id"], "left").withColumn("owner_id", F.coalesce("earlier_id", "owner_id"))
-    return renamed.select(*identities.columns)
+    claimed = join_groups(identities, kept, ["owner_id"], "left")
+    return claimed.withColumn("owner_id", F.coalesce("earlier_id", "owner_id")).select(*identities.columns)
 
 
 def _digest(name: Column) -> Column:

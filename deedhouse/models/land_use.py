@@ -1,10 +1,10 @@
 """Telling a parcel's land use from its legal description, by naive Bayes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.functions.values import empty_to_null
-from deedhouse.operators.grouping import join_groups
+from deedhouse.operators.grouping import first_per_key, join_groups
 from deedhouse.sources.folders import materialize
 
 # The counts added to each term and to each type's total of terms, so that an unseen word rules out no type.
@@ -12,41 +12,60 @@ _TERM_PRIOR = 0.1
 _TOTAL_PRIOR = 20.0
 # A term that every description has. It makes every type a candidate, even if all the words are unseen.
 _ANY_DESCRIPTION = "*"
+# Parcels that agree in these columns get the same prediction.
+_CASE = ["wording", "label"]
 
 
 def predict_land_use(parcels: DataFrame) -> DataFrame:
     """Every described parcel with its stored and its `predicted_type`, to fill gaps and to question stored types.
 
     The model is a table of counts, so a parcel's own contribution can be subtracted before it is scored: each one is
-    predicted as by a model trained on all the others. Numbers in a description are sizes and lot numbers and are
-    all read alike, which leaves few distinct wordings; each is scored once.
+    predicted as by a model trained on all the others.
     """
-    wording = F.trim(F.regexp_replace(F.regexp_replace(F.upper("legal_description"), r"\p{N}++", "0"), r"[^\p{L}0]++", " "))
     described = parcels.where(F.col("legal_description") != "").select(
-        "id", "land_use_type", wording.alias("wording"), empty_to_null(F.col("land_use_type")).alias("label")
-    )
-    case = ["wording", "label"]
-    terms = materialize(_terms(described.groupBy(*case).count()))
-    counts = terms.dropna(subset="label").groupBy("term", F.col("label").alias("candidate")).agg(
-        F.sum("count").alias("n_with_term"), F.sum(F.col("count") * F.col("n_terms")).alias("n_all_terms")
+        "id",
+        "land_use_type",
+        _wording(F.col("legal_description")).alias("wording"),
+        empty_to_null(F.col("land_use_type")).alias("label"),
     )
+    terms = materialize(_terms(described.groupBy(*_CASE).count()))
+    best = first_per_key(_scores(terms), _CASE, [-F.col("score"), "candidate"])
+    predicted = join_groups(described, best, _CASE, "left")
+    return predicted.select("id", "land_use_type", F.col("candidate").alias("predicted_type"))
+
+
+def _wording(description: Column) -> Column:
+    """Numbers in a description are sizes and lot numbers. Reading them all alike leaves few distinct wordings."""
+    without_numbers = F.regexp_replace(F.upper(description), r"\p{N}++", "0")
+    return F.trim(F.regexp_replace(without_numbers, r"[^\p{L}0]++", " "))
+
+
+def _terms(cases: DataFrame) -> DataFrame:
+    """One row per case and distinct `term`: its words, its pairs of neighbouring words and the common term."""
+    word_pairs = F.regexp_extract_all("wording", F.lit(r"(?<!\S)(?=(\S++ \S++))"), 1)
+    listed = cases.withColumn("terms", F.array_distinct(F.concat(F.split("wording", " "), word_pairs)))
+    counted = listed.withColumn("n_terms", F.size("terms"))
+    return counted.withColumn("term", F.explode(F.array_append("terms", _ANY_DESCRIPTION))).drop("terms")
 
+
+def _scores(terms: DataFrame) -> DataFrame:
+    """The log-probability `score` of each `candidate` type for each case, up to a constant per case."""
+    model = (
+        terms.dropna(subset="label")
+        .groupBy("term", F.col("label").alias("candidate"))
+        .agg(F.sum("count").alias("n_parcels"), F.sum(F.col("count") * F.col("n_terms")).alias("n_their_terms"))
+    )
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
-    n_others = F.col("n_with_term") - own
-    length_cost = F.col("n_terms") * F.log(F.col("n_all_terms") - own * F.col("n_terms") + _TOTAL_PRIOR)
+    n_others = F.col("n_parcels") - own
+    n_others_terms = F.col("n_their_terms") - own * F.col("n_terms")
+
     is_common = F.col("term") == _ANY_DESCRIPTION
-    prior = F.max(F.when(is_common & (n_others > 0), F.log(n_others) - length_cost))
+    if_all_unseen = F.log(n_others) - F.col("n_terms") * F.log(n_others_terms + _TOTAL_PRIOR)
+    baseline = F.max(F.when(is_common & (n_others > 0), if_all_unseen))
     evidence = F.sum(F.when(is_common, 0.0).otherwise(F.log1p(n_others / _TERM_PRIOR)))
-    scores = join_groups(terms, counts, ["term"]).groupBy(*case, "candidate").agg(F.round(prior + evidence, 9).alias("score"))
-    best = scores.dropna(subset="score").groupBy(*case).agg(
-        F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("predicted_type")
+    return (
+        join_groups(terms, model, ["term"])
+        .groupBy(*_CASE, "candidate")
+        .agg(F.round(baseline + evidence, 9).alias("score"))
+        .dropna(subset="score")
     )
-    return join_groups(described, best, case, "left").select("id", "land_use_type", "predicted_type")
-
-
-def _terms(wordings: DataFrame) -> DataFrame:
-    """One row per wording and distinct `term`: its words, its pairs of neighbouring words and the common term."""
-    words, word_pairs = F.split("wording", " "), F.regexp_extract_all("wording", F.lit(r"(?<!\S)(?=(\S++ \S++))"), 1)
-    listed = wordings.withColumn("terms", F.array_distinct(F.concat(words, word_pairs)))
-    term = F.explode(F.array_append("terms", _ANY_DESCRIPTION))
-    return listed.select(*wordings.columns, F.size("terms").alias("n_terms"), term.alias("term"))

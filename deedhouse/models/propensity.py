@@ -50,7 +50,7 @@ def resale_chances(
 
 
 def _holdings_at_cut_offs(facts: DataFrame, cut_off: date, horizon_years: int) -> DataFrame:
-    """The deed that each parcel was held under at each cut-off (`as_of`), and whether the next came within the horizon."""
+    """The deed each parcel was held under at each cut-off (`as_of`), and whether the next came within the horizon."""
     months = 12 * horizon_years
     holdings = deeds(facts).withColumns(
         {
@@ -63,4 +63,5 @@ def _holdings_at_cut_offs(facts: DataFrame, cut_off: date, horizon_years: int) -
     spanned = F.filter(cut_offs, lambda day: (F.col("sales_date") <= day) & (day < ended))
     relevant = holdings.withColumn("cut_offs", spanned).where(F.size("cut_offs") > 0)
     named = relevant.withColumn("key", name_key(F.col("owner_name"))).withColumn("owner_kind", owner_kind(F.col("key")))
-    return named.withColumn("as_of", F.explode("cut_offs")).withColumn("was_sold", ended <= F.add_months("as_of", months))
+    at_cut_offs = named.withColumn("as_of", F.explode("cut_offs"))
+    return at_cut_offs.withColumn("was_sold", ended <= F.add_months("as_of", months))

@@ -1,5 +1,7 @@
 """Dividing the housing stock into segments of similar homes, by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,15 +9,17 @@ from pyspark.sql import functions as F
 
 from deedhouse.functions.parcels import year_built
 from deedhouse.operators.facts import measured
+from deedhouse.session import side_by_side
 from deedhouse.sources.folders import materialize
 
 _MEASURES = ("area", "year_built", "bed_rooms", "full_baths")
 
 
-def segment_homes(details: DataFrame, n_segments: int = 6, seed: int = 1) -> DataFrame:
+def segment_homes(details: DataFrame, n_segments: int = 6, n_starts: int = 4) -> DataFrame:
     """Every home whose area, age and rooms are known, with the number of its `segment`.
 
-    Many homes are alike, so the clustering runs on the distinct ones, each weighted by how often it occurs.
+    Many homes are alike, so the clustering runs on the distinct ones, each weighted by how often it occurs. K-means
+    can settle on a poor solution, so the best of several starts is kept.
     """
     built = year_built(F.col("year_built_effective_year"))
     homes = measured(details).withColumn("year_built", built).select("id", *_MEASURES).dropna()
@@ -24,9 +28,11 @@ def segment_homes(details: DataFrame, n_segments: int = 6, seed: int = 1) -> Dat
         return homes.withColumn("segment", F.lit(0))
     point = _standardized(kinds, [F.log("area"), *[F.col(name).cast("double") for name in _MEASURES[1:]]])
     # The block solver fails when there are fewer distinct points than segments.
-    k_means = KMeans(k=n_segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01, solver="row")
-    model = k_means.fit(kinds.withColumn("features", point))
-    return model.transform(homes.withColumn("features", point)).drop("features")
+    options = {"k": n_segments, "weightCol": "count", "predictionCol": "segment", "tol": 0.01, "solver": "row"}
+    points = kinds.withColumn("features", point)
+    starts = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(n_starts)]
+    best = min(side_by_side(details.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
+    return best.transform(homes.withColumn("features", point)).drop("features")
 
 
 def _standardized(kinds: DataFrame, coordinates: list[Column]) -> Column:

@@ -10,7 +10,8 @@ MAX_TRAITS = 2000
 
 def traits(**categories: Column) -> Column:
     """A row's categories as texts such as `style=CAPE`. Case is ignored, and a missing value is a trait too."""
-    return F.array(*[F.concat_ws("=", F.lit(name), F.upper(value.cast("string"))) for name, value in categories.items()])
+    texts = {name: F.upper(value.cast("string")) for name, value in categories.items()}
+    return F.array(*[F.concat_ws("=", F.lit(name), text) for name, text in texts.items()])
 
 
 def fit_trait_encoder(training: DataFrame) -> CountVectorizerModel:

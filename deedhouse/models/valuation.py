@@ -3,47 +3,46 @@
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.functions.parcels import year_built
 from deedhouse.functions.values import decade_of
 from deedhouse.models.traits import fit_trait_encoder, traits
-from deedhouse.operators.facts import measured, top_amounts
+from deedhouse.operators.facts import measured, priced, top_amounts
 from deedhouse.sources.folders import materialize
 
 _CATEGORIES = ("municipality", "land_use_subtype", "style", "grade", "physical_condition", "bed_rooms", "full_baths")
 _RIDGE = 0.002
 # A sale this far from the first fit, on a logarithmic scale, gets a quarter of the weight in the second.
 _OUTLIER_SCALE = 0.4
+# How far above the dearest known sale a valuation may lie, on a logarithmic scale.
+_HEADROOM = 1.0
 
 
 def value_homes(facts: DataFrame, parcels: DataFrame, details: DataFrame, cut_off: date) -> DataFrame:
     """Learn from the priced home sales before `cut_off`, and value every home sale from then on, nominal ones too.
 
-    The logarithm of the price is regressed twice. The second fit gives little weight to sales far from the first,
-    which are mostly typing errors and package deals. `predicted_amount` is null only if there was nothing to learn.
+    The model is a regression of the logarithm of the price. `predicted_amount` is null only if there was nothing to
+    learn from.
     """
-    homes = measured(details).join(parcels, "id")
-    sales = materialize(top_amounts(facts).join(homes.select("id", "area", "year_built_effective_year", *_CATEGORIES), "id"))
-    known = sales.where((F.col("sales_date") < cut_off) & (F.col("sales_amount") > 0)).withColumn("label", F.log("sales_amount"))
+    homes = measured(details).join(parcels, "id").select("id", "area", "year_built_effective_year", *_CATEGORIES)
+    sales = materialize(top_amounts(facts).join(homes, "id"))
+    known = priced(sales).where(F.col("sales_date") < cut_off).withColumn("label", F.log("sales_amount"))
     recent = sales.where(F.col("sales_date") >= cut_off)
     result = ["id", "sales_date", "sales_amount"]
 
     last_year, lowest, highest = known.agg(F.max(F.year("sales_date")), F.min("label"), F.max("label")).first()
     if last_year is None:
         return recent.select(*result, F.lit(None).cast("double").alias("predicted_amount"))
-    known, recent = (_with_inputs(rows, cut_off, last_year) for rows in (known, recent))
+    known, recent = _with_inputs(known, cut_off, last_year), _with_inputs(recent, cut_off, last_year)
     encoder = fit_trait_encoder(known)
     assembler = VectorAssembler(inputCols=["trait_vector", "log_area", "years"], outputCol="features")
-    known, recent = (assembler.transform(encoder.transform(rows)) for rows in (known, recent))
 
-    regression = LinearRegression(solver="normal", regParam=_RIDGE)
-    miss = (F.col("label") - F.col("prediction")) / _OUTLIER_SCALE
-    weighted = regression.fit(known).transform(known).select("features", "label", F.pow(1 + miss * miss, -2).alias("weight"))
-    valued = regression.setWeightCol("weight").fit(weighted).transform(recent)
-    plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest + 1))
+    model = _fit_robustly(assembler.transform(encoder.transform(known)))
+    valued = model.transform(assembler.transform(encoder.transform(recent)))
+    plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest + _HEADROOM))
     return valued.select(*result, F.round(F.exp(plausible), 2).alias("predicted_amount"))
 
 
@@ -61,3 +60,12 @@ def _with_inputs(sales: DataFrame, cut_off: date, last_year: int) -> DataFrame:
             ),
         }
     )
+
+
+def _fit_robustly(training: DataFrame) -> LinearRegressionModel:
+    """Fit twice, the second time with little weight on sales far from the first fit: typing errors and packages."""
+    regression = LinearRegression(solver="normal", regParam=_RIDGE)
+    first_fit = regression.fit(training).transform(training)
+    miss = (F.col("label") - F.col("prediction")) / _OUTLIER_SCALE
+    weighted = first_fit.select("features", "label", F.pow(1 + miss * miss, -2).alias("weight"))
+    return regression.setWeightCol("weight").fit(weighted)

@@ -5,6 +5,8 @@ whatever its shape. Chains of any length thus take logarithmically many passes,
 pass consists of aggregates and joins only, so a node with very many links never has to fit in one task.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,46 +14,47 @@ from deedhouse.operators.grouping import join_groups
 from deedhouse.sources.folders import materialize
 
 
-def distinct_links(pairs: DataFrame) -> DataFrame:
-    """The undirected links `a` < `b` in a table of two columns, without repeats, loops and nulls."""
-    named = pairs.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return named.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-
-
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """One row per linked `node`: its `n_links`, its `component` named after the smallest node, and that one's `size`."""
+    """The components of the undirected links in a table of two columns. Repeats, loops and nulls are ignored.
+
+    One row per linked `node`, with its `n_links`, its `component`, named after the smallest node, and the `size`.
+    """
     passes = []
-    links = materialize(distinct_links(pairs))
+    links = materialize(_distinct_links(pairs))
     while not passes or not links.isEmpty():
         passes.append(materialize(_choose_leaders(links, seed=len(passes))))
         links = materialize(_contract(links, passes[-1]))
 
-    roots = passes.pop()
-    while passes:
-        later = roots.select(F.col("node").alias("leader"), F.col("leader").alias("root"))
-        roots = passes.pop().join(later, "leader", "left").withColumn("leader", F.coalesce("root", "leader")).drop("root")
-    roots = materialize(roots)
-    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(materialize(components), "leader").select("node", "n_links", "component", "size")
+    nodes = materialize(reduce(_follow_leaders, reversed(passes)))
+    components = nodes.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return nodes.join(materialize(components), "leader").select("node", "n_links", "component", "size")
+
+
+def _distinct_links(pairs: DataFrame) -> DataFrame:
+    named = pairs.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return named.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the `leader` with the lowest hash within two links. Looking that far collapses a star at once."""
 
-    def drawn(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("lot"), F.col(node).alias("node"))
+    def lot(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
-    edges = both_ways(links)
-    within_one = edges.groupBy(F.col("node").alias("via")).agg(F.min(F.least(drawn("node"), drawn("neighbour"))).alias("best"))
-    within_two = join_groups(edges.withColumnRenamed("neighbour", "via"), within_one, ["via"])
-    return within_two.groupBy("node").agg(F.min("best").node.alias("leader"), F.count("*").alias("n_links"))
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    within_one = both_ways.groupBy("neighbour").agg(F.min(F.least(lot("node"), lot("neighbour"))).alias("lowest"))
+    within_two = join_groups(both_ways, within_one, ["neighbour"])
+    return within_two.groupBy("node").agg(F.min("lowest").node.alias("leader"), F.count("*").alias("n_links"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links that remain between the leaders."""
     for end in ("a", "b"):
         links = links.join(leaders.select(F.col("node").alias(end), F.col("leader").alias(f"leader_{end}")), end)
-    return distinct_links(links.select("leader_a", "leader_b"))
+    return _distinct_links(links.select("leader_a", "leader_b"))
+
+
+def _follow_leaders(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give the nodes of an earlier pass the final leader of their leader, unless that one had no links left."""
+    final = later.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
+    return earlier.join(final, "leader", "left").withColumn("leader", F.coalesce("final", "leader")).drop("final")

@@ -31,7 +31,8 @@ def near_pairs(
     """
     scope = F.struct(*within) if within else F.lit(0)
     texts = rows.select(scope.alias("scope"), F.col(column).alias("text")).where(F.col("text") != "").distinct()
-    visits = texts.withColumn("surplus", F.explode(F.sequence(F.lit(0), F.least(F.length("text") - 1, F.lit(MAX_EDITS)))))
+    surpluses = F.sequence(F.lit(0), F.least(F.length("text") - 1, F.lit(MAX_EDITS)))
+    visits = texts.withColumn("surplus", F.explode(surpluses))
     crowded = visits.withColumns(
         {
             "bucket": F.xxhash64("scope", F.length("text") - F.col("surplus")),

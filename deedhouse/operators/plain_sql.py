@@ -64,7 +64,8 @@ SELECT id, sales_date, max(sales_amount) AS sales_amount FROM fact_sales WHERE s
 
 DEEDS = f"""
 SELECT *, {owner()} AS "owner" FROM fact_sales WHERE sales_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id, sales_date ORDER BY sales_amount DESC NULLS LAST, owner_name NULLS LAST) = 1"""
+QUALIFY row_number() OVER (PARTITION BY id, sales_date
+                           ORDER BY sales_amount DESC NULLS LAST, owner_name NULLS LAST) = 1"""
 
 STREET_PREFIX_FILTER = f"SELECT src_seq, {SALE} FROM sales_upload WHERE starts_with(lower({street()}), 'm')"
 
@@ -88,7 +89,8 @@ SELECT id, sales_date, sales_amount, owner_name
 FROM ({unstored(distinct_sales("FROM sales_upload", "src_seq"))}) JOIN dim_parcel USING (parcel_id)"""
 
 SALE_HISTORY_TYPING = f"""
-SELECT src_seq, sale_date, sale_price, sales_date, sales_amount, problem FROM ({checked_history("FROM stg_sale_history")})"""
+SELECT src_seq, sale_date, sale_price, sales_date, sales_amount, problem
+FROM ({checked_history("FROM stg_sale_history")})"""
 
 SITE_STAGING_PRUNE = """
 SELECT * FROM stg_parcel_site_details s

@@ -52,7 +52,8 @@ def sale_history_typing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_staging_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site staging without the rows of parcels that have their details already."""
-    return details.unfinished_site_rows(*read_tables(spark, data_dir, SITE_STAGING, DIM_PARCEL)).select(*SITE_STAGING.columns)
+    site_staging, parcels = read_tables(spark, data_dir, SITE_STAGING, DIM_PARCEL)
+    return details.unfinished_site_rows(site_staging, parcels).select(*SITE_STAGING.columns)
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,10 +63,14 @@ class StreetSearch:
 
 @dataclass(frozen=True)
 class Backfill:
-    """One search, or slice, for every year of an inclusive range and every first letter of a street."""
+    """One search, or slice, for every year of an inclusive range and each of the `initials` of a street.
+
+    Add digits to the initials to reach streets such as `2ND AVE`.
+    """
 
     first_year: int
     last_year: int
+    initials: str = ascii_lowercase
 
     def __post_init__(self):
         for year in (self.first_year, self.last_year):
@@ -74,33 +78,38 @@ class Backfill:
                 raise TypeError(f"years must be integers, not {year!r}")
         if not date.min.year <= self.first_year <= self.last_year <= date.max.year:
             raise ValueError(f"{self.first_year} to {self.last_year} is no ascending range of years")
+        if not self.initials or len(set(self.initials.lower())) < len(self.initials):
+            raise ValueError(f"the initials must be distinct characters, not {self.initials!r}")
+
+    def initial(self) -> Column:
+        return street_initial(F.col("property_address"), self.initials)
 
     def matches(self) -> Column:
         years = Period(date(self.first_year, 1, 1), date(self.last_year, 12, 31))
-        return years.matches() & street_initial(F.col("property_address")).isNotNull()
+        return years.matches() & self.initial().isNotNull()
 
     def precedence(self) -> list[Column]:
         """Sort keys that stand for running the slices in turn: newest year first, then by letter."""
-        return [-F.year("sales_date"), street_initial(F.col("property_address"))]
+        return [-F.year("sales_date"), F.position(self.initial(), F.lit(self.initials))]
 
     def slices(self, spark: SparkSession) -> DataFrame:
         """One row per slice, with its dates and its place in the order of running."""
         years = spark.range(self.first_year, self.last_year + 1, numPartitions=1)
-        letters = F.posexplode(F.split(F.lit(ascii_lowercase), "")).alias("letter_pos", "prefix")
+        letters = F.posexplode(F.split(F.lit(self.initials), "")).alias("letter_pos", "prefix")
         year = F.col("sale_year")
         return years.select(F.col("id").cast("int").alias("sale_year"), letters).select(
             year,
             "prefix",
             F.make_date(year, F.lit(1), F.lit(1)).alias("start_date"),
             F.make_date(year, F.lit(12), F.lit(31)).alias("end_date"),
-            ((self.last_year - year) * len(ascii_lowercase) + F.col("letter_pos") + 1).alias("run_order"),
+            ((self.last_year - year) * len(self.initials) + F.col("letter_pos") + 1).alias("run_order"),
         )
 
     def slice_counts(self, sales: DataFrame) -> DataFrame:
         """The slices with the number of rows and of parcels that each finds, empty slices included."""
         found = (
             sales.where(self.matches())
-            .groupBy(F.year("sales_date").alias("sale_year"), street_initial(F.col("property_address")).alias("prefix"))
+            .groupBy(F.year("sales_date").alias("sale_year"), self.initial().alias("prefix"))
             .agg(F.count("*").alias("n_rows"), F.count_distinct("parcel_id").alias("n_parcels"))
         )
         counted = self.slices(sales.sparkSession).join(found, ["sale_year", "prefix"], "left")

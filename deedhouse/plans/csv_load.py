@@ -32,13 +32,13 @@ def load_csv_folder(spark: SparkSession, folder: str, location: str, options: Lo
     options = options or LoadOptions()
     warehouse = Warehouse(spark, location)
     files = _new_files(list_files(spark, folder), warehouse.read(LOADED_FILES))
-    n_files = files.count()
+    n_files, oldest = files.agg(F.count("*"), F.min("modified_micros")).first()
     log.info("%d new files in %s", n_files, folder)
     if not n_files:
         return 0
 
-    file_ids = F.broadcast(files) if n_files <= BROADCAST_FILES else files.hint("shuffle_hash")
-    records = folder_records(spark, folder).join(file_ids, "file_name").drop("file_name")
+    file_ids = files.select(*LOADED_FILES.columns).hint("broadcast" if n_files <= BROADCAST_FILES else "shuffle_hash")
+    records = folder_records(spark, folder, since_micros=oldest).join(file_ids, "file_name").drop("file_name")
     checked = materialize(check_csv_records(records))
     with warehouse.transaction(new_job_name("csv-load")) as transaction:
         transaction.append(LOADED_FILES, files)
@@ -60,6 +60,6 @@ def stage_records(transaction: Transaction, checked: DataFrame, staged_at: datet
 
 
 def _new_files(listed: DataFrame, loaded: DataFrame) -> DataFrame:
-    unloaded = listed.select("file_name").join(loaded, "file_name", "left_anti")
+    unloaded = listed.join(loaded, "file_name", "left_anti")
     numbered = with_position(unloaded, "file_id", ["file_name"])
     return numbered.withColumn("file_id", F.col("file_id") + highest("file_id", loaded))

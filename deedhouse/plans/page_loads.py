@@ -49,14 +49,15 @@ def backfill_years(
     last_year: int,
     job: str,
     options: LoadOptions | None = None,
+    initials: str = Backfill.initials,
 ) -> list[tuple[int, str]] | None:
-    """Load the sales of a range of years on all streets from a to z.
+    """Load the sales of a range of years on all streets from a to z, or with other `initials`.
 
     The result is that of loading each year and letter in turn, newest year first, so a parcel is described by its
     latest sale. That order is only a sort key here, and the pages are read once. Returns the years and letters
     without results, or None if the job had finished before.
     """
-    backfill = Backfill(first_year, last_year)
+    backfill = Backfill(first_year, last_year, initials)
     if already_ran(warehouse, job):
         return None
     with warehouse.transaction(job) as transaction:
@@ -70,7 +71,11 @@ def backfill_years(
 
 
 def _load_matches(
-    transaction: Transaction, pages: DataFrame, matches: Column, precedence: Sequence[Column | str], options: LoadOptions
+    transaction: Transaction,
+    pages: DataFrame,
+    matches: Column,
+    precedence: Sequence[Column | str],
+    options: LoadOptions,
 ) -> DataFrame:
     """Stage and load the matching grid rows. Every malformed row is rejected, as any of them might have matched."""
     records = materialize(result_records(pages).where(F.col("problem").isNotNull() | matches))

@@ -44,7 +44,8 @@ SELECT parcel_id, sales_date, sales_amount, owner_name, true FROM ({_LOADED})"""
 MERGED_PARCELS = f"""
 SELECT *, false AS is_new FROM dim_parcel
 UNION ALL BY NAME
-SELECT *, {LOAD_TIME} AS last_modified_date, true AS is_new FROM ({PARCEL_PROJECTION}) ANTI JOIN dim_parcel USING (parcel_id)"""
+SELECT *, {LOAD_TIME} AS last_modified_date, true AS is_new
+FROM ({PARCEL_PROJECTION}) ANTI JOIN dim_parcel USING (parcel_id)"""
 
 TRUNCATED_AMOUNT_QUARANTINE = f"""
 SELECT {SALE}, false AS is_new FROM sales_upload_amount_errors
@@ -94,10 +95,12 @@ UNION ALL
 SELECT * EXCLUDE (page_id), true FROM ({SITE_PROJECTION}) ANTI JOIN stg_parcel_site_details USING (parcel_id)
 WHERE parcel_id IN (SELECT parcel_id FROM dim_parcel WHERE municipality IS NULL)"""
 
-_FIRST_BUILDINGS = f"FROM ({RESIDENTIAL_PROJECTION}) QUALIFY row_number() OVER (PARTITION BY parcel_id ORDER BY page_id) = 1"
+_FIRST_BUILDINGS = f"""
+FROM ({RESIDENTIAL_PROJECTION}) QUALIFY row_number() OVER (PARTITION BY parcel_id ORDER BY page_id) = 1"""
 
 ENRICH_RESIDENTIAL = f"""
-SELECT p.id, p.parcel_id, b.* EXCLUDE (parcel_id) FROM dim_parcel p JOIN ({_FIRST_BUILDINGS}) b ON b.parcel_id = p.parcel_id
+SELECT p.id, p.parcel_id, b.* EXCLUDE (parcel_id)
+FROM dim_parcel p JOIN ({_FIRST_BUILDINGS}) b ON b.parcel_id = p.parcel_id
 WHERE p.id NOT IN (SELECT id FROM dim_parcel_residential_details)"""
 
 ENRICH_SITE = _with_sites(SITE_PROJECTION, "s.page_id")
@@ -119,7 +122,8 @@ facts AS (
     SELECT parcel_id, sales_date, sales_amount FROM ({_PAGE_HISTORY}) ANTI JOIN loaded USING (parcel_id, sales_date)
     WHERE parcel_id IN (SELECT parcel_id FROM parcels WHERE municipality IS NULL))
 SELECT p.parcel_id, p.is_new, coalesce(p.municipality, s.municipality) AS municipality,
-       d.id IS NOT NULL OR b.page_id IS NOT NULL AS has_details, if(d.id IS NULL, b.bed_rooms, d.bed_rooms) AS bed_rooms,
+       d.id IS NOT NULL OR b.page_id IS NOT NULL AS has_details,
+       if(d.id IS NULL, b.bed_rooms, d.bed_rooms) AS bed_rooms,
        count(f.parcel_id) AS n_sales, CAST(sum(f.sales_amount) AS DECIMAL(29,2)) AS total_amount,
        max(f.sales_date) AS last_sale_date
 FROM parcels p

@@ -72,7 +72,9 @@ def truncated_amount_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     return _with_is_new(warehouse, AMOUNT_ERRORS)
 
 
-def street_sales_load(spark: SparkSession, data_dir: str, street: str = "m", today: date = date(2024, 12, 31)) -> DataFrame:
+def street_sales_load(
+    spark: SparkSession, data_dir: str, street: str = "m", today: date = date(2024, 12, 31)
+) -> DataFrame:
     """Load the last year's sales of one street search from the result pages, and return the added facts."""
     warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES, AMOUNT_ERRORS)
     pages, search = read_table(spark, data_dir, CAPTURED_PAGES), StreetSearch.parse(street, today=today)

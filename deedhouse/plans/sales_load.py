@@ -19,7 +19,7 @@ from deedhouse.sources.warehouse import Transaction, Warehouse
 log = logging.getLogger(__name__)
 
 STAGING_ORDER = ("src_seq",)
-# The most rows of a batch whose parcel ids are broadcast. Ids are cut to size first, so this is about 25 MB.
+# The most rows of a batch whose parcel keys are broadcast, which comes to about 25 MB.
 BROADCAST_ROWS = 500_000
 
 
@@ -54,25 +54,26 @@ class Batch:
         New keys lie above every id in any table, so that a new parcel never inherits orphaned sales or details.
         """
         staged = self._staged.withColumn("parcel_id", cut_parcel_id(F.col("parcel_id")))
-        unknown = join_groups(staged, self._parcel_keys(), ["parcel_id"], "left_anti")
+        unknown = join_groups(staged, self._parcel_keys(staged), ["parcel_id"], "left_anti")
         unseen = sales.listed_parcels(unknown, self._precedence)
         last_id = highest("id", *map(self._transaction.read, (DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS)))
         self._transaction.append(DIM_PARCEL, sales.as_new_parcels(unseen, last_id, loaded_at))
 
     def add_facts(self, typed: DataFrame, undated_scope: Sequence[str] = ()) -> None:
         """Add the unseen sales of known parcels. `typed` holds those of the batch's rows that can become facts."""
-        parcels, facts = self._parcel_keys(), self._transaction.read(FACT_SALES)
+        parcels, facts = self._parcel_keys(self._staged), self._transaction.read(FACT_SALES)
         if self._is_small:
             facts = facts.join(parcels, "id", "left_semi")
         keyed = sales.with_parcel_key(typed, parcels)
         self._transaction.append(FACT_SALES, sales.unseen_sales(keyed, facts, self._precedence, undated_scope))
 
-    def _parcel_keys(self) -> DataFrame:
+    def _parcel_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored `parcel_id` and `id` of at least the parcels that the rows mention."""
         parcels = self._transaction.read(DIM_PARCEL).select("parcel_id", "id")
         if not self._is_small:
             return parcels
-        mentioned = self._staged.select(cut_parcel_id(F.col("parcel_id")).alias("parcel_id"))
-        return F.broadcast(parcels.join(F.broadcast(mentioned), "parcel_id", "left_semi"))
+        mentioned = F.broadcast(rows.select(F.xxhash64("parcel_id").alias("mentioned")))
+        return F.broadcast(parcels.join(mentioned, F.xxhash64("parcel_id") == F.col("mentioned"), "left_semi"))
 
 
 def already_ran(warehouse: Warehouse, job: str) -> bool:

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # One parcel or one buyer can hold a large share of all rows, so splitting its join is worth an extra shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

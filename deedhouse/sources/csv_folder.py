@@ -1,6 +1,6 @@
 """The records of a folder of CSV files, however large a single file is."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedhouse.sources.csv_files import file_records
@@ -13,21 +13,27 @@ _SPLIT = ["file_name", "split_start"]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` (the full path) and `file_size` of every non-empty `*.csv` file below the folder."""
+    """The `file_name` (the full path) and `modified_micros` of every non-empty `*.csv` file below the folder."""
     listing = _reader(spark).format("binaryFile").load(folder)
-    return listing.select(_file_name(), F.col("length").alias("file_size"))
+    return listing.select(_file_name(), F.unix_micros("modificationTime").alias("modified_micros"))
 
 
-def folder_records(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per `record` with its `file_name`, without headers and empty lines."""
+def folder_records(
+    spark: SparkSession, folder: str, since_micros: int = 0, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """One row per `record` with its `file_name`, without headers and empty lines.
+
+    Files last modified before `since_micros` are not opened.
+    """
+    is_recent = F.unix_micros("_metadata.file_modification_time") >= since_micros
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = _reader(spark).text(folder, wholetext=True).where(is_small)
+    texts = _reader(spark).text(folder, wholetext=True).where(is_recent & is_small)
     records = file_records(texts.select(_file_name(), F.col("value").alias("csv_text")))
-    lines = _reader(spark).text(folder, lineSep="\n").where(~is_small)
+    lines = _reader(spark).text(folder, lineSep="\n").where(is_recent & ~is_small)
     return records if lines.isEmpty() else records.unionByName(_records_from_lines(lines))
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}")
 
 

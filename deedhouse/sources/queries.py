@@ -1,6 +1,6 @@
 """Trial runs of the CSV and database connectors over the tables of a data folder."""
 
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +44,12 @@ def warehouse_database_publish(spark: SparkSession, data_dir: str, database: Dat
 
     Without a `database`, an in-memory one inside Spark's own process stands in, which only local mode can share.
     """
-    database = database or _in_process_database(spark)
+    database = database or _in_process_database(data_dir)
     database.publish({table: read_table(spark, data_dir, table) for table in (DIM_PARCEL, FACT_SALES)})
     parcels = database.read(spark, DIM_PARCEL).select("id", "parcel_id", "legal_description")
     facts = database.read(spark, FACT_SALES).join(parcels, "id", "left")
     return facts.select("id", "parcel_id", "legal_description", "sales_date", "sales_amount", "owner_name")
 
 
-def _in_process_database(spark: SparkSession) -> Database:
-    return Database(f"jdbc:derby:memory:deedhouse_{uuid4().hex};create=true")
+def _in_process_database(data_dir: str) -> Database:
+    return Database(f"jdbc:derby:memory:deedhouse_{uuid5(NAMESPACE_URL, str(data_dir)).hex};create=true")

@@ -51,8 +51,11 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Wareh
 
 
 def stream_parquet(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    """The Parquet files that arrive in a folder, oldest first, as a stream with the table's declared schema.
+
+    By default Spark would ignore a file written a week before the newest one, such as an old batch moved in late.
+    """
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

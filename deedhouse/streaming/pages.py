@@ -55,7 +55,8 @@ def enrich_sites(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
         blocks = site_blocks(pages_of(batch, lacking_site(parcels)))
         is_incomplete, page_id = F.col("municipality").isNull(), F.col("page_id")
         order = [is_incomplete, F.when(is_incomplete, F.bitwise_not(page_id)).otherwise(page_id)]
-        sites = first_per_key(blocks.select("parcel_id", "page_id", "captured_at", *SITE_ATTRIBUTES), ["parcel_id"], order)
+        candidates = blocks.select("parcel_id", "page_id", "captured_at", *SITE_ATTRIBUTES)
+        sites = first_per_key(candidates, ["parcel_id"], order)
         transaction.upsert(DIM_PARCEL, parcels_with_sites(parcels, sites, F.col("captured_at")))
 
     return start_committing(pages.where(F.col("page_kind") == "site"), warehouse, "enrich-sites", apply_pages, every)
@@ -71,7 +72,9 @@ def match_sales_to_pages(
     rows by their time.
     """
     sales = staged.select(
-        "src_seq", cut_parcel_id(F.col("parcel_id")).alias("parcel_id"), F.unix_micros("scraped_at").alias("scraped_micros")
+        "src_seq",
+        cut_parcel_id(F.col("parcel_id")).alias("parcel_id"),
+        F.unix_micros("scraped_at").alias("scraped_micros"),
     )
     captures = pages.where(F.col("page_kind").isin(*DETAIL_KINDS)).dropna(subset=["html", "parcel_id"]).select(
         "page_id", "parcel_id", "page_kind", F.unix_micros("captured_at").alias("captured_micros")
@@ -86,7 +89,8 @@ def match_sales_to_pages(
         )
         nearby_pages = _near_in_time(transaction.read(SEEN_PAGES), "captured_micros", new_sales, "scraped_micros")
         nearby_sales = _near_in_time(earlier_sales, "scraped_micros", new_pages, "captured_micros")
-        transaction.append(SALE_PAGE_MATCHES, _matches(new_sales, nearby_pages).union(_matches(nearby_sales, new_pages)))
+        new_matches = _matches(new_sales, nearby_pages).union(_matches(nearby_sales, new_pages))
+        transaction.append(SALE_PAGE_MATCHES, new_matches)
 
     arrivals = sales.unionByName(captures, allowMissingColumns=True)
     return start_committing(arrivals, warehouse, SALE_PAGE_MATCHES.name, match, every)

@@ -13,8 +13,8 @@ STREAM_SALES_DEDUP = f"SELECT DISTINCT {SALE} FROM sales_upload"
 STREAM_MONTHLY_TOTALS = f"""
 SELECT municipality, CAST(date_trunc('month', sales_date) AS DATE) AS sale_month, count(*) AS n_sales,
        count(*) - count(sales_amount) AS n_nominal, CAST(sum(sales_amount) AS DECIMAL(29,2)) AS total_amount
-FROM ({distinct_sales("FROM sales_upload WHERE sales_date IS NOT NULL", "src_seq")}) LEFT JOIN dim_parcel USING (parcel_id)
-GROUP BY ALL"""
+FROM ({distinct_sales("FROM sales_upload WHERE sales_date IS NOT NULL", "src_seq")})
+LEFT JOIN dim_parcel USING (parcel_id) GROUP BY ALL"""
 
 STREAM_LOAD_QUALITY = f"""
 SELECT to_timestamp(floor(epoch(scraped_at) / 3600) * 3600) AS window_start, count(*) AS n_rows,
@@ -44,7 +44,8 @@ LEFT JOIN (FROM applied QUALIFY page_id = max(page_id) OVER (PARTITION BY parcel
 LEFT JOIN captured_pages USING (page_id)"""
 
 STREAM_SALE_PAGE_MATCH = """
-SELECT src_seq, page_id, p.parcel_id, page_kind, (epoch_us(captured_at) - epoch_us(scraped_at)) // 1000000 AS delay_seconds
+SELECT src_seq, page_id, p.parcel_id, page_kind,
+       (epoch_us(captured_at) - epoch_us(scraped_at)) // 1000000 AS delay_seconds
 FROM sales_upload s JOIN captured_pages p ON p.parcel_id = left(s.parcel_id, 11)
 WHERE page_kind IN ('residential', 'site') AND html IS NOT NULL
   AND captured_at BETWEEN scraped_at AND scraped_at + INTERVAL 72 HOUR"""

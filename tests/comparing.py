@@ -27,7 +27,8 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 
 def _in_utc(table: pa.Table) -> pa.Table:
     in_utc = pa.timestamp("us", "UTC")
-    return table.cast(pa.schema([(name, in_utc if pa.types.is_timestamp(kind) else kind) for name, kind in _columns(table)]))
+    columns = [(name, in_utc if pa.types.is_timestamp(kind) else kind) for name, kind in _columns(table)]
+    return table.cast(pa.schema(columns))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:

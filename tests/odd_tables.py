@@ -17,7 +17,7 @@ from tests.building import NOON, arrow_table, page, residential_html, results_ht
 
 ALL_TABLES = (*schemas.WAREHOUSE_TABLES, schemas.SALES_FILES, schemas.CAPTURED_PAGES, schemas.STREET_SEARCHES)
 
-KNOWN_PARCELS = [f"{n:011d}" for n in range(1, 37)] + ["", "7", "é𝔁0000000z1", " 0000000001"]
+KNOWN_PARCELS = [f"{n:011d}" for n in range(1, 36)] + ["", "7", "é𝔁0000000z1", " 0000000001", "555555555555"]
 KEYS = [*range(-2, 36), 2**40, 2**53 + 1]
 PARCELS = KNOWN_PARCELS + [KNOWN_PARCELS[0]] * 20 + ["000000000019", "99999999999", "999999999980", "88888888888"]
 TAX_MAPS = [f"01-{n:02d}" for n in range(400)] + ["", "  ", "01-01-001:0001-A", "01-01-001:0001-B", KNOWN_PARCELS[1]]
@@ -31,7 +31,8 @@ DAYS += [date(2025, 1, 1)]
 DATE_TEXTS = ["", "02/29/2020", "2/29/2020", "2020-02-29", "3/1/2020", "01/01/2024", "12/31/2024", "2024-06-30"] * 3
 DATE_TEXTS += ["12/31/2023", "02/30/2020", "2020-2-29", "13/01/2020", "1/1/20", " 3/1/2020 ", "01/01/0000", "٣/1/2020"]
 AMOUNT_TEXTS = ["1000", "1000", "2500", "1", "+1", " 01 ", "0", "-5", "2147483647", "-2147483648"] * 2
-AMOUNT_TEXTS += [None, "", "2147483648", "1.00", "$900", "1,000", "10...", "...", "1..", "1…", "١٢", "7\n", "\t7", "1e3"]
+AMOUNT_TEXTS += [None, "", "2147483648", "1.00", "$900", "1,000", "10...", "...", "1..", "1…"]
+AMOUNT_TEXTS += ["١٢", "7\n", "\t7", "1e3"]
 PRICE_TEXTS = ["$1,000", "$1,050.5", "1000", "$1", "1.00", "$0", "-$20", " $2,500 ", "", " ", "$", "1.005", "EXEMPT"]
 PRICE_TEXTS += ["9" * 17, "9" * 18]
 AMOUNTS = [None, None, "0", "-10", "0.01", "100", "300", "300", "300", "900", "900.01", "99.99", "123456789012.34"]
@@ -54,7 +55,11 @@ def odd_rows(seed: int = 0) -> dict[schemas.Table, list[dict]]:
             {"src_seq": n - 5, "batch_id": n // 100, "scraped_at": draw.moment(), **draw.sale()} for n in range(500)
         ],
         schemas.DIM_PARCEL: [draw.parcel(key, parcel_id) for key, parcel_id in zip(KEYS, KNOWN_PARCELS)],
-        schemas.FACT_SALES: [draw.fact() for _ in range(400)] + 2 * [draw.fact() for _ in range(20)],
+        schemas.FACT_SALES: [
+            *[draw.fact() for _ in range(400)],
+            *[draw.fact() for _ in range(20)] * 2,
+            *[{"id": 5, "sales_date": day, "sales_amount": Decimal(50), "owner_name": ""} for day in DAYS * 2],
+        ],
         schemas.AMOUNT_ERRORS: [
             {**draw.sale(), "sales_amount": draw.choice(["10...", "$1,0...", "105...9", "...", "0...", "10"])}
             for _ in range(150)
@@ -139,8 +144,9 @@ class _Draw(random.Random):
         if kind == "results":
             html = results_html([[*self.record(), "Map Link"] for _ in range(self.choice([0, 40]))])
         elif kind == "residential":
-            labels = [*(attribute.label for attribute in schemas.BUILDING_ATTRIBUTES), "", "Bedrooms", "Total OBY Value"]
-            html = residential_html((label, self.choice(SHEET_VALUES)) for label in self.choices(labels, k=page_id % 25))
+            expected = [attribute.label for attribute in schemas.BUILDING_ATTRIBUTES]
+            labels = self.choices([*expected, "", "Bedrooms", "Total OBY Value"], k=page_id % 25)
+            html = residential_html((label, self.choice(SHEET_VALUES)) for label in labels)
         else:
             labels = self.choices([*schemas.SITE_LABELS.values(), schemas.CLOSING_SITE_LABEL, "Municipality's"], k=14)
             fields = [(label, self.choice(["", "Approved", "Residential", "LOT: 7", "é  <b>"])) for label in labels]
@@ -149,7 +155,7 @@ class _Draw(random.Random):
         return page(page_id, kind, html, self.choice([None, *PARCELS]), self.moment())
 
     def search(self, search_id):
-        bounds = [None, None, None, "2020-02-29", "2015-01-01", "2024-12-31", "2021-02-30", "12/31/2020", "", "2020-2-1"]
+        bounds = [None] * 3 + ["2020-02-29", "2015-01-01", "2024-12-31", "2021-02-30", "12/31/2020", "", "2020-2-1"]
         return {
             "search_id": search_id,
             "street_name": self.choice([None, "", "m", "M", "Main St", "main street", "m%", "_", "él", "2nd", " 3"]),

@@ -35,7 +35,9 @@ def crowded_market(tmp_path_factory):
     rows = {
         DIM_PARCEL: [{"id": n, "municipality": "Elm"} for n in ids],
         RESIDENTIAL_DETAILS: [{"id": n, "style": "ROW", "base_area": str(areas[n])} for n in ids],
-        FACT_SALES: [{"id": n, "sales_date": first_day + timedelta(d), "sales_amount": Decimal(d + 1)} for n, d in days],
+        FACT_SALES: [
+            {"id": n, "sales_date": first_day + timedelta(day), "sales_amount": Decimal(day + 1)} for n, day in days
+        ],
     }
     return write_tables(tmp_path_factory.mktemp("market"), rows)
 
@@ -50,7 +52,8 @@ def test_price_index_equals_least_squares_over_all_pairs(spark, medium_dir):
     pairs = defaultdict(list)
     for district, *pair in sql_rows(
         f"""SELECT school_district, year(buy_date) AS a, year(sell_date) AS b, ln(sell_amount / buy_amount)
-            FROM ({plain_sql.REPEAT_SALE_PAIRS}) JOIN dim_parcel USING (id) WHERE a < b AND school_district IS NOT NULL""",
+            FROM ({plain_sql.REPEAT_SALE_PAIRS}) JOIN dim_parcel USING (id)
+            WHERE a < b AND school_district IS NOT NULL""",
         medium_dir,
     ):
         pairs[district].append(pair)
@@ -98,7 +101,8 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, request, folder):
 def test_distinct_buyers_are_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     sql = f"""
-        SELECT if(grouping(municipality) = 1, 'county', 'municipality'), municipality, y, count(*), count(DISTINCT buyer)
+        SELECT if(grouping(municipality) = 1, 'county', 'municipality'), municipality, y,
+               count(*), count(DISTINCT buyer)
         FROM (SELECT municipality, year(sales_date) AS y, {owner()} AS buyer FROM fact_sales JOIN dim_parcel USING (id))
         WHERE y IS NOT NULL AND buyer IS NOT NULL GROUP BY CUBE (municipality, y)"""
     expected = {row[:3]: (row[3], pytest.approx(row[4], rel=0.05)) for row in sql_rows(sql, data_dir)}
@@ -110,4 +114,4 @@ def test_frequent_keys_stand_out_among_more_values_than_the_sketch_holds(spark):
                   WHEN id % 1000 >= 400 THEN CAST(id AS STRING) END"""
     staged = spark.range(200_000).selectExpr(f"{key} AS parcel_id", "CAST(NULL AS STRING) AS owner_name")
     found = {row[:2]: row.approx_rows for row in sketches.frequent_keys(staged).collect()}
-    assert found == {("parcel_id", "hot"): pytest.approx(60_000, abs=200), ("parcel_id", ""): pytest.approx(1000, abs=200)}
+    assert found == pytest.approx({("parcel_id", "hot"): 60_000, ("parcel_id", ""): 1000}, abs=200)

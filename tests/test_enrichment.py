@@ -23,7 +23,7 @@ from deedhouse.schemas import (
 from deedhouse.sources.tables import attach_tables, read_table
 from tests.building import bag, page, residential_html, sale, site_html, staged
 
-HISTORY = [["PAGE", "01/15/2020", "$3"], ["PAGE", "1/15/2010", "$3"], ["PAGE", "1/15/2000", "$3"], ["UNDATED", "", "$1"]]
+HISTORY = [["PAGE", day, "$3"] for day in ("01/15/2020", "1/15/2010", "1/15/2000")] + [["UNDATED", "", "$1"]]
 
 
 @pytest.fixture

@@ -17,7 +17,7 @@ def test_grid_is_found_whatever_surrounds_it(frame):
         plain,
         plain.replace("<table>", "<TABLE border=1>\n<tbody>").replace("</table>", "</tbody></TABLE>"),
         decoy + plain.replace('"Form1">', f"'Form1'><input type=hidden><p>Note<div>{decoy}</div><!-- {decoy} -->"),
-        plain.replace("<table><tr><td><center>", "<table></table><table><tr><td>x</td></tr><tr><td></td><td><center><br>"),
+        plain.replace("<tr><td><center>", "</table><table><tr><td>x</td></tr><tr><td></td><td><center><br>"),
         plain.replace("<td>Criteria</td>", "<td><table><tr><td>a</td></tr><tr><td>b</td></tr></table></td>"),
     ]
     pages = frame(CAPTURED_PAGES, [page(n, "results", html) for n, html in enumerate([*layouts, decoy, None])])
@@ -28,7 +28,8 @@ def test_grid_is_found_whatever_surrounds_it(frame):
 
 def test_malformed_grid_rows_are_rejected_with_their_cells(frame):
     records = [RECORD[:6], ["", *RECORD[1:]], [*RECORD[:4], "02/30/2020", *RECORD[5:]], RECORD]
-    rejects = results.rejected_results(results.result_records(frame(CAPTURED_PAGES, [page(9, "results", results_html(records))])))
+    pages = frame(CAPTURED_PAGES, [page(9, "results", results_html(records))])
+    rejects = results.rejected_results(results.result_records(pages))
     assert bag(rejects, "source_id", "reason") == {(9, "bad_width"): 1, (9, "missing_id"): 1, (9, "bad_date"): 1}
     assert "02/30/2020" in rejects.where("reason = 'bad_date'").first().raw
 
@@ -52,7 +53,8 @@ def test_parcels_without_a_home_get_an_empty_placeholder(frame):
 def test_site_fields_are_found_by_label(frame):
     block = """<div id="Parcel"><div>Heading</div><br>School District Elm School District<br>
         <div>Legal Description: 2 STY HSE<br>LOT: 7<br>Municipality's edge<br></div>Site Location:12 ASH ST<br>
-        Homestead %<br>Site Location: later<br>Additional Info: a:b<br>Veteran's Exemption: No</div>Municipality: outside"""
+        Homestead %<br>Site Location: later<br>Additional Info: a:b<br>Veteran's Exemption: No</div>
+        <br>Municipality: outside"""
     row = site.site_blocks(frame(CAPTURED_PAGES, [page(1, "site", block)])).select(*SITE_LABELS).first()
     assert {name: value for name, value in row.asDict().items() if value is not None} == {
         "site_location": "12 ASH ST",
@@ -64,7 +66,8 @@ def test_site_fields_are_found_by_label(frame):
 
 
 def test_history_counts_date_and_price_from_the_end(frame):
-    rows = [["O'NEIL, PAT", "10", "20", "01/15/2020", "$250,000"], [""], ["", "x", "y"], ["FOX LEE", "", "$1"], ["A", "B"]]
+    rows = [["O'NEIL, PAT", "10", "20", "01/15/2020", "$250,000"], [""], ["", "x", "y"]]
+    rows += [["FOX LEE", "", "$1"], ["A", "B"]]
     entries = site.owner_histories(frame(CAPTURED_PAGES, [page(1, "site", site_html([], rows))]))
     assert sorted(bag(entries, "entry_pos", "owner", "sale_date", "sale_price")) == [
         (0, "O'NEIL, PAT", "01/15/2020", "$250,000"),

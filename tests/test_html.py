@@ -25,7 +25,7 @@ def test_visible_text(spark):
         "<table><tr><th>a</th><td>b</td></tr><tr><td>&nbsp;</td></tr><TR><TD>c</TD ></TR></table>": "a b\nc",
         "a<!-- <script> -->b<script>if (a<b) '</p><!--'</script>c<STYLE x='>'>p > b {}</STYLE >d": "abcd",
         "&amp;lt; &lt;b&gt; &quot;&apos; &#201;&#xe9;&#X1F3E0; &#38;amp;": "&lt; <b> \"' Éé🏠 &amp;",
-        "&copy; &AMP; &amp a & b &#; &#0; &#xD800; &#99999999999;": "&copy; &AMP; &amp a & b &#; &#0; &#xD800; &#99999999999;",
+        **{text: text for text in ["&copy; &AMP; &amp a & b", "&#; &#0; &#xD800; &#99999999999;"]},
         "a&#160;&#32; &#10;b $1 \\": "a b $1 \\",
         """<a title="x > y" data-b='<!--' id=z>link</a> 1 < 2 > 0""": "link 1 < 2 > 0",
         "<scripted>kept</scripted><bright>too": "kepttoo",
@@ -39,11 +39,12 @@ def test_visible_text(spark):
 def test_ids_and_classes_match_whole_and_with_case(spark):
     page = """
         <i class="datum">1</i><i class="DatumHeader">2</i><i data-class="Datum">3</i><i title="class='Datum'">4</i>
-        <I CLASS = 'wide  Datum'>5</I><i class=Datum>6</i><i title="a>b" class="Datum x">7</i><i x="<i class=Datum>">8</i>
+        <I CLASS = 'wide  Datum'>5</I><i class=Datum>6</i><i title="a>b" class="Datum x">7</i>
+        <i x="<i class=Datum>">8</i>
         <p id="Parcel Notes">9</p><p id="parcel">10</p><p hidden id=Parcel>11</p><p id="Parcel">12</p>"""
     assert apply(spark, [page], lambda page: html.elements_of_class(page, "Datum")) == [["5", "6", "7"]]
-    pages = [page, '<p id="Parcel"></p>', "<p>none</p>"]
-    assert apply(spark, pages, lambda page: html.element_with_id(page, "Parcel")) == ["11", "", None]
+    pages = [page, '<p id="Parcel"></p>', '<input id="Parcel"><p>after</p>', "<p>none</p>"]
+    assert apply(spark, pages, lambda page: html.element_with_id(page, "Parcel")) == ["11", "", "", None]
 
 
 def test_very_long_pages_overflow_nothing(spark):
@@ -51,7 +52,8 @@ def test_very_long_pages_overflow_nothing(spark):
     page = f'<form id="F"><table>{rows}</table><table><tr><td><center><table>{rows}</table></center></td></tr></table>'
 
     def count_rows(page):
-        return F.size(html.elements_named(html.element_at_path(page, "F", ["table", "tr", "td", "center", "table"]), "tr"))
+        grid = html.element_at_path(page, "F", ["table", "tr", "td", "center", "table"])
+        return F.size(html.elements_named(grid, "tr"))
 
     assert apply(spark, [page], count_rows) == [30_000]
     assert apply(spark, [page], html.visible_text) == ["\n".join(["cell & more"] * 60_000)]
@@ -97,7 +99,8 @@ def render(draw, node):
     if not isinstance(node, Element):
         return noise + escape(node).replace(" ", draw.choice([" ", "\n", "&nbsp;"]))
     case, quote = draw.choice([str.upper, str.lower]), draw.choice("\"'")
-    attributes = {"id": node.id, "class": " ".join(node.classes), "title": draw.choice(["", "", "a>b", "<div id=Root>"])}
+    title = draw.choice(["", "", "a>b", "<div id=Root>"])
+    attributes = {"id": node.id, "class": " ".join(node.classes), "title": title}
     written = [f" {case(name)}={quote}{value}{quote}" for name, value in attributes.items() if value]
     opening = f"{noise}<{case(node.tag)}{''.join(draw.sample(written, len(written)))}>"
     if node.tag == "br":

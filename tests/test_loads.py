@@ -109,7 +109,7 @@ def test_missing_and_cut_off_amounts_pass_a_strict_load(warehouse, frame):
 
 
 def test_new_parcels_never_take_the_id_of_an_orphan(warehouse, frame):
-    orphans = {FACT_SALES: frame(FACT_SALES, [{"id": 2**40}]), RESIDENTIAL_DETAILS: frame(RESIDENTIAL_DETAILS, [{"id": 2**41}])}
+    orphans = {table: frame(table, [{"id": key}]) for table, key in [(FACT_SALES, 2**40), (RESIDENTIAL_DETAILS, 2**41)]}
     import_tables(warehouse, orphans, "orphans")
     load_staged_sales(warehouse, frame(SALES_UPLOAD, staged(sale("1"))), "load")
     assert warehouse.read(DIM_PARCEL).first().id > 2**41
@@ -122,7 +122,9 @@ def test_each_search_date_has_its_own_default():
     assert Period.parse(start="2001-02-03", today=today) == Period(date(2001, 2, 3), today)
 
 
-@pytest.mark.parametrize("arguments", [("m", "2021-02-30"), ("m", None, "12/31/2020"), ("m", "20210203"), ("m", ""), ("",)])
+@pytest.mark.parametrize(
+    "arguments", [("m", "2021-02-30"), ("m", None, "12/31/2020"), ("m", "20210203"), ("m", ""), ("",)]
+)
 def test_unreadable_searches_are_refused(arguments):
     with pytest.raises(ValueError):
         StreetSearch.parse(*arguments)
@@ -137,6 +139,12 @@ def test_reversed_and_non_integer_years_are_refused(years, error):
         Backfill(*years)
 
 
+def test_further_initials_reach_numbered_streets(frame):
+    rows = frame(SALES_UPLOAD, staged(sale("1", property_address="9 2ND AVE"), sale("2"), sale("2")))
+    counts = Backfill(2020, 2020, initials="2xa").slice_counts(rows)
+    assert sorted(bag(counts, "run_order", "prefix", "n_rows")) == [(1, "2", 1), (2, "x", 0), (3, "a", 2)]
+
+
 def test_a_street_load_reports_its_rows_and_adds_nothing_the_second_time(spark, warehouse, frame, tmp_path):
     records = [
         ["1", "t", "A", "5 maple rd", "01/01/2024", "10", ""],
@@ -158,7 +166,7 @@ def test_a_street_load_reports_its_rows_and_adds_nothing_the_second_time(spark,
 def test_a_backfill_equals_loading_each_year_and_letter_in_turn(spark, warehouse, frame, tmp_path):
     draw = random.Random(3)
     records = [
-        [str(n % 9), "t", f"OWNER {n}", f"{n} {draw.choice('aB2')}", f"1/1/{draw.choice([2018, 2019, 2020])}", str(n), ""]
+        [str(n % 9), "t", f"OWNER {n}", f"{n} {draw.choice('aB2')}", f"1/1/{draw.randint(2018, 2020)}", str(n), ""]
         for n in range(60)
     ]
     pages = frame(CAPTURED_PAGES, [page(n, "results", results_html(records[n::2])) for n in range(2)])

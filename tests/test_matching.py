@@ -31,8 +31,12 @@ def groups(identities):
 def test_names_are_joined_by_cleaning_or_on_evidence_but_not_for_looking_alike(frame):
     facts = [fact("O'NEIL, PAT"), fact("Oneil Pat et al", 1), fact("LEE KIM", 2), fact("LEE KIN", 3), fact(" ", 4)]
     facts += [fact("FIRST OAK BANK", 100 + n) for n in range(FREQUENT_DAYS)] + [fact("FRIST OAK BANK", 5), fact("?", 6)]
-    uploads = staged(sale("1", DAY, "500", "ONEILL PAT"), sale("2", DAY, "1", "ASH JO & SAM"), sale("2", DAY, "1", "FOX AL"))
-    uploads += staged(sale("2", None, "1", "ASH JO and SAM"))
+    uploads = staged(
+        sale("1", DAY, "500", "ONEILL PAT"),
+        sale("2", DAY, "1", "ASH JO & SAM"),
+        sale("2", DAY, "1", "FOX AL"),
+        sale("2", None, "1", "ASH JO and SAM"),
+    )
     history = staged({"parcel_id": "2", "owner": "ASH JO & SMA", "sale_date": "1/15/2020", "sale_price": "EXEMPT"})
     found = owner_identities(frame(FACT_SALES, facts), frame(SALES_UPLOAD, uploads), frame(HISTORY_STAGING, history))
     assert groups(found) == {
@@ -70,8 +74,15 @@ def test_sources_vote_for_a_parcels_address(frame):
     def listed(parcel_id, address, days_later=0):
         return sale(parcel_id, DAY + timedelta(days_later), property_address=address)
 
-    uploads = staged(listed("1", " 12 Ash Street"), listed("1", "12  ASH ST.", 1), *[listed("1", "12 ASH ST UNIT 2", 2)] * 9)
-    uploads += staged(listed("2", "ELM RD"), listed("2", "ELM RD", 1), listed("3", None), listed("3", "", 1))
+    uploads = staged(
+        listed("1", " 12 Ash Street"),
+        listed("1", "12  ASH ST.", 1),
+        *[listed("1", "12 ASH ST UNIT 2", 2)] * 9,
+        listed("2", "ELM RD"),
+        listed("2", "ELM RD", 1),
+        listed("3", None),
+        listed("3", "", 1),
+    )
     parcels = [{"id": 1, "parcel_id": "1", "property_address": "12 ASH ST REAR"}]
     sites = staged(*[{"parcel_id": parcel_id, "site_location": "7 ELM ROAD"} for parcel_id in (" 2", None)])
     found = standard_addresses(frame(SALES_UPLOAD, uploads), frame(DIM_PARCEL, parcels), frame(SITE_STAGING, sites))

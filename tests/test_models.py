@@ -39,15 +39,18 @@ def test_valuations_beat_last_years_median_and_ignore_later_amounts(county):
     typical = float(median(row.sales_amount for row in last_year))
     known = [(float(row.sales_amount), row.predicted_amount) for row in valued if (row.sales_amount or 0) > 0]
     assert len(known) >= 100
-    assert median(abs(guess / paid - 1) for paid, guess in known) < 0.5 * median(abs(typical / paid - 1) for paid, _ in known)
+    naive_error = median(abs(typical / paid - 1) for paid, _ in known)
+    assert median(abs(guess / paid - 1) for paid, guess in known) < 0.5 * naive_error
 
-    altered = facts.withColumn("sales_amount", F.when(F.col("sales_date") >= cut_off, 7).otherwise(F.col("sales_amount")))
+    later_amounts_changed = F.when(F.col("sales_date") >= cut_off, 7).otherwise(F.col("sales_amount"))
+    altered = facts.withColumn("sales_amount", later_amounts_changed)
     assert by_key(value_homes(altered, parcels, details, cut_off).collect(), 2) == by_key(valued, 2)
 
 
 @pytest.mark.parametrize(("earlier_amount", "expected"), [(None, None), (Decimal(500), 500)])
 def test_valuation_from_no_or_one_earlier_sale(frame, earlier_amount, expected):
-    facts = [{"id": 1, "sales_date": date(2020, 1, 1), "sales_amount": earlier_amount}, {"id": 2, "sales_date": date.max}]
+    earlier = {"id": 1, "sales_date": date(2020, 1, 1), "sales_amount": earlier_amount}
+    facts = [earlier, {"id": 2, "sales_date": date.max}]
     parcels = frame(DIM_PARCEL, [{"id": 1}, {"id": 2, "municipality": "Unseen"}])
     details = frame(RESIDENTIAL_DETAILS, [{"id": 1, **HOME}, {"id": 2, "base_area": "999999999"}])
     valued = value_homes(frame(FACT_SALES, facts), parcels, details, date(2023, 1, 1))
@@ -102,9 +105,9 @@ def test_no_parcel_is_predicted_from_its_own_label(frame):
 def test_forecasts_beat_repeating_last_year_and_ignore_the_year_itself(county):
     facts, parcels, _ = county
     rows = forecast_volumes(facts, parcels, 2024).collect()
-    last_year = facts.where("year(sales_date) = 2023").join(parcels, "id").groupBy("municipality", F.month("sales_date"))
-    repeated = by_key(last_year.count().collect(), 2)
-    naive_error = sum((repeated.get((row.municipality, row.sale_month.month), 0) - row.actual_sales) ** 2 for row in rows)
+    last_year = facts.where("year(sales_date) = 2023").join(parcels, "id")
+    counts = by_key(last_year.groupBy("municipality", F.month("sales_date")).count().collect(), 2)
+    naive_error = sum((counts.get((row.municipality, row.sale_month.month), 0) - row.actual_sales) ** 2 for row in rows)
     assert sum((row.forecast_sales - row.actual_sales) ** 2 for row in rows) <= 0.8 * naive_error
 
     blind = forecast_volumes(facts.where("year(sales_date) < 2024"), parcels, 2024).collect()

@@ -26,7 +26,8 @@ def test_medians_are_exact(spark, number, periods):
     draw = random.Random(4)
     values = [None, 0, 0, 1, -1, 1000, 1001, 1002, -(10**12), 10**15, *[draw.uniform(-50, 5000) for _ in range(30)]]
     values = [value if value is None else number(value) for value in values]
-    rows = [(draw.choice([None, *"abcdef"]), draw.randrange(9), draw.choice(values), draw.randint(1, 3)) for _ in range(400)]
+    keys = [None, *"abcdef"]
+    rows = [(draw.choice(keys), draw.randrange(9), draw.choice(values), draw.randint(1, 3)) for _ in range(400)]
     rows.append(("no values", 0, None, 2))
 
     groups = defaultdict(list)
@@ -45,9 +46,10 @@ def test_medians_are_exact(spark, number, periods):
 
 def test_positions_have_no_gaps_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    texts = [str(n) for n in range(3000)] + ["", "é", "￿", "𝔁"]
+    texts = [str(n) for n in range(3000)] + ["", "é", "\uffff", "𝔁"]
     numbered = with_position(rows_of(spark, "text", zip([*texts, None])), "position", [F.desc_nulls_first("text")])
-    assert dict(numbered.select("position", "text").collect()) == dict(enumerate([None, *sorted(texts, reverse=True)], 1))
+    expected = dict(enumerate([None, *sorted(texts, reverse=True)], start=1))
+    assert dict(numbered.select("position", "text").collect()) == expected
 
 
 def test_new_keys_are_unique_and_independent_of_partitioning(spark):

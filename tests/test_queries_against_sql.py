@@ -1,13 +1,15 @@
-"""Every query that has a plain SQL statement returns exactly what that statement does."""
+"""Every query that has a plain SQL statement returns exactly what that statement does, by a plan that scales."""
 
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from deedhouse.catalog import find_queries
 from deedhouse.plans import plain_sql, sales_load
 from tests.comparing import assert_equals_sql
+from tests.plans import assert_scales
 
 QUERIES = find_queries()
 
@@ -20,12 +22,32 @@ def statement_for(name: str) -> str | None:
 EXACT = [name for name in QUERIES if statement_for(name)]
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_county_tables(spark, small_dir, monkeypatch, name):
+    write_parquet = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_scales(writer._df)
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    result = QUERIES[name](spark, small_dir)
+    assert_scales(result)
+    if name in EXACT:
+        assert_equals_sql(result, statement_for(name), small_dir)
+    else:
+        assert result.collect()
+
+
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
-def test_query_equals_its_statement(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    n_rows = assert_equals_sql(QUERIES[name](spark, data_dir), statement_for(name), data_dir)
-    assert n_rows or folder != "odd_dir", "the odd tables should give every query something to return"
+def test_query_on_odd_tables(spark, odd_dir, name):
+    n_rows = assert_equals_sql(QUERIES[name](spark, odd_dir), statement_for(name), odd_dir)
+    assert n_rows, "the odd tables should give every query something to return"
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_query_on_empty_tables(spark, empty_dir, name):
+    assert_equals_sql(QUERIES[name](spark, empty_dir), statement_for(name), empty_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
@@ -52,7 +74,9 @@ def test_batches_too_large_to_broadcast_load_the_same(spark, odd_dir, monkeypatc
     assert_equals_sql(QUERIES[name](spark, odd_dir), statement_for(name), odd_dir)
 
 
-@pytest.mark.parametrize("name", ["dim_parcel_enrich", "stream_load_quality", "sale_history_typing", "sales_csv_export"])
+@pytest.mark.parametrize(
+    "name", ["dim_parcel_enrich", "stream_load_quality", "sale_history_typing", "sales_csv_export"]
+)
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, odd_dir, settings, name):
     settings({"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.ansi.enabled": "false"})
     assert_equals_sql(QUERIES[name](spark, odd_dir), statement_for(name), odd_dir)

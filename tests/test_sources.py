@@ -23,8 +23,9 @@ from deedhouse.sources.folders import Folder, materialize, scratch_path
 from tests.building import NOON, bag, sale, staged
 
 # Made up to upset CSV readers and writers.
-AWKWARD_TEXTS = [" a ", "\ta", 'say "hi"', '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\r", "\n", "\n\n", "\\", '\\"', "#a"]
-AWKWARD_TEXTS += ["é🏠", "null", " ", "﻿a", "x" * 50_000]
+AWKWARD_TEXTS = [" a ", "\ta", 'say "hi"', '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\r", "\n", "\n\n"]
+AWKWARD_TEXTS += ["\\", '\\"', "#a"]
+AWKWARD_TEXTS += ["é🏠", "null", " ", "\0", "a\0b", "a\x85\u2028b", "\ufeffa", "x" * 50_000]
 
 
 def checked_records(frame, text):
@@ -36,7 +37,8 @@ def checked_records(frame, text):
 @given(st.lists(st.text('a ,"\\\r\né', min_size=1), min_size=20), st.sampled_from(["\n", "\r\n"]))
 def test_what_a_csv_writer_wrote_is_read_back(frame, owners, ending):
     text = io.StringIO()
-    csv.writer(text, lineterminator=ending).writerows([CSV_HEADER, *[[name, "t", name, "", "", "", name] for name in owners]])
+    records = [[name, "t", name, "", "", "", name] for name in owners]
+    csv.writer(text, lineterminator=ending).writerows([CSV_HEADER, *records])
     read = accepted(checked_records(frame, text.getvalue())).select("parcel_id", "owner_name", "land_use_description")
     assert sorted(map(tuple, read.collect())) == sorted((name,) * 3 for name in owners)
 
@@ -98,7 +100,8 @@ def test_publishing_twice_leaves_every_value_intact(spark, frame):
     amounts = [None, Decimal("0.01"), Decimal("-99999999999999999.99")] * 10
     tables = {
         DIM_PARCEL: frame(
-            DIM_PARCEL, [{"id": n, "legal_description": text, "last_modified_date": NOON} for n, text in zip(ids, texts)]
+            DIM_PARCEL,
+            [{"id": n, "legal_description": text, "last_modified_date": NOON} for n, text in zip(ids, texts)],
         ),
         FACT_SALES: frame(
             FACT_SALES,

@@ -20,7 +20,7 @@ ROWS = odd_rows()
 
 @pytest.fixture
 def run(spark, warehouse, tmp_path, monkeypatch):
-    """Delivers the odd tables in three parts. The job crashes just before its second commit and just after its third."""
+    """Delivers the odd tables in three parts. The job crashes just before its second commit and after its third."""
     real_commit = Transaction.commit
 
     def crash_before(transaction, step):
@@ -54,7 +54,8 @@ def test_ingest_loads_each_batch_exactly_once(run, warehouse, odd_dir):
     run(sales.ingest_sales, SALES_UPLOAD, in_order=True)
     added = added_facts(warehouse).select("batch_id", "parcel_id", "sales_date", "sales_amount", "owner_name")
     assert_equals_sql(added, plain_sql.INCREMENTAL_SALES_INGEST, odd_dir)
-    assert warehouse.read(AMOUNT_ERRORS).count() == sum("..." in (row["sales_amount"] or "") for row in ROWS[SALES_UPLOAD])
+    n_cut_off = sum("..." in (row["sales_amount"] or "") for row in ROWS[SALES_UPLOAD])
+    assert warehouse.read(AMOUNT_ERRORS).count() == n_cut_off
     for key in ("id", "parcel_id"):
         assert set(bag(warehouse.read(DIM_PARCEL), key).values()) == {1}
 
@@ -85,7 +86,8 @@ def test_site_pages_are_applied_while_a_parcel_is_pending(run, warehouse, odd_di
     attach_tables(warehouse, odd_dir, DIM_PARCEL)
     run(pages.enrich_sites, CAPTURED_PAGES, in_order=True)
     columns = ["id", "parcel_id", *SITE_ATTRIBUTES, "last_modified_date", "page_id"]
-    assert_equals_sql(warehouse.read(DIM_PARCEL, lineage=True).select(columns), plain_sql.STREAM_SITE_ENRICHMENT, odd_dir)
+    parcels = warehouse.read(DIM_PARCEL, lineage=True).select(columns)
+    assert_equals_sql(parcels, plain_sql.STREAM_SITE_ENRICHMENT, odd_dir)
 
 
 def test_late_sales_and_late_pages_still_match(run, warehouse, odd_dir):
