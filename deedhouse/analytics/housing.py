@@ -1,5 +1,8 @@
 """The housing stock: what has been built, and how much of it the owners live in."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ HOMESTEAD_GRANTED = "Approved"
 def stock_by_decade(parcels: DataFrame, details: DataFrame) -> DataFrame:
     """Each municipality's homes by the decade they were built in. Placeholders are no homes."""
     keys = ["municipality", "decade_built"]
-    homes = details.dropna(how="all", subset=list(BUILDING_TYPES)).join(parcels, "id")
+    has_attributes = reduce(or_, [F.col(name).isNotNull() for name in BUILDING_TYPES])
+    homes = details.where(has_attributes).join(parcels, "id")
     dated = homes.withColumn("decade_built", decade_of(year_built(F.col("year_built_effective_year"))))
     rooms = ("bed_rooms", "full_baths")
     totals = {

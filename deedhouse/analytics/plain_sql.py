@@ -115,8 +115,8 @@ FROM ({_PURCHASES}) WHERE sell_date IS NOT NULL"""
 QUICK_RESALE_RATES = f"""
 SELECT municipality, CAST(year(buy_date) AS INTEGER) AS purchase_year, count(*) AS n_purchases,
        count(gain) AS n_flipped,
-       count(gain) / count(*) AS flip_share, median(gain) AS median_gain
-FROM (SELECT *, if(sell_date - buy_date <= 365, CAST(sell_amount - buy_amount AS DOUBLE), NULL) AS gain
+       count(gain) / count(*) AS flip_share, CAST(median(gain) AS DOUBLE) AS median_gain
+FROM (SELECT *, if(sell_date - buy_date <= 365, CAST(sell_amount - buy_amount AS DECIMAL(22,3)), NULL) AS gain
       FROM ({_PURCHASES}))
 JOIN dim_parcel USING (id) GROUP BY ALL"""
 

@@ -25,7 +25,8 @@ def backlog(parcels: DataFrame, details: DataFrame, site_staging: DataFrame, pag
 
 
 def _numbered(parcels: DataFrame) -> DataFrame:
-    return with_position(parcels.select("parcel_id", "id"), "list_position", [F.desc_nulls_first("parcel_id"), "id"])
+    order = [F.desc_nulls_first("parcel_id"), "id"]
+    return with_position(parcels.select("parcel_id", "id"), "list_position", order).orderBy("list_position")
 
 
 def _backlog_of(kind: str, pending: DataFrame, pages: DataFrame, n_parcels: Column) -> DataFrame:

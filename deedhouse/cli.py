@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.catalog import find_queries, stored_tables
@@ -52,7 +53,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         args.run(build_session(), args)
     except (RejectedRowsError, FileNotFoundError) as failure:
-        parser.exit(1, f"{parser.prog}: nothing was changed: {failure}\n")
+        parser.exit(1, f"{parser.prog}: {failure}\n")
+    except AnalysisException as failure:
+        if failure.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.exit(1, f"{parser.prog}: {failure}\n")
 
 
 def _check(args: Namespace) -> None:
@@ -75,6 +80,9 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
         import_tables(warehouse, rows, f"copy {args.copy}")
     if args.attach:
         attach_tables(warehouse, args.attach, *WAREHOUSE_TABLES)
+    if args.pages:
+        with warehouse.transaction(new_job_name("attach-pages")) as transaction:
+            transaction.attach(CAPTURED_PAGES, args.pages)
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -194,7 +202,9 @@ def _build_parser() -> ArgumentParser:
             command.add_argument(name, **shared[name])
         return command
 
-    existing = add(_setup).add_mutually_exclusive_group()
+    setup = add(_setup)
+    setup.add_argument("--pages", help="attach a folder of captured pages, for the queries that read them")
+    existing = setup.add_mutually_exclusive_group()
     existing.add_argument("--copy", metavar="DATA_DIR", help="copy the eight tables of a data folder")
     existing.add_argument("--attach", metavar="DATA_DIR", help="use the eight tables of a data folder where they lie")
 

@@ -126,9 +126,13 @@ def _earlier_siblings(group: str) -> str:
 
 
 def _contents_after(html: Column, opening: str) -> Column:
-    """The contents of the elements that an `_opening_with` starts, nested ones too. One without an end tag is empty."""
-    tag = r"\k<tag>"
-    return F.regexp_extract_all(html, F.lit(f"(?i){opening}(?=({_content(tag)}(?=</)|))"), 2)
+    """The contents of the elements that an `_opening_with` starts, nested ones too.
+
+    An element without an end tag runs to the end of the page, unless its kind of tag never encloses anything.
+    """
+    closed = _content(r"\k<tag>") + "(?=</)"
+    unclosed = rf"(?<!<(?:{_VOID_TAGS})\s[^<>]{{0,9999}}>)(?s:.*+)"
+    return F.regexp_extract_all(html, F.lit(f"(?i){opening}(?=({closed}|{unclosed}|))"), 2)
 
 
 def _decode_entities(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Categorical inputs of the regression models."""
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,4 +16,6 @@ def traits(**categories: Column) -> Column:
 
 def fit_trait_encoder(training: DataFrame) -> CountVectorizerModel:
     """One-hot encodes the column `traits` as `trait_vector`. Traits unseen in training are left out."""
-    return CountVectorizer(inputCol="traits", outputCol="trait_vector", vocabSize=MAX_TRAITS).fit(training)
+    counted = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    commonest = [row.trait for row in counted.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
+    return CountVectorizerModel.from_vocabulary(commonest, inputCol="traits", outputCol="trait_vector")

@@ -24,7 +24,7 @@ def sales_date_filter(spark: SparkSession, data_dir: str, today: date = date(202
 
 def parcel_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged parcel once, as the dimension would describe it: ids cut to size and the land use split."""
-    return sales.listed_parcels(read_table(spark, data_dir, SALES_UPLOAD), ["src_seq"])
+    return sales.first_listings(sales.parcel_listings(read_table(spark, data_dir, SALES_UPLOAD), ["src_seq"]))
 
 
 def valid_amount_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,15 @@ def parcel_attributes(staged: DataFrame) -> DataFrame:
     )
 
 
-def listed_parcels(staged: DataFrame, precedence: Sequence[Column | str]) -> DataFrame:
-    """One row per staged parcel, described by its first row, whatever that row's amount or date."""
-    ranked = parcel_attributes(staged.withColumn("precedence", F.struct(*precedence)))
-    slim = ranked.select("parcel_id", *LISTED_ATTRIBUTES, "precedence")
-    return first_per_key(slim, ["parcel_id"], ["precedence"]).drop("precedence")
+def parcel_listings(staged: DataFrame, precedence: Sequence[Column | str]) -> DataFrame:
+    """How each staged row describes its parcel, whatever its amount or date. Rows are ranked before anything is cut."""
+    ranked = staged.withColumn("precedence", F.struct(*precedence))
+    return parcel_attributes(ranked).select("parcel_id", *LISTED_ATTRIBUTES, "precedence")
+
+
+def first_listings(listings: DataFrame) -> DataFrame:
+    """One row per parcel, from the first of its `parcel_listings`."""
+    return first_per_key(listings, ["parcel_id"], ["precedence"]).drop("precedence")
 
 
 def as_new_parcels(parcels: DataFrame, above: Column, loaded_at: datetime) -> DataFrame:

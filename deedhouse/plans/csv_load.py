@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.operators.numbering import highest, with_position
 from deedhouse.operators.records import accepted
-from deedhouse.plans.sales_load import LoadOptions, merge_sales
+from deedhouse.plans.sales_load import LoadOptions, RejectedRowsError, merge_sales
 from deedhouse.schemas import LOADED_FILES, SALE_COLUMNS, SALES_UPLOAD
 from deedhouse.sources.csv_files import check_csv_records, rejected_records
 from deedhouse.sources.csv_folder import folder_records, list_files
@@ -40,12 +40,14 @@ def load_csv_folder(spark: SparkSession, folder: str, location: str, options: Lo
     file_ids = files.select(*LOADED_FILES.columns).hint("broadcast" if n_files <= BROADCAST_FILES else "shuffle_hash")
     records = folder_records(spark, folder, since_micros=oldest).join(file_ids, "file_name").drop("file_name")
     checked = materialize(check_csv_records(records))
+    rejects = rejected_records(checked)
+    if options.strict and (reject := rejects.first()):
+        raise RejectedRowsError(reject, files.where(F.col("file_id") == reject.source_id).first().file_name)
+
     with warehouse.transaction(new_job_name("csv-load")) as transaction:
         transaction.append(LOADED_FILES, files)
         staged = stage_records(transaction, checked, options.loaded_at)
-        merge_sales(
-            transaction, staged, options, _FIELD_ORDER, separate_batches=True, source_rejects=rejected_records(checked)
-        )
+        merge_sales(transaction, staged, options, _FIELD_ORDER, separate_batches=True, source_rejects=rejects)
     return n_files
 
 

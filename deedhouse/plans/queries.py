@@ -143,7 +143,8 @@ def enrich_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the past sales on the site pages of pending parcels, and return the added facts."""
     warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES)
-    enrichment.add_past_sales_from_pages(warehouse, read_table(spark, data_dir, CAPTURED_PAGES), TRIAL)
+    pending = enrichment.worklist(enrichment.pending_parcels(warehouse.snapshot(), "site"))
+    enrichment.add_past_sales_from_pages(warehouse, read_table(spark, data_dir, CAPTURED_PAGES), pending, TRIAL)
     return added_facts(warehouse).select("id", "parcel_id", *_SALE)
 
 

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from deedhouse.functions.parcels import cut_parcel_id
 from deedhouse.operators import sales
 from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.numbering import highest
@@ -24,7 +23,12 @@ BROADCAST_ROWS = 500_000
 
 
 class RejectedRowsError(ValueError):
-    """A strict load met a row that it would have to reject."""
+    """A strict load met a row that it would have to reject. `place` names where the row is, if its id does not."""
+
+    def __init__(self, reject: Row, place: str | None = None):
+        place = place or f"{reject.source} {reject.source_id}"
+        super().__init__(f"nothing was loaded because of {reject.reason} in {place}: {reject.raw}")
+        self.reject = reject
 
 
 @dataclass(frozen=True)
@@ -53,9 +57,8 @@ class Batch:
 
         New keys lie above every id in any table, so that a new parcel never inherits orphaned sales or details.
         """
-        staged = self._staged.withColumn("parcel_id", cut_parcel_id(F.col("parcel_id")))
-        unknown = join_groups(staged, self._parcel_keys(staged), ["parcel_id"], "left_anti")
-        unseen = sales.listed_parcels(unknown, self._precedence)
+        listings = sales.parcel_listings(self._staged, self._precedence)
+        unseen = sales.first_listings(join_groups(listings, self._parcel_keys(listings), ["parcel_id"], "left_anti"))
         last_id = highest("id", *map(self._transaction.read, (DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS)))
         self._transaction.append(DIM_PARCEL, sales.as_new_parcels(unseen, last_id, loaded_at))
 
@@ -107,7 +110,7 @@ def merge_sales(
     if source_rejects is not None:
         rejects = source_rejects.unionByName(rejects)
     if options.strict and (reject := rejects.first()):
-        raise RejectedRowsError(f"{reject.reason} in {reject.source} {reject.source_id}: {reject.raw}")
+        raise RejectedRowsError(reject)
 
     by_batch = ["batch_id"] if separate_batches else []
     batch = Batch(transaction, staged, [*by_batch, *precedence])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedhouse.schemas import CAPTURED_PAGES, SALES_FILES, Table
+from deedhouse.schemas import CAPTURED_PAGES, SALES_FILES, WAREHOUSE_TABLES, Table
 from deedhouse.sources.folders import scratch_path
 from deedhouse.sources.warehouse import Warehouse, new_job_name
 
@@ -12,24 +12,30 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read Parquet files with the table's declared schema.
+    """Read Parquet files with the table's declared schema."""
+    rows = spark.read.schema(table.schema).parquet(path)
+    return spread_for_parsing(rows, table.columns[0]) if table in (CAPTURED_PAGES, SALES_FILES) else rows
+
 
-    Pages and CSV texts compress so well that one input split can hold minutes of parsing. If they come in fewer
-    splits than there are cores they are spread out; larger inputs are never shuffled for this.
+def spread_for_parsing(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Spread a scan over all cores if it has fewer splits than that. Larger inputs are never shuffled for this.
+
+    Pages and CSV texts compress so well that one split can hold minutes of parsing.
     """
-    rows = spark.read.schema(table.schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if table in (CAPTURED_PAGES, SALES_FILES) and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, table.columns[0])
-    return rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Tables of a data folder. The location of a warehouse serves too; they are then all read as of one version."""
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.exists():
-        return list(map(warehouse.snapshot().read, tables))
-    return [read_parquet(spark, table_path(data_dir, table), table) for table in tables]
+    if not warehouse.exists():
+        return [read_parquet(spark, table_path(data_dir, table), table) for table in tables]
+    stored = warehouse.snapshot()
+    for table in tables:
+        if table not in WAREHOUSE_TABLES and not stored.has_table(table):
+            raise FileNotFoundError(f"{table.name} is not attached to the warehouse at {data_dir}")
+    return [stored.read(table) for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -45,6 +51,8 @@ def attach_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A scratch warehouse that starts from tables of a data folder, to see what a job would do to them."""
+    if tables and Warehouse(spark, data_dir).exists():
+        raise FileNotFoundError(f"a trial starts from a data folder, but {data_dir} is a warehouse")
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     attach_tables(warehouse, data_dir, *tables)
     return warehouse

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deedhouse.extract.pages import pages_of
 from deedhouse.extract.site import site_blocks
 from deedhouse.functions.parcels import cut_parcel_id
-from deedhouse.operators.details import lacking_site, parcels_with_sites
+from deedhouse.operators.details import parcels_with_sites
 from deedhouse.operators.grouping import first_per_key
 from deedhouse.plans.enrichment import DETAIL_KINDS
 from deedhouse.schemas import DIM_PARCEL, SITE_ATTRIBUTES, Table
 from deedhouse.session import side_by_side
 from deedhouse.sources.folders import materialize
+from deedhouse.sources.tables import spread_for_parsing
 from deedhouse.sources.warehouse import Transaction, Warehouse
 from deedhouse.streaming.sink import start_committing
 
@@ -51,13 +51,12 @@ def enrich_sites(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
     """
 
     def apply_pages(transaction: Transaction, batch: DataFrame) -> None:
-        parcels = transaction.read(DIM_PARCEL)
-        blocks = site_blocks(pages_of(batch, lacking_site(parcels)))
+        blocks = site_blocks(spread_for_parsing(batch, "page_id"))
         is_incomplete, page_id = F.col("municipality").isNull(), F.col("page_id")
         order = [is_incomplete, F.when(is_incomplete, F.bitwise_not(page_id)).otherwise(page_id)]
         candidates = blocks.select("parcel_id", "page_id", "captured_at", *SITE_ATTRIBUTES)
-        sites = first_per_key(candidates, ["parcel_id"], order)
-        transaction.upsert(DIM_PARCEL, parcels_with_sites(parcels, sites, F.col("captured_at")))
+        sites = materialize(first_per_key(candidates, ["parcel_id"], order), transaction.spark)
+        transaction.upsert(DIM_PARCEL, parcels_with_sites(transaction.read(DIM_PARCEL), sites, F.col("captured_at")))
 
     return start_committing(pages.where(F.col("page_kind") == "site"), warehouse, "enrich-sites", apply_pages, every)
 

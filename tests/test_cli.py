@@ -25,6 +25,20 @@ def test_a_warehouse_is_built_enriched_reported_on_and_published(spark, warehous
     assert Database(url).read(spark, FACT_SALES).count() == warehouse.read(FACT_SALES).count() > 0
 
 
+def test_page_queries_need_the_pages_to_be_attached(warehouse, small_dir, capsys):
+    main(["setup", warehouse.location, "--attach", small_dir])
+    for query, message in [("enrichment_backlog", "not attached"), ("load_sales", "is a warehouse")]:
+        with pytest.raises(SystemExit):
+            main(["query", warehouse.location, query])
+        assert message in capsys.readouterr().err
+    main(["setup", warehouse.location, "--pages", f"{small_dir}/captured_pages.parquet"])
+    shown = []
+    for place in (warehouse.location, small_dir):
+        main(["query", place, "enrichment_backlog"])
+        shown.append(capsys.readouterr().out)
+    assert shown[0] == shown[1]
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
@@ -33,6 +47,7 @@ def test_a_warehouse_is_built_enriched_reported_on_and_published(spark, warehous
         (["stream", "sale-page-matches", "only-one"], "one folder each"),
         (["query", "nonsense"], "no query"),
         (["show", "dim_parcel"], "no warehouse"),
+        (["query", "missing_site"], "does not exist"),
     ],
 )
 def test_mistakes_are_explained(warehouse, capsys, arguments, message):

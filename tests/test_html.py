@@ -43,8 +43,8 @@ def test_ids_and_classes_match_whole_and_with_case(spark):
         <i x="<i class=Datum>">8</i>
         <p id="Parcel Notes">9</p><p id="parcel">10</p><p hidden id=Parcel>11</p><p id="Parcel">12</p>"""
     assert apply(spark, [page], lambda page: html.elements_of_class(page, "Datum")) == [["5", "6", "7"]]
-    pages = [page, '<p id="Parcel"></p>', '<input id="Parcel"><p>after</p>', "<p>none</p>"]
-    assert apply(spark, pages, lambda page: html.element_with_id(page, "Parcel")) == ["11", "", "", None]
+    pages = [page, '<p id="Parcel"></p>', '<input id="Parcel"><p>after</p>', '<div id="Parcel">open', "<p>none</p>"]
+    assert apply(spark, pages, lambda page: html.element_with_id(page, "Parcel")) == ["11", "", "", "open", None]
 
 
 def test_very_long_pages_overflow_nothing(spark):

@@ -88,6 +88,16 @@ def test_csv_folder_load_applies_every_rule_and_takes_each_file_once(spark, ware
     assert bag(warehouse.read(LOADED_FILES), "file_id") == {(1,): 1, (2,): 1}
 
 
+def test_csv_records_are_ranked_by_their_fields_as_written(spark, warehouse, tmp_path):
+    records = ["000000000019,a,,LONG ID,,,", "00000000001,z,,EXACT ID,,,"]
+    records += ["2,t,,ANY,2020-01-05,10,", "2,t,,ANY,1/5/2020,20,"]
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "a.csv").write_text("\n".join(["header", *records]))
+    load_csv_folder(spark, str(tmp_path / "incoming"), warehouse.location)
+    assert bag(warehouse.read(DIM_PARCEL), "property_address") == {("EXACT ID",): 1, ("ANY",): 1}
+    assert bag(warehouse.read(FACT_SALES), "sales_amount") == {(20,): 1}
+
+
 def test_replaying_a_batch_changes_nothing(warehouse, frame):
     batch = frame(SALES_UPLOAD, staged(sale("1"), sale("1", day=None), sale("2", amount="12...")))
     for job, expected in [("first", [2, 2, 1]), ("first", [2, 2, 1]), ("second", [2, 3, 2])]:

@@ -1,5 +1,7 @@
 """Every query that has a plain SQL statement returns exactly what that statement does, by a plan that scales."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -22,37 +24,48 @@ def statement_for(name: str) -> str | None:
 EXACT = [name for name in QUERIES if statement_for(name)]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_on_county_tables(spark, small_dir, monkeypatch, name):
+def check_query(spark, name: str, data_dir: str) -> int:
+    """Returns the number of rows."""
+    result = QUERIES[name](spark, data_dir)
+    assert_scales(result)
+    return assert_equals_sql(result, statement_for(name), data_dir) if name in EXACT else len(result.collect())
+
+
+@pytest.fixture(scope="module")
+def checked(spark, request):
+    """Checks a query on a folder, including the plans of what it writes on the way.
+
+    Queries on small tables leave most cores idle, so the first call for a folder runs all selected ones side by side.
+    """
+    selected = {item.callspec.params["name"] for item in request.session.items if "checked" in item.fixturenames}
     write_parquet = DataFrameWriter.parquet
 
     def check_and_write(writer, path):
         assert_scales(writer._df)
         write_parquet(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
-    result = QUERIES[name](spark, small_dir)
-    assert_scales(result)
-    if name in EXACT:
-        assert_equals_sql(result, statement_for(name), small_dir)
-    else:
-        assert result.collect()
+    @cache
+    def outcomes(data_dir):
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+            patch.setattr(DataFrameWriter, "parquet", check_and_write)
+            return {name: pool.submit(check_query, spark, name, data_dir) for name in sorted(selected)}
 
+    return lambda name, data_dir: outcomes(data_dir)[name].result()
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_on_odd_tables(spark, odd_dir, name):
-    n_rows = assert_equals_sql(QUERIES[name](spark, odd_dir), statement_for(name), odd_dir)
-    assert n_rows, "the odd tables should give every query something to return"
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_county_tables(checked, small_dir, name):
+    checked(name, small_dir)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert_equals_sql(QUERIES[name](spark, empty_dir), statement_for(name), empty_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_odd_tables(checked, odd_dir, name):
+    assert checked(name, odd_dir) > 0
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
-def test_other_queries_return_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_empty_tables(checked, empty_dir, name):
+    assert checked(name, empty_dir) == 0 or name in EXACT
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -67,6 +80,13 @@ def test_parcel_merge_equals_its_statement_but_for_the_new_keys(spark, request,
     assert set(QUERIES["dim_parcel_merge"](spark, data_dir).collect()) == set(rows)
 
 
+@pytest.mark.parametrize("name", ["missing_residential", "missing_site"])
+def test_work_lists_come_in_order(spark, small_dir, settings, name):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    parcel_ids = [row.parcel_id for row in QUERIES[name](spark, small_dir).collect()]
+    assert parcel_ids == sorted(parcel_ids, reverse=True)
+
+
 @pytest.mark.parametrize("name", ["load_sales", "sale_history_merge"])
 def test_batches_too_large_to_broadcast_load_the_same(spark, odd_dir, monkeypatch, settings, name):
     monkeypatch.setattr(sales_load, "BROADCAST_ROWS", 0)

@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from deedhouse.operators.records import accepted
 from deedhouse.schemas import CSV_HEADER, DIM_PARCEL, FACT_SALES, SALE_COLUMNS, SALES_FILES, SALES_UPLOAD
@@ -119,6 +120,21 @@ def test_publishing_twice_leaves_every_value_intact(spark, frame):
         assert bag(database.read(spark, table)) == bag(rows)
 
 
+def test_rows_that_a_retried_task_doubled_are_published_again(spark, frame, monkeypatch):
+    write, modes = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        for next_mode in [mode] if modes else [mode, "append"]:
+            modes.append(next_mode)
+            write(writer, url, table, next_mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database = Database("jdbc:derby:memory:retried;create=true")
+    database.write(FACT_SALES, frame(FACT_SALES, [{"id": 1}]))
+    assert modes == ["overwrite", "append", "overwrite"]
+    assert database.read(spark, FACT_SALES).count() == 1
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
