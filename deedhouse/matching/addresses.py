@@ -12,16 +12,17 @@ def standard_addresses(staged: DataFrame, parcels: DataFrame, site_staging: Data
     """One row per parcel with its address in parts and as one line; all null if no source has one.
 
     The dimension, the site pages and each sale vote for the address they show, in its standard spelling; staging a
-    row again adds no vote. An address with a house number beats one without, then most votes win, then the stored
-    address. `agreement` is the winner's share of the votes, so low values show which parcels to look at.
+    row again adds no vote. An address with a house number beats one without, and then most votes win. Ties go to the
+    address without a unit, then to the stored one. `agreement` is the winner's share of the votes, so low values
+    show which parcels to look at.
     """
     votes = _spellings(staged, parcels, site_staging).withColumn("address", clean_address(F.col("address")))
     candidates = votes.withColumns(address_parts(F.col("address"))).groupBy("parcel_id", *ADDRESS_PARTS).agg(
         F.sum("votes").alias("votes"), F.bool_or("is_stored").alias("is_stored")
     )
     is_address = F.col("street").isNotNull()
-    lacks_number = F.col("house_number").isNull()
-    worst_last = F.struct(~is_address, lacks_number, -F.col("votes"), ~F.col("is_stored"), *ADDRESS_PARTS)
+    lacks_number, has_unit = F.col("house_number").isNull(), F.col("unit").isNotNull()
+    worst_last = F.struct(~is_address, lacks_number, -F.col("votes"), has_unit, ~F.col("is_stored"), *ADDRESS_PARTS)
     settled = candidates.groupBy("parcel_id").agg(
         F.min_by(F.struct(*ADDRESS_PARTS, "votes"), worst_last).alias("winner"),
         F.sum(F.when(is_address, F.col("votes")).otherwise(0)).alias("n_votes"),

@@ -73,10 +73,7 @@ def _same_deed(records: DataFrame) -> DataFrame:
     """Alike names recorded on one day for the same parcel or at the same price."""
     price = F.when(F.col("sales_amount") > 0, F.concat(F.lit("$"), "sales_amount"))
     marks = records.select("key", "sales_date", F.explode(F.array("parcel_id", price)).alias("mark")).dropna()
-    deed = ["sales_date", "mark"]
-    hashed = F.xxhash64("key")
-    disputed = marks.groupBy(*deed).agg((F.min(hashed) < F.max(hashed)).alias("is_disputed")).where("is_disputed")
-    return near_pairs(join_groups(marks, disputed, deed, "left_semi"), "key", within=deed).select("text_a", "text_b")
+    return near_pairs(marks, "key", within=["sales_date", "mark"]).select("text_a", "text_b")
 
 
 def _slips_for_frequent_names(usage: DataFrame) -> DataFrame:

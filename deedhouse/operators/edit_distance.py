@@ -31,24 +31,32 @@ def near_pairs(
     """
     scope = F.struct(*within) if within else F.lit(0)
     texts = rows.select(scope.alias("scope"), F.col(column).alias("text")).where(F.col("text") != "").distinct()
-    surpluses = F.sequence(F.lit(0), F.least(F.length("text") - 1, F.lit(MAX_EDITS)))
-    visits = texts.withColumn("surplus", F.explode(surpluses))
-    crowded = visits.withColumns(
-        {
-            "bucket": F.xxhash64("scope", F.length("text") - F.col("surplus")),
-            "rest": F.col("text"),
-            "anchor": F.col("surplus") == 0,
-        }
-    )
-    settled = []
+    start = {"bucket": F.xxhash64("scope"), "rest": F.col("text"), "surplus": F.lit(0), "anchor": F.lit(True)}
+    crowded, settled = texts.withColumns(start), []
+
+    def settle(buckets: DataFrame, can_split: Column) -> DataFrame:
+        sized = materialize(_promising_buckets(buckets))
+        is_crowded = (F.col("n_anchors") > anchors_per_bucket) & can_split
+        settled.append(sized.where(~is_crowded))
+        return sized.where(is_crowded)
+
+    if within:
+        crowded = settle(crowded, can_split=F.lit(True))
+    crowded = _split_by_length(crowded)
     while not settled or not crowded.isEmpty():
-        buckets = materialize(_promising_buckets(_split(crowded), anchors_per_bucket))
-        settled.append(buckets.where(~F.col("is_crowded")))
-        crowded = buckets.where("is_crowded")
+        # Anchors with no more than two characters left all match each other, so a split would gain nothing.
+        crowded = settle(_split_by_segment(crowded), can_split=F.length("rest") - F.col("surplus") > MAX_EDITS)
     return _verified_pairs(reduce(DataFrame.unionByName, settled))
 
 
-def _split(rows: DataFrame) -> DataFrame:
+def _split_by_length(rows: DataFrame) -> DataFrame:
+    surpluses = F.sequence(F.lit(0), F.least(F.length("text") - 1, F.lit(MAX_EDITS)))
+    return rows.withColumn("surplus", F.explode(surpluses)).withColumns(
+        {"bucket": F.xxhash64("bucket", F.length("text") - F.col("surplus")), "anchor": F.col("surplus") == 0}
+    )
+
+
+def _split_by_segment(rows: DataFrame) -> DataFrame:
     """Put each row into one sub-bucket for every place where an anchor's untouched segment could lie in its rest.
 
     That is the start, the end, or, if one edit falls on either side, the middle shifted by at most one character.
@@ -78,15 +86,10 @@ def _split(rows: DataFrame) -> DataFrame:
     )
 
 
-def _promising_buckets(rows: DataFrame, anchors_per_bucket: int) -> DataFrame:
-    """The rows of buckets that can hold a pair, and whether the bucket `is_crowded`.
-
-    Anchors with no more than two characters left all match each other, so there is nothing to gain by a split.
-    """
+def _promising_buckets(rows: DataFrame) -> DataFrame:
+    """The rows of buckets that can hold a pair, with their bucket's `n_anchors`."""
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.count_if("anchor").alias("n_anchors"))
-    promising = join_groups(rows, sizes.where("n_rows > 1 AND n_anchors > 0"), ["bucket"])
-    is_crowded = (F.col("n_anchors") > anchors_per_bucket) & (F.length("rest") - F.col("surplus") > MAX_EDITS)
-    return promising.select(*rows.columns, is_crowded.alias("is_crowded"))
+    return join_groups(rows, sizes.where("n_rows > 1 AND n_anchors > 0").drop("n_rows"), ["bucket"])
 
 
 def _verified_pairs(rows: DataFrame) -> DataFrame:

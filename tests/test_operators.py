@@ -107,6 +107,8 @@ def test_near_pairs_miss_nothing_however_often_buckets_are_split(spark, anchors_
     assert bag(near_pairs(table, "name", anchors_per_bucket=anchors_per_bucket)) == expected
 
 
-def test_near_pairs_stay_within_their_scope(spark):
-    rows = [(1, "LEE KIM"), (1, "LEE KIN"), (2, "LEE KIT"), (3, "LEE KIM"), (3, "LEE KIN")]
-    assert bag(near_pairs(rows_of(spark, "deed name", rows), "name", within=["deed"])) == {("LEE KIM", "LEE KIN", 1): 1}
+@pytest.mark.parametrize("anchors_per_bucket", [2, 64])
+def test_near_pairs_stay_within_their_scope(spark, anchors_per_bucket):
+    rows = [(1, "LEE KIM"), (1, "LEE KIN"), (2, "LEE KIT"), (3, "LEE KIM"), (3, "LEE KIN"), (3, "L"), (3, "LEE")]
+    found = near_pairs(rows_of(spark, "deed name", rows), "name", ["deed"], anchors_per_bucket)
+    assert bag(found) == {("LEE KIM", "LEE KIN", 1): 1, ("L", "LEE", 2): 1}
