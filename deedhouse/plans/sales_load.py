@@ -28,7 +28,6 @@ class RejectedRowsError(ValueError):
     def __init__(self, reject: Row, place: str | None = None):
         place = place or f"{reject.source} {reject.source_id}"
         super().__init__(f"nothing was loaded because of {reject.reason} in {place}: {reject.raw}")
-        self.reject = reject
 
 
 @dataclass(frozen=True)

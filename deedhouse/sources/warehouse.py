@@ -65,7 +65,7 @@ class Snapshot:
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            return _conform(self.spark.range(0).select().limit(0), table.stored_types)
+            return _conform(self.spark.range(0).select().where("false"), table.stored_types)
         paths = [folder if urlparse(folder).scheme else f"{self._folder.uri}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(table.stored_types)).parquet(*paths)
 

@@ -131,7 +131,7 @@ def _near_in_time(stored: DataFrame, stored_time: str, arrived: DataFrame, arriv
     """Narrow a table to the times that can match, with literals that let the scan skip older files."""
     earliest, latest = arrived.agg(F.min(arrived_time), F.max(arrived_time)).first()
     if earliest is None:
-        return stored.limit(0)
+        return stored.where("false")
     return stored.where(F.col(stored_time).between(earliest - _micros(MATCH_WINDOW), latest + _micros(MATCH_WINDOW)))
 
 

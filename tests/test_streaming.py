@@ -1,5 +1,6 @@
 """Streams that get their rows in several deliveries, with a crash on the way, end where one delivery ends."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from deedhouse.schemas import AMOUNT_ERRORS, CAPTURED_PAGES, DIM_PARCEL, FACT_SA
 from deedhouse.sources.tables import attach_tables, stream_parquet
 from deedhouse.sources.warehouse import Transaction
 from deedhouse.streaming import pages, plain_sql, sales
-from tests.building import arrow_table, bag
+from tests.building import arrow_table, bag, sale, staged
 from tests.comparing import assert_equals_sql
 from tests.odd_tables import odd_rows
 
@@ -60,6 +61,38 @@ def test_ingest_loads_each_batch_exactly_once(run, warehouse, odd_dir):
         assert set(bag(warehouse.read(DIM_PARCEL), key).values()) == {1}
 
 
+def test_a_polling_ingest_ignores_batches_that_are_sent_again(spark, warehouse, tmp_path):
+    batch = arrow_table(SALES_UPLOAD, staged(sale("1", day=None), sale("1", amount="12...")))
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+
+    def send(name):
+        pq.write_table(batch, tmp_path / name)
+        (tmp_path / name).rename(folder / name)
+
+    send("first.parquet")
+    send("copy.parquet")
+    query = sales.ingest_sales(stream_parquet(spark, str(folder), SALES_UPLOAD), warehouse, every="1 second")
+    try:
+        query.processAllAvailable()
+        send("later-copy.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.has_finished("ingest-sales", step=1)
+    assert [warehouse.read(table).count() for table in (FACT_SALES, AMOUNT_ERRORS)] == [1, 1]
+
+
+def test_a_file_written_long_ago_is_taken_when_it_is_moved_in(spark, warehouse, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for name, written_at in [("new", None), ("old", (0, 86_400))]:
+        pq.write_table(arrow_table(SALES_UPLOAD, staged(sale(name))), folder / f"{name}.parquet")
+        os.utime(folder / f"{name}.parquet", written_at)
+        sales.deduplicate_sales(stream_parquet(spark, str(folder), SALES_UPLOAD), warehouse).awaitTermination()
+    assert bag(warehouse.read(sales.DISTINCT_SALES), "parcel_id") == {("new",): 1, ("old",): 1}
+
+
 def test_repeats_are_suppressed_however_late_they_come(run, warehouse, odd_dir, monkeypatch):
     monkeypatch.setitem(ROWS, SALES_UPLOAD, ROWS[SALES_UPLOAD] * 3)
     run(sales.deduplicate_sales, SALES_UPLOAD)
