@@ -73,6 +73,21 @@ FROM (SELECT *, count(*) OVER peers AS n_peers, median(amount) OVER peers AS pee
       WINDOW peers AS (PARTITION BY municipality, land_use_type, sale_year))
 WHERE n_peers >= 5 AND direction IS NOT NULL"""
 
+SALE_QUALIFICATION = f"""
+WITH checked AS (
+    SELECT d.*, municipality, land_use_type, CASE
+        WHEN p.id IS NULL THEN 'unknown_parcel'
+        WHEN coalesce(sales_amount, 0) <= 0 THEN 'no_price'
+        WHEN owner_name IS NOT NULL AND sales_date - 14 <= lag(sales_date)
+             OVER (PARTITION BY d.id, sales_amount, owner_name ORDER BY sales_date) THEN 'recorded_twice'
+        WHEN count("owner") OVER (PARTITION BY "owner", sales_date, sales_amount) > 1 THEN 'package' END AS flaw
+    FROM ({DEEDS}) d LEFT JOIN dim_parcel p ON p.id = d.id)
+SELECT id, sales_date, sales_amount, owner_name, coalesce(flaw,
+       if(n_peers >= 5 AND (sales_amount > 3 * typical OR 3 * sales_amount < typical), 'outlier', 'open_market'))
+           AS verdict
+FROM (SELECT *, count(*) OVER peers AS n_peers, median(CAST(sales_amount AS DECIMAL(22,3))) OVER peers AS typical
+      FROM checked WINDOW peers AS (PARTITION BY flaw, municipality, land_use_type, year(sales_date)))"""
+
 MARKET_ROLLUP = """
 SELECT CASE grouping(school_district, municipality) WHEN 3 THEN 'county' WHEN 1 THEN 'district' ELSE 'municipality' END
            AS area_level,

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.analytics import comparables, housing, ownership, price_index, prices, resales, sketches, volumes
+from deedhouse.analytics.qualification import qualify_sales
 from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS, SALES_UPLOAD
 from deedhouse.sources.tables import read_table, read_tables
 
@@ -48,6 +49,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.outliers(*read_tables(spark, data_dir, FACT_SALES, DIM_PARCEL))
 
 
+def sale_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the verdict whether it shows the open market, and if not, why."""
+    return qualify_sales(*read_tables(spark, data_dir, FACT_SALES, DIM_PARCEL))
+
+
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market totals for the county, its school districts and its municipalities."""
     return volumes.area_totals(*read_tables(spark, data_dir, FACT_SALES, DIM_PARCEL))

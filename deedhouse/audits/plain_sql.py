@@ -53,6 +53,31 @@ ENRICHMENT_BACKLOG = "\nUNION ALL\n".join(
     for kind, pending in (("residential", MISSING_RESIDENTIAL), ("site", MISSING_SITE))
 )
 
+CAPTURE_QUEUE = f"""
+WITH wanted AS (
+    SELECT 'residential' AS page_kind, parcel_id FROM ({MISSING_RESIDENTIAL})
+    UNION ALL SELECT 'site', parcel_id FROM ({MISSING_SITE})),
+attempts AS (
+    SELECT *, if(page_kind = 'site', page_id IN (SELECT page_id FROM ({SITE_BLOCK_EXTRACT})), html IS NOT NULL)
+        AS is_usable
+    FROM captured_pages),
+due AS (
+    SELECT page_kind, parcel_id, count(page_id) AS n_attempts, max(captured_at) AS last_attempt_at,
+           max(captured_at) + to_hours(CAST(least(pow(2, count(page_id) - 1), 168) AS INTEGER)) AS retry_after
+    FROM wanted LEFT JOIN attempts USING (page_kind, parcel_id) GROUP BY 1, 2 HAVING count(*) FILTER (is_usable) = 0)
+SELECT *, row_number() OVER (ORDER BY retry_after NULLS FIRST, parcel_id DESC, page_kind) AS queue_position FROM due"""
+
+PARCEL_ID_REPAIRS = """
+WITH malformed AS (
+    SELECT *, nullif(regexp_extract(ltrim(parcel_id, ' '), '^[0-9]+'), '') AS digits FROM sales_upload
+    WHERE NOT regexp_full_match(parcel_id, '[0-9]{11}'))
+SELECT m.parcel_id,
+       CASE WHEN digits IS NULL THEN 'no_number' WHEN regexp_full_match(m.parcel_id, ' *[0-9]{11} *') THEN 'padded'
+            WHEN length(digits) < 11 THEN 'too_short' ELSE 'too_long' END AS defect,
+       lpad(digits, 11, '0') AS repaired_id, id, count(*) AS n_rows,
+       count(*) FILTER (left(m.tax_map_id, 14) = p.tax_map_id) > 0 AS is_confirmed
+FROM malformed m LEFT JOIN dim_parcel p ON p.parcel_id = lpad(digits, 11, '0') GROUP BY 1, 2, 3, 4"""
+
 STAGED_SALE_OUTCOMES = f"""
 WITH judged AS (
     SELECT s.*, {AMOUNT} AS amount, CASE

@@ -45,6 +45,17 @@ def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklists.backlog(*tables)
 
 
+def capture_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that enrichment still needs, untried ones first and failed ones after a growing wait."""
+    tables = read_tables(spark, data_dir, DIM_PARCEL, RESIDENTIAL_DETAILS, SITE_STAGING, CAPTURED_PAGES)
+    return worklists.next_captures(*tables)
+
+
+def parcel_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed staged parcel ids, each with the stored parcel that was probably meant."""
+    return staging.malformed_parcel_ids(*read_tables(spark, data_dir, SALES_UPLOAD, DIM_PARCEL))
+
+
 def staged_sale_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would do with each staged sale."""
     return staging.sale_outcomes(*read_tables(spark, data_dir, SALES_UPLOAD, DIM_PARCEL, FACT_SALES))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.functions.parcels import street_initial, street_of
+from deedhouse.functions.parcels import cut_tax_map_id, street_initial, street_of
+from deedhouse.functions.values import empty_to_null
 from deedhouse.operators import sales
 from deedhouse.operators.grouping import join_groups, last_per_key
+from deedhouse.schemas import PARCEL_ID_LENGTH
 
 
 def sale_outcomes(staged: DataFrame, parcels: DataFrame, facts: DataFrame) -> DataFrame:
@@ -45,6 +47,31 @@ def unsearchable_streets(staged: DataFrame) -> DataFrame:
     )
 
 
+def malformed_parcel_ids(staged: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The staged parcel ids that are not eleven digits, each with the id that was probably meant.
+
+    A load rejects the sales of an id that is too long, and makes a second parcel of one that has lost its leading
+    zero. A repair `is_confirmed` if the stored parcel of that id has the tax map id of one of the staged rows.
+    """
+    written, well_formed = F.col("parcel_id"), rf"\A\d{{{PARCEL_ID_LENGTH}}}\z"
+    digits = empty_to_null(F.regexp_extract(written, r"\A *+(\d*+)", 1))
+    defect = (
+        F.when(digits.isNull(), "no_number")
+        .when(F.trim(written).rlike(well_formed), "padded")
+        .when(F.length(digits) < PARCEL_ID_LENGTH, "too_short")
+        .otherwise("too_long")
+    )
+    sightings = staged.where(~written.rlike(well_formed)).groupBy("parcel_id", "tax_map_id").count()
+    repairs = sightings.withColumns({"defect": defect, "repaired_id": F.lpad(digits, PARCEL_ID_LENGTH, "0")})
+    stored = parcels.select(written.alias("repaired_id"), "id", F.col("tax_map_id").alias("stored_tax_map_id"))
+    same_tax_map = cut_tax_map_id(F.col("tax_map_id")) == F.col("stored_tax_map_id")
+    return (
+        repairs.join(stored, "repaired_id", "left")
+        .groupBy("parcel_id", "defect", "repaired_id", "id")
+        .agg(F.sum("count").alias("n_rows"), (F.count_if(same_tax_map) > 0).alias("is_confirmed"))
+    )
+
+
 def attribute_drift(staged: DataFrame, parcels: DataFrame) -> DataFrame:
     """The attributes in which a parcel's newest staged sale differs from the dimension, which loads never update."""
     dated = sales.parcel_attributes(staged.where(F.col("sales_date").isNotNull()))

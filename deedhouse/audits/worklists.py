@@ -1,10 +1,19 @@
 """What is left to do for whoever captures the parcel pages."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedhouse.extract.pages import captures_of_kind
+from deedhouse.extract.site import pages_with_block
 from deedhouse.operators.details import lacking_building, unstaged_sites
+from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.numbering import with_position
+from deedhouse.sources.folders import materialize
+
+LONGEST_WAIT_HOURS = 7 * 24
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def building_worklist(parcels: DataFrame, details: DataFrame) -> DataFrame:
@@ -24,6 +33,29 @@ def backlog(parcels: DataFrame, details: DataFrame, site_staging: DataFrame, pag
     return buildings.unionByName(_backlog_of("site", unstaged_sites(parcels, site_staging), pages, n_parcels))
 
 
+def next_captures(parcels: DataFrame, details: DataFrame, site_staging: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages to capture next: those that pending parcels have no usable capture of, error notices included.
+
+    Untried ones come first. The others follow by `retry_after`, which doubles its distance from the last attempt
+    with each failure, so that a page that never loads does not crowd out the rest.
+    """
+    page = ["page_kind", "parcel_id"]
+    pending = {"residential": lacking_building(parcels, details), "site": unstaged_sites(parcels, site_staging)}
+    lists = [rows.select(F.lit(kind).alias("page_kind"), "parcel_id") for kind, rows in pending.items()]
+    wanted = materialize(reduce(DataFrame.union, lists))
+
+    tried = join_groups(pages.dropna(subset="parcel_id"), wanted, page, "left_semi")
+    usable = captures_of_kind(tried, "residential").select(*page).union(pages_with_block(tried).select(*page))
+    attempts = tried.groupBy(*page).agg(F.count("*").alias("n_attempts"), F.max("captured_at").alias("last_attempt_at"))
+    missing = wanted.join(usable.distinct(), page, "left_anti").join(attempts, page, "left").fillna(0, ["n_attempts"])
+
+    wait_hours = F.least(F.pow(2, F.col("n_attempts") - 1), F.lit(LONGEST_WAIT_HOURS)).cast("bigint")
+    retry_after = F.timestamp_micros(F.unix_micros("last_attempt_at") + wait_hours * _MICROS_PER_HOUR)
+    due = missing.withColumn("retry_after", retry_after)
+    order = [F.asc_nulls_first("retry_after"), F.desc("parcel_id"), "page_kind"]
+    return with_position(due, "queue_position", order).orderBy("queue_position")
+
+
 def _numbered(parcels: DataFrame) -> DataFrame:
     order = [F.desc_nulls_first("parcel_id"), "id"]
     return with_position(parcels.select("parcel_id", "id"), "list_position", order).orderBy("list_position")

@@ -33,6 +33,12 @@ def site_blocks(pages: DataFrame) -> DataFrame:
     return blocks.select("page_id", "parcel_id", "captured_at", *values)
 
 
+def pages_with_block(pages: DataFrame) -> DataFrame:
+    """The site pages that show a parcel rather than an error notice."""
+    has_block = computed_once(has_element_with_id(F.col("html"), BLOCK_ID))
+    return captures_of_kind(pages, "site").withColumn("has_block", has_block).where("has_block").drop("has_block")
+
+
 def first_sites(pages: DataFrame) -> DataFrame:
     """The fields that the warehouse keeps, from each parcel's first page with a block."""
     sites = site_blocks(pages).select("parcel_id", "page_id", *STAGED_SITE_FIELDS)
@@ -46,9 +52,7 @@ def owner_histories(pages: DataFrame) -> DataFrame:
 
 def first_owner_histories(pages: DataFrame) -> DataFrame:
     """The past sales on each parcel's first page with a block, which is the page its site details come from."""
-    has_block = computed_once(has_element_with_id(F.col("html"), BLOCK_ID))
-    with_block = captures_of_kind(pages, "site").withColumn("has_block", has_block).where("has_block")
-    tables = with_block.select("parcel_id", "page_id", _history_table().alias("history"))
+    tables = pages_with_block(pages).select("parcel_id", "page_id", _history_table().alias("history"))
     return _history_entries(first_per_key(tables, ["parcel_id"], ["page_id"]))
 
 
