@@ -66,7 +66,8 @@ def trailing_prices(facts: DataFrame, parcels: DataFrame, months: int = 12) -> D
 def square_foot_prices(facts: DataFrame, parcels: DataFrame, details: DataFrame) -> DataFrame:
     """The price per square foot by school district, building style and year: typical, and over all floor space."""
     keys = ["school_district", "style", "sale_year"]
-    sales = priced_sales(facts, parcels.join(measured(details), "id"))
+    buildings = parcels.join(measured(details), "id")
+    sales = join_groups(priced(facts), buildings, ["id"]).withColumn("sale_year", F.year("sales_date"))
     totals = {"total_amount": F.col("sales_amount"), "total_area": F.col("area")}
     return summarize(sales, keys, F.col("sales_amount").cast("double") / F.col("area"), totals).select(
         *keys,
@@ -133,7 +134,7 @@ def outliers(facts: DataFrame, parcels: DataFrame, factor: int = 3, min_peers: i
 def priced_sales(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     """The priced facts of the given parcels, with the parcel's columns, the `sale_year` and the `sale_month`."""
     calendar = {"sale_year": F.year("sales_date"), "sale_month": F.trunc("sales_date", "month")}
-    return join_groups(priced(facts), parcels, ["id"]).withColumns(calendar)
+    return priced(facts).join(parcels, "id").withColumns(calendar)
 
 
 def _median_amounts(sales: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,11 +3,14 @@
 import tempfile
 from bisect import bisect_left
 from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Some file systems let a rename replace a file, so at least the threads of one application take turns.
+_RENAMING = Lock()
 
 
 class Folder:
@@ -45,8 +48,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path(self.uri, name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+        with _RENAMING:
+            published = not self.has(name) and self._files.rename(draft, self._path(self.uri, name))
+        if not published:
+            failure = FileExistsError if self.has(name) else OSError
+            raise failure(f"cannot create {self.uri}/{name}")
 
     def temporary_subfolder(self) -> str:
         """Make a subfolder under a new name, which is removed when the Spark application ends."""

@@ -2,13 +2,14 @@
 
 Spark writes every change to a new folder. One small JSON file per version lists the folders of each table and the
 jobs that have finished; publishing that file is the commit. A load therefore writes only its own rows, a stopped job
-leaves nothing visible, and no stored file is ever overwritten or removed. There is one writer at a time.
+leaves nothing visible, and no stored file is ever overwritten or removed. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -25,7 +26,14 @@ MAX_UPDATE_FOLDERS = 8
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer committed first. Nothing of the failed transaction is visible, and it can be run again."""
+    """Another job changed the same table first. Nothing of the failed one is visible, and it can be run again."""
+
+
+class _Folders(NamedTuple):
+    """Where a table is stored. The rows in `updates` take the place of earlier ones with the same key."""
+
+    rows: list[str]
+    updates: list[str]
 
 
 class Snapshot:
@@ -36,12 +44,11 @@ class Snapshot:
         self._folder = folder
         self.version = folder.count_numbered(_VERSION_FILE)
         listed = json.loads(folder.read_text(_VERSION_FILE.format(self.version))) if self.version else {}
-        self._rows: dict[str, list[str]] = listed.get("rows", {})
-        self._updates: dict[str, list[str]] = listed.get("updates", {})
+        self._tables = {name: _Folders(**folders) for name, folders in listed.get("tables", {}).items()}
         self._jobs: dict[str, int] = listed.get("jobs", {})
 
     def has_table(self, table: Table) -> bool:
-        return table.name in self._rows or table.name in self._updates
+        return table.name in self._tables
 
     def has_finished(self, job: str, step: int = 0) -> bool:
         """Whether the job has committed. A stream is one job, whose steps are its micro-batches."""
@@ -49,14 +56,17 @@ class Snapshot:
 
     def read(self, table: Table, lineage: bool = False) -> DataFrame:
         """The table's rows, optionally with the columns that tell where each came from. An absent table is empty."""
-        rows = self._scan(table, self._rows.get(table.name, []))
-        if self._updates.get(table.name):
+        rows = self._scan(table, self._folders(table).rows)
+        if self._folders(table).updates:
             updated = self._updated_rows(table)
             rows = join_groups(rows, updated.select(*table.key), table.key, "left_anti").unionByName(updated)
         return rows if lineage else rows.select(*table.columns)
 
+    def _folders(self, table: Table) -> _Folders:
+        return self._tables.get(table.name, _Folders([], []))
+
     def _updated_rows(self, table: Table) -> DataFrame:
-        scans = [self._scan(table, [folder]) for folder in self._updates[table.name]]
+        scans = [self._scan(table, [folder]) for folder in self._folders(table).updates]
         if len(scans) == 1:
             return scans[0]
         numbered = reduce(DataFrame.unionByName, [scan.withColumn("update", F.lit(n)) for n, scan in enumerate(scans)])
@@ -73,16 +83,17 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes under way. Its own reads see them at once; everyone else sees all of them at the commit.
 
-    The writing methods return the rows as read back from their files, so later steps need not compute them again.
+    `append` and `replace` return the rows as read back from their files, so later steps need not compute them again.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, job: str):
         super().__init__(spark, folder)
         self.job = job
+        self._at_start = dict(self._tables)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         folder = self._write(table, self._stamp(rows))
-        self._rows.setdefault(table.name, []).append(folder)
+        self._add_rows(table, folder)
         return self._scan(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -90,41 +101,45 @@ class Transaction(Snapshot):
         return self.append(table, rows)
 
     def clear(self, table: Table) -> None:
-        self._rows[table.name] = []
-        self._updates.pop(table.name, None)
+        self._tables[table.name] = _Folders([], [])
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows with the same keys, without rewriting the rest of the table."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to update by")
-        if len(self._updates.get(table.name, [])) >= MAX_UPDATE_FOLDERS:
-            self._updates[table.name] = [self._write(table, self._updated_rows(table))]
-        folder = self._write(table, self._stamp(rows))
-        self._updates.setdefault(table.name, []).append(folder)
-        return self._scan(table, [folder])
+        stored, updates = self._folders(table)
+        if len(updates) >= MAX_UPDATE_FOLDERS:
+            updates = [self._write(table, self._updated_rows(table))]
+        self._tables[table.name] = _Folders(stored, [*updates, self._write(table, self._stamp(rows))])
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet data part of the table without copying it. It is only ever read."""
         uri = Folder(self.spark, path).uri
-        if uri not in self._rows.setdefault(table.name, []):
-            self._rows[table.name].append(uri)
+        if uri not in self._folders(table).rows:
+            self._add_rows(table, uri)
 
     def keep(self, table: Table, select_rows: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite a table with only the selected rows, which keep their lineage."""
-        if self._rows.get(table.name) or self._updates.get(table.name):
+        if any(self._folders(table)):
             folder = self._write(table, select_rows(self.read(table, lineage=True)))
-            self.clear(table)
-            self._rows[table.name].append(folder)
+            self._tables[table.name] = _Folders([folder], [])
 
     def commit(self, step: int) -> None:
-        """Publish the changes. Those of a job that has finished before are dropped: it is a replay."""
-        if self.has_finished(self.job, step):
-            return
-        listed = {"rows": self._rows, "updates": self._updates, "jobs": {**self._jobs, self.job: step}}
-        try:
-            self._folder.publish_text(_VERSION_FILE.format(self.version + 1), json.dumps(listed, indent=1))
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"the warehouse changed while {self.job} was running") from taken
+        """Publish the changes on top of the newest version. Those of a job that has finished before are dropped."""
+        changed = {name: folders for name, folders in self._tables.items() if folders != self._at_start.get(name)}
+        while not (newest := Snapshot(self.spark, self._folder)).has_finished(self.job, step):
+            for name in changed:
+                if newest._tables.get(name) != self._at_start.get(name):
+                    raise ConcurrentWriteError(f"{name} changed while {self.job} was running")
+            tables = {name: folders._asdict() for name, folders in (newest._tables | changed).items()}
+            listed = {"tables": tables, "jobs": newest._jobs | {self.job: step}}
+            with suppress(FileExistsError):
+                self._folder.publish_text(_VERSION_FILE.format(newest.version + 1), json.dumps(listed, indent=1))
+                return
+
+    def _add_rows(self, table: Table, folder: str) -> None:
+        stored, updates = self._folders(table)
+        self._tables[table.name] = _Folders([*stored, folder], updates)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("job", F.lit(self.job))

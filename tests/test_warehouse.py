@@ -1,10 +1,14 @@
 """Commits, replays and updates of the warehouse, and its set-up."""
 
+from functools import partial
+from threading import Barrier
+
 import pytest
 
 from deedhouse import Warehouse
 from deedhouse.plans.setup import compact_tables, import_tables, set_up_warehouse
 from deedhouse.schemas import DIM_PARCEL, FACT_SALES, WAREHOUSE_TABLES, Table
+from deedhouse.session import side_by_side
 from deedhouse.sources import warehouse as warehouse_module
 from deedhouse.sources.tables import attach_tables, read_table
 from deedhouse.sources.warehouse import ConcurrentWriteError
@@ -35,7 +39,7 @@ def test_a_replayed_job_or_step_changes_nothing(warehouse, notes):
     assert bag(warehouse.read(NOTES)) == {("a", 0): 1, ("a", 1): 1}
 
 
-def test_the_second_of_two_writers_fails(warehouse, notes):
+def test_the_second_of_two_writers_of_a_table_fails(warehouse, notes):
     with pytest.raises(ConcurrentWriteError), warehouse.transaction("slow") as slow:
         slow.append(NOTES, notes(("slow", 1)))
         with warehouse.transaction("fast") as fast:
@@ -43,6 +47,19 @@ def test_the_second_of_two_writers_fails(warehouse, notes):
     assert bag(warehouse.read(NOTES)) == {("fast", 1): 1}
 
 
+def test_writers_of_different_tables_all_commit(spark, warehouse, notes):
+    tables = [Table(f"notes_{n}", NOTES.types) for n in range(4)]
+    all_written = Barrier(len(tables), timeout=120)
+
+    def write(table):
+        with warehouse.transaction(table.name) as transaction:
+            transaction.append(table, notes(("a", 1)))
+            all_written.wait()
+
+    side_by_side(spark, *[partial(write, table) for table in tables])
+    assert all(warehouse.has_finished(table.name) and warehouse.read(table).count() == 1 for table in tables)
+
+
 def test_readers_keep_their_version_while_a_table_is_replaced(warehouse, notes):
     import_tables(warehouse, {NOTES: notes(("a", 1))}, "first")
     earlier = warehouse.read(NOTES)
