@@ -145,6 +145,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact_tables(_warehouse(spark, args), list(stored_tables().values()))
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table needs any more. They are safe to remove while no job or reader is running."""
+    for folder in _warehouse(spark, args).snapshot().unused_folders():
+        print(folder)
+
+
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Show or save a table of the warehouse."""
     _deliver(_warehouse(spark, args).read(stored_tables()[args.table], args.lineage), args.output)
@@ -237,6 +243,7 @@ def _build_parser() -> ArgumentParser:
     publish.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as user and password")
 
     add(_compact)
+    add(_unused)
     show = add(_show, "--output")
     show.add_argument("table", choices=stored_tables())
     show.add_argument("--lineage", action="store_true", help="add the columns that tell where each row came from")

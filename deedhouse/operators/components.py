@@ -25,7 +25,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         passes.append(materialize(_choose_leaders(links, seed=len(passes))))
         links = materialize(_contract(links, passes[-1]))
 
-    nodes = materialize(reduce(_follow_leaders, reversed(passes)))
+    nodes, *later_passes = passes
+    if later_passes:
+        nodes = _follow_leaders(materialize(reduce(_follow_leaders, reversed(later_passes))), nodes)
     components = nodes.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return nodes.join(materialize(components), "leader").select("node", "n_links", "component", "size")
 

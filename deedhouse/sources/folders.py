@@ -33,6 +33,11 @@ class Folder:
             beyond *= 2
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda n: not self.has(name_format.format(n)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names, relative to this folder, that match a glob."""
+        found = self._files.globStatus(self._path(self.uri, pattern)) or []
+        return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in found]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self.uri, name))
         try:

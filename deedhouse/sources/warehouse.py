@@ -21,6 +21,7 @@ from deedhouse.schemas import Table, ddl
 from deedhouse.sources.folders import Folder
 
 _VERSION_FILE = "_versions/{:012d}.json"
+_RANDOM_DIGITS = 12
 # Readers merge a table's folders of updated rows, so beyond this many they are folded into one.
 MAX_UPDATE_FOLDERS = 8
 
@@ -62,6 +63,12 @@ class Snapshot:
             rows = join_groups(rows, updated.select(*table.key), table.key, "left_anti").unionByName(updated)
         return rows if lineage else rows.select(*table.columns)
 
+    def unused_folders(self) -> list[str]:
+        """The table folders that this version does not list: replaced, left by a stopped job, or still in the works."""
+        listed = {folder for rows, updates in self._tables.values() for folder in rows + updates}
+        written = self._folder.matching(f"*/[0-9]*-{'[0-9a-f]' * _RANDOM_DIGITS}")
+        return [f"{self._folder.uri}/{folder}" for folder in written if folder not in listed]
+
     def _folders(self, table: Table) -> _Folders:
         return self._tables.get(table.name, _Folders([], []))
 
@@ -148,7 +155,7 @@ class Transaction(Snapshot):
         missing = set(table.columns) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
-        folder = f"{table.name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
+        folder = f"{table.name}/{self.version + 1:06d}-{uuid4().hex[:_RANDOM_DIGITS]}"
         _conform(rows, table.stored_types).write.parquet(f"{self._folder.uri}/{folder}")
         return folder
 
@@ -184,7 +191,7 @@ class Warehouse:
 
 def new_job_name(purpose: str) -> str:
     """A name for a run that is not a replay of any other."""
-    return f"{purpose}-{uuid4().hex[:12]}"
+    return f"{purpose}-{uuid4().hex[:_RANDOM_DIGITS]}"
 
 
 def _conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -68,6 +68,14 @@ def test_readers_keep_their_version_while_a_table_is_replaced(warehouse, notes):
     assert (bag(earlier), bag(warehouse.read(NOTES))) == ({("a", 1): 1}, {("a", 2): 1})
 
 
+def test_only_replaced_folders_count_as_unused(spark, warehouse, notes):
+    with warehouse.transaction("load") as transaction:
+        transaction.append(NOTES, notes(("replaced", 1)))
+        transaction.replace(NOTES, notes(("a", 1)))
+        transaction.upsert(NOTES, notes(("b", 1)))
+    assert bag(spark.read.parquet(*warehouse.snapshot().unused_folders()), "place") == {("replaced",): 1}
+
+
 def test_upserts_replace_all_rows_of_a_key_through_folding_and_compaction(warehouse, notes, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_UPDATE_FOLDERS", 2)
     import_tables(warehouse, {NOTES: notes(("kept", 0), ("a", 0), ("a", 0), (None, 0))}, "base")
