@@ -42,6 +42,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Mistakes in arguments, paths or strictly loaded data end it with a one-line message."""
     parser = _build_parser()
     args = parser.parse_args(argv)
     try:

@@ -31,4 +31,5 @@ def result_records(pages: DataFrame) -> DataFrame:
 
 
 def rejected_results(records: DataFrame) -> DataFrame:
+    """Rejects for malformed grid rows, each with its position and cells."""
     return rejected(records, "results_page", "page_id", F.col("raw"))

@@ -46,6 +46,7 @@ def deeds(facts: DataFrame) -> DataFrame:
 
 
 def homes(parcels: DataFrame) -> DataFrame:
+    """The parcels in residential use."""
     return parcels.where(F.col("land_use_type") == HOME_LAND_USE)
 
 

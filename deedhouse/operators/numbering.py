@@ -14,13 +14,19 @@ from deedhouse.sources.folders import materialize
 KEY_LANES = 16384
 
 
-def highest(column: str, *tables: DataFrame) -> Column:
-    """The greatest value of an integer column in any of the tables, and at least 0, as a scalar subquery."""
-    values = reduce(DataFrame.union, [table.select(column) for table in tables])
-    return values.agg(F.greatest(F.max(column), F.lit(0))).scalar()
+def highest(column: str, table: DataFrame, *others: DataFrame) -> int:
+    """The greatest value of an integer column in any of the tables, and at least 0.
+
+    The `others` are only searched for values above the first table's, which Parquet statistics mostly rule out unread.
+    """
+    (top,) = table.agg(F.greatest(F.max(column), F.lit(0))).first()
+    if not others:
+        return top
+    greater = reduce(DataFrame.union, [other.select(column).where(F.col(column) > top) for other in others])
+    return max(top, highest(column, greater))
 
 
-def with_new_keys(rows: DataFrame, name: str, natural_key: str, above: Column) -> DataFrame:
+def with_new_keys(rows: DataFrame, name: str, natural_key: str, above: int) -> DataFrame:
     """Add a unique integer greater than `above` to rows that are unique by `natural_key`.
 
     Rows are hashed into lanes, and lane n takes every `KEY_LANES`-th number from n on. The keys have gaps, but they
@@ -28,7 +34,7 @@ def with_new_keys(rows: DataFrame, name: str, natural_key: str, above: Column) -
     """
     lane = F.pmod(F.xxhash64(natural_key), F.lit(KEY_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(natural_key)).cast("bigint") - 1
-    return rows.withColumn(name, turn * KEY_LANES + lane + 1).withColumn(name, F.col(name) + above)
+    return rows.withColumn(name, turn * KEY_LANES + lane + (above + 1))
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:

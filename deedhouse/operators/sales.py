@@ -40,7 +40,7 @@ def first_listings(listings: DataFrame) -> DataFrame:
     return first_per_key(listings, ["parcel_id"], ["precedence"]).drop("precedence")
 
 
-def as_new_parcels(parcels: DataFrame, above: Column, loaded_at: datetime) -> DataFrame:
+def as_new_parcels(parcels: DataFrame, above: int, loaded_at: datetime) -> DataFrame:
     """Dimension rows for unseen parcels: a new surrogate key, the load time, and no site attributes yet."""
     blanks = dict.fromkeys(SITE_ATTRIBUTES, F.lit(None).cast("string"))
     keyed = with_new_keys(parcels, "id", "parcel_id", above)

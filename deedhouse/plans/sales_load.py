@@ -42,14 +42,15 @@ class Batch:
     """Staged rows on their way into the dimension and the facts. `precedence` decides between rows that conflict.
 
     A small batch is broadcast to the stored tables, which are then only scanned, however large they are. A large
-    one is joined with them by a shuffle.
+    one is joined with them by a shuffle. Either way, files of facts outside the batch's dates are skipped.
     """
 
     def __init__(self, transaction: Transaction, staged: DataFrame, precedence: Sequence[Column | str] = STAGING_ORDER):
         self._transaction = transaction
         self._staged = staged
         self._precedence = precedence
-        self._is_small = staged.count() <= BROADCAST_ROWS
+        n_rows, *self._date_range = staged.agg(F.count("*"), F.min("sales_date"), F.max("sales_date")).first()
+        self._is_small = n_rows <= BROADCAST_ROWS
 
     def add_parcels(self, loaded_at: datetime) -> None:
         """Add the staged parcels that the dimension lacks.
@@ -63,7 +64,8 @@ class Batch:
 
     def add_facts(self, typed: DataFrame, undated_scope: Sequence[str] = ()) -> None:
         """Add the unseen sales of known parcels. `typed` holds those of the batch's rows that can become facts."""
-        parcels, facts = self._parcel_keys(self._staged), self._transaction.read(FACT_SALES)
+        parcels = self._parcel_keys(self._staged)
+        facts = self._transaction.read(FACT_SALES).where(F.col("sales_date").between(*self._date_range))
         if self._is_small:
             facts = facts.join(parcels, "id", "left_semi")
         keyed = sales.with_parcel_key(typed, parcels)
@@ -79,6 +81,7 @@ class Batch:
 
 
 def already_ran(warehouse: Warehouse, job: str) -> bool:
+    """Whether the job has finished before, in which case that is logged and the caller has nothing to do."""
     finished = warehouse.has_finished(job)
     if finished:
         log.info("%s has finished before; nothing to do", job)
@@ -127,4 +130,5 @@ def merge_sales(
 
 
 def quarantine_cut_off_amounts(transaction: Transaction, staged: DataFrame) -> None:
+    """Append every row with a cut-off amount to the error table, even one that it holds already."""
     transaction.append(AMOUNT_ERRORS, sales.cut_off_sales(staged))

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedhouse.schemas import WAREHOUSE_TABLES, Table
+from deedhouse.schemas import FACT_SALES, WAREHOUSE_TABLES, Table
 from deedhouse.session import side_by_side
 from deedhouse.sources.warehouse import Warehouse, new_job_name
 
@@ -28,10 +28,13 @@ def import_tables(warehouse: Warehouse, rows: Mapping[Table, DataFrame], job: st
 
 
 def compact_tables(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
-    """Gather the files that many small loads left behind. The rows stay the same."""
+    """Gather the files that many small loads left behind. The rows stay the same.
+
+    The facts are laid out by date, so that a later load skips the files of all years but its own.
+    """
     with warehouse.transaction(new_job_name("compact")) as transaction:
         for table in tables:
-            transaction.keep(table, lambda rows: rows.hint("rebalance"))
+            transaction.keep(table, _by_date if table is FACT_SALES else _evenly)
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
@@ -40,6 +43,14 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, [_describe(table.name, stored.read(table)) for table in WAREHOUSE_TABLES])
 
 
+def _by_date(facts: DataFrame) -> DataFrame:
+    return facts.orderBy("sales_date", "id", "owner_name")
+
+
+def _evenly(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
 def _append_all(warehouse: Warehouse, rows: Mapping[Table, DataFrame], job: str) -> None:
     with warehouse.transaction(job) as transaction:
         side_by_side(warehouse.spark, *[partial(transaction.append, table, rows[table]) for table in rows])

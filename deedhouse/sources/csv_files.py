@@ -37,6 +37,7 @@ def check_csv_records(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
+    """Rejects for bad records, each with its file and its text."""
     return rejected(checked, "sales_file", "file_id", F.col("raw"))
 
 

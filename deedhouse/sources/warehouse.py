@@ -99,11 +99,13 @@ class Transaction(Snapshot):
         self._at_start = dict(self._tables)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows. Columns that the table does not store are left out, and missing lineage is null."""
         folder = self._write(table, self._stamp(rows))
         self._add_rows(table, folder)
         return self._scan(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table. They may be computed from its present contents."""
         self.clear(table)
         return self.append(table, rows)
 

@@ -54,7 +54,7 @@ def test_positions_have_no_gaps_across_partitions(spark, settings):
 
 def test_new_keys_are_unique_and_independent_of_partitioning(spark):
     names = spark.range(50_000).selectExpr("CAST(id AS STRING) AS name")
-    keys = [dict(with_new_keys(names.repartition(n), "key", "name", F.lit(2**53)).collect()) for n in (1, 7)]
+    keys = [dict(with_new_keys(names.repartition(n), "key", "name", 2**53).collect()) for n in (1, 7)]
     assert keys[0] == keys[1]
     assert len(set(keys[0].values())) == 50_000
     assert min(keys[0].values()) > 2**53

@@ -1,6 +1,7 @@
 """What the plans must look like for the jobs to hold up on large and skewed tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
@@ -12,8 +13,11 @@ from deedhouse.extract.results import result_records
 from deedhouse.extract.site import owner_histories, site_blocks
 from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.records import accepted
-from deedhouse.schemas import CAPTURED_PAGES
-from deedhouse.sources.tables import table_path
+from deedhouse.plans.sales_load import load_staged_sales
+from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, SALES_UPLOAD
+from deedhouse.sources.tables import attach_tables, table_path
+from deedhouse.sources.warehouse import Transaction
+from tests.building import sale, staged
 from tests.plans import assert_scales, plan_of
 
 
@@ -59,6 +63,23 @@ def test_a_median_report_scans_the_facts_once_and_only_what_it_needs(spark, smal
     assert "owner_name" not in scan
 
 
+def test_a_small_load_narrows_stored_tables_before_any_shuffle(warehouse, frame, small_dir, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    attach_tables(warehouse, small_dir, DIM_PARCEL, FACT_SALES)
+    plans, append = {}, Transaction.append
+
+    def note_plan_and_append(transaction, table, rows):
+        plans[table] = plan_of(rows)
+        return append(transaction, table, rows)
+
+    monkeypatch.setattr(Transaction, "append", note_plan_and_append)
+    load_staged_sales(warehouse, frame(SALES_UPLOAD, staged(sale("1", date(2020, 1, 15)))), "load")
+    for table in (DIM_PARCEL, FACT_SALES):
+        above_scan, _ = plans[table].split(f"{table.name}.parquet")
+        assert re.findall(r"\w*Exchange|\w+Join", above_scan)[-1] == "BroadcastHashJoin"
+    assert "GreaterThanOrEqual(sales_date,2020-01-15)" in plans[FACT_SALES]
+
+
 @pytest.mark.parametrize(
     "extract",
     [

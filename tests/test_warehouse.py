@@ -90,6 +90,15 @@ def test_upserts_replace_all_rows_of_a_key_through_folding_and_compaction(wareho
     assert len(warehouse.read(NOTES).inputFiles()) == 1
 
 
+def test_compaction_keeps_every_fact_and_sorts_them_by_date(warehouse, odd_dir):
+    attach_tables(warehouse, odd_dir, FACT_SALES)
+    before = bag(warehouse.read(FACT_SALES))
+    compact_tables(warehouse)
+    assert bag(warehouse.read(FACT_SALES)) == before
+    days = [row.sales_date for row in warehouse.read(FACT_SALES).collect() if row.sales_date]
+    assert days == sorted(days)
+
+
 def test_rows_must_have_the_columns_of_their_table(warehouse, notes):
     with pytest.raises(ValueError, match="note"), warehouse.transaction("load") as transaction:
         transaction.append(NOTES, notes(("a", 1)).drop("note"))
