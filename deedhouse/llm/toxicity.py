@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 A text's feature for an n-gram is that n-gram's ratio if it occurs, and else 0 (Wang and Manning, 2012). The penalty on
-the weights thus holds back the n-grams that both classes use alike far more than the telling ones.
+the weights thus holds back the n-grams that both classes use alike far more than the telling ones. Features shrink with
+the square root of the text's length, as long texts hold more n-grams by chance.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,10 @@ from deedhouse.llm.training import SLICE_BYTES, Parameters, SampleBound, descend
 
 # An odd multiplier with well-mixed bits: 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# The value of a chi-squared statistic with one degree of freedom that chance exceeds once in 10,000 times.
+_SIGNIFICANT = 15.1
+# Texts much shorter than this many characters keep their features at full size.
+_SHORT_TEXT = 1000
 
 
 @dataclass(frozen=True)
@@ -63,14 +68,15 @@ class ToxicityModel:
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         text, feature = _features(self.grams, self.buckets, texts)
-        return sigmoid(np.bincount(text, self.ratios[feature] * self.weights[feature], len(texts)) + self.bias)
+        evidence = np.bincount(text, self.ratios[feature] * self.weights[feature], len(texts))
+        return sigmoid(evidence * _length_scale(pc.utf8_length(texts).to_numpy()) + self.bias)
 
 
 def train_toxicity(
     examples: DataFrame,
     grams: CharacterGrams = CharacterGrams(),
     bound: SampleBound = SampleBound(),
-    penalty: float = 10.0,
+    penalty: float = 1.0,
     steps: int = 150,
 ) -> ToxicityModel:
     """Fit a model to the `labelled_texts` in `examples`, where label 1 means toxic.
@@ -82,17 +88,19 @@ def train_toxicity(
 
     def encode(texts: pa.Array) -> list[np.ndarray]:
         text, feature = _features(grams, buckets, texts)
-        return np.split(feature, np.searchsorted(text, np.arange(1, len(texts))))
+        rows = np.split(feature, np.searchsorted(text, np.arange(1, len(texts))))
+        return [np.append(length, row) for length, row in zip(pc.utf8_length(texts).to_numpy(), rows)]
 
     rows, labels = sample_features(examples, bound, encode, np.int32)
     if not rows:
         return ToxicityModel(grams, buckets, ratios, np.zeros(len(buckets)), 0.0)
-    text, feature = owners([len(row) for row in rows]), np.concatenate(rows)
+    scale = _length_scale(np.array([row[0] for row in rows]))
+    text, feature = owners([len(row) - 1 for row in rows]), np.concatenate([row[1:] for row in rows])
 
     def gradients(fitted: Parameters, _: int) -> Parameters:
-        logits = np.bincount(text, (ratios * fitted["weights"])[feature], len(labels)) + fitted["bias"]
-        errors = sigmoid(logits) - labels
-        by_feature = ratios * np.bincount(feature, errors[text], len(buckets))
+        evidence = np.bincount(text, (ratios * fitted["weights"])[feature], len(labels))
+        errors = sigmoid(evidence * scale + fitted["bias"]) - labels
+        by_feature = ratios * np.bincount(feature, (errors * scale)[text], len(buckets))
         return {"weights": by_feature + penalty * fitted["weights"], "bias": errors.sum()}
 
     start = {"weights": np.zeros(len(buckets)), "bias": np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))}
@@ -103,7 +111,8 @@ def train_toxicity(
 def log_count_ratios(examples: DataFrame, grams: CharacterGrams) -> tuple[np.ndarray, np.ndarray]:
     """The telling buckets, and for each the log of its smoothed share in toxic texts over that in the others.
 
-    A bucket is telling if the ratio, less two standard errors, makes it at least twice as common in one class.
+    A bucket is telling if it is at least twice as common in one class, and a likelihood-ratio test (Dunning, 1993) says
+    that this is no accident. Smoothing adds two uses to each bucket, split as all uses are.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +124,18 @@ def log_count_ratios(examples: DataFrame, grams: CharacterGrams) -> tuple[np.nda
         yield pa.record_batch({"bucket": used, "clean": counts[::2][used], "toxic": counts[1::2][used]})
 
     partial = examples.select("text", "label").mapInArrow(count, "bucket bigint, clean bigint, toxic bigint")
-    totals = partial.groupBy("bucket").agg(F.sum("clean") + 1, F.sum("toxic") + 1).toArrow().sort_by("bucket")
-    buckets, clean, toxic = (column.to_numpy() for column in totals.columns)
-    ratios = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
-    telling = np.abs(ratios) - 2 * np.sqrt(1 / toxic + 1 / clean) >= np.log(2)
-    return buckets[telling], ratios[telling]
+    totals = partial.groupBy("bucket").agg(F.sum("clean"), F.sum("toxic")).toArrow().sort_by("bucket")
+    buckets, *by_class = (column.to_numpy() for column in totals.columns)
+    counts = np.array(by_class)
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    clean, toxic = np.log(counts / shares + 2)
+    surprise = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
+    telling = (surprise >= _SIGNIFICANT) & (np.abs(toxic - clean) >= np.log(2))
+    return buckets[telling], (toxic - clean)[telling]
+
+
+def _length_scale(lengths: np.ndarray) -> np.ndarray:
+    return (1 + lengths / _SHORT_TEXT) ** -0.5
 
 
 def _features(grams: CharacterGrams, buckets: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
