@@ -11,7 +11,7 @@ extra, and the cells stay in Spark, so there may be millions of sources.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from deedhouse.llm.frames import broadcast_if_few, unused_name
@@ -92,12 +92,13 @@ def fit_rates(
     keep_share: float = 0.5,
     tolerance: float = 1e-3,
     max_sweeps: int = 30,
+    one_task_cells: int = 100_000,
 ) -> DataFrame:
     """One row per cell: `value_0`, `value_1` ... of the marginals, its `tokens`, and its sampling `probability`.
 
     Sweeps end once one moves less than the share `tolerance` of the wanted tokens, or after `max_sweeps`; if the
     targets contradict each other, the last marginal prevails. No document is repeated, so a probability stops at 1, and
-    a value with too few tokens for its target is taken whole.
+    a value with too few tokens for its target is taken whole. `one_task_cells` changes the plan, but not the result.
     """
     if not marginals or not 0 < keep_share <= 1:
         raise ValueError("mixing needs a marginal, and a share to keep that is above 0 and at most 1")
@@ -105,19 +106,41 @@ def fit_rates(
     values = [value.alias(name) for value, name in zip(_values(marginals), names)]
     counted = docs.select(*values, F.coalesce(tokens, F.lit(0)).cast("double").alias("tokens"))
     cells = materialize(counted.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
-    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    targets = [_targets(cells, name, marginal, budget) for name, marginal in zip(names, marginals)]
+    n_cells, n_tokens = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()
+    budget = keep_share * n_tokens
+    margins = _Margins(in_one_task=n_cells <= one_task_cells)
 
     cells = cells.withColumn("rate", F.lit(float(keep_share)))
+    for name, marginal in zip(names, marginals):
+        cells = margins.with_total(cells, name, F.col("tokens")).withColumn(
+            f"target_{name}", _target(cells, name, marginal, budget)
+        )
+    moved = F.sum(F.col("tokens") * F.abs(_capped("rate") - _capped("rate_before"))).alias("moved")
     for _ in range(max_sweeps):
-        cells = cells.withColumn("moved", F.lit(0.0))
-        for name, target in zip(names, targets):
-            cells = materialize(_rake(cells, name, target))
-        if (cells.agg(F.sum("moved")).first()[0] or 0) <= tolerance * budget:
+        cells = cells.withColumn("rate_before", F.col("rate"))
+        for name in names:
+            expected = margins.with_total(cells, name, F.col("tokens") * _capped("rate"))
+            factor = F.coalesce(F.try_divide(f"target_{name}", "total"), F.lit(1.0))
+            cells = expected.withColumn("rate", F.col("rate") * factor)
+        cells = materialize(cells.observe(sweep := Observation(), moved))
+        if not budget or sweep.get["moved"] <= tolerance * budget:
             break
     return cells.select(*names, "tokens", _capped("rate").alias("probability"))
 
 
+@dataclass(frozen=True)
+class _Margins:
+    """Sums over the cells of a value. A table that one task can hold needs no shuffle for them."""
+
+    in_one_task: bool
+
+    def with_total(self, cells: DataFrame, name: str, amount: Column) -> DataFrame:
+        if self.in_one_task:
+            return cells.coalesce(1).withColumn("total", F.sum(amount).over(Window.partitionBy(name)))
+        cells = materialize(cells.drop("total"))
+        return join_groups(cells, cells.groupBy(name).agg(F.sum(amount).alias("total")), [name])
+
+
 def _values(marginals: Sequence[Marginal]) -> list[Column]:
     return [(F.col(m.value) if isinstance(m.value, str) else m.value).cast("string") for m in marginals]
 
@@ -131,17 +154,8 @@ def _capped(rate: Column | str) -> Column:
     return F.least(rate, F.lit(1.0))
 
 
-def _targets(cells: DataFrame, name: str, marginal: Marginal, budget: float) -> Column:
-    """The tokens wanted of a value, as an aggregate over its cells."""
-    available = F.sum("tokens")
-    weight = F.when(available > 0, marginal.weight(F.col(name), available)).otherwise(0.0)
-    (total,) = cells.groupBy(name).agg(weight.alias("weight")).agg(F.sum("weight")).first()
-    return F.least(weight * (budget / total if total else 0.0), available)
-
-
-def _rake(cells: DataFrame, name: str, target: Column) -> DataFrame:
-    factor = F.coalesce(F.try_divide(target, F.sum(F.col("tokens") * _capped("rate"))), F.lit(1.0))
-    scaled = join_groups(cells, cells.groupBy(name).agg(factor.alias("factor")), [name])
-    rate = F.col("rate") * F.col("factor")
-    moved = F.col("moved") + F.col("tokens") * F.abs(_capped(rate) - _capped("rate"))
-    return scaled.withColumns({"moved": moved, "rate": rate}).drop("factor")
+def _target(cells: DataFrame, name: str, marginal: Marginal, budget: float) -> Column:
+    """The tokens wanted of a value, from the `total` that it has."""
+    weight = F.when(F.col("total") > 0, marginal.weight(F.col(name), F.col("total"))).otherwise(0.0)
+    (all_weights,) = cells.groupBy(name).agg(F.sum("tokens").alias("total")).agg(F.sum(weight)).first()
+    return F.least(weight * (budget / all_weights if all_weights else 0.0), "total")
