@@ -28,7 +28,7 @@ _BYTE_KINDS = [
 ]
 _KIND_OF_BYTE = np.array([next((k for k, kind in enumerate(_BYTE_KINDS, 1) if b in kind), 0) for b in range(256)])
 _N_KINDS = len(_BYTE_KINDS) + 1
-N_FEATURES = _N_KINDS + 6
+N_FEATURES = _N_KINDS + 5
 
 
 def passage_features(texts: pa.Array, passage_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,6 @@ def passage_features(texts: pa.Array, passage_bytes: int) -> tuple[np.ndarray, n
     shape = [
         np.log1p(sizes),
         np.log1p(sizes / n_words),
-        np.log(n_passages[text]),
         np.bincount(passage, ~(is_new(words) | is_new(passage)), total) / n_words,
         repeated_share(single),
         repeated_share(pairs),
