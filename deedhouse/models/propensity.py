@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.functions.owners import name_key, owner_kind
-from deedhouse.models.traits import fit_trait_encoder, traits
+from deedhouse.models.traits import encode_traits, traits
 from deedhouse.operators.facts import deeds, parcel_timeline
 from deedhouse.sources.folders import materialize
 
@@ -43,9 +43,8 @@ def resale_chances(
     if training.select("label").distinct().count() < 2:
         only_outcome = F.coalesce(training.agg(F.max("label")).scalar(), F.lit(_WITHOUT_EVIDENCE))
         return current.select(*result, only_outcome.alias("sale_probability"))
-    encoder = fit_trait_encoder(training)
     regression = LogisticRegression(featuresCol="trait_vector", weightCol="count", regParam=_RIDGE)
-    scored = regression.fit(encoder.transform(training)).transform(encoder.transform(current))
+    scored = regression.fit(encode_traits(training)).transform(encode_traits(current))
     return scored.select(*result, F.round(vector_to_array(F.col("probability"))[1], 6).alias("sale_probability"))
 
 

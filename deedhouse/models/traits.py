@@ -1,11 +1,11 @@
 """Categorical inputs of the regression models."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the size of a model however many stray values the categories hold. The rarest ones get no weight of their own.
-MAX_TRAITS = 2000
+# Every trait gets one of this many weights. However many there are, none is left out, though some may share a weight.
+TRAIT_SLOTS = 1 << 15
 
 
 def traits(**categories: Column) -> Column:
@@ -14,8 +14,6 @@ def traits(**categories: Column) -> Column:
     return F.array(*[F.concat_ws("=", F.lit(name), text) for name, text in texts.items()])
 
 
-def fit_trait_encoder(training: DataFrame) -> CountVectorizerModel:
-    """One-hot encodes the column `traits` as `trait_vector`. Traits unseen in training are left out."""
-    counted = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    commonest = [row.trait for row in counted.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
-    return CountVectorizerModel.from_vocabulary(commonest, inputCol="traits", outputCol="trait_vector")
+def encode_traits(rows: DataFrame) -> DataFrame:
+    """Add the column `traits` as `trait_vector`, by hashing. A trait unseen in training mostly meets a zero weight."""
+    return HashingTF(numFeatures=TRAIT_SLOTS, inputCol="traits", outputCol="trait_vector").transform(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.functions.parcels import year_built
 from deedhouse.functions.values import decade_of
-from deedhouse.models.traits import fit_trait_encoder, traits
+from deedhouse.models.traits import encode_traits, traits
 from deedhouse.operators.facts import measured, priced, top_amounts
 from deedhouse.sources.folders import materialize
 
@@ -37,11 +37,10 @@ def value_homes(facts: DataFrame, parcels: DataFrame, details: DataFrame, cut_of
     if last_year is None:
         return recent.select(*result, F.lit(None).cast("double").alias("predicted_amount"))
     known, recent = _with_inputs(known, cut_off, last_year), _with_inputs(recent, cut_off, last_year)
-    encoder = fit_trait_encoder(known)
     assembler = VectorAssembler(inputCols=["trait_vector", "log_area", "years"], outputCol="features")
 
-    model = _fit_robustly(assembler.transform(encoder.transform(known)))
-    valued = model.transform(assembler.transform(encoder.transform(recent)))
+    model = _fit_robustly(assembler.transform(encode_traits(known)))
+    valued = model.transform(assembler.transform(encode_traits(recent)))
     plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest + _HEADROOM))
     return valued.select(*result, F.round(F.exp(plausible), 2).alias("predicted_amount"))
 
@@ -64,7 +63,7 @@ def _with_inputs(sales: DataFrame, cut_off: date, last_year: int) -> DataFrame:
 
 def _fit_robustly(training: DataFrame) -> LinearRegressionModel:
     """Fit twice, the second time with little weight on sales far from the first fit: typing errors and packages."""
-    regression = LinearRegression(solver="normal", regParam=_RIDGE)
+    regression = LinearRegression(solver="l-bfgs", regParam=_RIDGE, tol=1e-4)
     first_fit = regression.fit(training).transform(training)
     miss = (F.col("label") - F.col("prediction")) / _OUTLIER_SCALE
     weighted = first_fit.select("features", "label", F.pow(1 + miss * miss, -2).alias("weight"))

@@ -47,6 +47,16 @@ def test_valuations_beat_last_years_median_and_ignore_later_amounts(county):
     assert by_key(value_homes(altered, parcels, details, cut_off).collect(), 2) == by_key(valued, 2)
 
 
+def test_even_the_rarest_of_thousands_of_categories_has_its_effect(frame):
+    prices = {n: 100_000 if n % 2 else 150_000 for n in range(3000)}
+    days = [date(2020, 6, 1), date(2021, 6, 1), date(2023, 6, 1)]
+    facts = [{"id": n, "sales_date": day, "sales_amount": Decimal(prices[n])} for n in prices for day in days]
+    parcels = frame(DIM_PARCEL, [{"id": n, "municipality": f"Place {n}"} for n in prices])
+    details = frame(RESIDENTIAL_DETAILS, [{"id": n, **HOME} for n in prices])
+    valued = value_homes(frame(FACT_SALES, facts), parcels, details, date(2023, 1, 1)).collect()
+    assert np.mean([abs(row.predicted_amount / prices[row.id] - 1) < 0.05 for row in valued]) > 0.9
+
+
 @pytest.mark.parametrize(("earlier_amount", "expected"), [(None, None), (Decimal(500), 500)])
 def test_valuation_from_no_or_one_earlier_sale(frame, earlier_amount, expected):
     earlier = {"id": 1, "sales_date": date(2020, 1, 1), "sales_amount": earlier_amount}
