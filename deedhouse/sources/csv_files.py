@@ -4,6 +4,7 @@ Incoming files are cut up with patterns rather than by Spark's CSV reader. That
 file and rewrites line breaks inside quotes, which would merge records of mixed files and alter owner names.
 """
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,18 +15,31 @@ from deedhouse.operators.records import RECORD_PROBLEMS, check_sale_fields, comp
 from deedhouse.schemas import CSV_HEADER, SALE_COLUMNS, ddl
 from deedhouse.sources.folders import Folder
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'(?:[^"]++|"")*+'
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# Only a quote at the start of a field opens it, and only if another one closes it. Any other is a plain character.
+_FIELD = f'(?:"{_QUOTED}")?+{_UNQUOTED}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_OPEN_FIELD = rf'"{_QUOTED}\z'
+_UP_TO_OPEN_FIELD = f"(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}"
+
+# The same grammar line by line: a line that starts outside quotes and ends inside; a line that starts inside and closes
+# that field; and a line that starts and ends inside.
+OPENS_FIELD = rf"\A{_UP_TO_OPEN_FIELD}"
+CLOSES_FIELD = rf'\A{_QUOTED}"'
+STAYS_IN_FIELD = rf'\A{_QUOTED}(?:\z|"{_UNQUOTED},{_UP_TO_OPEN_FIELD})'
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _EXPORT_POINTER = "_exports/{:06d}"
+_EXPORTED_FILE = r"\A(.*/export-[0-9a-f]{12})/[^/]+\z"
 # A file with line breaks inside quotes is read by a single task, so exported files are kept small.
 _RECORDS_PER_FILE = 500_000
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """One row per `record` in the column `csv_text`, without each file's header and without empty lines."""
-    records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("record_pos", "record")
+    text = F.concat(F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n"))
+    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_pos", "record")
     return files.select("*", records).where(F.col("record_pos") > 0).drop("csv_text", "record_pos")
 
 
@@ -57,7 +71,8 @@ def export_sales(sales: DataFrame, destination: str) -> str:
     """Write the sale columns as CSV files with a header, in place of the destination's earlier export.
 
     The files go to a new subfolder, whose path is returned. It becomes the current export only when it is complete,
-    so a failed export leaves the earlier one in force and nothing at the destination is ever deleted.
+    so a failed export leaves the earlier one in force and nothing at the destination is ever deleted. All readers of
+    this library skip the other subfolders.
     """
     folder = Folder(sales.sparkSession, destination)
     name = f"export-{uuid4().hex[:12]}"
@@ -79,6 +94,21 @@ def current_export(spark: SparkSession, destination: str) -> str:
     return f"{folder.uri}/{folder.read_text(_EXPORT_POINTER.format(exports))}"
 
 
+def without_replaced_exports(files: DataFrame) -> DataFrame:
+    """Drop the rows whose `file_name` lies in an export that a later one has replaced, or that was never finished."""
+    export = F.regexp_extract("file_name", _EXPORTED_FILE, 1)
+
+    def is_replaced(path: str) -> bool:
+        destination, _, name = unquote(path).rpartition("/")
+        try:
+            return not current_export(files.sparkSession, destination).endswith(name)
+        except FileNotFoundError:
+            return False
+
+    exports = [path for (path,) in files.select(export).distinct().collect() if path]
+    return files.where(~export.isin([path for path in exports if is_replaced(path)]))
+
+
 def read_export(spark: SparkSession, destination: str) -> DataFrame:
     """The records of the current export, all as text, with empty fields as null."""
     reader = spark.read.schema(ddl(dict.fromkeys(SALE_COLUMNS, "string"))).options(multiLine=True, **_DIALECT)

@@ -1,21 +1,33 @@
 """The records of a folder of CSV files, however large a single file is."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deedhouse.sources.csv_files import file_records
+from deedhouse.sources.csv_files import CLOSES_FIELD, OPENS_FIELD, STAYS_IN_FIELD, file_records
 from deedhouse.sources.folders import materialize
 
-# Files up to this size are cut into records by one task each, without a shuffle. Larger ones are read in splits.
+# Files up to this size are cut into records by one task each, without a shuffle. Larger ones are read in splits,
+# and give the same records.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV}"}
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _SPLIT = ["file_name", "split_start"]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` (the full path) and `modified_micros` of every non-empty `*.csv` file below the folder."""
-    listing = _reader(spark).format("binaryFile").load(folder)
-    return listing.select(_file_name(), F.unix_micros("modificationTime").alias("modified_micros"))
+    """The `file_name` (the full path), `n_bytes` and `modified_micros` of every non-empty `*.csv` file below it."""
+    return _described(_reader(spark).format("binaryFile").load(folder))
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of `list_files` as a stream, with each path once, when it appears. No file is too old for it."""
+    reader = spark.readStream.format("binaryFile").schema(_LISTING).options(maxFileAge="36500d", **_CSV_FILES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _described(reader.load(folder))
 
 
 def folder_records(
@@ -34,7 +46,12 @@ def folder_records(
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}")
+    return spark.read.options(**_CSV_FILES)
+
+
+def _described(listing: DataFrame) -> DataFrame:
+    modified = F.unix_micros("modificationTime").alias("modified_micros")
+    return listing.select(_file_name(), F.col("length").alias("n_bytes"), modified)
 
 
 def _file_name() -> Column:
@@ -42,36 +59,67 @@ def _file_name() -> Column:
 
 
 def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """Glue lines together wherever an odd number of quotes so far shows that a quoted field is still open."""
-    placed = lines.select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_pos"),
-        F.col("value").alias("text"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
+    """Glue each line that starts inside a quoted field to the one before, provided that the field is ever closed."""
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    place = F.struct(split_start, F.monotonically_increasing_id().alias("line")).alias("place")
+    placed = materialize(lines.select(_file_name(), split_start, place, F.col("value").alias("text")))
+    files = placed.groupBy("file_name").agg(
+        F.min(F.when(~F.col("text").isin("", "\r"), F.col("place"))).alias("header"),
+        F.max(F.when(F.col("text").rlike(CLOSES_FIELD), F.col("place"))).alias("last_closing"),
     )
-    counted = _with_toggles_so_far(materialize(placed)).withColumn("line", F.struct("split_start", "line_pos", "text"))
-    stands_alone = (F.col("toggles") == 0) & (F.col("toggles_so_far") % 2 == 0)
-    single = counted.where(stands_alone).select("file_name", F.array("line").alias("lines"))
-    glued = (
-        counted.where(~stands_alone)
-        .groupBy("file_name", F.expr("(toggles_so_far + 1) div 2"))
-        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    judged = _with_quote_states(placed).join(materialize(files), "file_name").selectExpr(
+        *placed.columns,
+        "header",
+        "starts_inside AND coalesce(place <= last_closing, false) AS follows",
+        "ends_inside AND coalesce(place < last_closing, false) AS goes_on",
     )
-    records = single.unionByName(glued.select("file_name", "lines")).select(
-        "file_name",
-        F.get("lines", 0).dropFields("text").alias("start"),
-        F.regexp_replace(F.array_join("lines.text", "\n"), r"\r\z", "").alias("record"),
-    )
-    written = counted.where(~F.col("text").isin("", "\r"))
-    headers = written.groupBy("file_name").agg(F.min(F.struct("split_start", "line_pos")).alias("header"))
-    below_header = records.join(materialize(headers), "file_name").where(F.col("start") > F.col("header"))
-    return below_header.where(F.col("record") != "").select("file_name", "record")
-
-
-def _with_toggles_so_far(lines: DataFrame) -> DataFrame:
-    """A running count of lines that open or close a quote: within each split, plus the totals of earlier splits."""
-    splits = lines.groupBy(*_SPLIT).agg(F.sum("toggles").alias("in_split"))
-    before = F.sum("in_split").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("in_split")
-    so_far = F.col("before") + F.sum("toggles").over(Window.partitionBy(*_SPLIT).orderBy("line_pos"))
-    return lines.join(splits.select(*_SPLIT, before.alias("before")), _SPLIT).withColumn("toggles_so_far", so_far)
+    single = judged.where("NOT follows AND NOT goes_on AND place > header").select("file_name", "text")
+    first_line = F.when(~F.col("follows"), F.col("place"))
+    parts = _greatest_before(judged.where("follows OR goes_on"), "start", first_line)
+    parts = parts.withColumn("start", F.coalesce(first_line, "start"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
+    glued = parts.where("start > header").groupBy("file_name", "start").agg(F.array_join(in_order.text, "\n"))
+    records = single.union(glued.drop("start")).withColumn("record", F.regexp_replace("text", r"\r\z", ""))
+    return records.where(F.col("record") != "").select("file_name", "record")
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line `starts_inside` and `ends_inside` a quoted field.
+
+    A line keeps the state, swaps it, or fixes it whatever it was. So a line starts in the state that the last fixing
+    line left, swapped once for each swapping line since.
+    """
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
+    swaps = if_outside & ~if_inside
+    ends = {"if_outside": F.col("text").rlike(OPENS_FIELD), "if_inside": F.col("text").rlike(STAYS_IN_FIELD)}
+    counted = _count_before(lines.withColumns(ends), "n_swaps", swaps)
+    is_swapped = F.col("n_swaps") % 2 == 1
+    fixing = F.when(if_outside == if_inside, F.struct("place", (if_inside != is_swapped).alias("unswapped")))
+    fixed = _greatest_before(counted, "fixed", fixing)
+    starts_inside = F.coalesce("fixed.unswapped", F.lit(False)) != is_swapped
+    ends_inside = F.when(starts_inside, if_inside).otherwise(if_outside)
+    return fixed.withColumns({"starts_inside": starts_inside, "ends_inside": ends_inside})
+
+
+def _count_before(lines: DataFrame, name: str, condition: Column) -> DataFrame:
+    """Add how many earlier lines of the file meet a condition."""
+    both = _before(lines, condition.cast("bigint"), F.sum).fillna(0, ["in_split", "in_earlier_splits"])
+    return both.select(*lines.columns, (F.col("in_split") + F.col("in_earlier_splits")).alias(name))
+
+
+def _greatest_before(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the greatest value on the earlier lines of the file."""
+    return _before(lines, value, F.max).select(*lines.columns, F.greatest("in_split", "in_earlier_splits").alias(name))
+
+
+def _before(lines: DataFrame, value: Column, aggregate: Callable[[Column], Column]) -> DataFrame:
+    """Aggregate the earlier lines in two steps, so that no task has to take a whole file."""
+
+    def earlier(order: str, *within: str) -> WindowSpec:
+        return Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    lines = materialize(lines)
+    splits = lines.groupBy(*_SPLIT).agg(aggregate(value).alias("whole"))
+    carried = aggregate(F.col("whole")).over(earlier("split_start", "file_name")).alias("in_earlier_splits")
+    in_split = aggregate(value).over(earlier("place", *_SPLIT))
+    return lines.join(splits.select(*_SPLIT, carried), _SPLIT).withColumn("in_split", in_split)

@@ -69,6 +69,18 @@ def test_large_files_are_read_in_splits_with_the_same_records(spark, tmp_path, s
     assert bag(folder_records(spark, str(tmp_path), whole_file_bytes=100)) == whole
 
 
+def test_stray_quotes_give_the_same_records_whatever_the_size_of_the_file(spark, tmp_path, settings):
+    draw = random.Random(4)
+    pieces = ['"', '"', '""', ",", ",", "a", "5", "\n", "\n", "\r\n", "\r"]
+    for n in range(60):
+        (tmp_path / f"{n}.csv").write_bytes("".join(draw.choices(pieces, k=draw.randint(1, 300))).encode())
+    (tmp_path / "marked.csv").write_bytes('\ufeff"two\nlines"\n1,5" PIPE\n2,"never closed\n3,""\n4'.encode())
+    whole = bag(folder_records(spark, str(tmp_path)))
+    assert sorted(record for name, record in whole if "marked" in name) == ['1,5" PIPE', '2,"never closed', '3,""', "4"]
+    settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
+    assert bag(folder_records(spark, str(tmp_path), whole_file_bytes=0)) == whole
+
+
 def test_export_loses_nothing_for_any_reader(spark, frame, tmp_path):
     rows = staged(*[sale(text, owner=text, land_use_description=text) for text in AWKWARD_TEXTS])
     folder = csv_files.export_sales(frame(SALES_UPLOAD, rows), str(tmp_path))
