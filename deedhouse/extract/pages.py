@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.functions.html import visible_text, without_hidden_markup
+from deedhouse.functions.html import for_finding, visible_text, without_hidden_markup
 from deedhouse.operators.grouping import join_groups
+from deedhouse.sources.folders import materialize
+
+
+def successful_captures(pages: DataFrame, page_kind: str) -> DataFrame:
+    return pages.where((F.col("page_kind") == page_kind) & F.col("html").isNotNull())
 
 
 def captures_of_kind(pages: DataFrame, page_kind: str) -> DataFrame:
     """The successful captures of one kind, with `html` made ready for the element finders."""
-    captured = pages.where((F.col("page_kind") == page_kind) & F.col("html").isNotNull())
-    return captured.withColumn("html", without_hidden_markup(F.col("html")))
+    return successful_captures(pages, page_kind).withColumn("html", for_finding(F.col("html")))
 
 
 def pages_of(pages: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -18,6 +22,13 @@ def pages_of(pages: DataFrame, parcels: DataFrame) -> DataFrame:
     return join_groups(pages.dropna(subset="parcel_id"), parcels.select("parcel_id"), ["parcel_id"], "left_semi")
 
 
+def first_captures(pages: DataFrame, page_kind: str, parcels: DataFrame) -> DataFrame:
+    """The first successful capture of a kind for each parcel of a work list, chosen by id so that no other is parsed."""
+    captured = successful_captures(pages, page_kind)
+    firsts = pages_of(captured, parcels).groupBy("parcel_id").agg(F.min("page_id").alias("page_id"))
+    return captured.join(materialize(firsts.select("page_id")), "page_id", "left_semi")
+
+
 def page_texts(pages: DataFrame) -> DataFrame:
     """Every page as the text a reader sees, with its number of lines. Both are null for a failed capture."""
     whole_page = visible_text(without_hidden_markup(F.col("html")))

@@ -1,24 +1,23 @@
 """Finding elements in HTML and reducing them to the text a reader sees.
 
-Pass a page through `without_hidden_markup` once; every other function expects its output or a part of it.
+Pass a page through `for_finding` once; the finders expect its output or a part of it. `visible_text` also takes that of
+`without_hidden_markup`.
 The patterns repeat possessively, so that long pages cause neither backtracking nor deep recursion in the JVM.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deedhouse.functions.values import look_up
 
-# How many elements of one name may lie inside each other, such as a div in a div.
-MAX_NESTING = 24
-
 _NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
 _SPACE_CODE_POINTS = (0x09, 0x0A, 0x0D, 0xA0)
 
-_NAME = r"[a-z][^\s/>]*+"
+_NAME = r"[a-z][^\s/<>]*+"
 _NAME_END = r"(?=[\s/>])"
+_LEVEL = r"(?:/-?\d++/)?+"
 _ATTRIBUTE = r"""\s*+[^\s=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?"""
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 # A browser adds these and a raw capture may lack them, so they count as no level of a path.
@@ -34,6 +33,25 @@ _TAG_WITH_BRACKETED_VALUE = (
     rf"(?:(\s++id\s*+{_HARMLESS_VALUE})|(\s++class\s*+{_HARMLESS_VALUE})|{_ATTRIBUTE})*+\s*+(>)"
 )
 
+_UP_TO_NAME = rf"</?{_NAME}(?=[^<>]*+>)"
+_ELEMENT_WITHOUT_TAGS = rf"<({_NAME})[\s>][^<]*+</\1(?=[\s>])"
+# The text up to the end of the next tag name that needs a level, or else up to the end of the page.
+_PIECE = rf"(?i)(?!\z)(?:[^<]++|{_ELEMENT_WITHOUT_TAGS}|(?!{_UP_TO_NAME})<)*+(?:{_UP_TO_NAME})?"
+
+
+def for_finding(html: Column) -> Column:
+    """A page without hidden markup, in which a start tag and its end tag bear the same level, as in `<div/3/ id=x>`.
+
+    A level is the running depth among the tags of one name. With it a flat pattern finds the end of an element however
+    deeply others are nested. Elements with no tag inside, which are most, need none.
+    """
+    pieces = F.regexp_extract_all(without_hidden_markup(html), F.lit(_PIECE), 0)
+
+    def with_level(piece: Column, level: Column) -> Column:
+        return F.coalesce(F.concat(piece, F.lit("/"), level.cast("string"), F.lit("/")), piece)
+
+    return _let(pieces, lambda found: F.array_join(F.zip_with(found, _levels(found), with_level), ""))
+
 
 def without_hidden_markup(html: Column) -> Column:
     """Drop whatever could be mistaken for a tag.
@@ -44,8 +62,9 @@ def without_hidden_markup(html: Column) -> Column:
 
 
 def elements_named(html: Column, tag: str) -> Column:
-    """The contents of the outermost `tag` elements, in page order."""
-    return F.regexp_extract_all(html, F.lit(f"(?i){_opening(tag)}({_content(tag)})"), 1)
+    """The contents of the outermost `tag` elements, in page order. One without an end tag ends at the next `tag`."""
+    pattern = f"(?i){_opening(tag, 'tag')}({_content('tag')}(?=</)|(?:[^<]++|<(?!/?{tag}{_NAME_END}))*+)"
+    return F.regexp_extract_all(html, F.lit(pattern), 2)
 
 
 def elements_of_class(html: Column, class_name: str) -> Column:
@@ -66,9 +85,9 @@ def has_element_with_id(html: Column, element_id: str) -> Column:
 
 def element_at_path(html: Column, root_id: str, path: Sequence[str]) -> Column:
     """The content of the first element at `#root_id > path[0] > path[1] ...`; null if there is none."""
-    steps = "".join(_earlier_siblings(f"sibling{depth}") + _opening(tag) for depth, tag in enumerate(path))
-    pattern = f"(?i){_opening_with_id(root_id)}{steps}({_content(path[-1])})"
-    return F.get(F.regexp_extract_all(html, F.lit(pattern), len(path) + 2), 0)
+    steps = [_earlier_siblings(f"sibling{depth}") + _opening(tag, f"step{depth}") for depth, tag in enumerate(path, 1)]
+    pattern = f"(?i){_opening_with_id(root_id)}{''.join(steps)}({_content(f'step{len(path)}')})"
+    return F.get(F.regexp_extract_all(html, F.lit(pattern), 2 * len(path) + 3), 0)
 
 
 def row_cells(row: Column) -> Column:
@@ -95,12 +114,42 @@ def _literal(text: str) -> str:
     return rf"(?-i:\Q{text}\E)"
 
 
-def _opening(tag: str) -> str:
-    return f"<{tag}{_NAME_END}[^>]*+>"
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), lambda computed: use(computed)), 0)
+
+
+def _levels(pieces: Column) -> Column:
+    """The level of the tag that ends each piece but the last.
+
+    Sorted by name, the nth start tag at place i has n start tags and i - n end tags before it, and likewise for an end
+    tag. Tags of other names shift all levels of a name alike.
+    """
+
+    def described(tag: Column, at: Column) -> Column:
+        return F.struct(F.lower(F.ltrim(tag, F.lit("/"))), at.alias("at"), tag.startswith("/").alias("is_end"))
+
+    def in_page_order(placed: Column) -> Column:
+        starts, ends = F.filter(placed, lambda tag: ~tag.is_end), F.filter(placed, lambda tag: tag.is_end)
+        opened = F.transform(starts, lambda tag, n: F.struct(tag.at.alias("at"), (2 * n - tag.i).alias("level")))
+        closed = F.transform(ends, lambda tag, n: F.struct(tag.at.alias("at"), (tag.i - 2 * n - 1).alias("level")))
+        return F.sort_array(F.concat(opened, closed)).level
+
+    ending_in_tags = F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    tags = F.transform(ending_in_tags, lambda piece: F.substring_index(piece, "<", -1))
+    by_name = F.sort_array(F.transform(tags, described))
+    return _let(F.transform(by_name, lambda tag, i: tag.withField("i", i)), in_page_order)
+
+
+def _opening(tag: str, group: str) -> str:
+    """A start tag, with its name and level in a named group."""
+    return f"<(?<{group}>{tag}{_NAME_END}{_LEVEL})[^>]*+>"
 
 
 def _opening_with(attribute: str, value: str, tag: str = _NAME) -> str:
-    return rf"<(?<tag>{tag})(?=\s)(?>{_ATTRIBUTE})*?\s*+{attribute}\s*+=\s*+(?:{value})[^>]*+>"
+    """A start tag in the group `tag`. The empty group `void` takes part if its kind never encloses anything."""
+    name = f"(?:(?=(?:{_VOID_TAGS}){_NAME_END})(?<void>)|)(?<tag>{tag}{_LEVEL})"
+    return rf"<{name}(?=\s)(?>{_ATTRIBUTE})*?\s*+{attribute}\s*+=\s*+(?:{value})[^>]*+>"
 
 
 def _opening_with_id(element_id: str, tag: str = _NAME) -> str:
@@ -109,19 +158,14 @@ def _opening_with_id(element_id: str, tag: str = _NAME) -> str:
     return _opening_with("id", "|".join([f'"{value}"', f"'{value}'", *unquoted]), tag)
 
 
-def _content(tag: str) -> str:
-    """Everything up to the end tag that belongs to an element just opened."""
-    flat = f"[^<]++|<(?!/?{tag}{_NAME_END})"
-    content = f"(?:{flat})*+"
-    for _ in range(MAX_NESTING):
-        content = f"(?:{flat}|<{tag}{content}</{tag})*+"
-    return content
+def _content(group: str) -> str:
+    """Everything up to the end tag with the name and level in a group, or else up to the end of the page."""
+    return rf"(?:[^<]++|<(?!/\k<{group}>{_NAME_END}))*+"
 
 
 def _earlier_siblings(group: str) -> str:
     """Text and whole elements before a child. It neither enters a closed element nor leaves the parent."""
-    tag = rf"\k<{group}>"
-    element = f"<(?<{group}>{_NAME})[^>]*+>(?:{_content(tag)}</{tag}[^>]*+>)?"
+    element = f"{_opening(_NAME, group)}(?:{_content(group)}</[^>]*+>)?"
     return f"(?>[^<]++|<(?!/?[a-z])|</?(?:{_VOID_TAGS}|{_ROW_GROUPS}){_NAME_END}[^>]*+>|{element})*?"
 
 
@@ -130,9 +174,7 @@ def _contents_after(html: Column, opening: str) -> Column:
 
     An element without an end tag runs to the end of the page, unless its kind of tag never encloses anything.
     """
-    closed = _content(r"\k<tag>") + "(?=</)"
-    unclosed = rf"(?<!<(?:{_VOID_TAGS})\s[^<>]{{0,9999}}>)(?s:.*+)"
-    return F.regexp_extract_all(html, F.lit(f"(?i){opening}(?=({closed}|{unclosed}|))"), 2)
+    return F.regexp_extract_all(html, F.lit(rf"(?i){opening}(?=(\k<void>|{_content('tag')}))"), 3)
 
 
 def _decode_entities(text: Column) -> Column:

@@ -14,7 +14,7 @@ from deedhouse.functions import html
 
 def apply(spark, pages, function):
     rows = spark.createDataFrame(pa.table({"n": range(len(pages)), "html": pa.array(pages, pa.string())}))
-    ready = rows.withColumn("html", html.without_hidden_markup(F.col("html")))
+    ready = rows.withColumn("html", html.for_finding(F.col("html")))
     return [value for _, value in sorted(ready.select("n", function(F.col("html"))).collect())]
 
 
@@ -59,6 +59,30 @@ def test_very_long_pages_overflow_nothing(spark):
     assert apply(spark, [page], html.visible_text) == ["\n".join(["cell & more"] * 60_000)]
 
 
+@pytest.mark.parametrize("depth", [1, 25, 100, 1000])
+def test_nesting_of_any_depth_before_and_inside_the_target(spark, depth):
+    def nested(text, tag="div"):
+        return f"<{tag}>" * depth + text + f"</{tag.upper()}>" * depth
+
+    page = f'{nested("x")}<div id="Parcel" class="Datum">{nested("Elm")}</div>FOOTER'
+    assert apply(spark, [page], lambda page: html.visible_text(html.element_with_id(page, "Parcel"))) == ["Elm"]
+    assert apply(spark, [page], lambda page: html.visible_texts(html.elements_of_class(page, "Datum"))) == [["Elm"]]
+
+    row = f"<tr><td>{nested('a', 'td')}</td><td>b</td></tr>"
+    page = f'<form id="F">{nested("<table><tr><td>no</td></tr></table>")}<table>{row}</table></form>'
+    assert apply(spark, [page], lambda page: html.row_cells(html.element_at_path(page, "F", ["table"]))) == [["a", "b"]]
+
+
+def test_a_void_tag_encloses_nothing_however_long_it_is(spark):
+    page = f'<input value="{"x" * 20_000}" id="Parcel"><p>after</p>'
+    assert apply(spark, [page], lambda page: html.element_with_id(page, "Parcel")) == [""]
+
+
+def test_stray_and_missing_end_tags(spark):
+    rows = ["</td><td><b>a</b></td></td><td>b</td>", "<td><b>a</b><td>b", "<td>1 <2 a<b c</td>"]
+    assert apply(spark, rows, html.row_cells) == [["a", "b"], ["a", "b"], ["1 <2 a<b c"]]
+
+
 @dataclass
 class Element:
     tag: str
