@@ -58,8 +58,8 @@ WITH wanted AS (
     SELECT 'residential' AS page_kind, parcel_id FROM ({MISSING_RESIDENTIAL})
     UNION ALL SELECT 'site', parcel_id FROM ({MISSING_SITE})),
 attempts AS (
-    SELECT *, if(page_kind = 'site', page_id IN (SELECT page_id FROM ({SITE_BLOCK_EXTRACT})), html IS NOT NULL)
-        AS is_usable
+    SELECT *, if(page_kind <> 'site', html IS NOT NULL,
+                 page_id IN (SELECT page_id FROM ({SITE_BLOCK_EXTRACT}) WHERE municipality IS NOT NULL)) AS is_usable
     FROM captured_pages),
 due AS (
     SELECT page_kind, parcel_id, count(page_id) AS n_attempts, max(captured_at) AS last_attempt_at,
@@ -67,16 +67,25 @@ due AS (
     FROM wanted LEFT JOIN attempts USING (page_kind, parcel_id) GROUP BY 1, 2 HAVING count(*) FILTER (is_usable) = 0)
 SELECT *, row_number() OVER (ORDER BY retry_after NULLS FIRST, parcel_id DESC, page_kind) AS queue_position FROM due"""
 
-PARCEL_ID_REPAIRS = """
+PARCEL_ID_REPAIRS = r"""
 WITH malformed AS (
-    SELECT *, nullif(regexp_extract(ltrim(parcel_id, ' '), '^[0-9]+'), '') AS digits FROM sales_upload
-    WHERE NOT regexp_full_match(parcel_id, '[0-9]{11}'))
-SELECT m.parcel_id,
-       CASE WHEN digits IS NULL THEN 'no_number' WHEN regexp_full_match(m.parcel_id, ' *[0-9]{11} *') THEN 'padded'
-            WHEN length(digits) < 11 THEN 'too_short' ELSE 'too_long' END AS defect,
-       lpad(digits, 11, '0') AS repaired_id, id, count(*) AS n_rows,
-       count(*) FILTER (left(m.tax_map_id, 14) = p.tax_map_id) > 0 AS is_confirmed
-FROM malformed m LEFT JOIN dim_parcel p ON p.parcel_id = lpad(digits, 11, '0') GROUP BY 1, 2, 3, 4"""
+    SELECT *, nullif(regexp_replace(parcel_id, '[^0-9]', '', 'g'), '') AS digits,
+           nullif(regexp_extract(parcel_id, '[0-9]+'), '') AS first_run
+    FROM sales_upload WHERE NOT regexp_full_match(parcel_id, '[0-9]{11}')),
+guessed AS (
+    SELECT *, unnest([1, 2, 3]) AS guess, lpad(unnest([digits, right(digits, 11), first_run]), 11, '0') AS repaired_id
+    FROM malformed),
+judged AS (
+    SELECT m.parcel_id, digits, guess, repaired_id, id, count(*) AS n_rows,
+           count(*) FILTER (left(m.tax_map_id, 14) = p.tax_map_id) > 0 AS is_confirmed
+    FROM guessed m LEFT JOIN dim_parcel p ON p.parcel_id = repaired_id GROUP BY 1, 2, 3, 4, 5)
+SELECT parcel_id,
+       CASE WHEN digits IS NULL THEN 'no_number'
+            WHEN regexp_full_match(parcel_id, '[\s\x0b\xa0]*[0-9]{11}[\s\x0b\xa0]*') THEN 'padded'
+            WHEN length(digits) < 11 THEN 'too_short' WHEN length(digits) > 11 THEN 'too_long'
+            ELSE 'extra_characters' END AS defect,
+       repaired_id, id, n_rows, is_confirmed
+FROM judged QUALIFY row_number() OVER (PARTITION BY parcel_id ORDER BY is_confirmed DESC, id IS NULL, guess) = 1"""
 
 STAGED_SALE_OUTCOMES = f"""
 WITH judged AS (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedhouse.functions.parcels import cut_tax_map_id, street_initial, street_of
 from deedhouse.functions.values import empty_to_null
 from deedhouse.operators import sales
-from deedhouse.operators.grouping import join_groups, last_per_key
+from deedhouse.operators.grouping import first_per_key, join_groups, last_per_key
 from deedhouse.schemas import PARCEL_ID_LENGTH
 
 
@@ -51,25 +51,31 @@ def malformed_parcel_ids(staged: DataFrame, parcels: DataFrame) -> DataFrame:
     """The staged parcel ids that are not eleven digits, each with the id that was probably meant.
 
     A load rejects the sales of an id that is too long, and makes a second parcel of one that has lost its leading
-    zero. A repair `is_confirmed` if the stored parcel of that id has the tax map id of one of the staged rows.
+    zero. The candidates are the id's first eleven digits, its last eleven, and its first run of digits, each filled up
+    with zeros. A repair `is_confirmed` if the stored parcel of that id has the tax map id of one of the staged rows. A
+    confirmed candidate wins, then a stored one, then the earlier in that list.
     """
-    written, well_formed = F.col("parcel_id"), rf"\A\d{{{PARCEL_ID_LENGTH}}}\z"
-    digits = empty_to_null(F.regexp_extract(written, r"\A *+(\d*+)", 1))
+    written, eleven_digits = F.col("parcel_id"), rf"\d{{{PARCEL_ID_LENGTH}}}"
+    digits = empty_to_null(F.regexp_replace(written, r"\D", ""))
     defect = (
         F.when(digits.isNull(), "no_number")
-        .when(F.trim(written).rlike(well_formed), "padded")
+        .when(written.rlike(rf"\A[\s\u00a0]*+{eleven_digits}[\s\u00a0]*+\z"), "padded")
         .when(F.length(digits) < PARCEL_ID_LENGTH, "too_short")
-        .otherwise("too_long")
+        .when(F.length(digits) > PARCEL_ID_LENGTH, "too_long")
+        .otherwise("extra_characters")
     )
-    sightings = staged.where(~written.rlike(well_formed)).groupBy("parcel_id", "tax_map_id").count()
-    repairs = sightings.withColumns({"defect": defect, "repaired_id": F.lpad(digits, PARCEL_ID_LENGTH, "0")})
+    guesses = digits, F.right(digits, F.lit(PARCEL_ID_LENGTH)), empty_to_null(F.regexp_extract(written, r"\d+", 0))
+    candidates = F.posexplode(F.array(*[F.lpad(guess, PARCEL_ID_LENGTH, "0") for guess in guesses]))
+    sightings = staged.where(~written.rlike(rf"\A{eleven_digits}\z")).groupBy("parcel_id", "tax_map_id").count()
+    repairs = sightings.select("*", defect.alias("defect"), candidates.alias("guess", "repaired_id"))
     stored = parcels.select(written.alias("repaired_id"), "id", F.col("tax_map_id").alias("stored_tax_map_id"))
     same_tax_map = cut_tax_map_id(F.col("tax_map_id")) == F.col("stored_tax_map_id")
-    return (
+    judged = (
         repairs.join(stored, "repaired_id", "left")
-        .groupBy("parcel_id", "defect", "repaired_id", "id")
+        .groupBy("parcel_id", "defect", "guess", "repaired_id", "id")
         .agg(F.sum("count").alias("n_rows"), (F.count_if(same_tax_map) > 0).alias("is_confirmed"))
     )
+    return first_per_key(judged, ["parcel_id"], [~F.col("is_confirmed"), F.col("id").isNull(), "guess"]).drop("guess")
 
 
 def attribute_drift(staged: DataFrame, parcels: DataFrame) -> DataFrame:

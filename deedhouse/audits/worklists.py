@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.extract.pages import captures_of_kind
-from deedhouse.extract.site import pages_with_block
+from deedhouse.extract.pages import successful_captures
+from deedhouse.extract.site import site_blocks
 from deedhouse.operators.details import lacking_building, unstaged_sites
 from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.numbering import with_position
@@ -34,10 +34,11 @@ def backlog(parcels: DataFrame, details: DataFrame, site_staging: DataFrame, pag
 
 
 def next_captures(parcels: DataFrame, details: DataFrame, site_staging: DataFrame, pages: DataFrame) -> DataFrame:
-    """The pages to capture next: those that pending parcels have no usable capture of, error notices included.
+    """The pages to capture next: those that pending parcels have no usable capture of.
 
-    Untried ones come first. The others follow by `retry_after`, which doubles its distance from the last attempt
-    with each failure, so that a page that never loads does not crowd out the rest.
+    A site page is usable only if it gives a municipality, as no other finishes its parcel. Untried pages come first.
+    The others follow by `retry_after`, which doubles its distance from the last attempt with each failure, so that a
+    page that never loads does not crowd out the rest.
     """
     page = ["page_kind", "parcel_id"]
     pending = {"residential": lacking_building(parcels, details), "site": unstaged_sites(parcels, site_staging)}
@@ -45,7 +46,8 @@ def next_captures(parcels: DataFrame, details: DataFrame, site_staging: DataFram
     wanted = materialize(reduce(DataFrame.union, lists))
 
     tried = join_groups(pages.dropna(subset="parcel_id"), wanted, page, "left_semi")
-    usable = captures_of_kind(tried, "residential").select(*page).union(pages_with_block(tried).select(*page))
+    finishing = site_blocks(tried).where(F.col("municipality").isNotNull()).select(F.lit("site"), "parcel_id")
+    usable = successful_captures(tried, "residential").select(*page).union(finishing)
     attempts = tried.groupBy(*page).agg(F.count("*").alias("n_attempts"), F.max("captured_at").alias("last_attempt_at"))
     missing = wanted.join(usable.distinct(), page, "left_anti").join(attempts, page, "left").fillna(0, ["n_attempts"])
 

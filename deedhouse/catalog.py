@@ -6,9 +6,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedhouse.schemas import LOADED_FILES, REJECTS, WAREHOUSE_TABLES, Table
+from deedhouse.schemas import BOOKKEEPING_TABLES, WAREHOUSE_TABLES, Table
 from deedhouse.streaming.pages import CAPTURE_BURSTS, SALE_PAGE_MATCHES, SEEN_PAGES, SEEN_SALES
-from deedhouse.streaming.sales import CURRENT_OWNERS, DISTINCT_SALES, INGESTED_ROWS, LOAD_QUALITY, MONTHLY_TOTALS
+from deedhouse.streaming.sales import CURRENT_OWNERS, DISTINCT_SALES, INGESTED_BATCHES, LOAD_QUALITY, MONTHLY_TOTALS
 
 _PACKAGES = ("plans", "sources", "extract", "operators", "audits", "analytics", "matching", "models", "streaming")
 
@@ -28,7 +28,7 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def stored_tables() -> dict[str, Table]:
     """Every table that a warehouse can hold."""
-    of_sale_streams = (INGESTED_ROWS, DISTINCT_SALES, MONTHLY_TOTALS, LOAD_QUALITY, CURRENT_OWNERS)
+    of_sale_streams = (INGESTED_BATCHES, DISTINCT_SALES, MONTHLY_TOTALS, LOAD_QUALITY, CURRENT_OWNERS)
     of_page_streams = (CAPTURE_BURSTS, SALE_PAGE_MATCHES, SEEN_SALES, SEEN_PAGES)
-    tables = (*WAREHOUSE_TABLES, REJECTS, LOADED_FILES, *of_sale_streams, *of_page_streams)
+    tables = (*WAREHOUSE_TABLES, *BOOKKEEPING_TABLES, *of_sale_streams, *of_page_streams)
     return {table.name: table for table in tables}

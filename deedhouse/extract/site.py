@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.extract.pages import captures_of_kind
-from deedhouse.functions.html import element_with_id, elements_named, has_element_with_id, row_cells, visible_text
+from deedhouse.functions.html import element_with_id, elements_named, row_cells, visible_text
 from deedhouse.operators.grouping import first_per_key
 from deedhouse.operators.records import computed_once
 from deedhouse.schemas import CLOSING_SITE_LABEL, SITE_LABELS, STAGED_SITE_FIELDS
@@ -26,34 +26,37 @@ def site_blocks(pages: DataFrame) -> DataFrame:
     Fields are found by their label, so their order does not matter. A missing label gives null and a label without
     a value gives empty text; of a repeated label the first counts.
     """
-    text = visible_text(element_with_id(F.col("html"), BLOCK_ID))
-    fields = computed_once(F.regexp_extract_all(text, F.lit(_FIELD), 0))
-    blocks = captures_of_kind(pages, "site").withColumn("fields", fields).where(F.col("fields").isNotNull())
-    values = [_field_value(label).alias(column) for column, label in SITE_LABELS.items()]
-    return blocks.select("page_id", "parcel_id", "captured_at", *values)
+    return _with_fields(pages).select("page_id", "parcel_id", "captured_at", *SITE_LABELS)
 
 
-def pages_with_block(pages: DataFrame) -> DataFrame:
-    """The site pages that show a parcel rather than an error notice."""
-    has_block = computed_once(has_element_with_id(F.col("html"), BLOCK_ID))
-    return captures_of_kind(pages, "site").withColumn("has_block", has_block).where("has_block").drop("has_block")
+def first_sites(pages: DataFrame, with_history: bool = False) -> DataFrame:
+    """The fields that the warehouse keeps, from each parcel's first page with a block.
 
-
-def first_sites(pages: DataFrame) -> DataFrame:
-    """The fields that the warehouse keeps, from each parcel's first page with a block."""
-    sites = site_blocks(pages).select("parcel_id", "page_id", *STAGED_SITE_FIELDS)
+    `with_history` adds that page's past sales for `history_entries`, read in the same pass.
+    """
+    history = [_history().alias("history")] if with_history else []
+    sites = _with_fields(pages).select("parcel_id", "page_id", *STAGED_SITE_FIELDS, *history)
     return first_per_key(sites, ["parcel_id"], ["page_id"])
 
 
 def owner_histories(pages: DataFrame) -> DataFrame:
-    """One row per past sale on every site page, all as text, with its `entry_pos` from 0."""
-    return _history_entries(captures_of_kind(pages, "site").withColumn("history", _history_table()))
+    """The `history_entries` of every site page."""
+    return history_entries(captures_of_kind(pages, "site").withColumn("history", computed_once(_history())))
+
 
+def history_entries(sites: DataFrame) -> DataFrame:
+    """One row per past sale in the column `history`, all as text, with its `entry_pos` from 0.
 
-def first_owner_histories(pages: DataFrame) -> DataFrame:
-    """The past sales on each parcel's first page with a block, which is the page its site details come from."""
-    tables = pages_with_block(pages).select("parcel_id", "page_id", _history_table().alias("history"))
-    return _history_entries(first_per_key(tables, ["parcel_id"], ["page_id"]))
+    Older entries lack the book and page cells, so date and price are counted from the end of the row.
+    """
+    return sites.select("page_id", "parcel_id", F.posexplode("history").alias("entry_pos", "cells")).select(
+        "page_id",
+        "entry_pos",
+        "parcel_id",
+        F.element_at("cells", 1).alias("owner"),
+        F.element_at("cells", -2).alias("sale_date"),
+        F.element_at("cells", -1).alias("sale_price"),
+    )
 
 
 def one_line(value: Column) -> Column:
@@ -66,19 +69,14 @@ def _field_value(label: str) -> Column:
     return one_line(F.substr(field, F.lit(len(label) + 1)))
 
 
-def _history_table() -> Column:
-    return element_with_id(F.col("html"), HISTORY_ID, tag="table")
+def _with_fields(pages: DataFrame) -> DataFrame:
+    text = visible_text(element_with_id(F.col("html"), BLOCK_ID))
+    fields = computed_once(F.regexp_extract_all(text, F.lit(_FIELD), 0))
+    blocks = captures_of_kind(pages, "site").withColumn("fields", fields).where(F.col("fields").isNotNull())
+    return blocks.withColumns({column: _field_value(label) for column, label in SITE_LABELS.items()})
 
 
-def _history_entries(tables: DataFrame) -> DataFrame:
-    """Older entries lack the book and page cells, so date and price are counted from the end of the row."""
-    rows = F.transform(elements_named(F.col("history"), "tr"), row_cells)
-    entries = F.filter(rows, lambda cells: (F.size(cells) >= 2) & ~F.get(cells, 0).isin("", HISTORY_HEADING))
-    return tables.select("page_id", "parcel_id", F.posexplode(entries).alias("entry_pos", "cells")).select(
-        "page_id",
-        "entry_pos",
-        "parcel_id",
-        F.element_at("cells", 1).alias("owner"),
-        F.element_at("cells", -2).alias("sale_date"),
-        F.element_at("cells", -1).alias("sale_price"),
-    )
+def _history() -> Column:
+    """The cells of each row of the history table that describes a sale."""
+    rows = F.transform(elements_named(element_with_id(F.col("html"), HISTORY_ID, tag="table"), "tr"), row_cells)
+    return F.filter(rows, lambda cells: (F.size(cells) >= 2) & ~F.get(cells, 0).isin("", HISTORY_HEADING))

@@ -79,10 +79,6 @@ def element_with_id(html: Column, element_id: str, tag: str = _NAME) -> Column:
     return F.get(_contents_after(html, _opening_with_id(element_id, tag)), 0)
 
 
-def has_element_with_id(html: Column, element_id: str) -> Column:
-    return html.rlike(f"(?i){_opening_with_id(element_id)}")
-
-
 def element_at_path(html: Column, root_id: str, path: Sequence[str]) -> Column:
     """The content of the first element at `#root_id > path[0] > path[1] ...`; null if there is none."""
     steps = [_earlier_siblings(f"sibling{depth}") + _opening(tag, f"step{depth}") for depth, tag in enumerate(path, 1)]

@@ -1,6 +1,8 @@
 """Which parcels still lack building or site details, and what staged details add to the warehouse."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedhouse.operators.grouping import first_per_key
@@ -8,6 +10,11 @@ from deedhouse.operators.sales import with_parcel_key
 from deedhouse.schemas import SITE_ATTRIBUTES
 
 
+def parcel_list(spark: SparkSession, parcel_ids: Sequence[str]) -> DataFrame:
+    """A work list of ids that someone has named."""
+    return spark.range(1).select(F.explode(F.lit(list(parcel_ids)).cast("array<string>")).alias("parcel_id"))
+
+
 def lacking_building(parcels: DataFrame, details: DataFrame) -> DataFrame:
     """Parcels without a details row. A placeholder counts as one, so vacant land is not looked up for ever."""
     return parcels.join(details.select("id"), "id", "left_anti")

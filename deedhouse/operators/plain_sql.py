@@ -99,8 +99,9 @@ WHERE NOT EXISTS (SELECT 1 FROM dim_parcel p WHERE p.parcel_id = s.parcel_id AND
 STAGING_REJECTS = f"""
 SELECT * FROM (
     SELECT 'sales_upload' AS source, src_seq AS source_id, parcel_id,
-           CASE WHEN {AMOUNT} IS NULL THEN 'bad_amount' WHEN length(parcel_id) > 11 THEN 'long_id' END AS reason
-    FROM sales_upload WHERE NOT contains(sales_amount, '...')
+           CASE WHEN NOT contains(sales_amount, '...') AND {AMOUNT} IS NULL THEN 'bad_amount'
+                WHEN length(parcel_id) > 11 THEN 'long_id' END AS reason
+    FROM sales_upload
     UNION ALL
     SELECT 'stg_sale_history', src_seq, parcel_id, coalesce(problem, CASE WHEN id IS NULL THEN 'unknown_parcel' END)
     FROM ({checked_history("FROM stg_sale_history")}) LEFT JOIN dim_parcel USING (parcel_id))

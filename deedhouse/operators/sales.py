@@ -75,8 +75,9 @@ def cut_off_sales(staged: DataFrame) -> DataFrame:
 
 
 def rejected_sales(staged: DataFrame) -> DataFrame:
-    """Rejects for unreadable amounts and over-long parcel ids. Missing and cut-off amounts are not rejects."""
-    checked = staged.withColumn("problem", sale_problem()).where(F.col("problem").isin("bad_amount", "long_id"))
+    """Rejects for unreadable amounts, and else for over-long parcel ids, even with a missing or cut-off amount."""
+    problem = F.when(amount_problem() == "bad_amount", "bad_amount").when(~parcel_id_fits(F.col("parcel_id")), "long_id")
+    checked = staged.withColumn("problem", problem)
     return rejected(checked, SALES_UPLOAD.name, "src_seq", F.to_json(F.struct(*SALE_COLUMNS)))
 
 

@@ -39,6 +39,9 @@ class Period:
     def matches(self) -> Column:
         return F.col("sales_date").between(self.start, self.end)
 
+    def years(self) -> range:
+        return range(self.start.year, self.end.year + 1)
+
 
 @dataclass(frozen=True)
 class StreetSearch:
@@ -84,9 +87,12 @@ class Backfill:
     def initial(self) -> Column:
         return street_initial(F.col("property_address"), self.initials)
 
+    @property
+    def period(self) -> Period:
+        return Period(date(self.first_year, 1, 1), date(self.last_year, 12, 31))
+
     def matches(self) -> Column:
-        years = Period(date(self.first_year, 1, 1), date(self.last_year, 12, 31))
-        return years.matches() & self.initial().isNotNull()
+        return self.period.matches() & self.initial().isNotNull()
 
     def precedence(self) -> list[Column]:
         """Sort keys that stand for running the slices in turn: newest year first, then by letter."""

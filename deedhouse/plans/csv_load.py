@@ -10,10 +10,10 @@ from deedhouse.operators.numbering import highest, with_position
 from deedhouse.operators.records import accepted
 from deedhouse.plans.sales_load import LoadOptions, RejectedRowsError, merge_sales
 from deedhouse.schemas import LOADED_FILES, SALE_COLUMNS, SALES_UPLOAD
-from deedhouse.sources.csv_files import check_csv_records, rejected_records
+from deedhouse.sources.csv_files import check_csv_records, rejected_records, without_replaced_exports
 from deedhouse.sources.csv_folder import folder_records, list_files
 from deedhouse.sources.folders import materialize
-from deedhouse.sources.warehouse import Transaction, Warehouse, new_job_name
+from deedhouse.sources.warehouse import Snapshot, Transaction, Warehouse, new_job_name
 
 log = logging.getLogger(__name__)
 
@@ -27,28 +27,53 @@ def load_csv_folder(spark: SparkSession, folder: str, location: str, options: Lo
     """Load the folder's new CSV files into the warehouse at `location`, and return how many there were.
 
     Each file is a batch of its own, in the order of the paths, though all are loaded in one pass. The table
-    `loaded_files` is committed with the sales, so a later or restarted run takes only the files not listed there.
+    `loaded_files` is committed with the sales, so a later or restarted run takes only what is not listed there: new
+    paths, and old paths with new records. Files with their old length and modification time are not opened.
     """
-    options = options or LoadOptions()
     warehouse = Warehouse(spark, location)
-    files = _new_files(list_files(spark, folder), warehouse.read(LOADED_FILES))
-    n_files, oldest = files.agg(F.count("*"), F.min("modified_micros")).first()
+    with warehouse.transaction(new_job_name("csv-load")) as transaction:
+        files = unseen_files(list_files(spark, folder), transaction)
+        n_files = merge_files(transaction, folder, files, options or LoadOptions())
     log.info("%d new files in %s", n_files, folder)
+    return n_files
+
+
+def unseen_files(listed: DataFrame, stored: Snapshot) -> DataFrame:
+    """The listed files that no load has met in their present state, each with a new `file_id`."""
+    loaded = stored.read(LOADED_FILES)
+    unseen = listed.join(loaded, ["file_name", "n_bytes", "modified_micros"], "left_anti")
+    numbered = without_replaced_exports(with_position(unseen, "file_id", ["file_name"]))
+    return numbered.withColumn("file_id", F.col("file_id") + highest("file_id", loaded))
+
+
+def merge_files(transaction: Transaction, folder: str, files: DataFrame, options: LoadOptions) -> int:
+    """Load those of the `unseen_files` whose path has not had the same records before, and return their number."""
+    n_files, oldest = files.agg(F.count("*"), F.min("modified_micros")).first()
     if not n_files:
         return 0
+    strategy = "broadcast" if n_files <= BROADCAST_FILES else "shuffle_hash"
+    file_ids = files.select("file_id", "file_name").hint(strategy)
+    records = folder_records(transaction.spark, folder, oldest).join(file_ids, "file_name").drop("file_name")
+    checked = materialize(check_csv_records(records.withColumn("record_hash", F.xxhash64("record"))))
+
+    # A sum of hashes can be taken in splits. It ignores the order of the records, as a load does.
+    digest = F.sum(F.col("record_hash").cast("decimal(38,0)")).cast("string").alias("digest")
+    digests = checked.groupBy("file_id").agg(digest)
+    earlier = transaction.read(LOADED_FILES)
+    met = transaction.append(LOADED_FILES, files.join(digests, "file_id", "left").fillna("0", ["digest"]))
+    changed = met.join(earlier, ["file_name", "digest"], "left_anti").select("file_id")
+    n_changed = changed.count()
+    if not n_changed:
+        return 0
+    if n_changed < n_files:
+        checked = checked.join(changed.hint(strategy), "file_id")
 
-    file_ids = files.select(*LOADED_FILES.columns).hint("broadcast" if n_files <= BROADCAST_FILES else "shuffle_hash")
-    records = folder_records(spark, folder, since_micros=oldest).join(file_ids, "file_name").drop("file_name")
-    checked = materialize(check_csv_records(records))
     rejects = rejected_records(checked)
     if options.strict and (reject := rejects.first()):
         raise RejectedRowsError(reject, files.where(F.col("file_id") == reject.source_id).first().file_name)
-
-    with warehouse.transaction(new_job_name("csv-load")) as transaction:
-        transaction.append(LOADED_FILES, files)
-        staged = stage_records(transaction, checked, options.loaded_at)
-        merge_sales(transaction, staged, options, _FIELD_ORDER, separate_batches=True, source_rejects=rejects)
-    return n_files
+    staged = stage_records(transaction, checked, options.loaded_at)
+    merge_sales(transaction, staged, options, _FIELD_ORDER, separate_batches=True, source_rejects=rejects)
+    return n_changed
 
 
 def stage_records(transaction: Transaction, checked: DataFrame, staged_at: datetime) -> DataFrame:
@@ -59,9 +84,3 @@ def stage_records(transaction: Transaction, checked: DataFrame, staged_at: datet
         "scraped_at": F.lit(staged_at),
     }
     return transaction.replace(SALES_UPLOAD, accepted(checked).withColumns(bookkeeping))
-
-
-def _new_files(listed: DataFrame, loaded: DataFrame) -> DataFrame:
-    unloaded = listed.join(loaded, "file_name", "left_anti")
-    numbered = with_position(unloaded, "file_id", ["file_name"])
-    return numbered.withColumn("file_id", F.col("file_id") + highest("file_id", loaded))

@@ -1,4 +1,8 @@
-"""Loading the sales on captured result pages: for one street search, or as a backfill of whole years."""
+"""Loading the sales on captured result pages: for one street search, or as a backfill of whole years.
+
+A page is parsed by the first load that is given it, into the table `listed_sales`. Searches read the years they ask for
+from there.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -6,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedhouse.extract.pages import successful_captures
 from deedhouse.extract.results import rejected_results, result_records
 from deedhouse.operators.records import accepted
 from deedhouse.operators.search import Backfill, StreetSearch
 from deedhouse.plans.sales_load import LoadOptions, already_ran, merge_sales
-from deedhouse.schemas import SALES_UPLOAD
+from deedhouse.schemas import APPLIED_PAGES, LISTED_SALES, SALES_UPLOAD
+from deedhouse.session import side_by_side
 from deedhouse.sources.csv_files import export_sales
 from deedhouse.sources.folders import materialize
 from deedhouse.sources.warehouse import Transaction, Warehouse
@@ -35,7 +41,7 @@ def load_street(
     if already_ran(warehouse, job):
         return None
     with warehouse.transaction(job) as transaction:
-        staged = _load_matches(transaction, pages, search.matches(), _PAGE_ORDER, options or LoadOptions())
+        staged = _load_matches(transaction, pages, search, _PAGE_ORDER, options or LoadOptions())
         export_sales(staged, csv_destination)
     n_found = staged.count()
     log.info("found %d rows on %s", n_found, search)
@@ -62,7 +68,7 @@ def backfill_years(
         return None
     with warehouse.transaction(job) as transaction:
         precedence = [*backfill.precedence(), *_PAGE_ORDER]
-        staged = _load_matches(transaction, pages, backfill.matches(), precedence, options or LoadOptions())
+        staged = _load_matches(transaction, pages, backfill, precedence, options or LoadOptions())
     empty = backfill.slice_counts(staged).where("n_rows = 0").select("run_order", "sale_year", "prefix")
     empty_slices = [(year, letter) for _, year, letter in sorted(empty.collect())]
     for year, letter in empty_slices:
@@ -73,17 +79,31 @@ def backfill_years(
 def _load_matches(
     transaction: Transaction,
     pages: DataFrame,
-    matches: Column,
+    search: StreetSearch | Backfill,
     precedence: Sequence[Column | str],
     options: LoadOptions,
 ) -> DataFrame:
-    """Stage and load the matching grid rows. Every malformed row is rejected, as any of them might have matched."""
-    records = materialize(result_records(pages).where(F.col("problem").isNotNull() | matches))
+    """Stage and load the matching rows of the pages. A page's malformed rows are rejected once, when it is parsed."""
+    given = pages.where(F.col("page_kind") == "results").select("page_id")
+    unapplied = materialize(given.join(transaction.read(APPLIED_PAGES), "page_id", "left_anti"))
+    new_pages = successful_captures(pages, "results").join(unapplied, "page_id", "left_semi")
+    records = materialize(result_records(new_pages))
+    earlier = transaction.read(LISTED_SALES, parts=search.period.years()).join(given, "page_id", "left_semi")
+    found = earlier.union(accepted(records).select(*LISTED_SALES.columns)).where(search.matches())
     bookkeeping = {
         "src_seq": F.monotonically_increasing_id(),
         "batch_id": F.lit(transaction.version + 1),
         "scraped_at": F.col("captured_at"),
     }
-    staged = transaction.replace(SALES_UPLOAD, accepted(records).withColumns(bookkeeping))
-    merge_sales(transaction, staged, options, precedence, source_rejects=rejected_results(records))
-    return staged
+
+    def stage_and_merge() -> DataFrame:
+        staged = transaction.replace(SALES_UPLOAD, found.withColumns(bookkeeping))
+        merge_sales(transaction, staged, options, precedence, source_rejects=rejected_results(records))
+        return staged
+
+    return side_by_side(
+        transaction.spark,
+        stage_and_merge,
+        lambda: transaction.append(LISTED_SALES, accepted(records)),
+        lambda: transaction.append(APPLIED_PAGES, new_pages),
+    )[0]

@@ -4,14 +4,18 @@ Each function runs a job for real on a scratch warehouse that starts from the ta
 what the job left there. The data folder itself is only read.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedhouse.extract.pages import pages_of
+from deedhouse.extract.site import first_sites
+from deedhouse.operators.details import parcel_list, unstaged_sites
 from deedhouse.operators.search import StreetSearch
 from deedhouse.plans import enrichment, page_loads, sales_load
-from deedhouse.plans.refresh import refresh_warehouse
+from deedhouse.plans.refresh import enrich_pending, refresh_warehouse
 from deedhouse.plans.setup import describe_tables, import_tables, set_up_warehouse
 from deedhouse.schemas import (
     AMOUNT_ERRORS,
@@ -28,7 +32,7 @@ from deedhouse.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
-from deedhouse.sources.folders import scratch_path
+from deedhouse.sources.folders import materialize, scratch_path
 from deedhouse.sources.tables import read_table, trial_warehouse
 from deedhouse.sources.warehouse import Warehouse
 
@@ -38,6 +42,7 @@ TRIAL_OPTIONS = sales_load.LoadOptions(loaded_at=datetime(2025, 2, 1, tzinfo=UTC
 
 _SALE = ("sales_date", "sales_amount", "owner_name")
 _SITE = ("id", "parcel_id", "property_address", *SITE_ATTRIBUTES, "last_modified_date")
+_STATE = ("municipality", "has_details", "bed_rooms", "n_sales", "total_amount", "last_sale_date")
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +124,10 @@ def dim_parcel_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prune site staging and add rows from captured pages, and return the whole staging table."""
     warehouse = trial_warehouse(spark, data_dir, SITE_STAGING, DIM_PARCEL)
+    unstaged = enrichment.worklist(unstaged_sites(warehouse.read(DIM_PARCEL), warehouse.read(SITE_STAGING)))
+    sites = first_sites(pages_of(read_table(spark, data_dir, CAPTURED_PAGES), unstaged))
     with warehouse.transaction(TRIAL) as transaction:
-        enrichment.refresh_site_staging(transaction, read_table(spark, data_dir, CAPTURED_PAGES))
+        enrichment.refresh_site_staging(transaction, sites)
     return _with_is_new(warehouse, SITE_STAGING).drop("src_seq")
 
 
@@ -144,21 +151,36 @@ def enrich_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the past sales on the site pages of pending parcels, and return the added facts."""
     warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES)
     pending = enrichment.worklist(enrichment.pending_parcels(warehouse.snapshot(), "site"))
-    enrichment.add_past_sales_from_pages(warehouse, read_table(spark, data_dir, CAPTURED_PAGES), pending, TRIAL)
+    sites = first_sites(pages_of(read_table(spark, data_dir, CAPTURED_PAGES), pending), with_history=True)
+    enrichment.add_past_sales(warehouse, materialize(sites), TRIAL)
     return added_facts(warehouse).select("id", "parcel_id", *_SALE)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sales load and both enrichments, and return the state of every parcel afterwards."""
     warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES, AMOUNT_ERRORS, RESIDENTIAL_DETAILS)
-    earlier = warehouse.read(DIM_PARCEL).select("id", F.lit(False).alias("is_new"))
+    earlier = warehouse.read(DIM_PARCEL).select("parcel_id", F.lit(False).alias("is_new"))
     staged, pages = read_table(spark, data_dir, SALES_UPLOAD), read_table(spark, data_dir, CAPTURED_PAGES)
     refresh_warehouse(warehouse, staged, pages, TRIAL, TRIAL_OPTIONS)
-    details = warehouse.read(RESIDENTIAL_DETAILS).select("id", F.lit(True).alias("has_details"), "bed_rooms")
-    parcels = _parcels_with_totals(warehouse).join(earlier, "id", "left").join(details, "id", "left")
-    return parcels.fillna({"is_new": True, "has_details": False}).select(
-        "parcel_id", "is_new", "municipality", "has_details", "bed_rooms", "n_sales", "total_amount", "last_sale_date"
-    )
+    states = _parcel_states(warehouse).join(earlier, "parcel_id", "left").fillna({"is_new": True})
+    return states.select("parcel_id", "is_new", *_STATE)
+
+
+def backfill_and_enrich(spark: SparkSession, data_dir: str, first_year: int = 2015, last_year: int = 2024) -> DataFrame:
+    """Build a warehouse from pages alone, by a backfill and both enrichments, and return what each parcel got."""
+    warehouse, pages = trial_warehouse(spark, data_dir), read_table(spark, data_dir, CAPTURED_PAGES)
+    page_loads.backfill_years(warehouse, pages, first_year, last_year, TRIAL, TRIAL_OPTIONS)
+    enrich_pending(warehouse, pages, TRIAL, TRIAL_OPTIONS.loaded_at)
+    return _parcel_states(warehouse)
+
+
+def enrich_given_parcels(spark: SparkSession, data_dir: str, parcel_ids: Sequence[str] | None = None) -> DataFrame:
+    """Enrich only the given parcels, by default those of the staged sales, and return the state of each known one."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS)
+    named = read_table(spark, data_dir, SALES_UPLOAD) if parcel_ids is None else parcel_list(spark, parcel_ids)
+    given = materialize(named.select("parcel_id").distinct())
+    enrich_pending(warehouse, read_table(spark, data_dir, CAPTURED_PAGES), TRIAL, TRIAL_OPTIONS.loaded_at, only=given)
+    return _parcel_states(warehouse).join(given, "parcel_id", "left_semi")
 
 
 def added_facts(warehouse: Warehouse) -> DataFrame:
@@ -180,6 +202,12 @@ def _with_is_new(warehouse: Warehouse, table: Table) -> DataFrame:
     return warehouse.read(table, lineage=True).select(*table.columns, _was_written().alias("is_new"))
 
 
+def _parcel_states(warehouse: Warehouse) -> DataFrame:
+    details = warehouse.read(RESIDENTIAL_DETAILS).select("id", F.lit(True).alias("has_details"), "bed_rooms")
+    parcels = _parcels_with_totals(warehouse).join(details, "id", "left")
+    return parcels.fillna({"has_details": False}).select("parcel_id", *_STATE)
+
+
 def _parcels_with_totals(warehouse: Warehouse) -> DataFrame:
     stored = warehouse.snapshot()
     totals = stored.read(FACT_SALES).groupBy("id").agg(

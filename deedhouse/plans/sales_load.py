@@ -42,14 +42,15 @@ class Batch:
     """Staged rows on their way into the dimension and the facts. `precedence` decides between rows that conflict.
 
     A small batch is broadcast to the stored tables, which are then only scanned, however large they are. A large
-    one is joined with them by a shuffle. Either way, files of facts outside the batch's dates are skipped.
+    one is joined with them by a shuffle. Either way, only the facts of the batch's own years are read.
     """
 
     def __init__(self, transaction: Transaction, staged: DataFrame, precedence: Sequence[Column | str] = STAGING_ORDER):
         self._transaction = transaction
         self._staged = staged
         self._precedence = precedence
-        n_rows, *self._date_range = staged.agg(F.count("*"), F.min("sales_date"), F.max("sales_date")).first()
+        figures = F.count("*"), F.collect_set(F.year("sales_date")), F.min("sales_date"), F.max("sales_date")
+        n_rows, self._years, *self._date_range = staged.agg(*figures).first()
         self._is_small = n_rows <= BROADCAST_ROWS
 
     def add_parcels(self, loaded_at: datetime) -> None:
@@ -65,7 +66,8 @@ class Batch:
     def add_facts(self, typed: DataFrame, undated_scope: Sequence[str] = ()) -> None:
         """Add the unseen sales of known parcels. `typed` holds those of the batch's rows that can become facts."""
         parcels = self._parcel_keys(self._staged)
-        facts = self._transaction.read(FACT_SALES).where(F.col("sales_date").between(*self._date_range))
+        facts = self._transaction.read(FACT_SALES, parts=self._years)
+        facts = facts.where(F.col("sales_date").between(*self._date_range))
         if self._is_small:
             facts = facts.join(parcels, "id", "left_semi")
         keyed = sales.with_parcel_key(typed, parcels)
@@ -115,11 +117,13 @@ def merge_sales(
         raise RejectedRowsError(reject)
 
     by_batch = ["batch_id"] if separate_batches else []
-    batch = Batch(transaction, staged, [*by_batch, *precedence])
+    # Rows are ranked by their values as staged, before any of them is typed.
+    ranked = staged.withColumn("rank", F.struct(*by_batch, *precedence))
+    batch = Batch(transaction, ranked, ["rank"])
 
     def add_parcels_and_their_sales() -> None:
         batch.add_parcels(options.loaded_at)
-        batch.add_facts(sales.loadable_sales(staged), undated_scope=by_batch)
+        batch.add_facts(sales.loadable_sales(ranked), undated_scope=by_batch)
 
     side_by_side(
         transaction.spark,

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedhouse.schemas import FACT_SALES, WAREHOUSE_TABLES, Table
+from deedhouse.schemas import WAREHOUSE_TABLES, Table
 from deedhouse.session import side_by_side
 from deedhouse.sources.warehouse import Warehouse, new_job_name
 
@@ -17,24 +17,23 @@ def set_up_warehouse(spark: SparkSession, location: str) -> Warehouse:
     stored = warehouse.snapshot()
     missing = [table for table in WAREHOUSE_TABLES if not stored.has_table(table)]
     if missing:
-        _append_all(warehouse, {table: stored.read(table) for table in missing}, new_job_name("setup"))
+        with warehouse.transaction(new_job_name("setup")) as transaction:
+            side_by_side(spark, *[partial(transaction.create, table) for table in missing])
     return warehouse
 
 
 def import_tables(warehouse: Warehouse, rows: Mapping[Table, DataFrame], job: str) -> None:
     """Copy existing rows into their tables as they are, all in one commit."""
     if not warehouse.has_finished(job):
-        _append_all(warehouse, rows, job)
+        with warehouse.transaction(job) as transaction:
+            side_by_side(warehouse.spark, *[partial(transaction.append, table, rows[table]) for table in rows])
 
 
 def compact_tables(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
-    """Gather the files that many small loads left behind. The rows stay the same.
-
-    The facts are laid out by date, so that a later load skips the files of all years but its own.
-    """
+    """Gather the files that many small loads left behind, and copy attached data in. The rows stay the same."""
     with warehouse.transaction(new_job_name("compact")) as transaction:
         for table in tables:
-            transaction.keep(table, _by_date if table is FACT_SALES else _evenly)
+            transaction.keep(table, lambda rows: rows.hint("rebalance"))
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
@@ -43,19 +42,6 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, [_describe(table.name, stored.read(table)) for table in WAREHOUSE_TABLES])
 
 
-def _by_date(facts: DataFrame) -> DataFrame:
-    return facts.orderBy("sales_date", "id", "owner_name")
-
-
-def _evenly(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance")
-
-
-def _append_all(warehouse: Warehouse, rows: Mapping[Table, DataFrame], job: str) -> None:
-    with warehouse.transaction(job) as transaction:
-        side_by_side(warehouse.spark, *[partial(transaction.append, table, rows[table]) for table in rows])
-
-
 def _describe(table_name: str, rows: DataFrame) -> DataFrame:
     filled = F.array(*[F.count(column) for column in rows.columns])
     counted = rows.agg(F.count("*").alias("n_rows"), filled.alias("filled"))

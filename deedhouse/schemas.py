@@ -9,6 +9,11 @@ MONEY_TOTAL = "decimal(29,2)"
 PARCEL_ID_LENGTH = 11
 TAX_MAP_ID_LENGTH = 14
 
+BY_SALE_YEAR = "year(sales_date)"
+BY_PARCEL = "pmod(xxhash64(parcel_id), 16)"
+# Parcels that are loaded together get neighbouring ids and are enriched together, which then touches few buckets.
+BY_RANGE_OF_IDS = "pmod(id DIV 4194304, 64)"
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """Column names and types as a Spark schema string."""
@@ -20,13 +25,15 @@ class Table:
     """A table's name and typed columns.
 
     `key` names the columns by which rows are updated in place. `lineage` lists further columns that a warehouse
-    stores to tell where a row came from; they are only returned on request.
+    stores to tell where a row came from; they are only returned on request. `partition` is SQL for the integer that
+    names a row's folder; in a table with a key it depends on the key alone.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     lineage: Mapping[str, str] = field(default_factory=dict)
+    partition: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -155,11 +162,13 @@ DIM_PARCEL = Table(
     },
     key=("id",),
     lineage={"page_id": "bigint"},
+    partition=BY_RANGE_OF_IDS,
 )
 FACT_SALES = Table(
     "fact_sales",
     {"id": "bigint", "sales_date": "date", "sales_amount": MONEY, "owner_name": "string"},
     lineage={"batch_id": "bigint", "page_id": "bigint"},
+    partition=BY_SALE_YEAR,
 )
 AMOUNT_ERRORS = Table("sales_upload_amount_errors", SALE_TYPES)
 RESIDENTIAL_DETAILS = Table(
@@ -197,4 +206,19 @@ WAREHOUSE_TABLES = (
 REJECTS = Table(
     "rejects", {"source": "string", "source_id": "bigint", "parcel_id": "string", "reason": "string", "raw": "string"}
 )
-LOADED_FILES = Table("loaded_files", {"file_id": "bigint", "file_name": "string"})
+LOADED_FILES = Table(
+    "loaded_files",
+    {"file_id": "bigint", "file_name": "string", "n_bytes": "bigint", "modified_micros": "bigint", "digest": "string"},
+)
+# The result pages whose rows are in `listed_sales`, and the site pages whose past sales have been merged.
+APPLIED_PAGES = Table("applied_pages", {"page_id": "bigint"})
+LISTED_SALES = Table(
+    "listed_sales",
+    {"page_id": "bigint", "row_pos": "int", "captured_at": "timestamp", **SALE_TYPES, "date_text": "string"},
+    partition=BY_SALE_YEAR,
+)
+OWNER_IDENTITIES = Table(
+    "owner_identities",
+    {**dict.fromkeys(("owner_name", "owner_id", "canonical_name", "owner_kind"), "string"), "n_records": "bigint"},
+)
+BOOKKEEPING_TABLES = (REJECTS, LOADED_FILES, APPLIED_PAGES, LISTED_SALES, OWNER_IDENTITIES)

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs more distinct stages than the default cache holds, and each micro-batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The facts have a folder per year and load. Listing a few hundred takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every column expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

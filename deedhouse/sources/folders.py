@@ -2,6 +2,7 @@
 
 import tempfile
 from bisect import bisect_left
+from collections.abc import Callable
 from functools import cache
 from threading import Lock
 from uuid import uuid4
@@ -9,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RANDOM_DIGITS = 12
 # Some file systems let a rename replace a file, so at least the threads of one application take turns.
 _RENAMING = Lock()
 
@@ -59,6 +61,18 @@ class Folder:
             failure = FileExistsError if self.has(name) else OSError
             raise failure(f"cannot create {self.uri}/{name}")
 
+    def write_new(self, prefix: str, write: Callable[[str], None], pattern: str) -> list[str]:
+        """Have `write` fill a subfolder under a new name, and return its entries that match a glob.
+
+        A subfolder that got none is taken away again.
+        """
+        name = f"{prefix}-{uuid4().hex[:RANDOM_DIGITS]}"
+        write(f"{self.uri}/{name}")
+        entries = self.matching(f"{name}/{pattern}")
+        if not entries:
+            self._files.delete(self._path(self.uri, name), True)
+        return entries
+
     def temporary_subfolder(self) -> str:
         """Make a subfolder under a new name, which is removed when the Spark application ends."""
         subfolder = self._path(self.uri, f"deedhouse-{uuid4().hex}")

@@ -1,40 +1,30 @@
 """A warehouse of plain Parquet folders whose tables change together or not at all.
 
-Spark writes every change to a new folder. One small JSON file per version lists the folders of each table and the
-jobs that have finished; publishing that file is the commit. A load therefore writes only its own rows, a stopped job
-leaves nothing visible, and no stored file is ever overwritten or removed. A table has one writer at a time.
+Spark writes every change to new folders, one per partition that has rows. One small JSON file per version lists the
+folders of each table and the jobs that have finished; publishing that file is the commit. A stopped job leaves nothing
+visible, no stored file is ever overwritten or removed, and every read is a plain scan. There is one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, suppress
-from functools import reduce
-from typing import NamedTuple
+import re
+from collections.abc import Callable, Container, Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedhouse.operators.grouping import join_groups
 from deedhouse.schemas import Table, ddl
-from deedhouse.sources.folders import Folder
+from deedhouse.sources.folders import RANDOM_DIGITS, Folder
 
 _VERSION_FILE = "_versions/{:012d}.json"
-_RANDOM_DIGITS = 12
-# Readers merge a table's folders of updated rows, so beyond this many they are folded into one.
-MAX_UPDATE_FOLDERS = 8
+_WRITTEN_FOLDER = re.compile(r"\w+/(?P<version>\d+)-\w+/part=(?P<part>-?\d+)")
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the same table first. Nothing of the failed one is visible, and it can be run again."""
-
-
-class _Folders(NamedTuple):
-    """Where a table is stored. The rows in `updates` take the place of earlier ones with the same key."""
-
-    rows: list[str]
-    updates: list[str]
+    """Another job committed first. Nothing of the failed one is visible, and it can be run again."""
 
 
 class Snapshot:
@@ -45,7 +35,7 @@ class Snapshot:
         self._folder = folder
         self.version = folder.count_numbered(_VERSION_FILE)
         listed = json.loads(folder.read_text(_VERSION_FILE.format(self.version))) if self.version else {}
-        self._tables = {name: _Folders(**folders) for name, folders in listed.get("tables", {}).items()}
+        self._tables: dict[str, list[str]] = listed["folders"] if listed else {}
         self._jobs: dict[str, int] = listed.get("jobs", {})
 
     def has_table(self, table: Table) -> bool:
@@ -55,30 +45,26 @@ class Snapshot:
         """Whether the job has committed. A stream is one job, whose steps are its micro-batches."""
         return self._jobs.get(job, -1) >= step
 
-    def read(self, table: Table, lineage: bool = False) -> DataFrame:
-        """The table's rows, optionally with the columns that tell where each came from. An absent table is empty."""
-        rows = self._scan(table, self._folders(table).rows)
-        if self._folders(table).updates:
-            updated = self._updated_rows(table)
-            rows = join_groups(rows, updated.select(*table.key), table.key, "left_anti").unionByName(updated)
+    def read(self, table: Table, lineage: bool = False, parts: Container[int] | None = None) -> DataFrame:
+        """The table's rows, optionally with the columns that tell where each came from. An absent table is empty.
+
+        With `parts`, the folders of other partitions are skipped. Attached data has no partitions and is always read.
+        """
+        rows = self._scan(table, self._folders(table, parts))
         return rows if lineage else rows.select(*table.columns)
 
     def unused_folders(self) -> list[str]:
         """The table folders that this version does not list: replaced, left by a stopped job, or still in the works."""
-        listed = {folder for rows, updates in self._tables.values() for folder in rows + updates}
-        written = self._folder.matching(f"*/[0-9]*-{'[0-9a-f]' * _RANDOM_DIGITS}")
+        listed = {folder for folders in self._tables.values() for folder in folders}
+        written = self._folder.matching(f"*/[0-9]*-{'[0-9a-f]' * RANDOM_DIGITS}/part=*")
         return [f"{self._folder.uri}/{folder}" for folder in written if folder not in listed]
 
-    def _folders(self, table: Table) -> _Folders:
-        return self._tables.get(table.name, _Folders([], []))
+    def _folders(self, table: Table, parts: Container[int] | None = None) -> list[str]:
+        def is_wanted(folder: str) -> bool:
+            written = _WRITTEN_FOLDER.fullmatch(folder)
+            return parts is None or not written or int(written["part"]) in parts
 
-    def _updated_rows(self, table: Table) -> DataFrame:
-        scans = [self._scan(table, [folder]) for folder in self._folders(table).updates]
-        if len(scans) == 1:
-            return scans[0]
-        numbered = reduce(DataFrame.unionByName, [scan.withColumn("update", F.lit(n)) for n, scan in enumerate(scans)])
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("update"))
-        return numbered.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("update", "age")
+        return list(filter(is_wanted, self._tables.get(table.name, [])))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -96,13 +82,19 @@ class Transaction(Snapshot):
     def __init__(self, spark: SparkSession, folder: Folder, job: str):
         super().__init__(spark, folder)
         self.job = job
-        self._at_start = dict(self._tables)
+        self._appended_to: set[Table] = set()
+
+    def create(self, table: Table) -> None:
+        """Start a table with one empty file that holds its schema."""
+        empty = self._scan(table, []).write
+        self._tables[table.name] = self._write_folders(table, lambda path: empty.parquet(f"{path}/part=0"))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Columns that the table does not store are left out, and missing lineage is null."""
-        folder = self._write(table, self._stamp(rows))
-        self._add_rows(table, folder)
-        return self._scan(table, [folder])
+        folders = self._write(table, self._stamp(rows))
+        self._tables[table.name] = self._folders(table) + folders
+        self._appended_to.add(table)
+        return self._scan(table, folders)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. They may be computed from its present contents."""
@@ -110,56 +102,64 @@ class Transaction(Snapshot):
         return self.append(table, rows)
 
     def clear(self, table: Table) -> None:
-        self._tables[table.name] = _Folders([], [])
+        self._tables[table.name] = []
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Put `rows` in the place of all stored rows with the same keys, without rewriting the rest of the table."""
+        """Put `rows` in the place of all stored rows with the same keys, rewriting just the partitions they fall in."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to update by")
-        stored, updates = self._folders(table)
-        if len(updates) >= MAX_UPDATE_FOLDERS:
-            updates = [self._write(table, self._updated_rows(table))]
-        self._tables[table.name] = _Folders(stored, [*updates, self._write(table, self._stamp(rows))])
+        if folders := self._write(table, self._stamp(rows)):
+            keys = self._scan(table, folders).select(*table.key)
+            touched = self._folders(table, {int(_WRITTEN_FOLDER.fullmatch(folder)["part"]) for folder in folders})
+            self._rewrite(table, touched, lambda stored: join_groups(stored, keys, table.key, "left_anti"))
+            self._tables[table.name] = self._folders(table) + folders
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet data part of the table without copying it. It is only ever read."""
         uri = Folder(self.spark, path).uri
-        if uri not in self._folders(table).rows:
-            self._add_rows(table, uri)
+        if uri not in self._folders(table):
+            self._tables[table.name] = [*self._folders(table), uri]
 
     def keep(self, table: Table, select_rows: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite a table with only the selected rows, which keep their lineage."""
-        if any(self._folders(table)):
-            folder = self._write(table, select_rows(self.read(table, lineage=True)))
-            self._tables[table.name] = _Folders([folder], [])
+        self._rewrite(table, self._folders(table), select_rows)
+
+    def gather_recent(self, n_versions: int) -> None:
+        """In the tables appended to, turn the folders of this and the last few versions into one per partition."""
+        for table in self._appended_to:
+            written = filter(None, map(_WRITTEN_FOLDER.fullmatch, self._folders(table)))
+            recent = [folder[0] for folder in written if self.version + 1 - int(folder["version"]) < n_versions]
+            self._rewrite(table, recent, lambda rows: rows.hint("rebalance"))
 
     def commit(self, step: int) -> None:
-        """Publish the changes on top of the newest version. Those of a job that has finished before are dropped."""
-        changed = {name: folders for name, folders in self._tables.items() if folders != self._at_start.get(name)}
-        while not (newest := Snapshot(self.spark, self._folder)).has_finished(self.job, step):
-            for name in changed:
-                if newest._tables.get(name) != self._at_start.get(name):
-                    raise ConcurrentWriteError(f"{name} changed while {self.job} was running")
-            tables = {name: folders._asdict() for name, folders in (newest._tables | changed).items()}
-            listed = {"tables": tables, "jobs": newest._jobs | {self.job: step}}
-            with suppress(FileExistsError):
-                self._folder.publish_text(_VERSION_FILE.format(newest.version + 1), json.dumps(listed, indent=1))
-                return
-
-    def _add_rows(self, table: Table, folder: str) -> None:
-        stored, updates = self._folders(table)
-        self._tables[table.name] = _Folders([*stored, folder], updates)
+        """Publish the changes as the next version. Those of a job that had finished before are dropped."""
+        if self.has_finished(self.job, step):
+            return
+        listed = {"folders": self._tables, "jobs": self._jobs | {self.job: step}}
+        try:
+            self._folder.publish_text(_VERSION_FILE.format(self.version + 1), json.dumps(listed, indent=1))
+        except FileExistsError as clash:
+            raise ConcurrentWriteError(f"the warehouse changed while {self.job} was running") from clash
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("job", F.lit(self.job))
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _rewrite(self, table: Table, folders: list[str], select_rows: Callable[[DataFrame], DataFrame]) -> None:
+        if replaced := set(folders):
+            written = self._write(table, select_rows(self._scan(table, folders)))
+            self._tables[table.name] = [folder for folder in self._folders(table) if folder not in replaced] + written
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         missing = set(table.columns) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
-        folder = f"{table.name}/{self.version + 1:06d}-{uuid4().hex[:_RANDOM_DIGITS]}"
-        _conform(rows, table.stored_types).write.parquet(f"{self._folder.uri}/{folder}")
-        return folder
+        placed = _conform(rows, table.stored_types).withColumn("part", F.expr(f"coalesce({table.partition or 0}, 0)"))
+        if table.partition:
+            placed = placed.hint("rebalance", "part")
+        return self._write_folders(table, placed.write.partitionBy("part").parquet)
+
+    def _write_folders(self, table: Table, write: Callable[[str], None]) -> list[str]:
+        return self._folder.write_new(f"{table.name}/{self.version + 1:06d}", write, "part=*")
 
 
 class Warehouse:
@@ -193,7 +193,7 @@ class Warehouse:
 
 def new_job_name(purpose: str) -> str:
     """A name for a run that is not a replay of any other."""
-    return f"{purpose}-{uuid4().hex[:_RANDOM_DIGITS]}"
+    return f"{purpose}-{uuid4().hex[:RANDOM_DIGITS]}"
 
 
 def _conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from deedhouse.extract.site import site_blocks
 from deedhouse.functions.parcels import cut_parcel_id
 from deedhouse.operators.details import parcels_with_sites
-from deedhouse.operators.grouping import first_per_key
+from deedhouse.operators.grouping import first_per_key, join_groups
 from deedhouse.plans.enrichment import DETAIL_KINDS
-from deedhouse.schemas import DIM_PARCEL, SITE_ATTRIBUTES, Table
+from deedhouse.schemas import BY_PARCEL, DIM_PARCEL, SITE_ATTRIBUTES, Table
 from deedhouse.session import side_by_side
 from deedhouse.sources.folders import materialize
 from deedhouse.sources.tables import spread_for_parsing
@@ -20,6 +20,8 @@ from deedhouse.streaming.sink import start_committing
 
 MATCH_WINDOW = timedelta(hours=72)
 BURST_GAP = timedelta(minutes=30)
+# A parcel with more sales than this in one slot has them paired with its pages in several lanes.
+SALES_PER_LANE = 1000
 
 SEEN_SALES = Table("seen_sales", {"src_seq": "bigint", "parcel_id": "string", "scraped_micros": "bigint"})
 SEEN_PAGES = Table(
@@ -41,6 +43,7 @@ CAPTURE_BURSTS = Table(
         "is_captured": "boolean",
     },
     key=("parcel_id", "page_kind"),
+    partition=BY_PARCEL,
 )
 
 
@@ -140,12 +143,24 @@ def _matches(sales: DataFrame, pages: DataFrame) -> DataFrame:
     own_slot = _slot(F.col("captured_micros"), MATCH_WINDOW)
     slotted_pages = pages.withColumn("slot", F.explode(F.array(own_slot, own_slot - _micros(MATCH_WINDOW))))
     slotted_sales = sales.withColumn("slot", _slot(F.col("scraped_micros"), MATCH_WINDOW))
-    pairs = slotted_sales.join(slotted_pages, ["parcel_id", "slot"])
+    pairs = _pair_in_lanes(slotted_sales, slotted_pages, ["parcel_id", "slot"])
     in_time = pairs.where((F.col("captured_micros") - F.col("scraped_micros")).between(0, _micros(MATCH_WINDOW)))
     delayed = in_time.withColumn("delay_seconds", F.expr("(captured_micros - scraped_micros) div 1000000"))
     return delayed.select(*SALE_PAGE_MATCHES.columns)
 
 
+def _pair_in_lanes(sales: DataFrame, pages: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on the keys, with each sale of a busy key in one lane and its pages in all of them."""
+    busy = sales.groupBy(*keys).agg(F.ceil(F.count("*") / SALES_PER_LANE).alias("n_lanes")).where("n_lanes > 1")
+    busy, n_lanes = materialize(busy), F.coalesce("n_lanes", F.lit(1))
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        return join_groups(rows, busy, keys, "left").withColumn("lane", lane).drop("n_lanes")
+
+    own_lane, every_lane = F.pmod(F.xxhash64("src_seq"), n_lanes), F.explode(F.sequence(F.lit(0), n_lanes - 1))
+    return in_lanes(sales, own_lane).join(in_lanes(pages, every_lane), [*keys, "lane"])
+
+
 def _join_close_bursts(pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*CAPTURE_BURSTS.key).orderBy("burst_start")
     ended_so_far = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

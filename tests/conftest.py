@@ -46,6 +46,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in ALL_TABLES})
 
 
+@pytest.fixture
+def data_folder(tmp_path):
+    """Writes a data folder with the given rows by table. The other tables are empty."""
+    return lambda rows: write_tables(tmp_path, {table: [] for table in ALL_TABLES} | rows)
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Builds a DataFrame of a table from dictionaries. Columns that a row leaves out are null."""

@@ -5,7 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from deedhouse.plans import enrichment
+from deedhouse.extract.queries import parcel_lookup
+from deedhouse.extract.site import first_sites
+from deedhouse.plans import enrichment, queries
 from deedhouse.plans.enrichment import enrich
 from deedhouse.plans.refresh import refresh_warehouse
 from deedhouse.plans.setup import import_tables
@@ -21,7 +23,7 @@ from deedhouse.schemas import (
     SITE_STAGING,
 )
 from deedhouse.sources.tables import attach_tables, read_table
-from tests.building import bag, page, residential_html, sale, site_html, staged
+from tests.building import bag, page, residential_html, results_html, sale, site_html, staged
 
 HISTORY = [["PAGE", day, "$3"] for day in ("01/15/2020", "1/15/2010", "1/15/2000")] + [["UNDATED", "", "$1"]]
 
@@ -60,6 +62,46 @@ def test_building_details_come_from_the_first_page_and_only_once(one_parcel, pag
     assert bag(one_parcel.read(REJECTS)) == {("residential_page", 2, "1", "bad_full_baths", "1.5"): 1}
 
 
+def test_later_residential_captures_are_not_parsed(one_parcel, pages, monkeypatch):
+    parsed, parse = [], enrichment.building_sheets
+    monkeypatch.setattr(enrichment, "building_sheets", lambda rows: parsed.append(bag(rows, "page_id")) or parse(rows))
+    enrich(one_parcel, pages, "residential", "run")
+    assert parsed == [{(2,): 1}]
+
+
+def test_the_page_of_a_parcel_that_stays_pending_adds_its_sales_and_rejects_once(one_parcel, frame):
+    html = site_html([("Property Type", "Exempt")], [["UNDATED", "", "$5"], ["BAD", "1/1/2001", "EXEMPT"]])
+    for job in ("first", "second"):
+        assert enrich(one_parcel, frame(CAPTURED_PAGES, [page(1, "site", html, "1")]), "site", job)
+        assert [one_parcel.read(table).count() for table in (FACT_SALES, REJECTS)] == [1, 1]
+
+
+def test_given_parcels_are_looked_up_and_enriched(spark, data_folder):
+    parcels = [{"id": n, "parcel_id": str(n)} for n in (1, 2)]
+    sites = [page(n, "site", site_html([("Municipality", "Elm")], HISTORY[:1]), str(n)) for n in (1, 2)]
+    data_dir = data_folder({DIM_PARCEL: parcels, CAPTURED_PAGES: sites})
+    assert bag(parcel_lookup(spark, data_dir, ["2", "unknown"]), "page_id") == {(2,): 1}
+    enriched = queries.enrich_given_parcels(spark, data_dir, ["2", "2", "unknown"])
+    assert bag(enriched) == {("2", "Elm", False, None, 1, 3, date(2020, 1, 15)): 1}
+
+
+def test_other_parcels_stay_pending_when_ids_are_given(one_parcel, pages, frame):
+    assert not enrich(one_parcel, pages, "site", "run", only=frame(DIM_PARCEL, [{"parcel_id": "2"}]))
+    assert bag(one_parcel.read(DIM_PARCEL), "municipality") == {(None,): 1}
+
+
+def test_a_backfill_is_followed_by_both_enrichments(spark, data_folder):
+    captured = [
+        page(1, "results", results_html([[n, "t", "A", "5 ELM ST", "01/15/2020", "100", ""] for n in "12"])),
+        page(2, "residential", residential_html([("Bed Rooms", "3")]), "1"),
+        page(3, "site", site_html([("Municipality", "Elm")], HISTORY[:2]), "1"),
+    ]
+    assert bag(queries.backfill_and_enrich(spark, data_folder({CAPTURED_PAGES: captured}))) == {
+        ("1", "Elm", True, 3, 2, 103, date(2020, 1, 15)): 1,
+        ("2", None, False, None, 1, 100, date(2020, 1, 15)): 1,
+    }
+
+
 def test_an_unknown_kind_of_detail_is_refused(one_parcel, pages):
     with pytest.raises(ValueError, match="kind"):
         enrich(one_parcel, pages, "garden", "run")
@@ -112,7 +154,7 @@ def test_merging_and_refreshing_staging_a_second_time_changes_no_row(spark, ware
     for job in ("first", "second"):
         with warehouse.transaction(job) as transaction:
             enrichment.merge_staged_buildings(transaction)
-            enrichment.refresh_site_staging(transaction, read_table(spark, odd_dir, CAPTURED_PAGES))
+            enrichment.refresh_site_staging(transaction, first_sites(read_table(spark, odd_dir, CAPTURED_PAGES)))
         contents.append([bag(warehouse.read(table)) for table in (RESIDENTIAL_DETAILS, SITE_STAGING)])
     assert contents[0] == contents[1]
     assert set(bag(warehouse.read(SITE_STAGING), "src_seq").values()) == {1}

@@ -1,5 +1,6 @@
 """Sales loads from staging, CSV folders and result pages."""
 
+import os
 import random
 from datetime import date
 from decimal import Decimal
@@ -8,7 +9,7 @@ import pytest
 
 from deedhouse import Warehouse
 from deedhouse.operators.search import Backfill, Period, StreetSearch
-from deedhouse.plans import sales_load
+from deedhouse.plans import page_loads, sales_load
 from deedhouse.plans.csv_load import load_csv_folder
 from deedhouse.plans.page_loads import backfill_years, load_street
 from deedhouse.plans.sales_load import LoadOptions, RejectedRowsError, load_staged_sales
@@ -23,7 +24,8 @@ from deedhouse.schemas import (
     RESIDENTIAL_DETAILS,
     SALES_UPLOAD,
 )
-from deedhouse.sources.csv_files import read_export
+from deedhouse.sources.csv_files import export_sales, read_export
+from deedhouse.sources.warehouse import Transaction
 from tests.building import bag, page, results_html, sale, staged
 
 # A batch made up to hold one of each case that a load has a rule for.
@@ -91,11 +93,44 @@ def test_csv_folder_load_applies_every_rule_and_takes_each_file_once(spark, ware
 def test_csv_records_are_ranked_by_their_fields_as_written(spark, warehouse, tmp_path):
     records = ["000000000019,a,,LONG ID,,,", "00000000001,z,,EXACT ID,,,"]
     records += ["2,t,,ANY,2020-01-05,10,", "2,t,,ANY,1/5/2020,20,"]
+    records += [f"2,t,,ANY,1/{day}/2020,{amount}," for day, amount in [(6, 90000), (6, 100000), (7, 1), (7, 0)]]
     (tmp_path / "incoming").mkdir()
     (tmp_path / "incoming" / "a.csv").write_text("\n".join(["header", *records]))
     load_csv_folder(spark, str(tmp_path / "incoming"), warehouse.location)
     assert bag(warehouse.read(DIM_PARCEL), "property_address") == {("EXACT ID",): 1, ("ANY",): 1}
-    assert bag(warehouse.read(FACT_SALES), "sales_amount") == {(20,): 1}
+    assert bag(warehouse.read(FACT_SALES), "sales_amount") == {(20,): 1, (100000,): 1, (0,): 1}
+
+
+def test_a_rewritten_file_loads_and_a_touched_one_does_not(spark, warehouse, tmp_path):
+    file = tmp_path / "incoming" / "a.csv"
+    file.parent.mkdir()
+    for second, (owner, n_loaded) in enumerate([("OLD", 1), ("NEW", 1), ("NEW", 0)], start=1):
+        file.write_text(f"header\n1,t,{owner},,,10,")
+        os.utime(file, (second, second))
+        assert load_csv_folder(spark, str(file.parent), warehouse.location) == n_loaded
+    assert bag(warehouse.read(FACT_SALES), "owner_name") == {("OLD",): 1, ("NEW",): 1}
+
+
+def test_only_the_last_export_to_a_folder_is_loaded_from_it(spark, warehouse, frame, tmp_path):
+    folder = tmp_path / "sales 100%"
+    folder.mkdir()
+    (folder / "own.csv").write_text("header\nown,t,,,,10,")
+    for parcel_id in ("old", "new"):
+        export_sales(frame(SALES_UPLOAD, staged(sale(parcel_id))), str(folder))
+    load_csv_folder(spark, str(folder), warehouse.location)
+    assert bag(warehouse.read(DIM_PARCEL), "parcel_id") == {("own",): 1, ("new",): 1}
+
+
+def test_a_load_reads_only_the_facts_of_its_own_years(warehouse, frame, monkeypatch):
+    def batch(*years):
+        return frame(SALES_UPLOAD, staged(*[sale("1", date(year, 1, 15)) for year in years]))
+
+    load_staged_sales(warehouse, batch(1990, 2005, 2020), "first")
+    opened, append = [], Transaction.append
+    monkeypatch.setattr(Transaction, "append", lambda *given: opened.extend(given[2].inputFiles()) or append(*given))
+    load_staged_sales(warehouse, batch(1990, 2020, 2021), "second")
+    assert {path.split("/")[-2] for path in opened if FACT_SALES.name in path} == {"part=1990", "part=2020"}
+    assert warehouse.read(FACT_SALES).count() == 4
 
 
 def test_replaying_a_batch_changes_nothing(warehouse, frame):
@@ -105,7 +140,11 @@ def test_replaying_a_batch_changes_nothing(warehouse, frame):
         assert sizes(warehouse) == expected
 
 
-@pytest.mark.parametrize("bad", [sale("2", amount="1.50"), sale("2", amount="3000000000"), sale("2" * 12)])
+@pytest.mark.parametrize(
+    "bad",
+    [sale("2", amount=amount) for amount in ("1.50", "3000000000")]
+    + [sale("2" * 12, amount=amount) for amount in ("1000", None, "12...")],
+)
 def test_a_strict_load_fails_on_any_reject_and_changes_nothing(warehouse, frame, bad):
     with pytest.raises(RejectedRowsError):
         load_staged_sales(warehouse, frame(SALES_UPLOAD, staged(sale("1"), bad)), "load", LoadOptions(strict=True))
@@ -170,7 +209,17 @@ def test_a_street_load_reports_its_rows_and_adds_nothing_the_second_time(spark,
         assert load_street(warehouse, pages, search, destination, job) == n_found
         assert parcel_sales(warehouse) == {("1", date(2024, 1, 1), Decimal(10), "A"): 1}
     assert bag(read_export(spark, destination), "owner_name") == {("A",): 1, ("B",): 1, ("C",): 1}
-    assert bag(warehouse.read(REJECTS), "source", "reason") == {("results_page", "bad_width"): 2}
+    assert bag(warehouse.read(REJECTS), "source", "reason") == {("results_page", "bad_width"): 1}
+
+
+def test_a_result_page_is_parsed_by_one_search_only(warehouse, frame, tmp_path, monkeypatch):
+    pages = [page(n, "results", results_html([[str(n), "t", "A", "5 ELM ST", "1/1/2024", "10", ""]])) for n in (1, 2)]
+    parsed, parse = [], page_loads.result_records
+    monkeypatch.setattr(page_loads, "result_records", lambda rows: parsed.append(bag(rows, "page_id")) or parse(rows))
+    for street, given, n_found in [("oak", pages[:1], 0), ("elm", pages, 2), ("e", pages[1:], 1)]:
+        search = StreetSearch.parse(street, today=date(2024, 12, 31))
+        assert load_street(warehouse, frame(CAPTURED_PAGES, given), search, str(tmp_path / "csv"), street) == n_found
+    assert parsed == [{(1,): 1}, {(2,): 1}, {}]
 
 
 def test_a_backfill_equals_loading_each_year_and_letter_in_turn(spark, warehouse, frame, tmp_path):

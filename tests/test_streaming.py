@@ -7,29 +7,40 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deedhouse.plans.csv_load import load_csv_folder
 from deedhouse.plans.queries import added_facts
-from deedhouse.schemas import AMOUNT_ERRORS, CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, SALES_UPLOAD, SITE_ATTRIBUTES
-from deedhouse.sources.tables import attach_tables, stream_parquet
+from deedhouse.schemas import (
+    AMOUNT_ERRORS,
+    CAPTURED_PAGES,
+    DIM_PARCEL,
+    FACT_SALES,
+    REJECTS,
+    SALES_UPLOAD,
+    SITE_ATTRIBUTES,
+)
+from deedhouse.sources.tables import attach_tables, stream_parquet, stream_table
 from deedhouse.sources.warehouse import Transaction
-from deedhouse.streaming import pages, plain_sql, sales
-from tests.building import arrow_table, bag, sale, staged
+from deedhouse.streaming import pages, plain_sql, sales, sink
+from tests.building import arrow_table, bag, page, sale, staged
 from tests.comparing import assert_equals_sql
 from tests.odd_tables import odd_rows
 
 ROWS = odd_rows()
+REAL_COMMIT = Transaction.commit
+
+
+def crash_before(transaction, step):
+    raise RuntimeError("stopped")
+
+
+def crash_after(transaction, step):
+    REAL_COMMIT(transaction, step)
+    raise RuntimeError("stopped")
 
 
 @pytest.fixture
 def run(spark, warehouse, tmp_path, monkeypatch):
     """Delivers the odd tables in three parts. The job crashes just before its second commit and after its third."""
-    real_commit = Transaction.commit
-
-    def crash_before(transaction, step):
-        raise RuntimeError("stopped")
-
-    def crash_after(transaction, step):
-        real_commit(transaction, step)
-        raise RuntimeError("stopped")
 
     def deliver_and_run(job, *tables, in_order=False):
         def to_the_end():
@@ -61,6 +72,44 @@ def test_ingest_loads_each_batch_exactly_once(run, warehouse, odd_dir):
         assert set(bag(warehouse.read(DIM_PARCEL), key).values()) == {1}
 
 
+def test_a_stream_of_csv_files_loads_each_once_across_stops(spark, warehouse, tmp_path, monkeypatch):
+    folder = tmp_path / "arriving files"
+    folder.mkdir()
+    for n, crash in enumerate([None, crash_before, crash_after]):
+        (folder / f"{n}.csv").write_text(f"header\n1,t,DATED {n},,1/1/2020,10,\n1,t,UNDATED {n},,,10,\ntoo,short")
+        if crash:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+                patch.setattr(Transaction, "commit", crash)
+                sales.ingest_csv_files(str(folder), warehouse).awaitTermination()
+        sales.ingest_csv_files(str(folder), warehouse).awaitTermination()
+    assert load_csv_folder(spark, str(folder), warehouse.location) == 0
+    owners = ["DATED 0", "UNDATED 0", "UNDATED 1", "UNDATED 2"]
+    assert bag(warehouse.read(FACT_SALES), "owner_name") == {(owner,): 1 for owner in owners}
+    assert warehouse.read(REJECTS).count() == 3
+
+
+def test_a_stream_gathers_the_folders_of_its_micro_batches(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "GATHER_EVERY", 2)
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for name in "abcd":
+        pq.write_table(arrow_table(SALES_UPLOAD, staged(sale(name))), folder / f"{name}.parquet")
+    sales.deduplicate_sales(stream_parquet(spark, str(folder), SALES_UPLOAD, 1), warehouse).awaitTermination()
+    stored = warehouse.read(sales.DISTINCT_SALES)
+    assert bag(stored, "parcel_id") == {(name,): 1 for name in "abcd"} and len(stored.inputFiles()) == 2
+
+
+def test_the_pairs_of_one_busy_parcel_are_made_by_several_tasks(spark, warehouse, data_folder, settings, monkeypatch):
+    monkeypatch.setattr(pages, "SALES_PER_LANE", 10)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = {SALES_UPLOAD: staged(*[sale("1")] * 400), CAPTURED_PAGES: [page(n, "site", "", "1") for n in range(3)]}
+    data_dir = data_folder(rows)
+    pages.match_sales_to_pages(*[stream_table(spark, data_dir, table) for table in rows], warehouse).awaitTermination()
+    matches = warehouse.read(pages.SALE_PAGE_MATCHES)
+    assert bag(matches, "src_seq", "page_id") == {(seq, n): 1 for seq in range(1, 401) for n in range(3)}
+    assert max(bag(matches.selectExpr("input_file_name()")).values()) < 400
+
+
 def test_a_polling_ingest_ignores_batches_that_are_sent_again(spark, warehouse, tmp_path):
     batch = arrow_table(SALES_UPLOAD, staged(sale("1", day=None), sale("1", amount="12...")))
     folder = tmp_path / "arrivals"

@@ -1,20 +1,18 @@
 """Commits, replays and updates of the warehouse, and its set-up."""
 
-from functools import partial
-from threading import Barrier
+from datetime import date
 
 import pytest
 
 from deedhouse import Warehouse
 from deedhouse.plans.setup import compact_tables, import_tables, set_up_warehouse
-from deedhouse.schemas import DIM_PARCEL, FACT_SALES, WAREHOUSE_TABLES, Table
-from deedhouse.session import side_by_side
-from deedhouse.sources import warehouse as warehouse_module
+from deedhouse.schemas import DIM_PARCEL, FACT_SALES, REJECTS, WAREHOUSE_TABLES, Table
 from deedhouse.sources.tables import attach_tables, read_table
 from deedhouse.sources.warehouse import ConcurrentWriteError
 from tests.building import bag
+from tests.plans import plan_of
 
-NOTES = Table("notes", {"place": "string", "note": "int"}, key=("place",))
+NOTES = Table("notes", {"place": "string", "note": "int"}, key=("place",), partition="length(place)")
 
 
 @pytest.fixture
@@ -47,17 +45,12 @@ def test_the_second_of_two_writers_of_a_table_fails(warehouse, notes):
     assert bag(warehouse.read(NOTES)) == {("fast", 1): 1}
 
 
-def test_writers_of_different_tables_all_commit(spark, warehouse, notes):
-    tables = [Table(f"notes_{n}", NOTES.types) for n in range(4)]
-    all_written = Barrier(len(tables), timeout=120)
-
-    def write(table):
-        with warehouse.transaction(table.name) as transaction:
-            transaction.append(table, notes(("a", 1)))
-            all_written.wait()
-
-    side_by_side(spark, *[partial(write, table) for table in tables])
-    assert all(warehouse.has_finished(table.name) and warehouse.read(table).count() == 1 for table in tables)
+def test_empty_writes_add_no_folder(warehouse, notes, frame, tmp_path):
+    with warehouse.transaction("nothing") as transaction:
+        transaction.append(NOTES, notes())
+        transaction.upsert(NOTES, notes())
+        transaction.replace(REJECTS, frame(REJECTS, []))
+    assert [path.parent.name for path in tmp_path.glob("warehouse/*/[0-9]*")] == ["_versions"]
 
 
 def test_readers_keep_their_version_while_a_table_is_replaced(warehouse, notes):
@@ -72,31 +65,34 @@ def test_only_replaced_folders_count_as_unused(spark, warehouse, notes):
     with warehouse.transaction("load") as transaction:
         transaction.append(NOTES, notes(("replaced", 1)))
         transaction.replace(NOTES, notes(("a", 1)))
-        transaction.upsert(NOTES, notes(("b", 1)))
+        transaction.upsert(NOTES, notes(("elsewhere", 1)))
     assert bag(spark.read.parquet(*warehouse.snapshot().unused_folders()), "place") == {("replaced",): 1}
 
 
-def test_upserts_replace_all_rows_of_a_key_through_folding_and_compaction(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPDATE_FOLDERS", 2)
+def test_upserts_replace_all_rows_of_a_key_and_rewrite_no_other_partition(warehouse, notes):
     import_tables(warehouse, {NOTES: notes(("kept", 0), ("a", 0), ("a", 0), (None, 0))}, "base")
+    untouched = warehouse.snapshot().read(NOTES, parts=[len("kept")]).inputFiles()
     for step, rows in enumerate([[("a", 1), ("b", 1)], [(None, 2)], [("a", 3), ("a", 4)], [], [(None, 5)]]):
         with warehouse.transaction("updates", step) as transaction:
             transaction.upsert(NOTES, notes(*rows))
     updated = [("a", 3), ("a", 4), ("b", 1), (None, 5)]
     expected = {("kept", 0, "base"): 1, **{(*row, "updates"): 1 for row in updated}}
     assert bag(warehouse.read(NOTES, lineage=True)) == expected
+    assert untouched and set(untouched) < set(warehouse.read(NOTES).inputFiles())
+    assert not [node for node in ("Exchange", "Join", "Union") if node in plan_of(warehouse.read(NOTES))]
     compact_tables(warehouse, [NOTES])
     assert bag(warehouse.read(NOTES, lineage=True)) == expected
-    assert len(warehouse.read(NOTES).inputFiles()) == 1
+    assert len(warehouse.read(NOTES).inputFiles()) == len({len(place or "") for place, _, _ in expected})
 
 
-def test_compaction_keeps_every_fact_and_sorts_them_by_date(warehouse, odd_dir):
+def test_compaction_keeps_every_fact_and_lays_attached_ones_out_by_year(warehouse, odd_dir):
     attach_tables(warehouse, odd_dir, FACT_SALES)
     before = bag(warehouse.read(FACT_SALES))
     compact_tables(warehouse)
     assert bag(warehouse.read(FACT_SALES)) == before
-    days = [row.sales_date for row in warehouse.read(FACT_SALES).collect() if row.sales_date]
-    assert days == sorted(days)
+    year = max(day or date.min for _, day, *_ in before).year
+    of_year = {fact: n for fact, n in before.items() if fact[1] and fact[1].year == year}
+    assert bag(warehouse.snapshot().read(FACT_SALES, parts=[year])) == of_year
 
 
 def test_rows_must_have_the_columns_of_their_table(warehouse, notes):
