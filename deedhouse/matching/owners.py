@@ -2,7 +2,7 @@
 
 Names that are equal once cleaned are one owner. Names that merely look alike are not, since many different people
 have names a letter or two apart. They are joined only on evidence: they were recorded for the same deed, or one is a
-rare slip of the pen for a buyer who is seen very often.
+slip of the pen for a buyer who is seen far more often.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from deedhouse.functions.owners import name_key, owner_kind, owner_of
 from deedhouse.functions.parcels import cut_parcel_id
-from deedhouse.functions.values import empty_to_null, market_price, to_dollars
+from deedhouse.functions.values import empty_to_null
 from deedhouse.operators.components import connected_components
 from deedhouse.operators.edit_distance import near_pairs
 from deedhouse.operators.grouping import first_per_key, join_groups
 from deedhouse.operators.history import check_history
+from deedhouse.schemas import DIM_PARCEL, FACT_SALES, HISTORY_STAGING, OWNER_IDENTITIES, SALES_UPLOAD
 from deedhouse.sources.folders import materialize
+from deedhouse.sources.warehouse import Warehouse, new_job_name
 
-# A name seen on at most `RARE_DAYS` sale dates may be a slip for one seen on at least `FREQUENT_DAYS`.
-RARE_DAYS = 2
-FREQUENT_DAYS = 50
+# A name may be a slip for one that is on at least this many times as many deeds.
+SLIP_RATIO = 25
+OWNER_SOURCES = (FACT_SALES, SALES_UPLOAD, HISTORY_STAGING, DIM_PARCEL)
 
 
 def similar_names(facts: DataFrame) -> DataFrame:
@@ -28,18 +30,29 @@ def similar_names(facts: DataFrame) -> DataFrame:
     return near_pairs(names, "name").toDF("name_a", "name_b", "distance")
 
 
+def resolve_owners(warehouse: Warehouse) -> None:
+    """Bring the warehouse's table `owner_identities` up to date. Owners keep the ids that it gave them before.
+
+    A name that has left the staging tables stays listed without records, so it finds its id again when it returns.
+    """
+    with warehouse.transaction(new_job_name("resolve-owners")) as transaction:
+        earlier = transaction.read(OWNER_IDENTITIES)
+        current = transaction.replace(OWNER_IDENTITIES, owner_identities(*map(transaction.read, OWNER_SOURCES), earlier))
+        departed = earlier.join(current, "owner_name", "left_anti")
+        transaction.append(OWNER_IDENTITIES, departed.withColumn("n_records", F.lit(0)))
+
+
 def owner_identities(
-    facts: DataFrame, staged: DataFrame, history: DataFrame, earlier: DataFrame | None = None
+    facts: DataFrame, staged: DataFrame, history: DataFrame, parcels: DataFrame, earlier: DataFrame | None = None
 ) -> DataFrame:
     """One row per owner name as written: its `owner_id`, the owner's `canonical_name` and kind, and its `n_records`.
 
     The canonical name is the owner's most used one, and the id is a digest of it. Pass the result of an `earlier`
     run to let owners keep their ids even when new sales change which name that is.
     """
-    records = materialize(_records(facts, staged, history))
-    usage = materialize(
-        records.groupBy("key").agg(F.count_distinct("sales_date").alias("n_days"), F.sum("n_records").alias("n_uses"))
-    )
+    records = materialize(_records(facts, staged, history, parcels))
+    n_deeds = F.count_distinct(F.struct("parcel_id", "sales_date")).alias("n_deeds")
+    usage = materialize(records.groupBy("key").agg(n_deeds, F.sum("n_records").alias("n_uses")))
     links = _same_deed(records).union(_slips_for_frequent_names(usage))
     canonical = _most_used_names(links, usage)
 
@@ -55,14 +68,12 @@ def owner_identities(
     return identities if earlier is None else _with_earlier_ids(materialize(identities), earlier)
 
 
-def _records(facts: DataFrame, staged: DataFrame, history: DataFrame) -> DataFrame:
+def _records(facts: DataFrame, staged: DataFrame, history: DataFrame, parcels: DataFrame) -> DataFrame:
     """The distinct mentions of a buyer in all three sources, with the cleaned name as `key`."""
-    sale = ["owner_name", "sales_date"]
-    mentions = (
-        facts.select(*sale, "sales_amount", F.lit(None).cast("string").alias("parcel_id"))
-        .union(staged.select(*sale, market_price(to_dollars(F.col("sales_amount"))), cut_parcel_id(F.col("parcel_id"))))
-        .union(check_history(history).select(*sale, "sales_amount", cut_parcel_id(F.trim("parcel_id"))))
-    )
+    sale, parcel_id = ["owner_name", "sales_date"], cut_parcel_id(F.trim("parcel_id")).alias("parcel_id")
+    stored = facts.join(parcels.select("id", "parcel_id"), "id", "left")
+    mentions = stored.select(*sale, parcel_id).union(staged.select(*sale, parcel_id))
+    mentions = mentions.union(check_history(history).select(*sale, parcel_id))
     name = F.col("owner_name")
     counted = mentions.where(name.rlike(r"\S")).groupBy(*mentions.columns).agg(F.count("*").alias("n_records"))
     cleaned = counted.withColumn("key", name_key(name))
@@ -70,34 +81,34 @@ def _records(facts: DataFrame, staged: DataFrame, history: DataFrame) -> DataFra
 
 
 def _same_deed(records: DataFrame) -> DataFrame:
-    """Alike names recorded on one day for the same parcel or at the same price."""
-    price = F.when(F.col("sales_amount") > 0, F.concat(F.lit("$"), "sales_amount"))
-    marks = records.select("key", "sales_date", F.explode(F.array("parcel_id", price)).alias("mark")).dropna()
-    return near_pairs(marks, "key", within=["sales_date", "mark"]).select("text_a", "text_b")
+    """Alike names recorded on one day for the same parcel. The same price elsewhere proves nothing."""
+    deeds = records.select("key", "sales_date", "parcel_id").dropna().where(F.col("parcel_id") != "")
+    return near_pairs(deeds, "key", within=["sales_date", "parcel_id"]).select("text_a", "text_b")
 
 
 def _slips_for_frequent_names(usage: DataFrame) -> DataFrame:
-    """Rare names with the most frequent name that is one wrong, missing, extra or misplaced character away."""
+    """Names with a far more frequent name that is one wrong, missing, extra or misplaced character away."""
 
     def without_one_character(names: DataFrame) -> DataFrame:
         at = F.explode(F.sequence(F.lit(1), F.length("key") + 1))
         return names.withColumn("at", at).withColumn("stem", F.xxhash64(F.overlay("key", F.lit(""), "at", 1)))
 
-    frequent = usage.where(F.col("n_days") >= FREQUENT_DAYS)
+    frequent = usage.where(F.col("n_deeds") >= SLIP_RATIO)
     longest = frequent.agg(F.max(F.length("key"))).scalar()
-    rare = usage.where((F.col("n_days") <= RARE_DAYS) & (F.length("key") <= longest + 1))
+    names = usage.where(F.length("key") <= longest + 1)
 
-    likeliest = [-F.col("n_days"), "meant"]
-    meanings = without_one_character(frequent).select("stem", F.col("key").alias("meant"), "n_days")
+    likeliest = [-F.col("n_meant"), "meant"]
+    meanings = without_one_character(frequent).selectExpr("stem", "key AS meant", "n_deeds AS n_meant")
     best_meanings = materialize(first_per_key(meanings, ["stem"], likeliest))
-    slips = without_one_character(rare).select("stem", "key").join(best_meanings, "stem")
+    alike = without_one_character(names).select("stem", "key", "n_deeds").join(best_meanings, "stem")
+    slips = alike.where(F.col("n_meant") >= SLIP_RATIO * F.col("n_deeds"))
     return first_per_key(slips, ["key"], likeliest).select("key", "meant")
 
 
 def _most_used_names(links: DataFrame, usage: DataFrame) -> DataFrame:
     """Each linked `key` with the `best` of all keys that a chain of links leads to."""
     linked = connected_components(links).select(F.col("node").alias("key"), "component")
-    most_used_first = F.struct(-F.col("n_days"), -F.col("n_uses"), "key")
+    most_used_first = F.struct(-F.col("n_deeds"), -F.col("n_uses"), "key")
     best = usage.join(linked, "key").groupBy("component").agg(F.min_by("key", most_used_first).alias("best"))
     return join_groups(linked, best, ["component"])
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.matching import addresses, networks, owners
-from deedhouse.schemas import DIM_PARCEL, FACT_SALES, HISTORY_STAGING, SALES_UPLOAD, SITE_STAGING
+from deedhouse.schemas import DIM_PARCEL, FACT_SALES, OWNER_IDENTITIES, SALES_UPLOAD, SITE_STAGING
 from deedhouse.sources.tables import read_table, read_tables
+from deedhouse.sources.warehouse import Warehouse
 
 
 def owner_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,13 @@ def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every owner name in sales and histories, with a stable id of the person, household or firm it means."""
-    return owners.owner_identities(*read_tables(spark, data_dir, FACT_SALES, SALES_UPLOAD, HISTORY_STAGING))
+    """Every owner name in sales and histories, with a stable id of the person, household or firm it means.
+
+    In a warehouse, owners keep the ids that `resolve_owners` has stored there.
+    """
+    stored = Warehouse(spark, data_dir).snapshot()
+    earlier = stored.read(OWNER_IDENTITIES) if stored.has_table(OWNER_IDENTITIES) else None
+    return owners.owner_identities(*read_tables(spark, data_dir, *owners.OWNER_SOURCES), earlier)
 
 
 def address_standardization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ import pytest
 
 from deedhouse.matching import queries
 from deedhouse.matching.addresses import standard_addresses
-from deedhouse.matching.owners import FREQUENT_DAYS, owner_identities
-from deedhouse.schemas import DIM_PARCEL, FACT_SALES, HISTORY_STAGING, SALES_UPLOAD, SITE_STAGING
+from deedhouse.matching.owners import SLIP_RATIO, owner_identities, resolve_owners
+from deedhouse.plans.setup import import_tables
+from deedhouse.schemas import DIM_PARCEL, FACT_SALES, HISTORY_STAGING, OWNER_IDENTITIES, SALES_UPLOAD, SITE_STAGING
 from tests.building import bag, sale, staged
 from tests.comparing import assert_equals_sql
 
 DAY = date(2020, 1, 15)
+PARCELS = [{"id": n, "parcel_id": str(n)} for n in (1, 2, 3)]
 
 
 def fact(name, days_later=0, amount=500):
@@ -30,7 +32,7 @@ def groups(identities):
 
 def test_names_are_joined_by_cleaning_or_on_evidence_but_not_for_looking_alike(frame):
     facts = [fact("O'NEIL, PAT"), fact("Oneil Pat et al", 1), fact("LEE KIM", 2), fact("LEE KIN", 3), fact(" ", 4)]
-    facts += [fact("FIRST OAK BANK", 100 + n) for n in range(FREQUENT_DAYS)] + [fact("FRIST OAK BANK", 5), fact("?", 6)]
+    facts += [fact("FIRST OAK BANK", 100 + n) for n in range(SLIP_RATIO)] + [fact("FRIST OAK BANK", 5), fact("?", 6)]
     uploads = staged(
         sale("1", DAY, "500", "ONEILL PAT"),
         sale("2", DAY, "1", "ASH JO & SAM"),
@@ -38,7 +40,8 @@ def test_names_are_joined_by_cleaning_or_on_evidence_but_not_for_looking_alike(f
         sale("2", None, "1", "ASH JO and SAM"),
     )
     history = staged({"parcel_id": "2", "owner": "ASH JO & SMA", "sale_date": "1/15/2020", "sale_price": "EXEMPT"})
-    found = owner_identities(frame(FACT_SALES, facts), frame(SALES_UPLOAD, uploads), frame(HISTORY_STAGING, history))
+    others = frame(SALES_UPLOAD, uploads), frame(HISTORY_STAGING, history), frame(DIM_PARCEL, PARCELS)
+    found = owner_identities(frame(FACT_SALES, facts), *others)
     assert groups(found) == {
         ("ONEIL PAT", "person"): {"O'NEIL, PAT", "Oneil Pat et al", "ONEILL PAT"},
         ("LEE KIM", "person"): {"LEE KIM"},
@@ -50,11 +53,31 @@ def test_names_are_joined_by_cleaning_or_on_evidence_but_not_for_looking_alike(f
     }
 
 
-def test_an_owner_keeps_the_id_when_new_sales_change_the_canonical_name(frame):
-    others = frame(SALES_UPLOAD, []), frame(HISTORY_STAGING, [])
-    earlier = owner_identities(frame(FACT_SALES, [fact("ONEILL PAT")]), *others)
-    facts = frame(FACT_SALES, [fact("ONEILL PAT"), fact("ONEIL PAT"), fact("ONEIL PAT", 9), fact("NEW OWNER")])
-    later = {row.owner_name: row for row in owner_identities(facts, *others, earlier=earlier).collect()}
+def test_the_same_day_and_price_on_different_parcels_joins_no_buyers(spark, data_folder):
+    names = ["SMITH JOHN", "SMITH JOAN", "SMYTH JEAN"]
+    facts = [fact(name, amount=250_000) | {"id": n} for n, name in enumerate(names, start=1)]
+    found = queries.owner_identity_resolution(spark, data_folder({FACT_SALES: facts, DIM_PARCEL: PARCELS}))
+    assert groups(found) == {(name, "person"): {name} for name in names}
+
+
+def test_a_slip_is_told_by_the_ratio_of_the_counts(spark, data_folder):
+    counts = {"FIRST OAK BANK": 10 * SLIP_RATIO, "FRIST OAK BANK": 10, "FIRST OAT BANK": 11}
+    facts = [fact(name, 1000 * at + n) for at, (name, count) in enumerate(counts.items()) for n in range(count)]
+    found = queries.owner_identity_resolution(spark, data_folder({FACT_SALES: facts, DIM_PARCEL: PARCELS}))
+    assert sorted(map(sorted, groups(found).values())) == [["FIRST OAK BANK", "FRIST OAK BANK"], ["FIRST OAT BANK"]]
+
+
+def test_an_owner_keeps_the_id_when_new_sales_change_the_canonical_name(spark, warehouse, frame):
+    first = {DIM_PARCEL: frame(DIM_PARCEL, PARCELS), FACT_SALES: frame(FACT_SALES, [fact("ONEILL PAT")])}
+    import_tables(warehouse, first, "first")
+    resolve_owners(warehouse)
+    earlier = warehouse.read(OWNER_IDENTITIES)
+    more = frame(FACT_SALES, [fact("ONEIL PAT"), fact("ONEIL PAT", 9), fact("NEW OWNER")])
+    import_tables(warehouse, {FACT_SALES: more}, "second")
+    reported = bag(queries.owner_identity_resolution(spark, warehouse.location))
+    resolve_owners(warehouse)
+    assert bag(warehouse.read(OWNER_IDENTITIES)) == reported
+    later = {row.owner_name: row for row in warehouse.read(OWNER_IDENTITIES).collect()}
     assert later["ONEILL PAT"].canonical_name == "ONEIL PAT"
     assert later["ONEIL PAT"].owner_id == later["ONEILL PAT"].owner_id == earlier.first().owner_id
     assert later["NEW OWNER"].owner_id != earlier.first().owner_id
