@@ -1,5 +1,6 @@
 """The command line: `python -m deedhouse COMMAND ...`, or `deedhouse/__main__.py` under `spark-submit`."""
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -10,11 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.catalog import find_queries, stored_tables
+from deedhouse.matching.owners import resolve_owners
+from deedhouse.operators.details import parcel_list
 from deedhouse.operators.search import Backfill, StreetSearch
 from deedhouse.plans.csv_load import load_csv_folder
 from deedhouse.plans.enrichment import DETAIL_KINDS, enrich
 from deedhouse.plans.page_loads import backfill_years, load_street
-from deedhouse.plans.refresh import refresh_warehouse
+from deedhouse.plans.refresh import enrich_pending, refresh_warehouse
 from deedhouse.plans.sales_load import LoadOptions, RejectedRowsError, load_staged_sales
 from deedhouse.plans.setup import compact_tables, import_tables, set_up_warehouse
 from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, SALES_UPLOAD, WAREHOUSE_TABLES
@@ -71,6 +74,12 @@ def _check(args: Namespace) -> None:
         raise ValueError(f"{args.name} reads one folder each of: {', '.join(table.name for table in tables)}")
     elif args.run is _query and args.name not in find_queries():
         raise ValueError(f"there is no query {args.name}; choose from {', '.join(sorted(find_queries()))}")
+    elif args.run is _query and args.parcels and not _takes_parcel_ids(args.name):
+        raise ValueError(f"--parcels is for {', '.join(filter(_takes_parcel_ids, find_queries()))}")
+
+
+def _takes_parcel_ids(query: str) -> bool:
+    return "parcel_ids" in inspect.signature(find_queries()[query]).parameters
 
 
 def _setup(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +98,8 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV files of a folder that have not been loaded yet."""
     load_csv_folder(spark, args.folder, _warehouse(spark, args).location, LoadOptions(strict=args.strict))
+    if args.pages:
+        enrich_pending(_warehouse(spark, args), _pages(spark, args), new_job_name(args.command))
 
 
 def _load_staged(spark: SparkSession, args: Namespace) -> None:
@@ -100,20 +111,25 @@ def _load_street(spark: SparkSession, args: Namespace) -> None:
     """Load the sales of one street search from captured result pages."""
     warehouse, search = _warehouse(spark, args), StreetSearch.parse(args.street, args.start, args.end)
     csv_destination = args.csv or f"{warehouse.location}/last_search"
-    load_street(warehouse, _pages(spark, args), search, csv_destination, _job(args), LoadOptions(strict=args.strict))
+    pages, job = _pages(spark, args), _job(args)
+    load_street(warehouse, pages, search, csv_destination, job, LoadOptions(strict=args.strict))
+    if args.enrich:
+        enrich_pending(warehouse, pages, job)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the sales of a range of years from captured result pages."""
-    warehouse, pages, options = _warehouse(spark, args), _pages(spark, args), LoadOptions(strict=args.strict)
-    backfill_years(warehouse, pages, args.first_year, args.last_year, _job(args), options, args.initials)
+    warehouse, pages, job = _warehouse(spark, args), _pages(spark, args), _job(args)
+    backfill_years(warehouse, pages, args.first_year, args.last_year, job, LoadOptions(strict=args.strict), args.initials)
+    if args.enrich:
+        enrich_pending(warehouse, pages, job)
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Fill in the details that parcels lack from captured pages."""
-    job = _job(args)
+    job, only = _job(args), parcel_list(spark, args.parcels) if args.parcels else None
     for kind in [args.kind] if args.kind else DETAIL_KINDS:
-        enrich(_warehouse(spark, args), _pages(spark, args), kind, job)
+        enrich(_warehouse(spark, args), _pages(spark, args), kind, job, only=only)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +145,18 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start(*sources, _warehouse(spark, args), args.every).awaitTermination()
 
 
+def _stream_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load the CSV files that arrive in a folder, as a stream."""
+    warehouse = _warehouse(spark, args)
+    stream = sale_streams.ingest_csv_files(args.folder, warehouse, args.every, files_per_batch=args.files_per_batch)
+    stream.awaitTermination()
+
+
+def _resolve_owners(spark: SparkSession, args: Namespace) -> None:
+    """Store which owner each written name means. Owners keep their ids from run to run."""
+    resolve_owners(_warehouse(spark, args))
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the staged sales as CSV files."""
     log.info("exported to %s", export_sales(_warehouse(spark, args).read(SALES_UPLOAD), args.destination))
@@ -159,7 +187,8 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, audit or model on a warehouse or a data folder, or a trial of a job on a data folder."""
-    _deliver(find_queries()[args.name](spark, args.warehouse), args.output)
+    given = {"parcel_ids": args.parcels} if args.parcels else {}
+    _deliver(find_queries()[args.name](spark, args.warehouse, **given), args.output)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -199,6 +228,10 @@ def _build_parser() -> ArgumentParser:
         "--job": {"help": "the run's name; what has finished under it is not done again"},
         "--strict": {"action": "store_true", "help": "fail on the first rejected row and change nothing"},
         "--output": {"help": "write the rows to this new Parquet folder instead of showing the first ones"},
+        "--enrich": {"action": "store_true", "help": "afterwards fill in the details that parcels lack"},
+        "--parcels": {"nargs": "+", "metavar": "PARCEL_ID", "help": "work on these parcels only"},
+        "--every": {"help": "keep polling at this interval, such as '5 minutes'"},
+        "--files-per-batch": {"type": int},
     }
 
     def add(run: Callable[[SparkSession, Namespace], None], *arguments: str) -> ArgumentParser:
@@ -215,28 +248,30 @@ def _build_parser() -> ArgumentParser:
     existing.add_argument("--copy", metavar="DATA_DIR", help="copy the eight tables of a data folder")
     existing.add_argument("--attach", metavar="DATA_DIR", help="use the eight tables of a data folder where they lie")
 
-    add(_load_csv, "--strict").add_argument("folder")
+    load_csv = add(_load_csv, "--strict")
+    load_csv.add_argument("folder")
+    load_csv.add_argument("--enrich", dest="pages", help="afterwards fill in missing details from these captured pages")
     add(_load_staged, "staged", "--job", "--strict")
 
-    street = add(_load_street, "pages", "--job", "--strict")
+    street = add(_load_street, "pages", "--job", "--strict", "--enrich")
     street.add_argument("street", help="the start of a street name, without a house number")
     street.add_argument("--start", help="yyyy-MM-dd; by default 365 days ago")
     street.add_argument("--end", help="yyyy-MM-dd; by default today")
     street.add_argument("--csv", help="where to keep the sales found; by default in the warehouse's folder last_search")
 
-    backfill = add(_backfill, "pages", "--job", "--strict")
+    backfill = add(_backfill, "pages", "--job", "--strict", "--enrich")
     backfill.add_argument("first_year", type=int)
     backfill.add_argument("last_year", type=int)
     backfill.add_argument("--initials", default=Backfill.initials, help="the first characters of the streets to load")
 
-    add(_enrich, "pages", "--job").add_argument("--kind", choices=DETAIL_KINDS, help="by default both")
+    add(_enrich, "pages", "--job", "--parcels").add_argument("--kind", choices=DETAIL_KINDS, help="by default both")
     add(_refresh, "staged", "pages", "--job", "--strict")
 
-    stream = add(_stream)
+    stream = add(_stream, "--every", "--files-per-batch")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("folders", nargs="+")
-    stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int)
+    add(_stream_csv, "--every", "--files-per-batch").add_argument("folder")
+    add(_resolve_owners)
 
     add(_export).add_argument("destination")
     publish = add(_publish)
@@ -248,5 +283,5 @@ def _build_parser() -> ArgumentParser:
     show = add(_show, "--output")
     show.add_argument("table", choices=stored_tables())
     show.add_argument("--lineage", action="store_true", help="add the columns that tell where each row came from")
-    add(_query, "--output").add_argument("name")
+    add(_query, "--output", "--parcels").add_argument("name")
     return parser

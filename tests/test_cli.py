@@ -3,9 +3,10 @@
 import pytest
 
 from deedhouse.cli import main
-from deedhouse.schemas import DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS, SALES_UPLOAD
+from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, OWNER_IDENTITIES, RESIDENTIAL_DETAILS, SALES_UPLOAD
 from deedhouse.sources.csv_files import read_export
 from deedhouse.sources.database import Database
+from tests.building import bag, page, results_html, site_html
 
 
 def test_a_warehouse_is_built_enriched_reported_on_and_published(spark, warehouse, small_dir, tmp_path):
@@ -25,6 +26,32 @@ def test_a_warehouse_is_built_enriched_reported_on_and_published(spark, warehous
     assert Database(url).read(spark, FACT_SALES).count() == warehouse.read(FACT_SALES).count() > 0
 
 
+def test_loads_chain_enrichment_and_named_parcels_are_served_alone(warehouse, data_folder, tmp_path, capsys):
+    sites = [page(n, "site", site_html([("Municipality", "Elm")]), str(n)) for n in range(1, 5)]
+    listing = page(5, "results", results_html([["4", "t", "FOX AL", "5 ELM ST", "1/1/2020", "10", ""]]))
+    location, pages = warehouse.location, f"{data_folder({CAPTURED_PAGES: [*sites, listing]})}/captured_pages.parquet"
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+
+    def enriched():
+        return sorted(row.parcel_id for row in warehouse.read(DIM_PARCEL).where("municipality = 'Elm'").collect())
+
+    main(["setup", location, "--pages", pages])
+    (folder / "a.csv").write_text("header\n1,t,,,,10,\n2,t,,,,10,")
+    main(["stream-csv", location, str(folder)])
+    main(["enrich", location, pages, "--kind", "site", "--parcels", "2"])
+    assert enriched() == ["2"]
+    (folder / "b.csv").write_text("header\n3,t,,,,10,")
+    main(["load-csv", location, str(folder), "--enrich", pages])
+    assert enriched() == ["1", "2", "3"]
+    main(["load-street", location, pages, "elm", "--start", "2020-01-01", "--enrich"])
+    assert enriched() == ["1", "2", "3", "4"]
+    main(["resolve-owners", location])
+    assert bag(warehouse.read(OWNER_IDENTITIES), "owner_name") == {("FOX AL",): 1}
+    main(["query", location, "parcel_lookup", "--parcels", "3"])
+    assert capsys.readouterr().out.count("county.invalid") == 1
+
+
 def test_page_queries_need_the_pages_to_be_attached(warehouse, small_dir, capsys):
     main(["setup", warehouse.location, "--attach", small_dir])
     for query, message in [("enrichment_backlog", "not attached"), ("load_sales", "is a warehouse")]:
@@ -46,6 +73,7 @@ def test_page_queries_need_the_pages_to_be_attached(warehouse, small_dir, capsys
         (["load-street", "pages", "main", "--start", "01/02/2020"], "yyyy-MM-dd"),
         (["stream", "sale-page-matches", "only-one"], "one folder each"),
         (["query", "nonsense"], "no query"),
+        (["query", "missing_site", "--parcels", "1"], "parcel_lookup"),
         (["show", "dim_parcel"], "no warehouse"),
         (["query", "missing_site"], "does not exist"),
     ],
