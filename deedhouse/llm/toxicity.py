@@ -81,10 +81,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the `labelled_texts` in `examples`, where label 1 means toxic.
 
-    The ratios are counted over all examples, repeated ones each time. The weights are fitted to a sample within `bound`
-    under a squared `penalty`. Without examples every text scores 0.5.
+    The ratios are counted over all examples, and the weights are fitted to a sample within `bound` under a squared
+    `penalty`. Copies count once, or one large group of them would stand for its whole class. Without examples every text
+    scores 0.5.
     """
-    buckets, ratios = log_count_ratios(examples, grams)
+    buckets, ratios = log_count_ratios(examples.select("text", "label").distinct(), grams)
 
     def encode(texts: pa.Array) -> list[np.ndarray]:
         text, feature = _features(grams, buckets, texts)
@@ -123,7 +124,7 @@ def log_count_ratios(examples: DataFrame, grams: CharacterGrams) -> tuple[np.nda
         used = np.flatnonzero(counts[::2] + counts[1::2])
         yield pa.record_batch({"bucket": used, "clean": counts[::2][used], "toxic": counts[1::2][used]})
 
-    partial = examples.select("text", "label").mapInArrow(count, "bucket bigint, clean bigint, toxic bigint")
+    partial = examples.mapInArrow(count, "bucket bigint, clean bigint, toxic bigint")
     totals = partial.groupBy("bucket").agg(F.sum("clean"), F.sum("toxic")).toArrow().sort_by("bucket")
     buckets, *by_class = (column.to_numpy() for column in totals.columns)
     counts = np.array(by_class)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.llm.arrays import slices
 from deedhouse.llm.frames import broadcast_if_few
+from deedhouse.sources.folders import materialize
 
 # Texts are turned into features in pieces that fit the processor's cache.
 SLICE_BYTES = 256 << 10
@@ -19,10 +20,10 @@ Parameters = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most examples, and the most bytes of their texts, whose features are gathered to fit weights."""
+    """The most examples, and the most bytes of their features, that are gathered in one place to fit weights."""
 
     rows: int = 20_000
-    text_bytes: int = 48 << 20
+    feature_bytes: int = 24 << 20
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -47,20 +48,21 @@ def sample_features(
 
     `encode` runs on the executors and gives one array of `dtype` for each whole text.
     """
-    drawn = examples.withColumns({"lot": F.xxhash64("text", "label"), "size": F.octet_length("text")})
-    drawn = drawn.where(F.col("size") <= bound.text_bytes)
-    lowest = drawn.select("lot", "size").distinct().orderBy("lot").limit(bound.rows).toArrow()
-    lots = lowest["lot"].to_numpy()[np.cumsum(lowest["size"].to_numpy(), dtype=np.int64) <= bound.text_bytes]
-    if not len(lots):
-        return [], np.empty(0)
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES):
             features = pa.array([row.astype(dtype).tobytes() for row in encode(batch["text"])], pa.binary())
             yield batch.select(["lot", "label"]).append_column("features", features)
 
-    chosen = drawn.where(F.col("lot") <= int(lots[-1])).dropDuplicates(["lot"])
-    sample = chosen.mapInArrow(encode_all, "lot bigint, label int, features binary").toArrow().sort_by("lot")
+    drawn = examples.withColumn("lot", F.xxhash64("text", "label"))
+    (last_lot,) = drawn.select("lot").distinct().orderBy("lot").limit(bound.rows).agg(F.max("lot")).first()
+    chosen = drawn.where(F.col("lot") <= last_lot).dropDuplicates(["lot"])
+    encoded = materialize(chosen.mapInArrow(encode_all, "lot bigint, label int, features binary"))
+
+    encoded = encoded.withColumn("size", F.octet_length("features")).where(F.col("size") <= bound.feature_bytes)
+    lots, sizes = (column.to_numpy() for column in encoded.select("lot", "size").toArrow().sort_by("lot").columns)
+    fitting = lots[np.cumsum(sizes, dtype=np.int64) <= bound.feature_bytes]
+    sample = encoded.where(F.col("lot") <= max(fitting.tolist(), default=None)).toArrow().sort_by("lot")
     return [np.frombuffer(row.as_buffer(), dtype) for row in sample["features"]], sample["label"].to_numpy()
 
 

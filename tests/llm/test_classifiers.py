@@ -52,6 +52,12 @@ def test_toxicity_of_unseen_texts(spark, toxicity):
     assert at_the_end > without
 
 
+def test_a_large_group_of_copies_does_not_change_the_model(spark, toxicity):
+    numbers = [*range(400), *[0] * 300]
+    model = train_toxicity(examples(spark, mixed_texts(numbers, INSULTS, 60), [int(n % 4 == 0) for n in numbers]))
+    assert np.array_equal(model.buckets, toxicity.buckets) and np.allclose(model.weights, toxicity.weights)
+
+
 def test_ratios_are_counted_over_all_examples(spark):
     grams = CharacterGrams(shortest=3, longest=3)
     buckets, ratios = log_count_ratios(examples(spark, ["x"] * 29 + ["y"] * 69, [1] * 29 + [0] * 69), grams)
@@ -121,7 +127,7 @@ def test_only_clear_labels_make_examples(spark):
     assert rows_of(labelled_texts(docs, labels, "toxic")) == in_order([("a", 1), ("a", 1), ("", 0)])
 
 
-@pytest.mark.parametrize(("bound", "size"), [(SampleBound(), 50), (SampleBound(rows=7), 7), (SampleBound(9, 11), 5)])
+@pytest.mark.parametrize(("bound", "size"), [(SampleBound(), 50), (SampleBound(rows=7), 7), (SampleBound(9, 23), 5)])
 def test_the_sample_keeps_its_bounds(spark, bound, size):
     given = examples(spark, [f"{n % 50:02d}" for n in range(200)], [0] * 200)
     rows, labels = sample_features(given, bound, lambda texts: [np.array([int(t)]) for t in texts.to_pylist()], np.int32)
