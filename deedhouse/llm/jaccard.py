@@ -6,9 +6,9 @@ names a leading set, and a canopy holds the sets that have a shingle with the sa
 shingles that nobody else has, and are in no canopy.
 
 A canopy is cut into size bands, a band into slabs of bounded weight, and a tile compares two slabs of the same or of
-neighbouring bands. A first pass links the slabs of a band along a tree. A second pass covers all that the first left
-out, except for pairs that are connected by then. So a huge group of near copies takes linear work, and no link that
-matters for the components is missed.
+neighbouring bands. A first pass takes each set to just one of its canopies, and compares the slabs along a tree. That
+finds most links at linear cost. The second pass is complete, but leaves out what is connected by then. So a huge group
+of near copies takes linear work, and no link that matters for the components is missed.
 """
 
 import math
@@ -174,17 +174,16 @@ def _describe_sets(block: Block, sets: ShingleSets, uses: np.ndarray, similarity
 
 def _link_sets(sets: DataFrame, similarity: Similarity, slab_weight: int) -> DataFrame:
     """The `class` of every `node` that links with another."""
-    members = materialize(_canopy_members(sets, similarity))
-    unlinked = members.withColumns({"class": F.col("node"), "pool": F.lit(_MIXED)})
+    everywhere = _canopy_members(sets.withColumn("class", F.col("node")), similarity)
+    unlinked = materialize(_in_first_canopy(everywhere).withColumn("pool", F.lit(_MIXED)))
     bands = _count_slabs(unlinked, slab_weight)
-    links = _compare_tiles(sets, unlinked, bands, _tree_tiles(bands), similarity)
-    classes = _classes(links)
+    classes = _classes(_compare_tiles(sets, unlinked, bands, _tree_tiles(bands), similarity))
 
-    unfinished = bands.where("n_slabs > 1").select("canopy").distinct()
-    if unfinished.isEmpty():
+    classed = sets.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    members = materialize(_canopy_members(classed, similarity).distinct())
+    if members.isEmpty():
         return classes
-    members = join_groups(members, unfinished, ["canopy"]).join(classes, "node", "left")
-    pooled = materialize(_pool_classes(members.withColumn("class", F.coalesce("class", "node")), slab_weight))
+    pooled = materialize(_pool_classes(members, slab_weight))
     pools = _count_slabs(pooled, slab_weight)
     more_links = _compare_tiles(sets, pooled, pools, _remaining_tiles(pools), similarity)
     return classes if more_links.isEmpty() else _classes(classes.union(more_links))
@@ -195,24 +194,31 @@ def _classes(links: DataFrame) -> DataFrame:
 
 
 def _canopy_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of `canopy`, `band`, `node` and `weight`, such that any two linked sets meet in a canopy.
+    """Rows of `canopy`, `band`, `node`, `class` and `weight`, such that linked sets of two classes share a canopy.
 
     If a shingle is the rarest that two sets share, their overlap is at most what each has `left` from it on. That must
     suffice for the smaller set to link with one of its own size, and for both to link with the smallest such set.
     """
     size = F.col("n_shingles")
-    postings = sets.select("node", size, "n_shared", F.posexplode("prefix").alias("place", "shingle"))
-    postings = postings.select("shingle", "node", size, (F.col("n_shared") - F.col("place")).alias("left"))
+    postings = sets.select("node", "class", size, "n_shared", F.posexplode("prefix").alias("place", "shingle"))
+    postings = postings.withColumn("left", F.col("n_shared") - F.col("place"))
     can_lead = similarity.suffices(F.col("left"), size, size)
     leaders = postings.groupBy("shingle").agg(
-        F.count("*").alias("n_sets"),
-        F.min(F.when(can_lead, F.col("node"))).alias("canopy"),
+        (F.min("class") < F.max("class")).alias("is_shared"),
+        F.min(F.when(can_lead, F.col("class"))).alias("canopy"),
         F.min(F.when(can_lead, size)).alias("smallest"),
     )
-    led = join_groups(postings, leaders.where("n_sets > 1 AND canopy IS NOT NULL"), ["shingle"])
+    led = join_groups(postings, leaders.where("is_shared AND canopy IS NOT NULL"), ["shingle"])
     led = led.where((size >= F.col("smallest")) & similarity.suffices(F.col("left"), size, F.col("smallest")))
     band, weight = similarity.band(size).alias("band"), (size + _SET_WEIGHT).alias("weight")
-    return led.select("canopy", band, "node", weight).distinct()
+    return led.select("canopy", band, "node", "class", weight)
+
+
+def _in_first_canopy(members: DataFrame) -> DataFrame:
+    """Each set in the lowest of its canopies, and in the one that it leads, which ties the two together."""
+    own = F.max(F.when(F.col("canopy") == F.col("node"), F.col("canopy")))
+    canopies = F.array_distinct(F.array_compact(F.array(F.min("canopy"), own))).alias("canopy")
+    return members.groupBy("band", "node", "class", "weight").agg(canopies).withColumn("canopy", F.explode("canopy"))
 
 
 def _pool_classes(members: DataFrame, slab_weight: int) -> DataFrame:
@@ -237,10 +243,10 @@ def _neighbouring(pools: DataFrame) -> DataFrame:
 
 
 def _tree_tiles(bands: DataFrame) -> DataFrame:
-    """Each slab with itself and with its parent in a binary tree, and the roots of neighbouring bands."""
+    """Each slab with its parent in a binary tree, and each root with itself and with that of the next band."""
     pairs = _neighbouring(bands).where("band < other_band OR n_sets > 1")
     slabs = pairs.withColumn("slab", F.expr("explode(sequence(0, if(band = other_band, n_slabs - 1, 0)))"))
-    return slabs.withColumn("other_slab", F.expr("explode(array_distinct(array(slab, slab DIV 2)))"))
+    return slabs.withColumn("other_slab", F.expr("slab DIV 2"))
 
 
 def _remaining_tiles(pools: DataFrame) -> DataFrame:
