@@ -37,6 +37,7 @@ _SET_WEIGHT = 64
 _BITS_PER_SHINGLE = 4
 
 _SETS = "digest binary, n_shingles bigint, n_shared bigint, prefix array<bigint>, shingles binary"
+_LINKS = "a bigint, b bigint, jaccard double"
 _SLAB_GROUP = ["canopy", "band", "pool"]
 # The pool of the sets whose class is too small for slabs of its own.
 _MIXED = -1
@@ -98,8 +99,40 @@ def drop_near_duplicates(
     return without_keys(docs, surplus).union(repeated_keepers)
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), slab_weight: int = 250_000, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """All links behind `near_duplicate_groups`, with documents of equal sets under their smallest id.
+
+    Returns the links as `doc_a`, `doc_b` and `jaccard`, the smaller id first, and for each input row its `doc_id` and
+    `representative_id`. Unlike their components, the links of a group of near copies grow with the square of its size.
+    """
+    rows, nodes, sets = _distinct_sets(docs, similarity, block_bytes)
+    members = _canopy_members(sets.withColumn("class", F.col("node")), similarity).distinct()
+    members = materialize(members.withColumn("pool", F.lit(_MIXED)))
+    bands = _count_slabs(members, slab_weight)
+    links = _compare_tiles(sets, members, bands, _remaining_tiles(bands), similarity, every_link=True)
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "jaccard").distinct()
+    for end in ("a", "b"):
+        links = links.join(nodes.select(F.col("node").alias(end), F.col("lowest").alias(f"id_{end}")), end)
+    ids = F.sort_array(F.array("id_a", "id_b"))
+    named = join_groups(rows, nodes, ["digest"], "left")
+    return (
+        links.select(ids[0].alias("doc_a"), ids[1].alias("doc_b"), "jaccard"),
+        named.select("key.doc_id", F.coalesce("lowest", "key.doc_id").alias("representative_id")),
+    )
+
+
 def _group_members(docs: DataFrame, similarity: Similarity, slab_weight: int, block_bytes: int) -> DataFrame:
     """For each row its `key`, `n_shingles` and an arbitrary number for its `group`, which is null without shingles."""
+    rows, nodes, sets = _distinct_sets(docs, similarity, block_bytes)
+    classes = _link_sets(sets, similarity, slab_weight)
+    groups = nodes.join(classes, "node", "left").select("digest", F.coalesce("class", "node").alias("group"))
+    return materialize(join_groups(rows, groups, ["digest"], "left").select("key", "n_shingles", "group"))
+
+
+def _distinct_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The `digest` of each row's set, one `node` for each digest, and the shingles of the nodes that may link."""
     blocks = TextBlocks(docs, document_key(), block_bytes)
     corpus_bytes = blocks.n_bytes
     rows = blocks.with_counts(
@@ -108,13 +141,10 @@ def _group_members(docs: DataFrame, similarity: Similarity, slab_weight: int, bl
         StructType([StructField("key", blocks.carried_type), *StructType.fromDDL(_SETS)]),
     )
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    nodes = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")))
+    copies = rows.where("n_shingles > 0").groupBy("digest")
+    nodes = materialize(copies.agg(F.min("row").alias("node"), F.min("key.doc_id").alias("lowest")))
     sets = rows.where("n_shared IS NOT NULL").withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-    sets = materialize(sets.drop("key", "digest"))
-
-    components = _link_sets(sets, similarity, slab_weight)
-    groups = nodes.join(components, "node", "left").select("digest", F.coalesce("class", "node").alias("group"))
-    return materialize(join_groups(rows, groups, ["digest"], "left").select("key", "n_shingles", "group"))
+    return rows, nodes, materialize(sets.drop("key", "digest"))
 
 
 class ShingleSets:
@@ -186,11 +216,11 @@ def _link_sets(sets: DataFrame, similarity: Similarity, slab_weight: int) -> Dat
     pooled = materialize(_pool_classes(members, slab_weight))
     pools = _count_slabs(pooled, slab_weight)
     more_links = _compare_tiles(sets, pooled, pools, _remaining_tiles(pools), similarity)
-    return classes if more_links.isEmpty() else _classes(classes.union(more_links))
+    return classes if more_links.isEmpty() else _classes(more_links.select("a", "b").union(classes))
 
 
 def _classes(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links).select("node", F.col("component").alias("class")))
+    return materialize(connected_components(links.select("a", "b")).selectExpr("node", "component AS class"))
 
 
 def _canopy_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -258,9 +288,14 @@ def _remaining_tiles(pools: DataFrame) -> DataFrame:
 
 
 def _compare_tiles(
-    sets: DataFrame, members: DataFrame, pools: DataFrame, tiles: DataFrame, similarity: Similarity
+    sets: DataFrame,
+    members: DataFrame,
+    pools: DataFrame,
+    tiles: DataFrame,
+    similarity: Similarity,
+    every_link: bool = False,
 ) -> DataFrame:
-    """Send the sets of both slabs to each tile, and return links that connect all that is linked in it."""
+    """Send the sets of both slabs to each tile, and return the links `a`, `b` between classes with their `jaccard`."""
     one, other = "band, pool, slab", "other_band, other_pool, other_slab"
     sides = tiles.selectExpr(
         "canopy",
@@ -270,12 +305,12 @@ def _compare_tiles(
     ).where("is_left OR NOT diagonal")
     slabs = join_groups(members, pools, _SLAB_GROUP).withColumn("slab", F.pmod(F.xxhash64("node"), F.col("n_slabs")))
     seated = slabs.join(sides, [*_SLAB_GROUP, "slab"]).select("tile", "diagonal", "is_left", "node", "class")
-    loaded = seated.join(sets.select("node", "shingles"), "node").drop("node")
-    return materialize(loaded.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long"))
+    loaded = seated.join(sets.select("node", "shingles"), "node").drop("node").groupBy("tile")
+    return materialize(loaded.applyInArrow(lambda tile: _link_tile(tile, similarity, every_link), _LINKS))
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links between the classes of a tile, one for each merge. Pairs that are connected already are skipped."""
+def _link_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
+    """Unless `every_link` is wanted, classes merge as they are linked, so that connected pairs are skipped."""
     sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
     sizes = np.array([len(shingles) for shingles in sets])
     signatures = bitmap_signatures(sets)
@@ -289,12 +324,14 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         others = others[similarity.suffices(bounds, sizes[one], sizes[others])]
         while len(others):
             other, others = others[0], others[1:]
-            if similarity.suffices(_overlap(sets[one], sets[other]), sizes[one], sizes[other]):
-                links.append((classes[one], classes[other]))
-                classes[classes == classes[other]] = classes[one]
-                others = others[classes[others] != classes[one]]
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b})
+            overlap = _overlap(sets[one], sets[other])
+            if similarity.suffices(overlap, sizes[one], sizes[other]):
+                links.append((classes[one], classes[other], overlap, sizes[one] + sizes[other] - overlap))
+                if not every_link:
+                    classes[classes == classes[other]] = classes[one]
+                    others = others[classes[others] != classes[one]]
+    a, b, overlap, union = np.array(links, np.int64).reshape(-1, 4).T
+    return pa.table({"a": a, "b": b, "jaccard": overlap / union})
 
 
 def bitmap_signatures(sets: list[np.ndarray]) -> np.ndarray:

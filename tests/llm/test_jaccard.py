@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from deedhouse.llm import jaccard
-from deedhouse.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from deedhouse.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -15,6 +16,7 @@ from tests.llm.corpus import (
     plain_groups,
     prose,
     rows_of,
+    split,
     with_clashing_columns,
 )
 
@@ -46,6 +48,17 @@ def test_sparse_links_among_sets_that_all_overlap(spark, percent):
     assert rows_of(found) == in_order(plain_groups(texts, 1, percent))
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    texts = [prose(seed % 150, 4 + seed % 150 % 12, vocabulary=16) for seed in range(170)] + ["", ""]
+    sets = [frozenset(split(text)) for text in texts]
+    firsts = [sets.index(one) if one else n for n, one in enumerate(sets)]
+    pairs = [(a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(sorted(set(firsts)), 2)]
+    expected = [(a, b, len(both) / len(either)) for a, b, both, either in pairs if 10 * len(both) >= 7 * len(either) > 0]
+    links, members = similar_pairs(documents(spark, texts), Similarity(1, 0.7), slab_weight=700)
+    assert len(expected) > 50 and rows_of(links) == in_order(expected)
+    assert rows_of(members) == in_order(enumerate(firsts))
+
+
 def test_a_large_group_of_near_copies_takes_tiles_in_proportion(spark, monkeypatch):
     tiles, compare = [], jaccard._compare_tiles
     monkeypatch.setattr(jaccard, "_compare_tiles", lambda *given: tiles.append(given[3].count()) or compare(*given))
