@@ -120,7 +120,8 @@ def _load_street(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the sales of a range of years from captured result pages."""
     warehouse, pages, job = _warehouse(spark, args), _pages(spark, args), _job(args)
-    backfill_years(warehouse, pages, args.first_year, args.last_year, job, LoadOptions(strict=args.strict), args.initials)
+    options = LoadOptions(strict=args.strict)
+    backfill_years(warehouse, pages, args.first_year, args.last_year, job, options, args.initials)
     if args.enrich:
         enrich_pending(warehouse, pages, job)
 

@@ -23,7 +23,7 @@ def pages_of(pages: DataFrame, parcels: DataFrame) -> DataFrame:
 
 
 def first_captures(pages: DataFrame, page_kind: str, parcels: DataFrame) -> DataFrame:
-    """The first successful capture of a kind for each parcel of a work list, chosen by id so that no other is parsed."""
+    """The first successful capture of a kind for each listed parcel, chosen by id so that no other is parsed."""
     captured = successful_captures(pages, page_kind)
     firsts = pages_of(captured, parcels).groupBy("parcel_id").agg(F.min("page_id").alias("page_id"))
     return captured.join(materialize(firsts.select("page_id")), "page_id", "left_semi")

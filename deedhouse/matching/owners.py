@@ -37,7 +37,8 @@ def resolve_owners(warehouse: Warehouse) -> None:
     """
     with warehouse.transaction(new_job_name("resolve-owners")) as transaction:
         earlier = transaction.read(OWNER_IDENTITIES)
-        current = transaction.replace(OWNER_IDENTITIES, owner_identities(*map(transaction.read, OWNER_SOURCES), earlier))
+        resolved = owner_identities(*map(transaction.read, OWNER_SOURCES), earlier)
+        current = transaction.replace(OWNER_IDENTITIES, resolved)
         departed = earlier.join(current, "owner_name", "left_anti")
         transaction.append(OWNER_IDENTITIES, departed.withColumn("n_records", F.lit(0)))
 

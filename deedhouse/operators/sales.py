@@ -76,8 +76,8 @@ def cut_off_sales(staged: DataFrame) -> DataFrame:
 
 def rejected_sales(staged: DataFrame) -> DataFrame:
     """Rejects for unreadable amounts, and else for over-long parcel ids, even with a missing or cut-off amount."""
-    problem = F.when(amount_problem() == "bad_amount", "bad_amount").when(~parcel_id_fits(F.col("parcel_id")), "long_id")
-    checked = staged.withColumn("problem", problem)
+    is_unreadable, is_too_long = amount_problem() == "bad_amount", ~parcel_id_fits(F.col("parcel_id"))
+    checked = staged.withColumn("problem", F.when(is_unreadable, "bad_amount").when(is_too_long, "long_id"))
     return rejected(checked, SALES_UPLOAD.name, "src_seq", F.to_json(F.struct(*SALE_COLUMNS)))
 
 

@@ -75,7 +75,7 @@ def test_the_tax_map_id_chooses_among_the_repairs_of_a_parcel_id(spark, data_fol
 def test_each_verdict_on_a_sale(spark, data_folder):
     usual = [fact(key, 200_000 + 1000 * key, f"BUYER {key}") for key in range(1, 31)]
     again = usual[0] | {"sales_date": DAY + timedelta(2)}
-    others = [fact(31, None), fact(32, 450_000, "ACME LLC"), fact(33, 450_000, "ACME LLC"), fact(34, 9_000_000), fact(99)]
+    others = [fact(31, None), *[fact(key, 450_000, "ACME LLC") for key in (32, 33)], fact(34, 9_000_000), fact(99)]
     homes = parcels(*range(1, 35), municipality="Elm", land_use_type="R")
     verdicts = sale_qualification(spark, data_folder({DIM_PARCEL: homes, FACT_SALES: [*usual, again, *others]}))
     assert bag(verdicts, "id", "verdict") == {

@@ -3,7 +3,14 @@
 import pytest
 
 from deedhouse.cli import main
-from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, OWNER_IDENTITIES, RESIDENTIAL_DETAILS, SALES_UPLOAD
+from deedhouse.schemas import (
+    CAPTURED_PAGES,
+    DIM_PARCEL,
+    FACT_SALES,
+    OWNER_IDENTITIES,
+    RESIDENTIAL_DETAILS,
+    SALES_UPLOAD,
+)
 from deedhouse.sources.csv_files import read_export
 from deedhouse.sources.database import Database
 from tests.building import bag, page, results_html, site_html
