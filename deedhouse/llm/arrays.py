@@ -73,6 +73,24 @@ def is_new(values: np.ndarray) -> np.ndarray:
     return new
 
 
+def distinct_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some 64-bit numbers, none negative, in order, and the place of every number among them.
+
+    NumPy sorts values many times faster than it sorts indices. So each index rides in the lowest bits of its value, and
+    a stable sort, which is quick on input that is nearly in order, puts right what those bits would have decided.
+    """
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    raised = values.view(np.uint64) << np.uint64(64 - int(values.max(initial=1)).bit_length())
+    order = (np.sort(raised & ~low | np.arange(len(values), dtype=np.uint64)) & low).view(np.int64)
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        correction = np.argsort(ordered, kind="stable")
+        order, ordered = order[correction], ordered[correction]
+    new, places = is_new(ordered), np.empty(len(values), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return ordered[new], places
+
+
 def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open intervals cover, in order. Intervals that touch form one run."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from deedhouse.llm.arrays import flat_bytes, is_new, slices
+from deedhouse.llm.arrays import distinct_with_places, flat_bytes, is_new, slices
 from deedhouse.sources.folders import materialize
 
 BLOCK_BYTES = 6 << 20
@@ -87,7 +87,7 @@ class TextBlocks:
 
         def receive(block: Block, replies: pa.Table) -> pa.Table:
             found = tally(block)
-            return visit(block, found, _totals(replies)[_add_up(found.keys, found.weights)[2]])
+            return visit(block, found, _totals(replies)[distinct_with_places(found.keys)[1]])
 
         replies = _answer(self.map(ask, _REQUESTS), fan, fan, hops - 1)
         return self.join(replies.withColumnRenamed("sender", "block"), receive, schema)
@@ -180,7 +180,7 @@ def _totals(replies: pa.Table) -> np.ndarray:
 
 def _add_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the weight of each, and the place of every given key among them."""
-    distinct, place = np.unique(keys, return_inverse=True)
+    distinct, place = distinct_with_places(keys)
     return distinct, np.bincount(place, weights, len(distinct)).astype(np.int64), place
 
 

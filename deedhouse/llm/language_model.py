@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedhouse.llm.arrays import extend_hash, owners, ranges, split_words
+from deedhouse.llm.arrays import distinct_with_places, extend_hash, owners, ranges, split_words
 from deedhouse.llm.blocks import BLOCK_BYTES, Block, TextBlocks, fingerprints
 
 # At most one longer n-gram in 2^20 is counted together with another. Words keep all 64 bits of their hash.
@@ -106,7 +106,7 @@ class NGrams:
         hashes, ending_here = word_hashes, self.tokens + np.int64(1)
         for length in range(2, order + 1):
             at = np.flatnonzero(words_before >= length - 2)
-            labels, gram = np.unique(ending_here[at - 1] * self.n_words + self.tokens[at], return_inverse=True)
+            labels, gram = distinct_with_places(ending_here[at - 1] * self.n_words + self.tokens[at])
             suffixes = np.empty(len(labels), np.int32)
             suffixes[gram] = ending_here[at]
             ending_here[at] = gram + len(self.labels) + 1
@@ -162,7 +162,9 @@ class BackoffAutomaton:
         while len(waiting):
             wanted = states[waiting] * self._n_words + words[waiting]
             arcs, beyond_root = wanted.copy(), wanted >= self._n_words
-            arcs[beyond_root] = np.searchsorted(self.arc_label[:-1], wanted[beyond_root])
+            # Labels that are looked up in ascending order find most of their path in the processor's cache.
+            labels, places = distinct_with_places(wanted[beyond_root])
+            arcs[beyond_root] = np.searchsorted(self.arc_label[:-1], labels)[places]
             found = self.arc_label[arcs] == wanted
             moved, arcs, waiting = waiting[found], arcs[found], waiting[~found]
             weights[moved] += self.arc_weight[arcs]
