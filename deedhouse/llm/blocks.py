@@ -26,6 +26,7 @@ BLOCK_BYTES = 6 << 20
 # The most senders that one task hears from, and the most key ranges that one task writes to.
 MAX_FAN = 512
 
+_UPPER_HALF = np.uint64(0xFFFFFFFF << 32)
 _REQUESTS = "lane bigint, sender bigint, keys binary, counts binary"
 _REPLIES = "lane bigint, sender bigint, totals binary"
 
@@ -149,12 +150,11 @@ def _requests(sender: int, keys: np.ndarray, counts: np.ndarray, lanes: int) ->
     """One row for each lane that some of the sorted keys fall in."""
     lane = ((keys >> np.uint64(32)) * np.uint64(lanes) >> np.uint64(32)).astype(np.int64)
     firsts = np.flatnonzero(is_new(lane))
-    gaps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(keys, firsts)[1:]]
     return pa.table(
         {
             "lane": lane[firsts],
             "sender": np.full(len(firsts), sender),
-            "keys": pa.array(map(_pack, gaps), pa.binary()),
+            "keys": pa.array(map(_pack_sorted, np.split(keys, firsts)[1:]), pa.binary()),
             "counts": pa.array(map(_pack, np.split(counts, firsts)[1:]), pa.binary()),
         }
     )
@@ -168,7 +168,7 @@ def _reply(asked: pa.Table, totals: np.ndarray | None) -> pa.Table:
 
 
 def _merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    keys = [np.cumsum(_unpack(gaps)) for gaps in asked["keys"]]
+    keys = [_unpack_sorted(part) for part in asked["keys"]]
     counts = np.concatenate([_unpack(part) for part in asked["counts"]]).view(np.int64)
     return *_add_up(np.concatenate(keys), counts), np.cumsum([len(part) for part in keys])
 
@@ -184,9 +184,22 @@ def _add_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct, np.bincount(place, weights, len(distinct)).astype(np.int64), place
 
 
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """The upper halves of sorted keys lie close together, and are stored as gaps."""
+    return _pack(keys - np.append(np.uint64(0), keys[:-1] & _UPPER_HALF))
+
+
+def _unpack_sorted(packed: pa.BinaryScalar) -> np.ndarray:
+    gaps = _unpack(packed)
+    return np.cumsum(gaps & _UPPER_HALF) | gaps & ~_UPPER_HALF
+
+
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers with their bytes of equal significance side by side, as most of those are zero."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress 64-bit numbers by bytes of equal significance, each kind with a code of its own. Most are zero."""
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=numbers.nbytes)
+    planes = numbers.view(np.uint8).reshape(-1, 8).T
+    coded = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join(coded) + stream.flush()
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
