@@ -12,7 +12,9 @@ It needs no figure but counts, and the failure arc of h weighs exactly m(h) / (c
 count as the number of different words after a context does. The empty context adds one half to every count.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +104,7 @@ class NGrams:
         words_before = ranges(0, self.lengths)
         self.labels, self.suffixes = np.arange(self.n_words), np.zeros(self.n_words, np.int32)
         self.weights = np.bincount(self.tokens[trains], minlength=self.n_words)
-        self.levels = [slice(0, self.n_words)]
+        self._level_ends = [self.n_words]
         hashes, ending_here = word_hashes, self.tokens + np.int64(1)
         for length in range(2, order + 1):
             at = np.flatnonzero(words_before >= length - 2)
@@ -112,11 +114,16 @@ class NGrams:
             ending_here[at] = gram + len(self.labels) + 1
             context, word = np.divmod(labels, self.n_words)
             hashes = np.append(hashes, extend_hash(hashes[context - 1], word_hashes[word]))
-            self.levels.append(slice(len(self.labels), len(hashes)))
+            self._level_ends.append(len(hashes))
             self.labels, self.suffixes = np.append(self.labels, labels), np.append(self.suffixes, suffixes)
             self.weights = np.append(self.weights, np.bincount(gram[trains[at]], minlength=len(labels)))
         self.keys = np.append(word_hashes, fingerprints(hashes[self.n_words :], order * train_tokens, _SPARE_BITS))
 
+    def by_length(self, most: int = 1 << 16) -> Iterator[tuple[int, slice]]:
+        """Short runs of n-grams of one length, so that what is computed for them needs little memory."""
+        for length, (start, end) in enumerate(pairwise([0, *self._level_ends]), start=1):
+            yield from ((length, slice(first, min(first + most, end))) for first in range(start, end, most))
+
 
 class BackoffAutomaton:
     """The part of the model that one block can reach. The root has an arc for every word, known or not."""
@@ -126,7 +133,7 @@ class BackoffAutomaton:
         prior = smoothing.prior * np.maximum(uses, 1) ** smoothing.growth
         probability = (uses + 0.5) / root_mass
         target = np.zeros(len(uses), np.int32)
-        for length, level in enumerate(grams.levels, start=1):
+        for length, level in grams.by_length():
             states, shorter = np.arange(level.start, level.stop) + 1, grams.suffixes[level]
             context, word = np.divmod(grams.labels[level], grams.n_words)
             is_context = (uses[states] > 0) & (length < grams.order)
@@ -136,11 +143,11 @@ class BackoffAutomaton:
                 is_context &= word != grams.end
             target[states] = np.where(is_context, states, target[shorter])
 
-        arcs = np.flatnonzero((counts > 0) | (grams.labels < grams.n_words))
-        self.arc_label, self.arc_target = grams.labels[arcs], target[arcs + 1]
-        self.arc_weight = np.log10(probability[arcs + 1])
         self.failure_target = np.append(np.int32(_ROOT), grams.suffixes)
-        self.failure_weight = np.log10(prior / (uses + prior))
+        self.failure_weight = np.log10(prior / (uses + prior), out=prior)
+        is_arc = (counts > 0) | (grams.labels < grams.n_words)
+        self.arc_weight = np.log10(probability, out=probability)[1:][is_arc]
+        self.arc_label, self.arc_target = grams.labels[is_arc], target[1:][is_arc]
         self._n_words, self._end, self._memory = grams.n_words, grams.end, grams.order - 1
 
     def walk(self, tokens: np.ndarray) -> np.ndarray:
