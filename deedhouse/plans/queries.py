@@ -152,7 +152,7 @@ def enrich_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES)
     pending = enrichment.worklist(enrichment.pending_parcels(warehouse.snapshot(), "site"))
     sites = first_sites(pages_of(read_table(spark, data_dir, CAPTURED_PAGES), pending), with_history=True)
-    enrichment.add_past_sales(warehouse, materialize(sites), TRIAL)
+    enrichment.add_past_sales(warehouse, sites, TRIAL)
     return added_facts(warehouse).select("id", "parcel_id", *_SALE)
 
 

@@ -70,8 +70,9 @@ class Batch:
         facts = facts.where(F.col("sales_date").between(*self._date_range))
         if self._is_small:
             facts = facts.join(parcels, "id", "left_semi")
-        keyed = sales.with_parcel_key(typed, parcels)
-        self._transaction.append(FACT_SALES, sales.unseen_sales(keyed, facts, self._precedence, undated_scope))
+        unseen = sales.unseen_sales(sales.with_parcel_key(typed, parcels), facts, self._precedence, undated_scope)
+        tasks = min(len(self._years) + 1, self._transaction.spark.sparkContext.defaultParallelism)
+        self._transaction.append(FACT_SALES, unseen, tasks if self._is_small else None)
 
     def _parcel_keys(self, rows: DataFrame) -> DataFrame:
         """The stored `parcel_id` and `id` of at least the parcels that the rows mention."""

@@ -89,9 +89,12 @@ class Transaction(Snapshot):
         empty = self._scan(table, []).write
         self._tables[table.name] = self._write_folders(table, lambda path: empty.parquet(f"{path}/part=0"))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows. Columns that the table does not store are left out, and missing lineage is null."""
-        folders = self._write(table, self._stamp(rows))
+    def append(self, table: Table, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Add rows. Columns that the table does not store are left out, and missing lineage is null.
+
+        Spark shares partitions out by size, so one task would write all files of a small batch unless given `tasks`.
+        """
+        folders = self._write(table, self._stamp(rows), tasks)
         self._tables[table.name] = self._folders(table) + folders
         self._appended_to.add(table)
         return self._scan(table, folders)
@@ -149,13 +152,13 @@ class Transaction(Snapshot):
             written = self._write(table, select_rows(self._scan(table, folders)))
             self._tables[table.name] = [folder for folder in self._folders(table) if folder not in replaced] + written
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, tasks: int | None = None) -> list[str]:
         missing = set(table.columns) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
         placed = _conform(rows, table.stored_types).withColumn("part", F.expr(f"coalesce({table.partition or 0}, 0)"))
         if table.partition:
-            placed = placed.hint("rebalance", "part")
+            placed = placed.repartition(tasks, "part") if tasks else placed.hint("rebalance", "part")
         return self._write_folders(table, placed.write.partitionBy("part").parquet)
 
     def _write_folders(self, table: Table, write: Callable[[str], None]) -> list[str]:

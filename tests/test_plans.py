@@ -68,9 +68,9 @@ def test_a_small_load_narrows_stored_tables_before_any_shuffle(warehouse, frame,
     attach_tables(warehouse, small_dir, DIM_PARCEL, FACT_SALES)
     plans, append = {}, Transaction.append
 
-    def note_plan_and_append(transaction, table, rows):
+    def note_plan_and_append(transaction, table, rows, *more):
         plans[table] = plan_of(rows)
-        return append(transaction, table, rows)
+        return append(transaction, table, rows, *more)
 
     monkeypatch.setattr(Transaction, "append", note_plan_and_append)
     load_staged_sales(warehouse, frame(SALES_UPLOAD, staged(sale("1", date(2020, 1, 15)))), "load")
