@@ -73,8 +73,8 @@ def is_new(values: np.ndarray) -> np.ndarray:
     return new
 
 
-def distinct_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of some 64-bit numbers, none negative, in order, and the place of every number among them.
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some 64-bit numbers, none negative, in ascending order, and where each came from.
 
     NumPy sorts values many times faster than it sorts indices. So each index rides in the lowest bits of its value, and
     a stable sort, which is quick on input that is nearly in order, puts right what those bits would have decided.
@@ -85,7 +85,13 @@ def distinct_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = values[order]
     if (ordered[1:] < ordered[:-1]).any():
         correction = np.argsort(ordered, kind="stable")
-        order, ordered = order[correction], ordered[correction]
+        return ordered[correction], order[correction]
+    return ordered, order
+
+
+def distinct_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of such numbers in order, and the place of every number among them."""
+    ordered, order = sort_with_order(values)
     new, places = is_new(ordered), np.empty(len(values), np.int64)
     places[order] = np.cumsum(new) - 1
     return ordered[new], places

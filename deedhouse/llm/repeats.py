@@ -1,13 +1,9 @@
-"""Cutting repeated passages out of a corpus, with suffix arrays built by prefix-free parsing (Boucher et al., 2019).
+"""Cutting repeated passages out of a corpus, with suffix arrays built by prefix-free parsing.
 
-A *window* is a string of `min_length` bytes. Equal windows start suffixes that are neighbours in the suffix array.
-
-1. A rolling hash marks some strings as *triggers*. A *phrase* runs from one trigger to the end of the next, so no
-   phrase suffix that holds a whole trigger is a prefix of another.
-2. Triggers lie so close that every window holds one. Equal windows have the same first trigger, so the suffixes can be
-   sorted in buckets by it. A trigger that occurs once in the corpus rules its windows out unsorted.
-3. In a bucket, suffixes are ordered by their suffix of the dictionary of phrases, and ties by their suffix of the
-   parse. A passage that repeats a thousand times is thus sorted once.
+A *window* is a string of `min_length` bytes. Equal windows start suffixes that are neighbours in the suffix array. The
+triggers of the parse lie so close that every window holds one, and equal windows have the same first trigger. So the
+suffixes can be sorted in buckets by that trigger, each from a short segment of its text, and a trigger that occurs once
+in the corpus rules its windows out unsorted.
 
 Hashes only route the work. Whether two windows are equal is decided on their bytes.
 """
@@ -16,25 +12,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from deedhouse.llm.arrays import MULTIPLIER, extend_hash, flat_bytes, is_new, merge_intervals, owners, ranges
+from deedhouse.llm.arrays import flat_bytes, is_new, merge_intervals, owners
 from deedhouse.llm.blocks import BLOCK_BYTES, Block, TextBlocks, fingerprints
+from deedhouse.llm.prefix_free import HASHED_BYTES, SuffixArray, Triggers
+from deedhouse.operators.grouping import join_groups
 from deedhouse.sources.folders import materialize
 
-_HASHED_BYTES = 8
 # One trigger in 2^12 is taken for repeated though it is not, and has its windows sorted in vain.
 _SPARE_BITS = 12
+# In a bucket, a phrase takes about as much memory as this many windows.
+_PHRASE_WEIGHT = 3
 
 # `n_windows` windows that start side by side, from byte `start` of a block on.
-_RUNS = "block bigint, start bigint, n_windows bigint"
-# A segment is the `text` of a run whose windows share their first trigger, which starts `lead` bytes into it. The
-# trigger has `uses` in the corpus. Rows without a text stand for runs that are already known to repeat.
-_SEGMENTS = f"{_RUNS}, lead bigint, trigger bigint, uses bigint, text binary"
+_RUN = ["block", "start", "n_windows"]
+_RUNS = ", ".join(f"{name} bigint" for name in _RUN)
+# A segment is the `text` of a run whose windows share their first `trigger`, which has `uses` in the corpus. Rows
+# without a text stand for runs that are already known to repeat.
+_SEGMENTS = f"{_RUNS}, trigger bigint, uses bigint, weight bigint, text binary"
 
 
 def remove_repeats(
@@ -52,168 +50,100 @@ def remove_repeats(
     copies of each other.
 
     A task sorts about `bucket_windows` suffixes at a time. The windows of a trigger with more than `crowded_uses` are
-    parsed again with each window as a trigger of its own, which spreads them over all buckets.
+    parsed again with each window as a trigger of its own, which spreads them over all buckets. A window that is
+    crowded even then needs no sorting, as counting its copies settles it.
     """
-    if min_length < 2 * _HASHED_BYTES:
-        raise ValueError(f"min_length must be at least {2 * _HASHED_BYTES}")
-    reach = (min_length - _HASHED_BYTES) // 2
+    if min_length < 2 * HASHED_BYTES:
+        raise ValueError(f"min_length must be at least {2 * HASHED_BYTES}")
     blocks = TextBlocks(docs, F.col("doc_id"), block_bytes)
-    segments = _parse(blocks, min_length, reach)
-    runs = [
-        segments.where(F.col("uses").isNull()),
-        _sort_in_buckets(segments.where(F.col("uses") <= crowded_uses), min_length, reach, bucket_windows),
-    ]
-    crowded = segments.where(F.col("uses") > crowded_uses)
-    if not crowded.isEmpty():
-        runs += _spread_crowded(crowded, min_length, bucket_windows, block_bytes)
-
-    repeated, *others = [part.select("block", "start", "n_windows") for part in runs]
-    for part in others:
-        repeated = repeated.union(part)
+    is_crowded = F.coalesce(F.col("uses") > crowded_uses, F.lit(False))
+
+    def repeated_runs(texts: TextBlocks, triggers: Triggers) -> DataFrame:
+        segments = _suspect_segments(texts, triggers)
+        runs = _sort_in_buckets(segments.where(~is_crowded), triggers, bucket_windows)
+        if (crowded := segments.where(is_crowded)).isEmpty():
+            return runs
+        if not triggers.reach:
+            return runs.union(_with_copies(crowded))
+        pieces = TextBlocks(crowded, F.struct("block", "start"), max(block_bytes // 8, 1))
+        return runs.union(repeated_runs(pieces, Triggers(min_length, reach=0)))
+
+    repeated = repeated_runs(blocks, Triggers(min_length, reach=(min_length - HASHED_BYTES) // 2))
     cut = StructType.fromDDL("n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
     schema = StructType([StructField("doc_id", blocks.carried_type), *cut])
     return blocks.join(repeated, lambda block, own: _cut(block, own, min_length), schema)
 
 
-class Parse:
-    """The triggers of a block that are the first of some window, with the run of windows of each.
-
-    A string of `reach + 8` bytes is a trigger if the rolling hash of eight bytes is lowest at its start or at its end.
-    Unlike a test of the hash modulo p, this finds one in any `reach` positions (Edgar, 2021). With a `reach` of 0 every
-    window is a trigger.
-    """
-
-    def __init__(self, block: Block, min_length: int, reach: int, corpus_bytes: int):
-        words = np.ndarray(max(len(block.data) - _HASHED_BYTES + 1, 0), "<u8", block.data, strides=(1,))
-        triggers = _lowest_at_either_end(words, reach) if reach else np.arange(len(words))
-        text = np.searchsorted(block.offsets, triggers, side="right") - 1
-        first = np.maximum(np.append(-1, triggers)[:-1] + 1, block.offsets[text])
-        last = np.minimum(triggers, block.offsets[text + 1] - min_length)
-        used = first <= last
-        self.text, self.first, self.last, self.triggers = text[used], first[used], last[used], triggers[used]
-
-        width = _trigger_bytes(min_length, reach)
-        hashes = words[self.triggers + width - _HASHED_BYTES]
-        for offset in range(0, width - _HASHED_BYTES, _HASHED_BYTES):
-            hashes = extend_hash(hashes, words[self.triggers + offset])
-        self.keys = fingerprints(hashes, corpus_bytes, _SPARE_BITS)
-        self.weights = np.ones(len(hashes))
-
+class Segments:
+    """For each trigger of a block, the `first` and the `last` window of which it is the first trigger."""
 
-def _trigger_bytes(min_length: int, reach: int) -> int:
-    return reach + _HASHED_BYTES if reach else min_length
+    def __init__(self, block: Block, triggers: Triggers, corpus_bytes: int):
+        data = np.frombuffer(block.data, np.uint8)
+        found, text = triggers.find(data, block.offsets)
+        first = np.maximum(np.append(-1, found)[:-1] + 1, block.offsets[text])
+        last = np.minimum(found, block.offsets[text + 1] - triggers.window_bytes)
+        used = np.flatnonzero(first <= last)
+        self.text, self.first, self.last = text[used], first[used], last[used]
+        last_trigger = self.last + triggers.window_bytes - triggers.n_bytes
+        self.n_phrases = np.searchsorted(found, last_trigger, side="right") - used + 1
+        self.keys = fingerprints(triggers.hashes(data, found[used]), corpus_bytes, _SPARE_BITS)
+        self.weights = np.ones(len(used))
 
 
-def _lowest_at_either_end(words: np.ndarray, reach: int) -> np.ndarray:
-    if len(words) <= reach:
-        return np.empty(0, np.int64)
-    hashes = (words * MULTIPLIER).view(np.uint32)[1::2].copy()
-    lowest, covered = hashes, 1
-    while covered <= reach:
-        step = min(covered, reach + 1 - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    return np.flatnonzero((hashes[:-reach] == lowest) | (hashes[reach:] == lowest))
-
-
-def _parse(blocks: TextBlocks, min_length: int, reach: int) -> DataFrame:
+def _suspect_segments(blocks: TextBlocks, triggers: Triggers) -> DataFrame:
     """The segments whose trigger repeats. Equal segments of one block settle each other, and only one goes on.
 
     With a `reach` of 0 the texts are segments themselves, and carry the place that they came from.
     """
     corpus_bytes = blocks.n_bytes
 
-    def segments(block: Block, parse: Parse, uses: np.ndarray) -> pa.Table:
+    def suspects(block: Block, segments: Segments, uses: np.ndarray) -> pa.Table:
         at = np.flatnonzero(uses > 1)
-        first, last = parse.first[at], parse.last[at]
+        first, last = segments.first[at], segments.last[at]
         distinct: dict[bytes, int] = {}
-        texts = _substrings(block.data, first, last + min_length)
+        texts = _substrings(block.data, first, last + triggers.window_bytes)
         kind = np.fromiter((distinct.setdefault(text, len(distinct)) for text in texts), np.int64, len(at))
         _, one_each, copies = np.unique(kind, return_index=True, return_counts=True)
 
         home, start = np.full(len(at), block.number), first
-        if not reach:
-            source = parse.text[at]
+        if not triggers.reach:
+            source = segments.text[at]
             home = block.carried.field("block").to_numpy()[source]
             start = block.carried.field("start").to_numpy()[source] + first - block.offsets[source]
-        runs = pa.table({"block": home, "start": start, "n_windows": last - first + 1})
-        about = {"lead": parse.triggers[at] - first, "trigger": parse.keys[at].view(np.int64), "uses": uses[at]}
-        going_on = pa.table({**dict(zip(runs.column_names, runs.columns)), **about}).take(one_each)
-        going_on = going_on.append_column("text", pa.array(list(distinct), pa.binary()))
-        return pa.concat_tables([going_on, _joined_runs(runs.filter(copies[kind] > 1))], promote_options="default")
+        runs = {"block": home, "start": start, "n_windows": last - first + 1}
+        weight = runs["n_windows"] + _PHRASE_WEIGHT * segments.n_phrases[at]
+        about = {"trigger": segments.keys[at].view(np.int64), "uses": uses[at], "weight": weight}
+        going_on = pa.table(runs | about).take(one_each).append_column("text", pa.array(list(distinct), pa.binary()))
+        settled = _joined_runs(pa.table(runs).filter(copies[kind] > 1))
+        return pa.concat_tables([going_on, settled], promote_options="default")
 
-    return materialize(blocks.with_counts(lambda block: Parse(block, min_length, reach, corpus_bytes), segments, _SEGMENTS))
+    return materialize(blocks.with_counts(lambda block: Segments(block, triggers, corpus_bytes), suspects, _SEGMENTS))
 
 
 def _substrings(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
     return (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
 
 
-def _spread_crowded(crowded: DataFrame, min_length: int, bucket_windows: int, block_bytes: int) -> list[DataFrame]:
-    """The repeated runs among segments of crowded triggers. A window that repeats in its block goes on once."""
-    pieces = TextBlocks(crowded, F.struct("block", "start"), max(block_bytes // 8, 1))
-    windows = _parse(pieces, min_length, reach=0)
-    unsettled = F.col("uses").isNotNull()
-    return [windows.where(~unsettled), _sort_in_buckets(windows.where(unsettled), min_length, 0, bucket_windows)]
-
-
-def _sort_in_buckets(segments: DataFrame, min_length: int, reach: int, bucket_windows: int) -> DataFrame:
-    (n_windows,) = segments.agg(F.coalesce(F.sum("n_windows"), F.lit(0))).first()
-    bucket = F.pmod(F.xxhash64("trigger"), F.lit(n_windows // bucket_windows + 1))
-    buckets = segments.withColumn("bucket", bucket).drop("trigger", "uses").groupBy("bucket")
-    return buckets.applyInArrow(lambda rows: _repeated_runs(rows, min_length, _trigger_bytes(min_length, reach)), _RUNS)
-
-
-def _repeated_runs(segments: pa.Table, min_length: int, trigger_bytes: int) -> pa.Table:
-    """Build the suffix array of a bucket, and return the windows that equal a neighbour in it."""
-    data, offsets = flat_bytes(segments["text"].combine_chunks())
-    data = np.pad(data, (0, min_length))
-    starts, lead, n_windows = offsets[:-1], segments["lead"].to_numpy(), segments["n_windows"].to_numpy()
-
-    _, a_use, phrase = _sort_strings(data, starts, lead + trigger_bytes, min_length)
-    n_suffixes = lead[a_use] + 1
-    skipped = ranges(0, n_suffixes)
-    entry = a_use[owners(n_suffixes)]
-    dictionary_rank = _sort_strings(data, starts[entry] + skipped, lead[entry] + trigger_bytes - skipped, min_length)[2]
-
-    # Phrases are prefix-free, so spelling a suffix of the parse out orders it as the ranks of its phrases would.
-    tail_bytes = offsets[1:] - starts - lead
-    tails, _, parse_rank = _sort_strings(data, starts + lead, tail_bytes, min_length)
-
-    segment, skipped = owners(n_windows), ranges(0, n_windows)
-    head_rank = dictionary_rank[(np.cumsum(n_suffixes) - n_suffixes)[phrase][segment] + skipped]
-    suffix_array = np.argsort(head_rank * len(tails) + parse_rank[segment])
-
-    tied = np.flatnonzero(~is_new(head_rank[suffix_array]))
-    before, after = suffix_array[tied - 1], suffix_array[tied]
-    shared = _common_prefix(tails, parse_rank[segment[before]], parse_rank[segment[after]])
-    equal = lead[segment[after]] - skipped[after] + shared >= min_length
-    repeats = np.zeros(len(segment), bool)
-    repeats[before[equal]] = repeats[after[equal]] = True
-
-    opens = np.flatnonzero(is_new(repeats) | is_new(segment))
-    lengths, opens = np.diff(opens, append=len(segment))[repeats[opens]], opens[repeats[opens]]
-    place = segments.select(["block", "start"]).take(segment[opens])
-    return pa.table({"block": place["block"], "start": place["start"].to_numpy() + skipped[opens], "n_windows": lengths})
-
-
-def _sort_strings(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct substrings in order as rows padded with zeros, one use of each, and the rank of every substring."""
-    rows = sliding_window_view(data, width)[starts]
-    rows *= np.tri(width + 1, width, -1, np.uint8)[lengths]
-    strings = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows)])
-    rank = pc.rank(strings, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-    a_use = np.empty(rank.max() + 1, np.int64)
-    a_use[rank] = np.arange(len(rank))
-    return rows[a_use], a_use, rank
-
-
-def _common_prefix(rows: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
-    """How many leading bytes pairs of rows share. Many suffixes ask for the same pair, which is compared once."""
-    pairs, pair = np.unique(lower * len(rows) + upper, return_inverse=True)
-    differs = rows[pairs // len(rows)] != rows[pairs % len(rows)]
-    return np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1])[pair]
+def _sort_in_buckets(segments: DataFrame, triggers: Triggers, bucket_windows: int) -> DataFrame:
+    """The runs that are known to repeat, and those that the suffix arrays of the buckets show to."""
+
+    def sort(bucket: pa.Table) -> pa.Table:
+        suffixes = SuffixArray(*flat_bytes(bucket["text"].combine_chunks()), triggers)
+        repeated = suffixes.repeated_windows()
+        opens = np.flatnonzero(is_new(repeated) | is_new(suffixes.segment))
+        lengths, opens = np.diff(opens, append=len(repeated))[repeated[opens]], opens[repeated[opens]]
+        block, start = bucket.select(["block", "start"]).take(suffixes.segment[opens]).columns
+        return pa.table({"block": block, "start": start.to_numpy() + suffixes.skipped[opens], "n_windows": lengths})
+
+    (weight,) = segments.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()
+    bucket = F.pmod(F.xxhash64("trigger"), F.lit(weight // bucket_windows + 1)).alias("bucket")
+    buckets = segments.where("trigger IS NOT NULL").select(bucket, "block", "start", "text").groupBy("bucket")
+    return segments.where("trigger IS NULL").select(*_RUN).union(buckets.applyInArrow(sort, _RUNS))
+
+
+def _with_copies(segments: DataFrame) -> DataFrame:
+    copied = segments.groupBy("text").count().where("count > 1")
+    return join_groups(segments, copied, ["text"], "left_semi").select(*_RUN)
 
 
 def _joined_runs(runs: pa.Table) -> pa.Table:

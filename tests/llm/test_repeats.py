@@ -1,7 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 
+from deedhouse.llm.arrays import flat_bytes
+from deedhouse.llm.prefix_free import SuffixArray, Triggers
 from deedhouse.llm.repeats import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, plain_repeats, prose, with_clashing_columns
 
@@ -37,6 +40,17 @@ def test_dense_overlapping_repeats_over_a_tiny_alphabet(spark, length, crowded_u
     assert_equals_plain(spark, texts, length, block_bytes=2000, bucket_windows=500, crowded_uses=crowded_uses)
 
 
+def test_dictionary_and_parse_combine_into_the_order_of_the_suffixes():
+    text = " ".join([*(edited(prose(1, 60), seed, 2) for seed in range(20)), "ab" * 50, "c" * 80, "end"]).encode()
+    triggers = Triggers(window_bytes=40, reach=16)
+    found, _ = triggers.find(*flat_bytes(pa.array([text])))
+    segments = [text[before + 1 : at + 40] for before, at in zip([-1, *found], found) if before + 40 < len(text)]
+    sorted_by_parsing = SuffixArray(*flat_bytes(pa.array(segments)), triggers)
+    suffixes = [segments[n][skipped:] for n, skipped in zip(sorted_by_parsing.segment, sorted_by_parsing.skipped)]
+    assert len(suffixes) == len(text) - 39
+    assert [suffixes[n] for n in sorted_by_parsing.order] == sorted(suffixes)
+
+
 def test_null_and_repeated_ids_keep_their_rows(spark):
     texts = [prose(1, 60), prose(1, 60), prose(2, 60), prose(3, 60), None]
     assert_equals_plain(spark, texts, 200, ids=[7, 7, 7, None, None])
