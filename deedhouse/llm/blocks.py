@@ -9,7 +9,7 @@ one block's worth of keys, whatever the size of the corpus and however frequent
 
 import math
 from collections.abc import Callable, Iterator
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,12 @@ from deedhouse.sources.folders import materialize
 BLOCK_BYTES = 6 << 20
 # The most senders that one task hears from, and the most key ranges that one task writes to.
 MAX_FAN = 512
+# Keys with this bit set, which no fingerprint has, are also counted all together.
+MARKED = np.uint64(1)
 
 _UPPER_HALF = np.uint64(0xFFFFFFFF << 32)
 _REQUESTS = "lane bigint, sender bigint, keys binary, counts binary"
-_REPLIES = "lane bigint, sender bigint, totals binary"
+_REPLIES = "lane bigint, sender bigint, totals binary, n_marked bigint, marked_total bigint"
 
 
 class Tally(Protocol):
@@ -38,20 +40,29 @@ class Tally(Protocol):
     weights: np.ndarray
 
 
+class Counts(NamedTuple):
+    """The corpus-wide count of each key, how many `MARKED` keys the corpus has, and the sum of their counts."""
+
+    of_keys: np.ndarray
+    n_marked: int
+    marked_total: int
+
+
 class TextBlocks:
     """The `text` column of a table, written to shared storage in compressed blocks. A null text is an empty one.
 
     Each text keeps the value of `carried`, such as its id. Block numbers are fixed by the write, so they stay valid
-    when tasks are repeated.
+    when tasks are repeated. The texts have `n_bytes` in all, and no more than `max_words` words.
     """
 
     def __init__(self, docs: DataFrame, carried: Column, block_bytes: int = BLOCK_BYTES, max_fan: int = MAX_FAN):
         rows = docs.select(carried.alias("carried"), F.col("text").cast("binary").alias("text"))
         self.carried_type: DataType = rows.schema.toNullable()["carried"].dataType
-        schema = StructType.fromDDL("block bigint, n_bytes bigint, offsets binary, data binary")
+        schema = StructType.fromDDL("block bigint, n_bytes bigint, max_words bigint, offsets binary, data binary")
         schema.add("carried", ArrayType(self.carried_type))
         self.rows = materialize(rows.mapInArrow(lambda batches: _pack_blocks(batches, block_bytes), schema))
-        self.n_blocks, self.n_bytes = self.rows.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
+        sizes = self.rows.agg(F.count("*"), F.sum("n_bytes"), F.sum("max_words")).first()
+        self.n_blocks, self.n_bytes, self.max_words = (size or 0 for size in sizes)
         self._max_fan = max_fan
 
     def map(self, visit: Callable[["Block"], pa.Table], schema: StructType | str) -> DataFrame:
@@ -74,21 +85,22 @@ class TextBlocks:
     def with_counts[T: Tally](
         self,
         tally: Callable[["Block"], T],
-        visit: Callable[["Block", T, np.ndarray], pa.Table],
+        visit: Callable[["Block", T, Counts], pa.Table],
         schema: StructType | str,
     ) -> DataFrame:
-        """The rows that `visit` makes of each block, its tally, and the corpus-wide count of each key in that tally."""
+        """The rows that `visit` makes of each block, its tally, and the `Counts` for the keys of that tally."""
         hops = max(1, math.ceil(math.log(max(self.n_blocks, 1), self._max_fan)))
         fan = max(1, math.ceil(self.n_blocks ** (1 / hops)))
 
         def ask(block: Block) -> pa.Table:
             found = tally(block)
             keys, counts, _ = _add_up(found.keys, found.weights)
-            return _requests(block.number, keys, counts, fan)
+            return _requests(block.number, keys, counts, range(fan), fan)
 
         def receive(block: Block, replies: pa.Table) -> pa.Table:
-            found = tally(block)
-            return visit(block, found, _totals(replies)[distinct_with_places(found.keys)[1]])
+            found, counts = tally(block), _received(replies)
+            counts = counts._replace(of_keys=counts.of_keys[distinct_with_places(found.keys)[1]])
+            return visit(block, found, counts)
 
         replies = _answer(self.map(ask, _REQUESTS), fan, fan, hops - 1)
         return self.join(replies.withColumnRenamed("sender", "block"), receive, schema)
@@ -113,7 +125,7 @@ def fingerprints(hashes: np.ndarray, population: int, spare_bits: int) -> np.nda
 
     Among `population` keys, one in `2 ** spare_bits` then shares its count with another, at any corpus size.
     """
-    dropped = np.uint64(max(0, 64 - population.bit_length() - spare_bits))
+    dropped = np.uint64(max(1, 64 - population.bit_length() - spare_bits))
     return hashes >> dropped << dropped
 
 
@@ -124,6 +136,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
             {
                 "block": [number],
                 "n_bytes": [len(data)],
+                "max_words": [np.count_nonzero(data <= ord(" ")) + batch.num_rows],
                 "offsets": [_pack(offsets)],
                 "data": [zstandard.compress(data.tobytes())],
                 "carried": pa.ListArray.from_arrays([0, batch.num_rows], batch["carried"]),
@@ -138,33 +151,43 @@ def _answer(requests: DataFrame, lanes: int, fan: int, relays: int) -> DataFrame
 
     def forward(asked: pa.Table) -> pa.Table:
         keys, counts, _, _ = _merge(asked)
-        return _requests(asked["relay"][0].as_py(), keys, counts, lanes * fan)
+        first = asked["lane"][0].as_py() * fan
+        return _requests(asked["relay"][0].as_py(), keys, counts, range(first, first + fan), lanes * fan)
 
     at_relays = requests.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(fan**relays))).groupBy("lane", "relay")
     answers = _answer(at_relays.applyInArrow(forward, _REQUESTS), lanes * fan, fan, relays - 1)
     answers = answers.withColumn("wider_lane", F.floor(F.col("lane") / fan)).groupBy("wider_lane", "sender")
-    return at_relays.cogroup(answers).applyInArrow(lambda asked, replies: _reply(asked, _totals(replies)), _REPLIES)
+    return at_relays.cogroup(answers).applyInArrow(lambda asked, replies: _reply(asked, _received(replies)), _REPLIES)
 
 
-def _requests(sender: int, keys: np.ndarray, counts: np.ndarray, lanes: int) -> pa.Table:
-    """One row for each lane that some of the sorted keys fall in."""
-    lane = ((keys >> np.uint64(32)) * np.uint64(lanes) >> np.uint64(32)).astype(np.int64)
-    firsts = np.flatnonzero(is_new(lane))
+def _requests(sender: int, keys: np.ndarray, counts: np.ndarray, to_lanes: range, lanes: int) -> pa.Table:
+    """One row for each of `to_lanes`, with those of the sorted keys that fall in it, if any."""
+    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(lanes) >> np.uint64(32), np.uint64(to_lanes[1:]))
     return pa.table(
         {
-            "lane": lane[firsts],
-            "sender": np.full(len(firsts), sender),
-            "keys": pa.array(map(_pack_sorted, np.split(keys, firsts)[1:]), pa.binary()),
-            "counts": pa.array(map(_pack, np.split(counts, firsts)[1:]), pa.binary()),
+            "lane": to_lanes,
+            "sender": [sender] * len(to_lanes),
+            "keys": list(map(_pack_sorted, np.split(keys, cuts))),
+            "counts": list(map(_pack, np.split(counts, cuts))),
         }
     )
 
 
-def _reply(asked: pa.Table, totals: np.ndarray | None) -> pa.Table:
-    """Hand out the `totals` of the distinct keys. The last hop hears from everyone, so its own sums are the totals."""
-    _, sums, place, ends = _merge(asked)
-    parts = np.split((sums if totals is None else totals)[place], ends[:-1])
-    return asked.select(["lane", "sender"]).append_column("totals", pa.array(map(_pack, parts), pa.binary()))
+def _reply(asked: pa.Table, counts: Counts | None) -> pa.Table:
+    """Hand out the `counts` of the distinct keys. The last hop hears from everyone, so its own sums are those."""
+    keys, sums, place, ends = _merge(asked)
+    if counts is None:
+        marked = sums[keys & MARKED > 0]
+        counts = Counts(sums, np.count_nonzero(marked), marked.sum())
+    return pa.table(
+        {
+            "lane": asked["lane"],
+            "sender": asked["sender"],
+            "totals": list(map(_pack, np.split(counts.of_keys[place], ends[:-1]))),
+            "n_marked": np.full(asked.num_rows, counts.n_marked),
+            "marked_total": np.full(asked.num_rows, counts.marked_total),
+        }
+    )
 
 
 def _merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -173,9 +196,9 @@ def _merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return *_add_up(np.concatenate(keys), counts), np.cumsum([len(part) for part in keys])
 
 
-def _totals(replies: pa.Table) -> np.ndarray:
-    parts = [_unpack(part) for part in replies.sort_by("lane")["totals"]]
-    return np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
+def _received(replies: pa.Table) -> Counts:
+    totals = np.concatenate([_unpack(part) for part in replies.sort_by("lane")["totals"]])
+    return Counts(totals.view(np.int64), *(replies[name].to_numpy().sum() for name in ("n_marked", "marked_total")))
 
 
 def _add_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -134,10 +134,10 @@ def _group_members(docs: DataFrame, similarity: Similarity, slab_weight: int, bl
 def _distinct_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The `digest` of each row's set, one `node` for each digest, and the shingles of the nodes that may link."""
     blocks = TextBlocks(docs, document_key(), block_bytes)
-    corpus_bytes = blocks.n_bytes
+    max_words = blocks.max_words
     rows = blocks.with_counts(
-        lambda block: ShingleSets(block, similarity.shingle_words, corpus_bytes),
-        lambda block, sets, uses: _describe_sets(block, sets, uses, similarity),
+        lambda block: ShingleSets(block, similarity.shingle_words, max_words),
+        lambda block, sets, counts: _describe_sets(block, sets, counts.of_keys, similarity),
         StructType([StructField("key", blocks.carried_type), *StructType.fromDDL(_SETS)]),
     )
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
@@ -150,7 +150,7 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
 class ShingleSets:
     """The distinct shingle hashes of each text of a block, sorted, one set after the other."""
 
-    def __init__(self, block: Block, shingle_words: int, corpus_bytes: int):
+    def __init__(self, block: Block, shingle_words: int, max_words: int):
         words, text_of_word, word_hashes = split_words(block.texts)
         n_words = np.bincount(text_of_word, minlength=len(block.carried))
         # Zeros after each text fill up the single shingle of a short one.
@@ -168,7 +168,7 @@ class ShingleSets:
         distinct = is_new(hashes)
         distinct[offsets[:-1][counts > 0]] = True
         self.hashes, self.offsets = hashes[distinct], np.append(0, np.cumsum(distinct))[offsets]
-        self.keys = fingerprints(self.hashes, corpus_bytes // 2, _SPARE_BITS)
+        self.keys = fingerprints(self.hashes, max_words, _SPARE_BITS)
         self.weights = np.ones(len(self.keys))
 
 

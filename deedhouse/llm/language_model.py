@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedhouse.llm.arrays import distinct_with_places, extend_hash, owners, ranges, split_words
-from deedhouse.llm.blocks import BLOCK_BYTES, Block, TextBlocks, fingerprints
+from deedhouse.llm.blocks import BLOCK_BYTES, MARKED, Block, Counts, TextBlocks, fingerprints
 
-# At most one longer n-gram in 2^20 is counted together with another. Words keep all 64 bits of their hash.
+# At most one longer n-gram in 2^20 is counted together with another. Words keep 63 bits of their hash.
 _SPARE_BITS = 20
 _END_HASH = np.uint64(0x656E64206F662074)
 _ROOT = 0
@@ -62,26 +62,25 @@ def score_with_corpus_model(
         raise ValueError("the order of the model must be at least 1")
     carried = F.struct("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"))
     blocks = TextBlocks(docs, carried, block_bytes)
-    vocabulary = blocks.map(_training_words, "word bigint, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
-    n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
+    max_grams = (order - 1) * blocks.max_words
 
-    def score(block: Block, grams: NGrams, counts: np.ndarray) -> pa.Table:
-        automaton = BackoffAutomaton(grams, counts, n_tokens + 0.5 * (n_words + 1), smoothing)
+    def score(block: Block, grams: NGrams, counts: Counts) -> pa.Table:
+        automaton = BackoffAutomaton(grams, counts, smoothing)
         starts = np.cumsum(grams.lengths) - grams.lengths
         return pa.table(
             {
                 "doc_id": block.carried.field("doc_id"),
                 "is_training": block.carried.field("is_training"),
                 "n_tokens": grams.lengths,
-                "n_known": np.add.reduceat((counts > 0)[grams.tokens], starts, dtype=np.int64),
-                "train_tokens": np.full(len(starts), n_tokens),
+                "n_known": np.add.reduceat(counts.of_keys[grams.tokens] > 0, starts, dtype=np.int64),
+                "train_tokens": np.full(len(starts), counts.marked_total),
                 "base_score": np.add.reduceat(automaton.arc_weight[grams.tokens], starts),
                 "score": np.add.reduceat(automaton.walk(grams.tokens), starts),
             }
         )
 
     schema = StructType([blocks.carried_type["doc_id"], *StructType.fromDDL(_SCORES)])
-    return blocks.with_counts(lambda block: NGrams(block, order, n_tokens), score, schema)
+    return blocks.with_counts(lambda block: NGrams(block, order, max_grams), score, schema)
 
 
 class NGrams:
@@ -89,9 +88,10 @@ class NGrams:
 
     `labels` holds `state * n_words + word` for the context and the last word of each, in ascending order, and
     `suffixes` the state that remains without the first word. The end token also serves as the context of a first word.
+    The keys of words are marked, so that each block learns the size of the vocabulary and of the training texts.
     """
 
-    def __init__(self, block: Block, order: int, train_tokens: int = 0):
+    def __init__(self, block: Block, order: int, max_grams: int):
         words, text_of_word, word_hashes = split_words(block.texts)
         word_hashes = np.append(word_hashes, _END_HASH)
         self.order, self.n_words = order, len(word_hashes)
@@ -117,7 +117,7 @@ class NGrams:
             self._level_ends.append(len(hashes))
             self.labels, self.suffixes = np.append(self.labels, labels), np.append(self.suffixes, suffixes)
             self.weights = np.append(self.weights, np.bincount(gram[trains[at]], minlength=len(labels)))
-        self.keys = np.append(word_hashes, fingerprints(hashes[self.n_words :], order * train_tokens, _SPARE_BITS))
+        self.keys = np.append(word_hashes | MARKED, fingerprints(hashes[self.n_words :], max_grams, _SPARE_BITS))
 
     def by_length(self, most: int = 1 << 16) -> Iterator[tuple[int, slice]]:
         """Short runs of n-grams of one length, so that what is computed for them needs little memory."""
@@ -128,10 +128,10 @@ class NGrams:
 class BackoffAutomaton:
     """The part of the model that one block can reach. The root has an arc for every word, known or not."""
 
-    def __init__(self, grams: NGrams, counts: np.ndarray, root_mass: float, smoothing: Smoothing):
-        uses = np.append(0, counts)
+    def __init__(self, grams: NGrams, counts: Counts, smoothing: Smoothing):
+        uses = np.append(0, counts.of_keys)
         prior = smoothing.prior * np.maximum(uses, 1) ** smoothing.growth
-        probability = (uses + 0.5) / root_mass
+        probability = (uses + 0.5) / (counts.marked_total + 0.5 * (counts.n_marked + 1))
         target = np.zeros(len(uses), np.int32)
         for length, level in grams.by_length():
             states, shorter = np.arange(level.start, level.stop) + 1, grams.suffixes[level]
@@ -145,7 +145,7 @@ class BackoffAutomaton:
 
         self.failure_target = np.append(np.int32(_ROOT), grams.suffixes)
         self.failure_weight = np.log10(prior / (uses + prior), out=prior)
-        is_arc = (counts > 0) | (grams.labels < grams.n_words)
+        is_arc = (counts.of_keys > 0) | (grams.labels < grams.n_words)
         self.arc_weight = np.log10(probability, out=probability)[1:][is_arc]
         self.arc_label, self.arc_target = grams.labels[is_arc], target[1:][is_arc]
         self._n_words, self._end, self._memory = grams.n_words, grams.end, grams.order - 1
@@ -179,8 +179,3 @@ class BackoffAutomaton:
             weights[waiting] += self.failure_weight[states[waiting]]
             states[waiting] = self.failure_target[states[waiting]]
         return weights
-
-
-def _training_words(block: Block) -> pa.Table:
-    words = NGrams(block, order=1)
-    return pa.table({"word": words.keys.view(np.int64), "uses": words.weights}).filter(words.weights > 0)

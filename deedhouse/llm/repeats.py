@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from deedhouse.llm.arrays import flat_bytes, is_new, merge_intervals, owners
-from deedhouse.llm.blocks import BLOCK_BYTES, Block, TextBlocks, fingerprints
+from deedhouse.llm.blocks import BLOCK_BYTES, Block, Counts, TextBlocks, fingerprints
 from deedhouse.llm.prefix_free import HASHED_BYTES, SuffixArray, Triggers
 from deedhouse.operators.grouping import join_groups
 from deedhouse.sources.folders import materialize
@@ -97,8 +97,8 @@ def _suspect_segments(blocks: TextBlocks, triggers: Triggers) -> DataFrame:
     """
     corpus_bytes = blocks.n_bytes
 
-    def suspects(block: Block, segments: Segments, uses: np.ndarray) -> pa.Table:
-        at = np.flatnonzero(uses > 1)
+    def suspects(block: Block, segments: Segments, counts: Counts) -> pa.Table:
+        at = np.flatnonzero(counts.of_keys > 1)
         first, last = segments.first[at], segments.last[at]
         distinct: dict[bytes, int] = {}
         texts = _substrings(block.data, first, last + triggers.window_bytes)
@@ -112,7 +112,7 @@ def _suspect_segments(blocks: TextBlocks, triggers: Triggers) -> DataFrame:
             start = block.carried.field("start").to_numpy()[source] + first - block.offsets[source]
         runs = {"block": home, "start": start, "n_windows": last - first + 1}
         weight = runs["n_windows"] + _PHRASE_WEIGHT * segments.n_phrases[at]
-        about = {"trigger": segments.keys[at].view(np.int64), "uses": uses[at], "weight": weight}
+        about = {"trigger": segments.keys[at].view(np.int64), "uses": counts.of_keys[at], "weight": weight}
         going_on = pa.table(runs | about).take(one_each).append_column("text", pa.array(list(distinct), pa.binary()))
         settled = _joined_runs(pa.table(runs).filter(copies[kind] > 1))
         return pa.concat_tables([going_on, settled], promote_options="default")

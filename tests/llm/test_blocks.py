@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from deedhouse.llm.arrays import merge_intervals, slices, split_words
-from deedhouse.llm.blocks import TextBlocks
+from deedhouse.llm.blocks import MARKED, TextBlocks
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split
 
 
@@ -21,15 +21,16 @@ def test_every_word_learns_its_corpus_count_through_any_number_of_relays(spark,
 
     def tally(block):
         words, text, hashes = split_words(block.texts)
-        return SimpleNamespace(keys=hashes[words], weights=np.ones(len(words)), text=text)
+        return SimpleNamespace(keys=hashes[words] | MARKED, weights=np.ones(len(words)), text=text)
 
     def visit(block, found, counts):
-        lists = [counts[found.text == number] for number in range(len(block.carried))]
+        lists = [[*counts[1:], *counts.of_keys[found.text == number]] for number in range(len(block.carried))]
         return pa.table({"doc_id": block.carried, "counts": pa.array(lists, pa.list_(pa.int64()))})
 
     uses = Counter(word for text in texts for word in split(text))
     counted = blocks.with_counts(tally, visit, "doc_id bigint, counts array<bigint>")
-    assert dict(counted.collect()) == {n: [uses[word] for word in split(text)] for n, text in enumerate(texts)}
+    expected = [[len(uses), uses.total(), *(uses[word] for word in split(text))] for text in texts]
+    assert dict(counted.collect()) == dict(enumerate(expected))
 
 
 @given(st.lists(st.none() | st.text(" \t\x0b\x1c\x85 aAbÉ", max_size=12), max_size=8))
