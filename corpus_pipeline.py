@@ -1,4 +1,4 @@
-"""From raw documents to shuffled training shards: good, distinct, free of benchmark text, and mixed to target shares."""
+"""From raw documents to shuffled training shards: good, distinct, free of benchmark text, mixed to target shares."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -38,8 +38,9 @@ def find_contamination(
     the share `containment` of its shingles stands in place; 1 asks for the very same words.
 
     Returns for each input row its `doc_id`, `n_words`, the `spans` of words inside occurrences as maximal half-open
-    ranges, the `n_hit` words in them, and the sorted distinct `item_ids` whose windows occur. Other columns are ignored.
-    A null text has no words. Repeated rows each get their result. An item with a null id hits words but is not listed.
+    ranges, the `n_hit` words in them, and the sorted distinct `item_ids` whose windows occur. A null text has no
+    words. Repeated rows each get their result, and other columns are ignored. An item with a null id hits words but is
+    not listed.
     """
     documents, findings = _search(docs, benchmark, window_words, shingle_words, containment, broadcast_bytes)
     return documents.join(findings, "key", "left").select(

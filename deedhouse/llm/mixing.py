@@ -26,8 +26,8 @@ class Marginal:
     """A dimension of the mixture and the share of the tokens that each of its values should get.
 
     With `shares`, values that it does not name get nothing, and the others are scaled to sum to 1 over the values that
-    occur. Values are compared as strings, and None stands for null. Without `shares`, a value's share is proportional to
-    its tokens to the power `exponent`: 1 keeps the corpus as it is, and 0 makes all values equal.
+    occur. Values are compared as strings, and None stands for null. Without `shares`, a value's share is proportional
+    to its tokens to the power `exponent`: 1 keeps the corpus as it is, and 0 makes all values equal.
     """
 
     value: Column | str

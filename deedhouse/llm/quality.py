@@ -45,7 +45,8 @@ def passage_features(texts: pa.Array, passage_bytes: int) -> tuple[np.ndarray, n
     sizes, total = np.diff(cuts), len(text)
     kinds = np.bincount(np.repeat(np.arange(total) * _N_KINDS, sizes) + _KIND_OF_BYTE[data], minlength=total * _N_KINDS)
 
-    words, passage, hashes = split_words(pa.LargeStringArray.from_buffers(total, pa.py_buffer(cuts), pa.py_buffer(data)))
+    passages = pa.LargeStringArray.from_buffers(total, pa.py_buffer(cuts), pa.py_buffer(data))
+    words, passage, hashes = split_words(passages)
     n_words = np.maximum(np.bincount(passage, minlength=total), 1)
     single = hashes[words]
     pairs = extend_hash(np.roll(single, 1), single)
@@ -85,7 +86,7 @@ class QualityModel:
 
 
 class Reading:
-    """One pass of the network over some documents: the `attention` of each passage and each document's `probability`."""
+    """One pass of the network over some documents: each passage's `attention` and each document's `probability`."""
 
     def __init__(self, parameters: Parameters, features: np.ndarray, n_passages: np.ndarray):
         self._parameters, self._features = parameters, features

@@ -20,6 +20,8 @@ from deedhouse.llm.cover_tree import DualTreeSearch, score_bounds, separated_net
 from deedhouse.sources.folders import materialize
 
 _ROUTED_ROWS = 256
+# Beyond this a component counts as infinite, as its square soon would be.
+_LARGEST = 1e150
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, layout: Layo
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast("array<double>"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < _LARGEST))
     return rows.where(F.col("id").isNotNull() & finite).withColumnRenamed("embedding", "vector")
 
 

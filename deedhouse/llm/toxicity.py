@@ -82,8 +82,8 @@ def train_toxicity(
     """Fit a model to the `labelled_texts` in `examples`, where label 1 means toxic.
 
     The ratios are counted over all examples, and the weights are fitted to a sample within `bound` under a squared
-    `penalty`. Copies count once, or one large group of them would stand for its whole class. Without examples every text
-    scores 0.5.
+    `penalty`. Copies count once, or one large group of them would stand for its whole class. Without examples every
+    text scores 0.5.
     """
     buckets, ratios = log_count_ratios(examples.select("text", "label").distinct(), grams)
 

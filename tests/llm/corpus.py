@@ -94,7 +94,8 @@ class PlainModel:
 
     def __init__(self, training: list, order: int, prior: float, growth: float):
         self.order, self.prior, self.growth = order, prior, growth
-        self.counts = Counter(gram[skip:] for text in training for gram in self.grams(text) for skip in range(len(gram)))
+        longest = [gram for text in training for gram in self.grams(text)]
+        self.counts = Counter(gram[skip:] for gram in longest for skip in range(len(gram)))
         self.words = [gram[0] for gram in self.counts if len(gram) == 1]
         self.n_tokens = sum(self.counts[(word,)] for word in self.words)
 

@@ -130,5 +130,5 @@ def test_only_clear_labels_make_examples(spark):
 @pytest.mark.parametrize(("bound", "size"), [(SampleBound(), 50), (SampleBound(rows=7), 7), (SampleBound(9, 23), 5)])
 def test_the_sample_keeps_its_bounds(spark, bound, size):
     given = examples(spark, [f"{n % 50:02d}" for n in range(200)], [0] * 200)
-    rows, labels = sample_features(given, bound, lambda texts: [np.array([int(t)]) for t in texts.to_pylist()], np.int32)
+    rows, labels = sample_features(given, bound, lambda texts: np.array(texts.to_pylist(), int)[:, None], np.int32)
     assert len({row[0] for row in rows}) == len(labels) == size

@@ -49,11 +49,11 @@ def test_sparse_links_among_sets_that_all_overlap(spark, percent):
 
 
 def test_the_join_lists_every_link_between_different_sets(spark):
-    texts = [prose(seed % 150, 4 + seed % 150 % 12, vocabulary=16) for seed in range(170)] + ["", ""]
+    texts = [prose(seed % 150, 4 + seed % 150 % 12, vocabulary=14) for seed in range(170)] + ["", ""]
     sets = [frozenset(split(text)) for text in texts]
     firsts = [sets.index(one) if one else n for n, one in enumerate(sets)]
-    pairs = [(a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(sorted(set(firsts)), 2)]
-    expected = [(a, b, len(both) / len(either)) for a, b, both, either in pairs if 10 * len(both) >= 7 * len(either) > 0]
+    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(set(firsts)), 2)]
+    expected = [(a, b, both / either) for a, b, both, either in pairs if 10 * both >= 7 * either > 0]
     links, members = similar_pairs(documents(spark, texts), Similarity(1, 0.7), slab_weight=700)
     assert len(expected) > 50 and rows_of(links) == in_order(expected)
     assert rows_of(members) == in_order(enumerate(firsts))

@@ -15,7 +15,15 @@ from deedhouse.llm import plain_sql, queries
 from deedhouse.llm.language_model import Smoothing
 from deedhouse.sources.folders import materialize
 from tests.comparing import assert_equals_sql
-from tests.llm.corpus import ODD_TEXTS, PlainModel, in_order, plain_groups, plain_repeats, rows_of, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    PlainModel,
+    in_order,
+    plain_groups,
+    plain_repeats,
+    rows_of,
+    with_clashing_columns,
+)
 from tests.plans import plan_of
 
 TABLES = ["documents", "labels", "benchmark", "embeddings", "conversations"]
