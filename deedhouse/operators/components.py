@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from deedhouse.operators.grouping import join_groups
 from deedhouse.sources.folders import materialize
 
+# Once a table has shrunk to this many rows, one task handles it faster than a shuffle could be set up.
+ONE_TASK_ROWS = 20_000
+
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """The components of the undirected links in a table of two columns. Repeats, loops and nulls are ignored.
@@ -20,16 +23,21 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     One row per linked `node`, with its `n_links`, its `component`, named after the smallest node, and the `size`.
     """
     passes = []
-    links = materialize(_distinct_links(pairs))
+    links = _stored(_distinct_links(pairs))
     while not passes or not links.isEmpty():
-        passes.append(materialize(_choose_leaders(links, seed=len(passes))))
-        links = materialize(_contract(links, passes[-1]))
+        passes.append(_stored(_choose_leaders(links, seed=len(passes))))
+        links = _stored(_contract(links, passes[-1]))
 
     nodes, *later_passes = passes
     if later_passes:
-        nodes = _follow_leaders(materialize(reduce(_follow_leaders, reversed(later_passes))), nodes)
+        nodes = _follow_leaders(_stored(reduce(_follow_leaders, reversed(later_passes))), nodes)
     components = nodes.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return nodes.join(materialize(components), "leader").select("node", "n_links", "component", "size")
+    return nodes.join(_stored(components), "leader").select("node", "n_links", "component", "size")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    return stored.coalesce(1) if stored.count() <= ONE_TASK_ROWS else stored
 
 
 def _distinct_links(pairs: DataFrame) -> DataFrame:

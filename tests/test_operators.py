@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from deedhouse.operators import components
 from deedhouse.operators.components import connected_components
 from deedhouse.operators.edit_distance import near_pairs
 from deedhouse.operators.medians import summarize
@@ -60,7 +61,9 @@ def test_new_keys_are_unique_and_independent_of_partitioning(spark):
     assert min(keys[0].values()) > 2**53
 
 
-def test_components_of_a_chain_a_star_and_random_links(spark):
+@pytest.mark.parametrize("one_task_rows", [0, 100])
+def test_components_of_a_chain_a_star_and_random_links(spark, monkeypatch, one_task_rows):
+    monkeypatch.setattr(components, "ONE_TASK_ROWS", one_task_rows)
     draw = random.Random(5)
     pairs = [(n, n + 1) for n in range(600)] + [(1000, 1000 + n) for n in range(300)]
     pairs += [(draw.randrange(2000, 2400), draw.randrange(2000, 2400)) for _ in range(250)] + [(1, 0), (9000, 9000)]
