@@ -1,9 +1,9 @@
 """An exact Jaccard join on word shingles: size-banded tiles, bitmap signatures, then sorted-array intersection.
 
 Tiles of all sets of similar size would be quadratic in the corpus, so they are laid out inside *canopies*. With the
-shingles of every set ordered by rarity, two similar sets share one near the front (Xiao et al., 2008). Each such shingle
-names a leading set, and a canopy holds the sets that have a shingle with the same leader. Most documents start with
-shingles that nobody else has, and are in no canopy.
+shingles of every set ordered by rarity, two similar sets share one near the front (Xiao et al., 2008). Each such
+shingle names a leading set, and a canopy holds the sets that have a shingle with the same leader. Most documents start
+with shingles that nobody else has, and are in no canopy.
 
 A canopy is cut into size bands, a band into slabs of bounded weight, and a tile compares two slabs of the same or of
 neighbouring bands. A first pass takes each set to just one of its canopies, and compares the slabs along a tree. That
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructField, StructType
 
 from deedhouse.llm.arrays import extend_hash, is_new, ranges, split_words
 from deedhouse.llm.blocks import BLOCK_BYTES, Block, TextBlocks, fingerprints
-from deedhouse.llm.frames import document_key, with_keys, without_keys
+from deedhouse.llm.frames import broadcast_if_few, document_key, with_keys, without_keys
 from deedhouse.operators.components import connected_components
 from deedhouse.operators.grouping import join_groups
 from deedhouse.sources.folders import materialize
@@ -143,8 +143,9 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     copies = rows.where("n_shingles > 0").groupBy("digest")
     nodes = materialize(copies.agg(F.min("row").alias("node"), F.min("key.doc_id").alias("lowest")))
-    sets = rows.where("n_shared IS NOT NULL").withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-    return rows, nodes, materialize(sets.drop("key", "digest"))
+    described = rows.where("n_shared IS NOT NULL").withColumnRenamed("row", "node")
+    firsts = broadcast_if_few(materialize(described.groupBy("digest").agg(F.min("node").alias("node")).drop("digest")))
+    return rows, nodes, described.join(firsts, "node", "left_semi").drop("key", "digest")
 
 
 class ShingleSets:
@@ -209,7 +210,7 @@ def _link_sets(sets: DataFrame, similarity: Similarity, slab_weight: int) -> Dat
     bands = _count_slabs(unlinked, slab_weight)
     classes = _classes(_compare_tiles(sets, unlinked, bands, _tree_tiles(bands), similarity))
 
-    classed = sets.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    classed = sets.join(broadcast_if_few(classes), "node", "left").withColumn("class", F.coalesce("class", "node"))
     members = materialize(_canopy_members(classed, similarity).distinct())
     if members.isEmpty():
         return classes
@@ -305,7 +306,7 @@ def _compare_tiles(
     ).where("is_left OR NOT diagonal")
     slabs = join_groups(members, pools, _SLAB_GROUP).withColumn("slab", F.pmod(F.xxhash64("node"), F.col("n_slabs")))
     seated = slabs.join(sides, [*_SLAB_GROUP, "slab"]).select("tile", "diagonal", "is_left", "node", "class")
-    loaded = seated.join(sets.select("node", "shingles"), "node").drop("node").groupBy("tile")
+    loaded = sets.select("node", "shingles").join(broadcast_if_few(materialize(seated)), "node").groupBy("tile")
     return materialize(loaded.applyInArrow(lambda tile: _link_tile(tile, similarity, every_link), _LINKS))
 
 
