@@ -1,7 +1,6 @@
 """Array helpers for the code that runs inside tasks: many texts at once as flat buffers with offsets."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +14,26 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into even runs of whole rows, each with at most `max_bytes` of `text` beyond its first row."""
+    """Regroup batches of any size into runs of whole rows with at most `max_bytes` of `text` beyond their first row."""
+    pending, n_bytes = [], 0
     for batch in batches:
+        ends = n_bytes + np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64)
+        first = 0
+        for cut in np.flatnonzero(np.diff(ends // max_bytes, prepend=n_bytes // max_bytes)):
+            if (run := pa.concat_batches([*pending, batch.slice(first, cut - first)])).num_rows:
+                yield run
+            pending, first = [], cut
         if batch.num_rows:
-            ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64)
-            marks = np.linspace(0, ends[-1], -(-ends[-1] // max_bytes) + 1)
-            for first, last in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
-                yield batch.slice(first, last - first)
+            pending, n_bytes = [*pending, batch.slice(first)], ends[-1]
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def after_cleanup[T](result: T) -> T:
+    """Hand the memory that was freed on the way to a result back to the system, as workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return result
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

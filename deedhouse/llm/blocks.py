@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from deedhouse.llm.arrays import distinct_with_places, flat_bytes, is_new, slices
-from deedhouse.sources.folders import materialize
+from deedhouse.llm.arrays import after_cleanup, distinct_with_places, flat_bytes, slices
+from deedhouse.llm.frames import write_step
 
 BLOCK_BYTES = 6 << 20
 # The most senders that one task hears from, and the most key ranges that one task writes to.
@@ -60,7 +60,7 @@ class TextBlocks:
         self.carried_type: DataType = rows.schema.toNullable()["carried"].dataType
         schema = StructType.fromDDL("block bigint, n_bytes bigint, max_words bigint, offsets binary, data binary")
         schema.add("carried", ArrayType(self.carried_type))
-        self.rows = materialize(rows.mapInArrow(lambda batches: _pack_blocks(batches, block_bytes), schema))
+        self.rows = write_step(rows.mapInArrow(lambda batches: _pack_blocks(batches, block_bytes), schema))
         sizes = self.rows.agg(F.count("*"), F.sum("n_bytes"), F.sum("max_words")).first()
         self.n_blocks, self.n_bytes, self.max_words = (size or 0 for size in sizes)
         self._max_fan = max_fan
@@ -71,7 +71,7 @@ class TextBlocks:
         def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
-                    yield from visit(Block(batch, row)).to_batches()
+                    yield from after_cleanup(visit(Block(batch, row))).to_batches()
 
         return self.rows.mapInArrow(visit_all, schema)
 
@@ -80,7 +80,7 @@ class TextBlocks:
     ) -> DataFrame:
         """The rows that `visit` makes of each block and the `notes` that name it in their `block` column."""
         paired = self.rows.groupBy("block").cogroup(notes.groupBy("block"))
-        return paired.applyInArrow(lambda stored, own: visit(Block(stored, 0), own), schema)
+        return paired.applyInArrow(lambda stored, own: after_cleanup(visit(Block(stored, 0), own)), schema)
 
     def with_counts[T: Tally](
         self,
@@ -147,7 +147,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
 def _answer(requests: DataFrame, lanes: int, fan: int, relays: int) -> DataFrame:
     """Reply to each request with the totals of its keys. A lane is one of `lanes` equal ranges of keys."""
     if not relays:
-        return requests.groupBy("lane").applyInArrow(lambda asked: _reply(asked, None), _REPLIES)
+        return requests.groupBy("lane").applyInArrow(lambda asked: after_cleanup(_reply(asked, None)), _REPLIES)
 
     def forward(asked: pa.Table) -> pa.Table:
         keys, counts, _, _ = _merge(asked)

@@ -5,9 +5,25 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedhouse.session import default_settings
+from deedhouse.sources.folders import materialize
+
 # Up to this many short rows are sent to every executor. A larger table is joined through a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+_LEAN_SETTINGS = {
+    # The buffers of large Arrow batches lie outside the JVM's heap, and its allocator does not give them back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+    # Parquet would put at least a hundred rows in a page, however large they are.
+    "parquet.page.size.row.check.min": "1",
+}
+
+
+def write_step(rows: DataFrame) -> DataFrame:
+    """`materialize` for a step that moves much data: it keeps its buffers small."""
+    with default_settings(rows.sparkSession, _LEAN_SETTINGS):
+        return materialize(rows)
+
 
 def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a stored table of short rows, and mark it for broadcasting only if it is within the bound."""

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from deedhouse.llm.arrays import extend_hash, is_new, ranges, split_words
+from deedhouse.llm.arrays import after_cleanup, extend_hash, is_new, ranges, split_words
 from deedhouse.llm.blocks import BLOCK_BYTES, Block, TextBlocks, fingerprints
-from deedhouse.llm.frames import broadcast_if_few, document_key, with_keys, without_keys
+from deedhouse.llm.frames import broadcast_if_few, document_key, with_keys, without_keys, write_step
 from deedhouse.operators.components import connected_components
 from deedhouse.operators.grouping import join_groups
 from deedhouse.sources.folders import materialize
@@ -140,7 +140,7 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
         lambda block, sets, counts: _describe_sets(block, sets, counts.of_keys, similarity),
         StructType([StructField("key", blocks.carried_type), *StructType.fromDDL(_SETS)]),
     )
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = write_step(rows.withColumn("row", F.monotonically_increasing_id()))
     copies = rows.where("n_shingles > 0").groupBy("digest")
     nodes = materialize(copies.agg(F.min("row").alias("node"), F.min("key.doc_id").alias("lowest")))
     described = rows.where("n_shared IS NOT NULL").withColumnRenamed("row", "node")
@@ -307,7 +307,7 @@ def _compare_tiles(
     slabs = join_groups(members, pools, _SLAB_GROUP).withColumn("slab", F.pmod(F.xxhash64("node"), F.col("n_slabs")))
     seated = slabs.join(sides, [*_SLAB_GROUP, "slab"]).select("tile", "diagonal", "is_left", "node", "class")
     loaded = sets.select("node", "shingles").join(broadcast_if_few(materialize(seated)), "node").groupBy("tile")
-    return materialize(loaded.applyInArrow(lambda tile: _link_tile(tile, similarity, every_link), _LINKS))
+    return write_step(loaded.applyInArrow(lambda tile: after_cleanup(_link_tile(tile, similarity, every_link)), _LINKS))
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:

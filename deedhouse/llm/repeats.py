@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from deedhouse.llm.arrays import flat_bytes, is_new, merge_intervals, owners
+from deedhouse.llm.arrays import after_cleanup, flat_bytes, is_new, merge_intervals, owners
 from deedhouse.llm.blocks import BLOCK_BYTES, Block, Counts, TextBlocks, fingerprints
+from deedhouse.llm.frames import write_step
 from deedhouse.llm.prefix_free import HASHED_BYTES, SuffixArray, Triggers
 from deedhouse.operators.grouping import join_groups
-from deedhouse.sources.folders import materialize
 
 # One trigger in 2^12 is taken for repeated though it is not, and has its windows sorted in vain.
 _SPARE_BITS = 12
@@ -117,7 +117,7 @@ def _suspect_segments(blocks: TextBlocks, triggers: Triggers) -> DataFrame:
         settled = _joined_runs(pa.table(runs).filter(copies[kind] > 1))
         return pa.concat_tables([going_on, settled], promote_options="default")
 
-    return materialize(blocks.with_counts(lambda block: Segments(block, triggers, corpus_bytes), suspects, _SEGMENTS))
+    return write_step(blocks.with_counts(lambda block: Segments(block, triggers, corpus_bytes), suspects, _SEGMENTS))
 
 
 def _substrings(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
@@ -138,7 +138,8 @@ def _sort_in_buckets(segments: DataFrame, triggers: Triggers, bucket_windows: in
     (weight,) = segments.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()
     bucket = F.pmod(F.xxhash64("trigger"), F.lit(weight // bucket_windows + 1)).alias("bucket")
     buckets = segments.where("trigger IS NOT NULL").select(bucket, "block", "start", "text").groupBy("bucket")
-    return segments.where("trigger IS NULL").select(*_RUN).union(buckets.applyInArrow(sort, _RUNS))
+    found = buckets.applyInArrow(lambda rows: after_cleanup(sort(rows)), _RUNS)
+    return segments.where("trigger IS NULL").select(*_RUN).union(found)
 
 
 def _with_copies(segments: DataFrame) -> DataFrame:

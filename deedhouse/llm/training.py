@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.llm.arrays import slices
-from deedhouse.llm.frames import broadcast_if_few
-from deedhouse.sources.folders import materialize
+from deedhouse.llm.frames import broadcast_if_few, write_step
 
 # Texts are turned into features in pieces that fit the processor's cache.
 SLICE_BYTES = 256 << 10
@@ -57,7 +56,7 @@ def sample_features(
     drawn = examples.withColumn("lot", F.xxhash64("text", "label"))
     (last_lot,) = drawn.select("lot").distinct().orderBy("lot").limit(bound.rows).agg(F.max("lot")).first()
     chosen = drawn.where(F.col("lot") <= last_lot).dropDuplicates(["lot"])
-    encoded = materialize(chosen.mapInArrow(encode_all, "lot bigint, label int, features binary"))
+    encoded = write_step(chosen.mapInArrow(encode_all, "lot bigint, label int, features binary"))
 
     encoded = encoded.withColumn("size", F.octet_length("features")).where(F.col("size") <= bound.feature_bytes)
     lots, sizes = (column.to_numpy() for column in encoded.select("lot", "size").toArrow().sort_by("lot").columns)

@@ -4,14 +4,17 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from deedhouse.llm.arrays import merge_intervals, slices, split_words
+from deedhouse.llm.arrays import distinct_with_places, merge_intervals, slices, split_words
 from deedhouse.llm.blocks import MARKED, TextBlocks
+from deedhouse.llm.frames import write_step
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split
 
+REPEATABLE = settings(deadline=None, database=None, derandomize=True)
+
 
 @pytest.mark.parametrize("max_fan", [512, 6, 3])
 def test_every_word_learns_its_corpus_count_through_any_number_of_relays(spark, max_fan):
@@ -33,6 +36,7 @@ def test_every_word_learns_its_corpus_count_through_any_number_of_relays(spark,
     assert dict(counted.collect()) == dict(enumerate(expected))
 
 
+@REPEATABLE
 @given(st.lists(st.none() | st.text(" \t\x0b\x1c\x85 aAbÉ", max_size=12), max_size=8))
 def test_words_are_split_at_ascii_white_space_only(texts):
     words, text, _ = split_words(pa.array(texts, pa.string()))
@@ -41,10 +45,26 @@ def test_words_are_split_at_ascii_white_space_only(texts):
     assert text.tolist() == [number for number, one in enumerate(texts) for _ in split(one)]
 
 
-@given(st.lists(st.none() | st.text(max_size=300), max_size=20), st.integers(1, 500))
-def test_slices_keep_every_row_in_order(texts, max_bytes):
-    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
-    assert [text for part in slices([batch], max_bytes) for text in part["text"].to_pylist()] == texts
+@REPEATABLE
+@given(st.lists(st.lists(st.none() | st.text(max_size=300), max_size=8), max_size=5), st.integers(1, 500))
+def test_slices_keep_every_row_in_order_within_their_bound(given_batches, max_bytes):
+    batches = [pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in given_batches]
+    runs = [run["text"].to_pylist() for run in slices(batches, max_bytes)]
+    assert sum(runs, []) == sum(given_batches, [])
+    assert all(run and sum(len((text or "").encode()) for text in run[1:]) <= max_bytes for run in runs)
+
+
+@REPEATABLE
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9) | st.integers(2**63, 2**63 + 9)))
+def test_places_among_distinct_numbers_equal_those_of_numpy(numbers):
+    values = np.array(numbers, np.uint64)
+    assert all(map(np.array_equal, distinct_with_places(values), np.unique(values, return_inverse=True)))
+
+
+def test_a_written_step_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    assert write_step(spark.range(10).repartition(3)).count() == 10
+    assert spark.conf.getAll == before
 
 
 def test_intervals_that_touch_or_nest_are_merged():

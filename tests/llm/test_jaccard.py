@@ -3,7 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedhouse.llm import jaccard
@@ -86,6 +86,7 @@ def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sets(st.integers(0, 300), min_size=1), min_size=2, max_size=5))
 def test_signatures_never_underestimate_the_overlap(sets):
     signatures = jaccard.bitmap_signatures([np.array(sorted(one), np.uint64) for one in sets])
