@@ -102,7 +102,7 @@ class TextBlocks:
             counts = counts._replace(of_keys=counts.of_keys[distinct_with_places(found.keys)[1]])
             return visit(block, found, counts)
 
-        replies = _answer(self.map(ask, _REQUESTS), fan, fan, hops - 1)
+        replies = write_step(_answer(self.map(ask, _REQUESTS), fan, fan, hops - 1))
         return self.join(replies.withColumnRenamed("sender", "block"), receive, schema)
 
 

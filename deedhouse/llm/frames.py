@@ -12,6 +12,8 @@ from deedhouse.sources.folders import materialize
 BROADCAST_ROWS = 1_000_000
 
 _LEAN_SETTINGS = {
+    # Nothing reads a step's shuffle files once its result is written, but they would stay until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # The buffers of large Arrow batches lie outside the JVM's heap, and its allocator does not give them back.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
     # Parquet would put at least a hundred rows in a page, however large they are.
@@ -20,7 +22,7 @@ _LEAN_SETTINGS = {
 
 
 def write_step(rows: DataFrame) -> DataFrame:
-    """`materialize` for a step that moves much data: it keeps its buffers small."""
+    """`materialize` for a step that moves much data: it keeps its buffers small and frees its shuffle files."""
     with default_settings(rows.sparkSession, _LEAN_SETTINGS):
         return materialize(rows)
 

@@ -139,7 +139,7 @@ def _sort_in_buckets(segments: DataFrame, triggers: Triggers, bucket_windows: in
     bucket = F.pmod(F.xxhash64("trigger"), F.lit(weight // bucket_windows + 1)).alias("bucket")
     buckets = segments.where("trigger IS NOT NULL").select(bucket, "block", "start", "text").groupBy("bucket")
     found = buckets.applyInArrow(lambda rows: after_cleanup(sort(rows)), _RUNS)
-    return segments.where("trigger IS NULL").select(*_RUN).union(found)
+    return segments.where("trigger IS NULL").select(*_RUN).union(write_step(found))
 
 
 def _with_copies(segments: DataFrame) -> DataFrame:
