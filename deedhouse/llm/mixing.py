@@ -112,9 +112,8 @@ def fit_rates(
 
     cells = cells.withColumn("rate", F.lit(float(keep_share)))
     for name, marginal in zip(names, marginals):
-        cells = margins.with_total(cells, name, F.col("tokens")).withColumn(
-            f"target_{name}", _target(cells, name, marginal, budget)
-        )
+        available = margins.with_total(cells, name, F.col("tokens"))
+        cells = available.withColumn(f"target_{name}", _target(cells, name, marginal, budget))
     moved = F.sum(F.col("tokens") * F.abs(_capped("rate") - _capped("rate_before"))).alias("moved")
     for _ in range(max_sweeps):
         cells = cells.withColumn("rate_before", F.col("rate"))

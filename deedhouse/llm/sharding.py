@@ -92,6 +92,7 @@ def draw_hypergeometric(random: np.random.Generator, urn: np.ndarray, n: int) ->
 def _destinations(n_rows: int, n_shards: int, piece_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shard, first slot and number of slots of each piece."""
     shard_rows = n_rows // n_shards + (np.arange(n_shards) < n_rows % n_shards)
-    shard, piece = np.divmod(np.arange(n_shards * (n_pieces := shard_rows[0] // piece_rows + 1)), n_pieces)
+    n_pieces = shard_rows[0] // piece_rows + 1
+    shard, piece = np.divmod(np.arange(n_shards * n_pieces), n_pieces)
     first_slot, end = piece * shard_rows[shard] // n_pieces, (piece + 1) * shard_rows[shard] // n_pieces
     return shard.astype(np.int32), first_slot, end - first_slot
