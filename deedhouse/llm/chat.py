@@ -67,7 +67,7 @@ def format_conversations(
     turns = turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
     rolled = materialize(_roll_hashes(turns.select(*_PART, "turn", "digest").distinct()))
     parts = join_groups(rolled.select(*_PART).distinct(), _maximal(rolled), ["conv_id"])
-    return _render(turns.distinct().join(parts, _PART), template)
+    return _render(turns.join(parts, _PART).dropDuplicates([*_PART, "turn", "digest"]), template)
 
 
 def _roll_hashes(turns: DataFrame) -> DataFrame:
