@@ -18,7 +18,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
+            # One JVM compiles and remembers many thousands of plans in a run of all tests.
+            "spark.driver.memory": "12g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+            "spark.sql.ui.retainedExecutions": "50",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
