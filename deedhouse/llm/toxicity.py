@@ -23,27 +23,33 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _SIGNIFICANT = 15.1
 # Texts much shorter than this many characters keep their features at full size.
 _SHORT_TEXT = 1000
+_SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
 class CharacterGrams:
-    """The n-grams of a text in lower case between two spaces, hashed into `2 ** bits` buckets."""
+    """The n-grams of each word of a text, in lower case between two spaces, hashed into `2 ** bits` buckets.
 
-    shortest: int = 3
-    longest: int = 5
+    Line breaks and other control characters count as spaces. N-grams across words would mostly be rare ones that crowd
+    the buckets; without them the n-grams can be long enough to tell an insult from a harmless word that resembles it.
+    """
+
+    shortest: int = 4
+    longest: int = 8
     bits: int = 20
 
     def present(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of text number and bucket, in order. `wanted` is a mask of the buckets to look for."""
         padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
         characters = np.frombuffer(flat_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-        text = owners(pc.utf8_length(padded).to_numpy())
-        hashes, pairs = np.zeros(len(characters) + 1, np.uint32), []
+        characters, text = np.maximum(characters, _SPACE), owners(pc.utf8_length(padded).to_numpy())
+        hashes, in_one_word, pairs = np.zeros(len(characters) + 1, np.uint32), np.ones(len(characters) + 1, bool), []
         for length in range(1, self.longest + 1):
             hashes = ((hashes[:-1] ^ (hashes[:-1] >> 15)) + characters[length - 1 :]) * _MULTIPLIER
+            in_one_word = in_one_word[:-1] & (length <= 2 or characters[length - 2 : -1] != _SPACE)
             if length >= self.shortest:
                 bucket, first = hashes >> (32 - self.bits), text[: len(hashes)]
-                counts = first == text[length - 1 :]
+                counts = in_one_word & (first == text[length - 1 :])
                 if wanted is not None:
                     counts &= wanted[bucket]
                 pairs.append(first[counts] << self.bits | bucket[counts])

@@ -65,12 +65,16 @@ def test_ratios_are_counted_over_all_examples(spark):
     assert dict(zip(buckets, np.exp(ratios))) == pytest.approx({x: (29 / 0.3 + 2) / 2, y: 2 / (69 / 0.7 + 2)})
 
 
-def test_grams_are_characters_and_stay_inside_their_text():
-    texts = ["é😀é😀é😀", "", "abcd"]
-    counted = np.bincount(CharacterGrams().present(pa.array(texts))[0])
-    padded = [f" {text} " for text in texts]
-    expected = [{text[at : at + n] for n in (3, 4, 5) for at in range(len(text) - n + 1)} for text in padded]
-    assert list(counted) == list(map(len, expected))
+@pytest.mark.parametrize("grams", [CharacterGrams(), CharacterGrams(3, 5)])
+def test_grams_are_characters_and_stay_inside_their_word(grams):
+    def n_distinct(text):
+        words, lengths = [f" {word} " for word in text.lower().split()], range(grams.shortest, grams.longest + 1)
+        return len({word[at : at + n] for word in words for n in lengths for at in range(len(word) - n + 1)})
+
+    texts = ["é😀é😀é😀", "", "abcd", "a", "One\ttwo  one\nextraordinary b ", " \n "]
+    counted = np.bincount(grams.present(pa.array(texts))[0], minlength=len(texts))
+    assert list(counted) == list(map(n_distinct, texts))
+    assert [len(grams.present(pa.array([text]))[0]) for text in texts] == list(counted)
 
 
 def test_quality_of_unseen_texts_with_one_bad_passage(spark, quality):
