@@ -1 +1,5 @@
-"""Turning captured pages of the county's site into rows. No extractor shuffles or leaves the JVM."""
+"""Turning captured pages of the county's site into rows. No extractor shuffles or leaves the JVM.
+
+An expression that reads a page takes about a thousand calls to the JVM to build. Columns belong to no session and never
+change, so each is built once and then shared by all jobs and micro-batches.
+"""

@@ -1,6 +1,8 @@
 """What all kinds of captured pages have in common."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.functions.html import for_finding, visible_text, without_hidden_markup
@@ -14,7 +16,7 @@ def successful_captures(pages: DataFrame, page_kind: str) -> DataFrame:
 
 def captures_of_kind(pages: DataFrame, page_kind: str) -> DataFrame:
     """The successful captures of one kind, with `html` made ready for the element finders."""
-    return successful_captures(pages, page_kind).withColumn("html", for_finding(F.col("html")))
+    return successful_captures(pages, page_kind).withColumn("html", _findable_html())
 
 
 def pages_of(pages: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -34,3 +36,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     whole_page = visible_text(without_hidden_markup(F.col("html")))
     texts = pages.select("page_id", "page_kind", whole_page.alias("visible_text"))
     return texts.withColumn("n_lines", F.regexp_count("visible_text", F.lit(r"[^\n]++")))
+
+
+@cache
+def _findable_html() -> Column:
+    return for_finding(F.col("html"))

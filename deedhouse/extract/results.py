@@ -1,6 +1,8 @@
 """Search result pages: a grid with one listed sale per row."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.extract.pages import captures_of_kind
@@ -16,11 +18,8 @@ LINK_CELL = "Map Link"
 
 def grid_rows(pages: DataFrame) -> DataFrame:
     """Every row of every result grid, headings included, with its `row_pos` from 0 and the texts of its `cells`."""
-    grid = element_at_path(F.col("html"), GRID_ROOT_ID, GRID_PATH)
-    rows = captures_of_kind(pages, "results").select(
-        "page_id", "captured_at", F.posexplode(elements_named(grid, "tr")).alias("row_pos", "row")
-    )
-    return rows.withColumn("cells", computed_once(row_cells(F.col("row")))).drop("row")
+    rows = captures_of_kind(pages, "results").select("page_id", "captured_at", _numbered_rows())
+    return rows.withColumn("cells", _cells()).drop("row")
 
 
 def result_records(pages: DataFrame) -> DataFrame:
@@ -33,3 +32,14 @@ def result_records(pages: DataFrame) -> DataFrame:
 def rejected_results(records: DataFrame) -> DataFrame:
     """Rejects for malformed grid rows, each with its position and cells."""
     return rejected(records, "results_page", "page_id", F.col("raw"))
+
+
+@cache
+def _numbered_rows() -> Column:
+    grid = element_at_path(F.col("html"), GRID_ROOT_ID, GRID_PATH)
+    return F.posexplode(elements_named(grid, "tr")).alias("row_pos", "row")
+
+
+@cache
+def _cells() -> Column:
+    return computed_once(row_cells(F.col("row")))

@@ -1,5 +1,7 @@
 """Site pages: a block of labelled lines about the parcel, and a table of its past owners."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,18 +66,24 @@ def one_line(value: Column) -> Column:
     return F.trim(F.regexp_replace(value, r"[ :\n]++", " "))
 
 
+@cache
 def _field_value(label: str) -> Column:
     field = F.get(F.filter("fields", lambda text: text.startswith(label)), 0)
     return one_line(F.substr(field, F.lit(len(label) + 1)))
 
 
-def _with_fields(pages: DataFrame) -> DataFrame:
+@cache
+def _fields() -> Column:
     text = visible_text(element_with_id(F.col("html"), BLOCK_ID))
-    fields = computed_once(F.regexp_extract_all(text, F.lit(_FIELD), 0))
-    blocks = captures_of_kind(pages, "site").withColumn("fields", fields).where(F.col("fields").isNotNull())
+    return computed_once(F.regexp_extract_all(text, F.lit(_FIELD), 0))
+
+
+def _with_fields(pages: DataFrame) -> DataFrame:
+    blocks = captures_of_kind(pages, "site").withColumn("fields", _fields()).where(F.col("fields").isNotNull())
     return blocks.withColumns({column: _field_value(label) for column, label in SITE_LABELS.items()})
 
 
+@cache
 def _history() -> Column:
     """The cells of each row of the history table that describes a sale."""
     rows = F.transform(elements_named(element_with_id(F.col("html"), HISTORY_ID, tag="table"), "tr"), row_cells)

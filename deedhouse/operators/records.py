@@ -1,5 +1,7 @@
 """Checking raw sale records, whether they come from a CSV file or from a result grid, and describing rejects."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,9 @@ def check_sale_fields(records: DataFrame, raw: Column) -> DataFrame:
     Adds the sale columns, the date as it was written (`date_text`), and the first of `RECORD_PROBLEMS` that keeps
     the record out of staging (`problem`, null for a good record). Only a bad record keeps its `raw` form.
     """
-    bound = records.withColumns({name: empty_to_null(F.get("fields", at)) for at, name in enumerate(SALE_COLUMNS)})
+    bound = records.withColumns({name: _field(at) for at, name in enumerate(SALE_COLUMNS)})
     typed = bound.withColumns({"date_text": F.col("sales_date"), "sales_date": to_sale_date(F.col("sales_date"))})
-    problem = (
-        F.when(F.size("fields") != len(SALE_COLUMNS), "bad_width")
-        .when(F.col("parcel_id").isNull() | F.col("tax_map_id").isNull(), "missing_id")
-        .when(F.col("date_text").isNotNull() & F.col("sales_date").isNull(), "bad_date")
-    )
-    checked = typed.withColumn("problem", computed_once(problem))
+    checked = typed.withColumn("problem", _record_problem())
     return checked.withColumn("raw", F.when(F.col("problem").isNotNull(), raw)).drop("fields")
 
 
@@ -49,3 +46,17 @@ def computed_once(value: Column) -> Column:
     page once per mention. It pushes no filter through the output of a generator.
     """
     return F.explode(F.array(value))
+
+
+@cache
+def _field(at: int) -> Column:
+    return empty_to_null(F.get("fields", at))
+
+
+@cache
+def _record_problem() -> Column:
+    return computed_once(
+        F.when(F.size("fields") != len(SALE_COLUMNS), "bad_width")
+        .when(F.col("parcel_id").isNull() | F.col("tax_map_id").isNull(), "missing_id")
+        .when(F.col("date_text").isNotNull() & F.col("sales_date").isNull(), "bad_date")
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ def as_new_parcels(parcels: DataFrame, above: int, loaded_at: datetime) -> DataF
     return keyed.withColumns({**blanks, "last_modified_date": F.lit(loaded_at)})
 
 
+@cache
 def amount_problem() -> Column:
     """Why a staged amount is no price: `no_amount`, `cut_amount` or `bad_amount`. Null if it is one."""
     amount = F.col("sales_amount")
