@@ -85,8 +85,10 @@ def _load_matches(
 ) -> DataFrame:
     """Stage and load the matching rows of the pages. A page's malformed rows are rejected once, when it is parsed."""
     given = pages.where(F.col("page_kind") == "results").select("page_id")
-    unapplied = materialize(given.join(transaction.read(APPLIED_PAGES), "page_id", "left_anti"))
-    new_pages = successful_captures(pages, "results").join(unapplied, "page_id", "left_semi")
+    new_pages = successful_captures(pages, "results")
+    if transaction.has_table(APPLIED_PAGES):
+        unapplied = materialize(given.join(transaction.read(APPLIED_PAGES), "page_id", "left_anti"))
+        new_pages = new_pages.join(unapplied, "page_id", "left_semi")
     records = materialize(result_records(new_pages))
     earlier = transaction.read(LISTED_SALES, parts=search.period.years()).join(given, "page_id", "left_semi")
     found = earlier.union(accepted(records).select(*LISTED_SALES.columns)).where(search.matches())

@@ -68,7 +68,8 @@ class Snapshot:
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            return _conform(self.spark.range(0).select().where("false"), table.stored_types)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) `{name}`" for name, kind in table.stored_types.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
         paths = [folder if urlparse(folder).scheme else f"{self._folder.uri}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(table.stored_types)).parquet(*paths)
 
