@@ -1,8 +1,10 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-A text's feature for an n-gram is that n-gram's ratio if it occurs, and else 0 (Wang and Manning, 2012). The penalty on
-the weights thus holds back the n-grams that both classes use alike far more than the telling ones. Features shrink with
-the square root of the text's length, as long texts hold more n-grams by chance.
+A passage's feature for an n-gram is that n-gram's ratio if it occurs, and else 0 (Wang and Manning, 2012). The penalty
+on the weights thus holds back the n-grams that both classes use alike far more than the telling ones.
+
+Passages of bounded length cover each text, and in training as in scoring a text is as toxic as its worst passage. So
+clean text around an insult does not dilute it, and the n-grams that a long text holds by chance do not add up.
 """
 
 from collections.abc import Iterator
@@ -14,15 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.llm.arrays import flat_bytes, is_new, owners, slices
+from deedhouse.llm.arrays import flat_bytes, is_new, owners, ranges, slices
 from deedhouse.llm.training import SLICE_BYTES, Parameters, SampleBound, descend, sample_features, score_column, sigmoid
 
 # An odd multiplier with well-mixed bits: 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # The value of a chi-squared statistic with one degree of freedom that chance exceeds once in 10,000 times.
 _SIGNIFICANT = 15.1
-# Texts much shorter than this many characters keep their features at full size.
-_SHORT_TEXT = 1000
+# A passage starts every so many characters, and reaches into the next one so that a word on the border is seen whole.
+_PASSAGE_STRIDE = 1000
+_PASSAGE_OVERLAP = 50
 _SPACE = ord(" ")
 
 
@@ -38,12 +41,30 @@ class CharacterGrams:
     longest: int = 8
     bits: int = 20
 
-    def present(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of text number and bucket, in order. `wanted` is a mask of the buckets to look for."""
+    def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of text number and bucket, in order."""
+        text, _, bucket = self._occurrences(texts)
+        return self._distinct(text, bucket)
+
+    def in_passages(self, texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of passage number and bucket, in order, and how many passages each text has: one at least.
+
+        `wanted` is a mask of the buckets to look for. An n-gram belongs to the passages in which it starts.
+        """
+        text, place, bucket = self._occurrences(texts, wanted)
+        n_passages = pc.utf8_length(texts).to_numpy() // _PASSAGE_STRIDE + 1
+        number = np.minimum(place // _PASSAGE_STRIDE, n_passages[text] - 1)
+        passage = (np.cumsum(n_passages) - n_passages)[text] + number
+        shared = (number > 0) & (place - number * _PASSAGE_STRIDE < _PASSAGE_OVERLAP)
+        return *self._distinct(np.append(passage, passage[shared] - 1), np.append(bucket, bucket[shared])), n_passages
+
+    def _occurrences(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The text number, the place in that text and the bucket of each n-gram."""
         padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
         characters = np.frombuffer(flat_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-        characters, text = np.maximum(characters, _SPACE), owners(pc.utf8_length(padded).to_numpy())
-        hashes, in_one_word, pairs = np.zeros(len(characters) + 1, np.uint32), np.ones(len(characters) + 1, bool), []
+        lengths = pc.utf8_length(padded).to_numpy()
+        characters, text, place = np.maximum(characters, _SPACE), owners(lengths), ranges(0, lengths).astype(np.int32)
+        hashes, in_one_word, found = np.zeros(len(characters) + 1, np.uint32), np.ones(len(characters) + 1, bool), []
         for length in range(1, self.longest + 1):
             hashes = ((hashes[:-1] ^ (hashes[:-1] >> 15)) + characters[length - 1 :]) * _MULTIPLIER
             in_one_word = in_one_word[:-1] & (length <= 2 or characters[length - 2 : -1] != _SPACE)
@@ -52,8 +73,12 @@ class CharacterGrams:
                 counts = in_one_word & (first == text[length - 1 :])
                 if wanted is not None:
                     counts &= wanted[bucket]
-                pairs.append(first[counts] << self.bits | bucket[counts])
-        pairs = np.sort(np.concatenate(pairs))
+                at = np.flatnonzero(counts)
+                found.append((text[at], place[at], bucket[at]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _distinct(self, owner: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.sort(owner << self.bits | bucket)
         pairs = pairs[is_new(pairs)]
         return pairs >> self.bits, pairs & ((1 << self.bits) - 1)
 
@@ -69,13 +94,13 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that each whole text is toxic. A null or empty text gets that of the bias alone."""
+        """The probability that each text's worst passage is toxic. A null or empty text gets that of the bias alone."""
         return score_column(text, self.score_texts)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
-        text, feature = _features(self.grams, self.buckets, texts)
-        evidence = np.bincount(text, self.ratios[feature] * self.weights[feature], len(texts))
-        return sigmoid(evidence * _length_scale(pc.utf8_length(texts).to_numpy()) + self.bias)
+        passage, feature, n_passages = _features(self.grams, self.buckets, texts)
+        evidence = np.bincount(passage, self.ratios[feature] * self.weights[feature], n_passages.sum())
+        return sigmoid(_highest(evidence, n_passages) + self.bias)
 
 
 def train_toxicity(
@@ -94,20 +119,27 @@ def train_toxicity(
     buckets, ratios = log_count_ratios(examples.select("text", "label").distinct(), grams)
 
     def encode(texts: pa.Array) -> list[np.ndarray]:
-        text, feature = _features(grams, buckets, texts)
-        rows = np.split(feature, np.searchsorted(text, np.arange(1, len(texts))))
-        return [np.append(length, row) for length, row in zip(pc.utf8_length(texts).to_numpy(), rows)]
+        """For each text: its number of passages, the number of features of each, and then those features."""
+        passage, feature, n_passages = _features(grams, buckets, texts)
+        cuts = np.cumsum(n_passages)[:-1]
+        sizes = np.split(np.bincount(passage, minlength=n_passages.sum()), cuts)
+        rows = np.split(feature, np.searchsorted(passage, cuts))
+        return [np.concatenate([[len(size)], size, row]) for size, row in zip(sizes, rows)]
 
     rows, labels = sample_features(examples, bound, encode, np.int32)
     if not rows:
         return ToxicityModel(grams, buckets, ratios, np.zeros(len(buckets)), 0.0)
-    scale = _length_scale(np.array([row[0] for row in rows]))
-    text, feature = owners([len(row) - 1 for row in rows]), np.concatenate([row[1:] for row in rows])
+    n_passages, sizes, feature = map(np.concatenate, zip(*(np.split(row, [1, 1 + row[0]]) for row in rows)))
+    text, passage = owners(n_passages), owners(sizes)
 
     def gradients(fitted: Parameters, _: int) -> Parameters:
-        evidence = np.bincount(text, (ratios * fitted["weights"])[feature], len(labels))
-        errors = sigmoid(evidence * scale + fitted["bias"]) - labels
-        by_feature = ratios * np.bincount(feature, (errors * scale)[text], len(buckets))
+        evidence = np.bincount(passage, (ratios * fitted["weights"])[feature], len(text))
+        highest = _highest(evidence, n_passages)
+        errors = sigmoid(highest + fitted["bias"]) - labels
+        # Passages that tie for the worst share their text's error, as all do while the weights are still zero.
+        is_worst = evidence == highest[text]
+        by_passage = is_worst * (errors / np.bincount(text, is_worst))[text]
+        by_feature = ratios * np.bincount(feature, by_passage[passage], len(buckets))
         return {"weights": by_feature + penalty * fitted["weights"], "bias": errors.sum()}
 
     start = {"weights": np.zeros(len(buckets)), "bias": np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))}
@@ -141,13 +173,13 @@ def log_count_ratios(examples: DataFrame, grams: CharacterGrams) -> tuple[np.nda
     return buckets[telling], (toxic - clean)[telling]
 
 
-def _length_scale(lengths: np.ndarray) -> np.ndarray:
-    return (1 + lengths / _SHORT_TEXT) ** -0.5
+def _highest(evidence: np.ndarray, n_passages: np.ndarray) -> np.ndarray:
+    return np.maximum.reduceat(evidence, np.cumsum(n_passages) - n_passages)
 
 
-def _features(grams: CharacterGrams, buckets: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text number and place among `buckets`."""
+def _features(grams: CharacterGrams, buckets: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of passage number and place among `buckets`, and the number of passages of each text."""
     wanted = np.zeros(1 << grams.bits, bool)
     wanted[buckets] = True
-    text, bucket = grams.present(texts, wanted)
-    return text, np.searchsorted(buckets, bucket)
+    passage, bucket, n_passages = grams.in_passages(texts, wanted)
+    return passage, np.searchsorted(buckets, bucket), n_passages

@@ -52,6 +52,26 @@ def test_toxicity_of_unseen_texts(spark, toxicity):
     assert at_the_end > without
 
 
+def test_a_megabyte_of_text_is_as_toxic_as_its_worst_passage(spark, toxicity):
+    clean, toxic = prose(1, 150_000, vocabulary=300), with_insert(1000, INSULTS, 60)
+    assert len(clean) > 1_000_000
+    hiding = [f"{clean[:at]} {toxic} {clean[at:]}" for at in (0, 500_000, len(clean))]
+    repeated = " ".join([toxic] * (len(clean) // len(toxic)))
+    assert list(scores(spark, toxicity, [clean, *hiding, repeated]) >= 0.5) == [0, 1, 1, 1, 1]
+
+
+def test_an_insult_on_the_border_of_two_passages_counts_in_full(toxicity):
+    found = toxicity.score_texts(pa.array([" " * before + INSULTS[0] for before in range(2100)]))
+    assert found[0] >= 0.5 and found == pytest.approx(found[0])
+
+
+def test_toxicity_is_learnt_from_one_passage_of_each_long_text(spark):
+    labels = [int(n % 4 == 0) for n in range(200)]
+    model = train_toxicity(examples(spark, mixed_texts(range(200), INSULTS, 1500), labels))
+    texts = [text for n_words in (20, 30_000) for text in mixed_texts(range(1000, 1004), INSULTS, n_words)]
+    assert list(scores(spark, model, texts) >= 0.5) == [1, 0, 0, 0] * 2
+
+
 def test_a_large_group_of_copies_does_not_change_the_model(spark, toxicity):
     numbers = [*range(400), *[0] * 300]
     model = train_toxicity(examples(spark, mixed_texts(numbers, INSULTS, 60), [int(n % 4 == 0) for n in numbers]))
