@@ -89,13 +89,15 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     The `law` says what the shards guarantee: equal numbers of rows. Only shards chosen by key have a `grown_shard`.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    records = read_corpus_table(spark, data_dir, "documents").select(
+    return shuffle_into_shards(read_corpus_table(spark, data_dir, "documents"), N_SHARDS).select(
         "doc_id",
         (F.octet_length(content).cast("bigint") + RECORD_OVERHEAD).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(records, N_SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

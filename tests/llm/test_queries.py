@@ -84,6 +84,12 @@ def test_shard_assignment(spark, small_dir, texts):
     assert sorted((row.slot, row.shard) for row in rows) == [divmod(number, 40) for number in range(len(texts))]
 
 
+def test_sizes_and_checksums_are_taken_from_the_texts_that_reach_the_shards(spark, small_dir):
+    after_exchange, before_exchange = plan_of(queries.shard_assignment(spark, small_dir)).split("Exchange", 1)
+    assert "crc32(" in after_exchange and "octet_length(" in after_exchange
+    assert "text#" in before_exchange and "crc32" not in before_exchange
+
+
 @pytest.mark.parametrize(("name", "label"), [("toxicity_scores", "toxic"), ("quality_scores", "quality")])
 def test_classifiers_are_right_on_held_out_labels_that_they_never_see(spark, medium_dir, tmp_path, name, label):
     def without_held_out_labels(table_name, table):
