@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedhouse.llm.arrays import distinct_with_places, extend_hash, owners, ranges, split_words
-from deedhouse.llm.blocks import BLOCK_BYTES, MARKED, Block, Counts, TextBlocks, fingerprints
+from deedhouse.llm.blocks import BLOCK_BYTES, MARKED, Block, Counts, TextBlocks
 
-# At most one longer n-gram in 2^20 is counted together with another. Words keep 63 bits of their hash.
-_SPARE_BITS = 20
 _END_HASH = np.uint64(0x656E64206F662074)
 _ROOT = 0
 # A block's tokens are walked as stretches of this length side by side, so that each step is one array operation.
@@ -62,7 +60,6 @@ def score_with_corpus_model(
         raise ValueError("the order of the model must be at least 1")
     carried = F.struct("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"))
     blocks = TextBlocks(docs, carried, block_bytes)
-    max_grams = (order - 1) * blocks.max_words
 
     def score(block: Block, grams: NGrams, counts: Counts) -> pa.Table:
         automaton = BackoffAutomaton(grams, counts, smoothing)
@@ -80,7 +77,7 @@ def score_with_corpus_model(
         )
 
     schema = StructType([blocks.carried_type["doc_id"], *StructType.fromDDL(_SCORES)])
-    return blocks.with_counts(lambda block: NGrams(block, order, max_grams), score, schema)
+    return blocks.with_counts(lambda block: NGrams(block, order), score, schema)
 
 
 class NGrams:
@@ -88,10 +85,11 @@ class NGrams:
 
     `labels` holds `state * n_words + word` for the context and the last word of each, in ascending order, and
     `suffixes` the state that remains without the first word. The end token also serves as the context of a first word.
-    The keys of words are marked, so that each block learns the size of the vocabulary and of the training texts.
+    Every key holds 63 bits of its n-gram's hash. Those of words are marked, so that each block learns the size of the
+    vocabulary and of the training texts.
     """
 
-    def __init__(self, block: Block, order: int, max_grams: int):
+    def __init__(self, block: Block, order: int):
         words, text_of_word, word_hashes = split_words(block.texts)
         word_hashes = np.append(word_hashes, _END_HASH)
         self.order, self.n_words = order, len(word_hashes)
@@ -117,7 +115,7 @@ class NGrams:
             self._level_ends.append(len(hashes))
             self.labels, self.suffixes = np.append(self.labels, labels), np.append(self.suffixes, suffixes)
             self.weights = np.append(self.weights, np.bincount(gram[trains[at]], minlength=len(labels)))
-        self.keys = np.append(word_hashes | MARKED, fingerprints(hashes[self.n_words :], max_grams, _SPARE_BITS))
+        self.keys = np.append(word_hashes | MARKED, hashes[self.n_words :] & ~MARKED)
 
     def by_length(self, most: int = 1 << 16) -> Iterator[tuple[int, slice]]:
         """Short runs of n-grams of one length, so that what is computed for them needs little memory."""
