@@ -61,6 +61,13 @@ class Folder:
             failure = FileExistsError if self.has(name) else OSError
             raise failure(f"cannot create {self.uri}/{name}")
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the files that a Spark writer has just filled here, which it can only name after its own format."""
+        for status in self._files.globStatus(self._path(self.uri, f"part-*{old}")):
+            renamed = self._path(self.uri, status.getPath().getName().removesuffix(old) + new)
+            if status.getLen() and not self._files.rename(status.getPath(), renamed):
+                raise OSError(f"cannot create {renamed.toString()}")
+
     def write_new(self, prefix: str, write: Callable[[str], None], pattern: str) -> list[str]:
         """Have `write` fill a subfolder under a new name, and return its entries that match a glob.
 
