@@ -1,8 +1,9 @@
 """DataFrame helpers that the corpus operators share."""
 
+from contextlib import AbstractContextManager
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedhouse.session import default_settings
@@ -21,9 +22,14 @@ _LEAN_SETTINGS = {
 }
 
 
+def lean_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block whose writes move much data: they keep their buffers small and free their shuffle files."""
+    return default_settings(spark, _LEAN_SETTINGS)
+
+
 def write_step(rows: DataFrame) -> DataFrame:
-    """`materialize` for a step that moves much data: it keeps its buffers small and frees its shuffle files."""
-    with default_settings(rows.sparkSession, _LEAN_SETTINGS):
+    """`materialize` under the `lean_settings`."""
+    with lean_settings(rows.sparkSession):
         return materialize(rows)
 
 
