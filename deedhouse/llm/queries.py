@@ -1,10 +1,14 @@
 """Each corpus operator applied to its whole table in a data folder, with the settings used in production."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedhouse.llm.archive import Archive
 from deedhouse.llm.chat import format_conversations
 from deedhouse.llm.decontamination import find_contamination
+from deedhouse.llm.frames import write_step
 from deedhouse.llm.jaccard import near_duplicate_groups
 from deedhouse.llm.language_model import score_with_corpus_model
 from deedhouse.llm.mixing import count_words, mix_to_targets, vocabulary_topic
@@ -15,6 +19,9 @@ from deedhouse.llm.sharding import shuffle_into_shards
 from deedhouse.llm.stages import N_SHARDS, QUALITY_THRESHOLD, corpus_marginals
 from deedhouse.llm.tables import CLASSIFIER_FOLD, LANGUAGE_MODEL_FOLD, in_fold, read_corpus_table, training_examples
 from deedhouse.llm.toxicity import train_toxicity
+from deedhouse.llm.warc import describe_records, page_records, read_warc, write_warc
+from deedhouse.llm.whitening import dimension_sums, fit_whitening, is_usable
+from deedhouse.sources.folders import scratch_path
 
 TOXICITY_THRESHOLD = 0.5
 # What a record takes in a shard besides its text.
@@ -23,6 +30,10 @@ RECORD_OVERHEAD = 16
 QUANTIZATION = 64
 QUERY_STRIDE = 20
 N_NEIGHBOURS = 20
+WHITENING_QUANTIZATION = 256
+N_COMPONENTS = 4
+# A WARC record needs a date, which the pages do not have.
+CRAWL_DATE = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +129,41 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive a WARC record of each page, export the archive as files, and describe the records read back."""
+    archive, files = Archive(spark, scratch_path(spark, "archive")), scratch_path(spark, "warc")
+    archive.add(page_records(read_corpus_table(spark, data_dir, "pages"), CRAWL_DATE), "pages")
+    write_warc(archive.records(), files)
+    return describe_records(read_warc(spark, files)).drop("record_id", "url")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantized vector's first four whitened components, fitted to the `n` distinct vectors.
+
+    `deviation` is the exact squared distance from their mean times n squared, or null if that exceeds 64 bits.
+    """
+    quantized = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * WHITENING_QUANTIZATION))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_usable("embedding"))
+    vectors = vectors.select("vec_id", quantized.alias("embedding"))
+    distinct = write_step(vectors.select("embedding").distinct())
+    fitted = fit_whitening(distinct, N_COMPONENTS)
+
+    n, zero = F.lit(fitted.n_vectors).cast("bigint"), F.lit(0).cast("bigint")
+    sums = F.lit([str(total) for total in dimension_sums(distinct, "decimal(20,0)")]).try_cast("array<bigint>")
+    offsets = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.nvl(x, zero)), total))
+    deviation = F.aggregate(offsets, zero, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    measured = vectors.select("vec_id", deviation.alias("deviation"), fitted.whiten("embedding").alias("vector"))
+    return measured.select("*", F.posexplode("vector").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fitted.explained.tolist()).cast("array<double>"), "at").alias("explained"),
+        F.lit(fitted.identity_error(distinct)).alias("identity_error"),
+    )
+
+
 def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", in_fold(CLASSIFIER_FOLD).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

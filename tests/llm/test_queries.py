@@ -1,8 +1,9 @@
 """The corpus queries and the pipeline on whole data folders."""
 
 import zlib
+from base64 import b32encode
 from collections import Counter
-from hashlib import sha256
+from hashlib import sha1, sha256
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,34 @@ def test_shard_assignment(spark, small_dir, texts):
     assert sorted((row.slot, row.shard) for row in rows) == [divmod(number, 40) for number in range(len(texts))]
 
 
+def test_archived_pages(spark, small_dir):
+    firsts, expected = {}, []
+    for page in stored(small_dir, "pages").sort_by("page_id").to_pylist():
+        payload = page["html"].encode()
+        first = firsts.setdefault(payload, page["page_id"])
+        link = ("response", None) if first == page["page_id"] else ("revisit", first)
+        expected.append((page["page_id"], len(payload), b32encode(sha1(payload).digest()).decode(), *link))
+    assert rows_of(queries.archived_pages(spark, small_dir)) == in_order(expected)
+
+
+def test_whitened_embeddings_are_fitted_to_each_distinct_vector_once(spark, small_dir, tmp_path):
+    given = stored(small_dir, "embeddings").sort_by("vec_id")["embedding"].to_pylist()
+    usable = given + given[:1] * 100
+    listed = pa.array([*usable, None, [None] * 64, [float("inf")] * 64], pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": range(len(listed)), "embedding": listed}), tmp_path / "embeddings.parquet")
+    found = queries.whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id", "component").toArrow()
+    found = {name: found[name].to_numpy().reshape(len(usable), 4) for name in found.column_names}
+
+    x = np.floor(256 * np.array(usable)).astype(np.int64)
+    distinct = np.unique(x, axis=0)
+    variances, directions = (values[..., :-5:-1] for values in np.linalg.eigh(np.cov(distinct.T, bias=True)))
+    whitened = (x - distinct.mean(0)) @ directions / np.sqrt(variances)
+    assert (found["component"] == [1, 2, 3, 4]).all() and (found["n"] == len(distinct)).all()
+    assert (found["deviation"].T == ((len(distinct) * x - distinct.sum(0)) ** 2).sum(1)).all()
+    assert np.allclose(found["whitened"], whitened * np.sign(whitened[0] * found["whitened"][0]), rtol=0, atol=1e-10)
+    assert np.allclose(found["explained"], variances / distinct.var(0).sum()) and found["identity_error"].max() < 1e-12
+
+
 def test_sizes_and_checksums_are_taken_from_the_texts_that_reach_the_shards(spark, small_dir):
     after_exchange, before_exchange = plan_of(queries.shard_assignment(spark, small_dir)).split("Exchange", 1)
     assert "crc32(" in after_exchange and "octet_length(" in after_exchange
