@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedhouse.functions.owners import name_key, owner_kind
 from deedhouse.models.traits import encode_traits, traits
 from deedhouse.operators.facts import deeds, parcel_timeline
-from deedhouse.sources.folders import materialize
+from deedhouse.sources.folders import materialize, scratch_path
 
 _EARLIER_CUT_OFFS = 4
 _RIDGE = 0.01
@@ -44,7 +44,9 @@ def resale_chances(
         only_outcome = F.coalesce(training.agg(F.max("label")).scalar(), F.lit(_WITHOUT_EVIDENCE))
         return current.select(*result, only_outcome.alias("sale_probability"))
     regression = LogisticRegression(featuresCol="trait_vector", weightCol="count", regParam=_RIDGE)
-    scored = regression.fit(encode_traits(training)).transform(encode_traits(current))
+    # A fitted model holds the session in its training summary, and would ship it to every task. A loaded one does not.
+    regression.fit(encode_traits(training)).save(saved := scratch_path(facts.sparkSession, "model"))
+    scored = LogisticRegressionModel.load(saved).transform(encode_traits(current))
     return scored.select(*result, F.round(vector_to_array(F.col("probability"))[1], 6).alias("sale_probability"))
 
 

@@ -7,6 +7,7 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from deedhouse.models import queries
@@ -137,3 +138,10 @@ def test_forecasts_beat_repeating_last_year_and_ignore_the_year_itself(county):
 def test_predictions_for_odd_rows_are_sound(spark, odd_dir, query, is_sound):
     rows = query(spark, odd_dir).collect()
     assert rows and all(is_sound(row[-1]) for row in rows)
+
+
+def test_resale_chances_in_a_session_that_cannot_be_serialized(spark, small_dir):
+    """An observation leaves something in its session that Java cannot serialize."""
+    session = spark.newSession()
+    session.range(3).observe(Observation(), F.count("*")).collect()
+    assert queries.resale_propensity(session, small_dir).where("sale_probability BETWEEN 0 AND 1").count()
