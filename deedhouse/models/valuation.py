@@ -16,8 +16,6 @@ from deedhouse.sources.folders import materialize
 
 _CATEGORIES = ("municipality", "land_use_subtype", "style", "grade", "physical_condition", "bed_rooms", "full_baths")
 _RIDGE = 0.002
-# Up to this many weights are solved for in one pass over the sales. That takes cubic time, so more are found by steps.
-_DIRECT_WEIGHTS = 512
 # A sale this far from the first fit, on a logarithmic scale, gets a quarter of the weight in the second.
 _OUTLIER_SCALE = 0.4
 # How far above the dearest known sale a valuation may lie, on a logarithmic scale.
@@ -45,8 +43,7 @@ def value_homes(facts: DataFrame, parcels: DataFrame, details: DataFrame, cut_of
     assembler = VectorAssembler(inputCols=["varying_traits", "log_area", "years"], outputCol="features")
     inputs = Pipeline(stages=[varying, assembler]).fit(encode_traits(known))
 
-    solver = "normal" if len(inputs.stages[0].selectedFeatures) <= _DIRECT_WEIGHTS else "l-bfgs"
-    model = _fit_robustly(inputs.transform(encode_traits(known)), solver)
+    model = _fit_robustly(inputs.transform(encode_traits(known)))
     valued = model.transform(inputs.transform(encode_traits(recent)))
     plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest + _HEADROOM))
     return valued.select(*result, F.round(F.exp(plausible), 2).alias("predicted_amount"))
@@ -68,9 +65,9 @@ def _with_inputs(sales: DataFrame, cut_off: date, last_year: int) -> DataFrame:
     )
 
 
-def _fit_robustly(training: DataFrame, solver: str) -> LinearRegressionModel:
+def _fit_robustly(training: DataFrame) -> LinearRegressionModel:
     """Fit twice, the second time with little weight on sales far from the first fit: typing errors and packages."""
-    regression = LinearRegression(solver=solver, regParam=_RIDGE, tol=1e-4)
+    regression = LinearRegression(solver="l-bfgs", regParam=_RIDGE, tol=1e-4)
     first_fit = regression.fit(training).transform(training)
     miss = (F.col("label") - F.col("prediction")) / _OUTLIER_SCALE
     weighted = first_fit.select("features", "label", F.pow(1 + miss * miss, -2).alias("weight"))
