@@ -200,3 +200,33 @@ SELECT municipality, count(*) AS n_parcels, count(*) FILTER (homestead_status_cu
 FROM (SELECT b.* FROM ({SITE_BLOCK_EXTRACT}) b JOIN captured_pages USING (page_id) WHERE b.parcel_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY b.parcel_id ORDER BY captured_at DESC, b.page_id DESC) = 1)
 WHERE property_type = 'Residential' GROUP BY 1"""
+
+MARKET_DOWNTURNS = f"""
+WITH months AS MATERIALIZED (FROM ({TRAILING_YEAR_PRICES}) WHERE n_trailing >= 5),
+peaks AS (
+    SELECT municipality, sale_month AS peak_month, trailing_median AS peak_median,
+           lead(sale_month) OVER (PARTITION BY municipality ORDER BY sale_month) AS recovery_month
+    FROM months m
+    WHERE NOT EXISTS (SELECT 1 FROM months e WHERE e.municipality IS NOT DISTINCT FROM m.municipality
+                      AND e.sale_month < m.sale_month AND e.trailing_median > m.trailing_median))
+SELECT p.municipality, peak_month, peak_median, sale_month AS trough_month, trailing_median AS trough_median,
+       (peak_median - trailing_median) / peak_median AS depth, recovery_month,
+       CAST(date_diff('month', peak_month, recovery_month) AS INTEGER) AS months_to_recover
+FROM peaks p JOIN months m ON m.municipality IS NOT DISTINCT FROM p.municipality
+    AND sale_month > peak_month AND sale_month < coalesce(recovery_month, DATE 'infinity')
+QUALIFY row_number() OVER (PARTITION BY p.municipality, peak_month ORDER BY trailing_median, sale_month) = 1"""
+
+_IS_FIRM = "list_has_any(string_split_regex({}, '[ ,.]'), ['LLC', 'INC', 'LP', 'CORP', 'BANK'])"
+INVESTOR_FLOWS = f"""
+WITH periods AS (
+    SELECT municipality, valid_from, valid_to, CAST(unnest(range(1985, 2025)) AS INTEGER) AS sale_year,
+           {_IS_FIRM.format('"owner"')} AS to_firm, {_IS_FIRM.format("previous_owner")} AS from_firm
+    FROM ({OWNERSHIP_PERIODS}) JOIN dim_parcel USING (id) WHERE land_use_type = 'R')
+SELECT municipality, sale_year, count(*) FILTER (starts) AS n_transfers,
+       count(*) FILTER (starts AND to_firm) AS n_firm_buys, count(*) FILTER (starts AND from_firm) AS n_firm_sales,
+       count(*) FILTER (in_force) AS n_homes, count(*) FILTER (in_force AND to_firm) AS n_firm_held,
+       n_firm_held / nullif(n_homes, 0) AS firm_share
+FROM (SELECT *, year(valid_from) = sale_year AS starts,
+             year(valid_from) <= sale_year AND (valid_to IS NULL OR year(valid_to) > sale_year) AS in_force
+      FROM periods)
+GROUP BY 1, 2"""

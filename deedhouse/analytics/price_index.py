@@ -15,6 +15,8 @@ ship_by_value(__name__)
 
 BASE_INDEX = 100.0
 
+_SPAN = ("school_district", "buy_year", "sell_year")
+
 
 def district_index(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     """A yearly index per school district: 100 in its busiest year, and null where no resales link a year to that one.
@@ -22,14 +24,24 @@ def district_index(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     Least squares needs only the number and the summed growth of the resales between each two years. Spark reduces
     the facts to those sums, so the work left per district depends on the number of years alone.
     """
+    return _solve(_spans(facts, parcels.dropna(subset="school_district")))
+
+
+def district_and_county_indexes(facts: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The `district_index`, and under a null district the index of all parcels, those without a district included."""
+    spans, district = _spans(facts, parcels), F.col("school_district")
+    twice = spans.withColumn("school_district", F.explode(F.array_distinct(F.array(district, F.lit(None)))))
+    return _solve(twice.groupBy(*_SPAN).sum("n_pairs", "growth").toDF(*spans.columns))
+
+
+def _spans(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     years = {"buy_year": F.year("buy_date"), "sell_year": F.year("sell_date")}
     resales = purchases(facts).withColumns(years).where(F.col("sell_year") > F.col("buy_year"))
     growth = F.log(F.col("sell_amount").cast("double") / F.col("buy_amount").cast("double"))
-    spans = (
-        resales.join(parcels.dropna(subset="school_district"), "id")
-        .groupBy("school_district", *years)
-        .agg(F.count("*").alias("n_pairs"), F.sum(growth).alias("growth"))
-    )
+    return resales.join(parcels, "id").groupBy(*_SPAN).agg(F.count("*").alias("n_pairs"), F.sum(growth).alias("growth"))
+
+
+def _solve(spans: DataFrame) -> DataFrame:
     return spans.groupBy("school_district").applyInPandas(
         _solve_district, "school_district string, sale_year int, n_pairs bigint, price_index double"
     )

@@ -5,7 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.analytics import comparables, housing, ownership, price_index, prices, resales, sketches, volumes
+from deedhouse.analytics.cycles import downturns
+from deedhouse.analytics.investors import firm_flows
 from deedhouse.analytics.qualification import qualify_sales
+from deedhouse.analytics.revaluation import current_values
 from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS, SALES_UPLOAD
 from deedhouse.sources.tables import read_table, read_tables
 
@@ -29,6 +32,11 @@ def trailing_year_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.trailing_prices(*read_tables(spark, data_dir, FACT_SALES, DIM_PARCEL))
 
 
+def market_downturns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall in a municipality's home prices: when they peaked, how far they fell and when they recovered."""
+    return downturns(trailing_year_prices(spark, data_dir))
+
+
 def price_per_square_foot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price per square foot by school district, building style and year."""
     return prices.square_foot_prices(*read_tables(spark, data_dir, FACT_SALES, DIM_PARCEL, RESIDENTIAL_DETAILS))
@@ -89,6 +97,11 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_index.district_index(*read_tables(spark, data_dir, FACT_SALES, DIM_PARCEL))
 
 
+def parcel_revaluation(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
+    """Every parcel's last price, carried forward to a year with the index of its district or else of the county."""
+    return current_values(*read_tables(spark, data_dir, FACT_SALES, DIM_PARCEL), year)
+
+
 def parcel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per parcel, with its building, its owner and its last price."""
     return ownership.parcel_profiles(*read_tables(spark, data_dir, DIM_PARCEL, RESIDENTIAL_DETAILS, FACT_SALES))
@@ -104,6 +117,11 @@ def year_end_top_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.largest_owners(read_table(spark, data_dir, FACT_SALES), FIRST_YEAR, LAST_YEAR)
 
 
+def investor_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The homes that firms buy, sell and hold in each municipality, year by year."""
+    return firm_flows(*read_tables(spark, data_dir, FACT_SALES, DIM_PARCEL), FIRST_YEAR, LAST_YEAR)
+
+
 def package_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals whose whole price shows on each of several parcels, with the price split between them."""
     return ownership.split_package_deals(read_table(spark, data_dir, FACT_SALES))

@@ -18,6 +18,8 @@ _LEGAL_FORMS = {
 }
 _INSTITUTION_WORDS = "LLP|BANK|AUTHORITY|ASSOCIATION|ASSN|CHURCH|COUNTY|TOWNSHIP|BOROUGH|HOLDINGS|PARTNERS|PROPERTIES"
 _TRUST_WORDS = "TRUST|ESTATE"
+# The words that mark a business, as opposed to a public body or a charity.
+_INVESTOR_WORDS = "LLC|INC|LP|CORP|BANK"
 # Remarks that a clerk adds after the name: a mailing agent, a role in brackets, or unnamed further owners.
 _REMARKS = r"(?s)\sC[/\\]O\s.*+|<[^<>]*+>|\([^()]*+\)|\sET\.? ?(?:AL|UX|VIR)\b"
 
@@ -27,6 +29,11 @@ def owner_of(owner_name: Column) -> Column:
     return F.when(owner_name.rlike(r"\S"), F.upper(F.trim(F.regexp_replace(owner_name, r"\s++", " "))))
 
 
+def name_core(owner_name: Column) -> Column:
+    """The `owner_of` a name without its full stops and commas, or null if nothing else is there."""
+    return owner_of(F.translate(owner_name, ".,", ""))
+
+
 def name_key(owner_name: Column) -> Column:
     """The name without what varies between deeds: case, accents, punctuation, remarks and spelt-out legal forms."""
     name = F.translate(F.upper(owner_name), _ACCENTED, _UNACCENTED)
@@ -46,3 +53,8 @@ def owner_kind(key: Column) -> Column:
         .when(key.contains(" & "), "household")
         .otherwise("person")
     )
+
+
+def is_investor(owner: Column) -> Column:
+    """Whether an `owner_of` name has a business word between spaces, commas and full stops. A null name has none."""
+    return F.coalesce(owner.rlike(rf"(?<![^ ,.])(?:{_INVESTOR_WORDS})(?![^ ,.])"), F.lit(False))
