@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedhouse.operators.facts import deed_precedence
+from deedhouse.operators.grouping import join_groups
+from deedhouse.operators.numbering import with_row_ids
 from deedhouse.schemas import (
     AMOUNT_ERRORS,
     DIM_PARCEL,
@@ -22,6 +25,8 @@ SHORTER_LENGTHS = {DIM_PARCEL: {"parcel_id": PARCEL_ID_LENGTH, "tax_map_id": TAX
 NOT_NULL = {SALES_UPLOAD: ("parcel_id", "tax_map_id"), AMOUNT_ERRORS: ("parcel_id", "tax_map_id"), DIM_PARCEL: ("id",)}
 UNIQUE = {DIM_PARCEL: (["id"], ["parcel_id"]), RESIDENTIAL_DETAILS: (["id"],), FACT_SALES: (["id", "sales_date"],)}
 
+_DAY = ["id", "sales_date"]
+
 
 def orphaned_ids(parcels: DataFrame, facts: DataFrame, details: DataFrame) -> DataFrame:
     """The ids that sales or building details point to and the dimension lacks, with their number of rows."""
@@ -32,6 +37,32 @@ def orphaned_ids(parcels: DataFrame, facts: DataFrame, details: DataFrame) -> Da
     return counted.join(parcels, "id", "left_anti").select("table_name", "id", "n_rows")
 
 
+def faulty_days(facts: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Each `id` and `sales_date` whose facts break a key, and whether that is because it `is_orphan`."""
+    days = facts.groupBy(*_DAY).count().join(parcels.select("id", "parcel_id"), "id", "left")
+    is_orphan, is_repeated = F.col("parcel_id").isNull(), F.col("sales_date").isNotNull() & (F.col("count") > 1)
+    return days.where(is_orphan | is_repeated).select(*_DAY, is_orphan.alias("is_orphan"))
+
+
+def judge_facts(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """Every fact of the `faulty_days` with its `outcome`: `orphan`, `kept` (one a day), `duplicate` or `conflict`.
+
+    Rows get ids, so that one of many identical ones can be the one that stays. An aggregate finds it and a join tells
+    the others, neither of which needs a day's facts in one task.
+    """
+    suspects = with_row_ids(join_groups(facts, days, _DAY))
+    deed = F.struct("sales_amount", "owner_name")
+    best = F.min_by(F.struct("row_id", deed.alias("deed")), F.struct(*deed_precedence(), "row_id")).alias("best")
+    compared = join_groups(suspects, suspects.where("NOT is_orphan").groupBy(*_DAY).agg(best), _DAY, "left")
+    outcome = (
+        F.when(F.col("is_orphan"), "orphan")
+        .when(F.col("row_id") == F.col("best.row_id"), "kept")
+        .when(deed == F.col("best.deed"), "duplicate")
+        .otherwise("conflict")
+    )
+    return compared.select(*facts.columns, outcome.alias("outcome"))
+
+
 def broken_constraints(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per length, not-null and uniqueness rule of the given tables, with the number of rows that break it."""
     reports = [

@@ -45,10 +45,12 @@ def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklists.backlog(*tables)
 
 
-def capture_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that enrichment still needs, untried ones first and failed ones after a growing wait."""
+def capture_queue(
+    spark: SparkSession, data_dir: str, longest_wait_hours: int = worklists.LONGEST_WAIT_HOURS
+) -> DataFrame:
+    """The pages that enrichment still needs: untried ones first, failed ones after a wait that doubles up to a week."""
     tables = read_tables(spark, data_dir, DIM_PARCEL, RESIDENTIAL_DETAILS, SITE_STAGING, CAPTURED_PAGES)
-    return worklists.next_captures(*tables)
+    return worklists.next_captures(*tables, longest_wait_hours)
 
 
 def parcel_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

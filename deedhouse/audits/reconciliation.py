@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.functions.values import CUT_OFF_MARKER, NOMINAL_PRICE, is_cut_off
-from deedhouse.operators.facts import priced, top_amounts
+from deedhouse.operators.facts import deed_precedence, priced, top_amounts
 from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.history import check_history
+from deedhouse.operators.numbering import with_row_ids
 from deedhouse.operators.records import accepted
 from deedhouse.operators.sales import with_parcel_key
 from deedhouse.schemas import FACT_SALES
 
+# What the recovery of a cut-off amount depends on.
+CUT_OFF_SALE = ("parcel_id", "sales_date", "sales_amount")
+
 
 def history_against_facts(history: DataFrame, parcels: DataFrame, facts: DataFrame) -> DataFrame:
     """Every dated sale of the parcels that have a history, with its amount in both sources and whether they agree."""
@@ -51,6 +55,28 @@ def recovered_amounts(amount_errors: DataFrame, history: DataFrame) -> DataFrame
     return cut_off.join(fitting, [*day, "digits"], "left").drop("digits").fillna(0, ["n_candidates"])
 
 
+def judge_cut_off_sales(errors: DataFrame, prices: DataFrame, parcels: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every row of the error table with its `outcome`, and with `id` and `recovered_amount` if `prices` has it.
+
+    A row is `unrecovered` without a price, else of an `unknown_parcel`, else `already_stored` if the facts have its
+    day. Of the rest one per parcel and day is `released`, and the others are its `duplicate`.
+    """
+    day = ["id", "sales_date"]
+    keyed = prices.join(parcels.select("parcel_id", "id"), "parcel_id", "left")
+    stored = facts.join(keyed, day, "left_semi").select(*day, F.lit(True).alias("is_stored")).distinct()
+    obstacle = (
+        F.when(F.col("recovered_amount").isNull(), "unrecovered")
+        .when(F.col("id").isNull(), "unknown_parcel")
+        .when(F.col("is_stored"), "already_stored")
+    )
+    placed = join_groups(errors, keyed.join(stored, day, "left"), CUT_OFF_SALE, "left")
+    rows = with_row_ids(placed.withColumn("obstacle", obstacle))
+    best = F.min_by("row_id", F.struct(*deed_precedence("recovered_amount"), "sales_amount", "row_id")).alias("best")
+    compared = join_groups(rows, rows.where(F.col("obstacle").isNull()).groupBy(*day).agg(best), day, "left")
+    outcome = F.coalesce("obstacle", F.when(F.col("row_id") == F.col("best"), "released").otherwise("duplicate"))
+    return compared.select(*errors.columns, "id", "recovered_amount", outcome.alias("outcome"))
+
+
 def double_recordings(facts: DataFrame, within_days: int = 14) -> DataFrame:
     """Sales that repeat the parcel, price and buyer of one a few days earlier, which the table's key cannot catch."""
     recordings = priced(facts).dropna(subset="owner_name").select(*FACT_SALES.columns).distinct()

@@ -33,12 +33,18 @@ def backlog(parcels: DataFrame, details: DataFrame, site_staging: DataFrame, pag
     return buildings.unionByName(_backlog_of("site", unstaged_sites(parcels, site_staging), pages, n_parcels))
 
 
-def next_captures(parcels: DataFrame, details: DataFrame, site_staging: DataFrame, pages: DataFrame) -> DataFrame:
+def next_captures(
+    parcels: DataFrame,
+    details: DataFrame,
+    site_staging: DataFrame,
+    pages: DataFrame,
+    longest_wait_hours: int = LONGEST_WAIT_HOURS,
+) -> DataFrame:
     """The pages to capture next: those that pending parcels have no usable capture of.
 
     A site page is usable only if it gives a municipality, as no other finishes its parcel. Untried pages come first.
-    The others follow by `retry_after`, which doubles its distance from the last attempt with each failure, so that a
-    page that never loads does not crowd out the rest.
+    The others follow by `retry_after`. The wait starts at an hour and doubles with each failure, so that a page that
+    never loads does not crowd out the rest, but it stops at `longest_wait_hours`, so that no page is given up.
     """
     page = ["page_kind", "parcel_id"]
     pending = {"residential": lacking_building(parcels, details), "site": unstaged_sites(parcels, site_staging)}
@@ -51,7 +57,7 @@ def next_captures(parcels: DataFrame, details: DataFrame, site_staging: DataFram
     attempts = tried.groupBy(*page).agg(F.count("*").alias("n_attempts"), F.max("captured_at").alias("last_attempt_at"))
     missing = wanted.join(usable.distinct(), page, "left_anti").join(attempts, page, "left").fillna(0, ["n_attempts"])
 
-    wait_hours = F.least(F.pow(2, F.col("n_attempts") - 1), F.lit(LONGEST_WAIT_HOURS)).cast("bigint")
+    wait_hours = F.least(F.pow(2, F.col("n_attempts") - 1), F.lit(longest_wait_hours)).cast("bigint")
     retry_after = F.timestamp_micros(F.unix_micros("last_attempt_at") + wait_hours * _MICROS_PER_HOUR)
     due = missing.withColumn("retry_after", retry_after)
     order = [F.asc_nulls_first("retry_after"), F.desc("parcel_id"), "page_kind"]

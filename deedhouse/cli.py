@@ -11,19 +11,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.catalog import find_queries, stored_tables
+from deedhouse.extract.site import owner_histories
 from deedhouse.matching.owners import resolve_owners
-from deedhouse.operators.details import parcel_list
 from deedhouse.operators.search import Backfill, StreetSearch
 from deedhouse.plans.csv_load import load_csv_folder
-from deedhouse.plans.enrichment import DETAIL_KINDS, enrich
+from deedhouse.plans.enrichment import enrich
 from deedhouse.plans.page_loads import backfill_years, load_street
-from deedhouse.plans.refresh import enrich_pending, refresh_warehouse
+from deedhouse.plans.refresh import refresh_from_csv, refresh_street, refresh_warehouse, refresh_years
+from deedhouse.plans.release import release_cut_off_sales
+from deedhouse.plans.repair import repair_warehouse
+from deedhouse.plans.requests import enrich_parcels
 from deedhouse.plans.sales_load import LoadOptions, RejectedRowsError, load_staged_sales
-from deedhouse.plans.setup import compact_tables, import_tables, set_up_warehouse
-from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, SALES_UPLOAD, WAREHOUSE_TABLES
+from deedhouse.plans.screening import screen_inputs
+from deedhouse.plans.setup import compact_tables, import_tables, set_up_warehouse, store_pages
+from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, HISTORY_STAGING, SALES_UPLOAD, WAREHOUSE_TABLES
 from deedhouse.session import build_session
 from deedhouse.sources.csv_files import export_sales
 from deedhouse.sources.database import Database
+from deedhouse.sources.parcel_index import unused_indexes
+from deedhouse.sources.pending import DETAIL_KINDS, pending_counts
 from deedhouse.sources.tables import attach_tables, read_parquet, read_table, stream_parquet
 from deedhouse.sources.warehouse import Warehouse, new_job_name
 from deedhouse.streaming import pages as page_streams
@@ -95,11 +101,18 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
             transaction.attach(CAPTURED_PAGES, args.pages)
 
 
+def _store_pages(spark: SparkSession, args: Namespace) -> None:
+    """Copy new captured pages into the warehouse, where looking up a few parcels skips most of them."""
+    store_pages(_warehouse(spark, args), _pages(spark, args))
+
+
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV files of a folder that have not been loaded yet."""
-    load_csv_folder(spark, args.folder, _warehouse(spark, args).location, LoadOptions(strict=args.strict))
+    warehouse, options = _warehouse(spark, args), LoadOptions(strict=args.strict)
     if args.pages:
-        enrich_pending(_warehouse(spark, args), _pages(spark, args), new_job_name(args.command))
+        refresh_from_csv(warehouse, args.folder, _pages(spark, args), _job(args), options)
+    else:
+        load_csv_folder(spark, args.folder, warehouse.location, options, args.job)
 
 
 def _load_staged(spark: SparkSession, args: Namespace) -> None:
@@ -111,26 +124,50 @@ def _load_street(spark: SparkSession, args: Namespace) -> None:
     """Load the sales of one street search from captured result pages."""
     warehouse, search = _warehouse(spark, args), StreetSearch.parse(args.street, args.start, args.end)
     csv_destination = args.csv or f"{warehouse.location}/last_search"
-    pages, job = _pages(spark, args), _job(args)
-    load_street(warehouse, pages, search, csv_destination, job, LoadOptions(strict=args.strict))
-    if args.enrich:
-        enrich_pending(warehouse, pages, job)
+    load = refresh_street if args.enrich else load_street
+    load(warehouse, _pages(spark, args), search, csv_destination, _job(args), LoadOptions(strict=args.strict))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the sales of a range of years from captured result pages."""
     warehouse, pages, job = _warehouse(spark, args), _pages(spark, args), _job(args)
-    options = LoadOptions(strict=args.strict)
-    backfill_years(warehouse, pages, args.first_year, args.last_year, job, options, args.initials)
-    if args.enrich:
-        enrich_pending(warehouse, pages, job)
+    load = refresh_years if args.enrich else backfill_years
+    load(warehouse, pages, args.first_year, args.last_year, job, LoadOptions(strict=args.strict), args.initials)
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Fill in the details that parcels lack from captured pages."""
-    job, only = _job(args), parcel_list(spark, args.parcels) if args.parcels else None
-    for kind in [args.kind] if args.kind else DETAIL_KINDS:
-        enrich(_warehouse(spark, args), _pages(spark, args), kind, job, only=only)
+    warehouse, pages, job = _warehouse(spark, args), _pages(spark, args), _job(args)
+    kinds = [args.kind] if args.kind else DETAIL_KINDS
+    if args.parcels:
+        enrich_parcels(warehouse, pages, args.parcels, job, kinds=kinds).show(len(args.parcels))
+    else:
+        for kind in kinds:
+            enrich(warehouse, pages, kind, job)
+
+
+def _pending(spark: SparkSession, args: Namespace) -> None:
+    """Tell how many parcels are on each work list."""
+    for kind, n_parcels in pending_counts(_warehouse(spark, args).snapshot()).items():
+        print(kind, n_parcels)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Move the sales and details that break a unique or foreign key to the quarantine tables."""
+    repair_warehouse(spark, _warehouse(spark, args).location)
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Turn the sales with a cut-off amount into facts, where an owner history tells the price."""
+    history = owner_histories(_pages(spark, args)) if args.pages else None
+    release_cut_off_sales(spark, _warehouse(spark, args).location, history).groupBy("outcome").count().show()
+
+
+def _screen(spark: SparkSession, args: Namespace) -> None:
+    """Add to the rejects all that is wrong in the staged sales and histories, and optionally in captured pages."""
+    warehouse, pages = _warehouse(spark, args), _pages(spark, args) if args.pages else None
+    added = screen_inputs(warehouse, warehouse.read(SALES_UPLOAD), pages=pages, history=warehouse.read(HISTORY_STAGING))
+    added.groupBy("source", "reason").count().show()
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -177,7 +214,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table needs any more. They are safe to remove while no job or reader is running."""
-    for folder in _warehouse(spark, args).snapshot().unused_folders():
+    stored = _warehouse(spark, args).snapshot()
+    for folder in stored.unused_folders() + unused_indexes(stored):
         print(folder)
 
 
@@ -200,7 +238,8 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_parquet(spark, args.pages, CAPTURED_PAGES)
+    read = read_table if Warehouse(spark, args.pages).exists() else read_parquet
+    return read(spark, args.pages, CAPTURED_PAGES)
 
 
 def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -224,7 +263,7 @@ def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="deedhouse", description="A property-sales warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     shared = {
-        "pages": {"help": "Parquet files of captured pages"},
+        "pages": {"help": "Parquet files of captured pages, or a warehouse that holds them"},
         "staged": {"help": "Parquet files of staged sales"},
         "--job": {"help": "the run's name; what has finished under it is not done again"},
         "--strict": {"action": "store_true", "help": "fail on the first rejected row and change nothing"},
@@ -249,7 +288,9 @@ def _build_parser() -> ArgumentParser:
     existing.add_argument("--copy", metavar="DATA_DIR", help="copy the eight tables of a data folder")
     existing.add_argument("--attach", metavar="DATA_DIR", help="use the eight tables of a data folder where they lie")
 
-    load_csv = add(_load_csv, "--strict")
+    add(_store_pages, "pages")
+
+    load_csv = add(_load_csv, "--job", "--strict")
     load_csv.add_argument("folder")
     load_csv.add_argument("--enrich", dest="pages", help="afterwards fill in missing details from these captured pages")
     add(_load_staged, "staged", "--job", "--strict")
@@ -267,6 +308,11 @@ def _build_parser() -> ArgumentParser:
 
     add(_enrich, "pages", "--job", "--parcels").add_argument("--kind", choices=DETAIL_KINDS, help="by default both")
     add(_refresh, "staged", "pages", "--job", "--strict")
+    add(_pending)
+
+    add(_repair)
+    add(_release).add_argument("--pages", help="take the prices from these captured pages, not from history staging")
+    add(_screen).add_argument("--pages", help="judge these captured pages too")
 
     stream = add(_stream, "--every", "--files-per-batch")
     stream.add_argument("name", choices=STREAMS)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.functions.html import for_finding, visible_text, without_hidden_markup
-from deedhouse.operators.grouping import join_groups
+from deedhouse.operators.lookup import ParcelList
 from deedhouse.sources.folders import materialize
 
 
@@ -19,16 +19,11 @@ def captures_of_kind(pages: DataFrame, page_kind: str) -> DataFrame:
     return successful_captures(pages, page_kind).withColumn("html", _findable_html())
 
 
-def pages_of(pages: DataFrame, parcels: DataFrame) -> DataFrame:
-    """The pages of a work list of parcels. Apply it before extracting, so that no other page is parsed."""
-    return join_groups(pages.dropna(subset="parcel_id"), parcels.select("parcel_id"), ["parcel_id"], "left_semi")
-
-
-def first_captures(pages: DataFrame, page_kind: str, parcels: DataFrame) -> DataFrame:
+def first_captures(pages: DataFrame, page_kind: str, parcels: ParcelList) -> DataFrame:
     """The first successful capture of a kind for each listed parcel, chosen by id so that no other is parsed."""
     captured = successful_captures(pages, page_kind)
-    firsts = pages_of(captured, parcels).groupBy("parcel_id").agg(F.min("page_id").alias("page_id"))
-    return captured.join(materialize(firsts.select("page_id")), "page_id", "left_semi")
+    firsts = parcels.pick(captured).groupBy("parcel_id").agg(F.min("page_id").alias("page_id"))
+    return parcels.narrow(captured).join(materialize(firsts.select("page_id")), "page_id", "left_semi")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

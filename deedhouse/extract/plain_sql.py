@@ -45,9 +45,9 @@ _GRID_RECORDS = f"""
 SELECT page_id, row_pos, list_filter(cells, lambda cell: cell <> 'Map Link') AS fields FROM ({_GRID_ROWS})
 WHERE row_pos >= 4"""
 
-RESULT_PAGES_EXTRACT = f"""
-WITH grid AS MATERIALIZED ({_GRID_RECORDS})
-SELECT page_id, row_pos, {SALE} FROM ({checked_records("FROM grid")}) WHERE problem IS NULL"""
+RESULT_RECORDS = f"WITH grid AS MATERIALIZED ({_GRID_RECORDS}) {checked_records('FROM grid')}"
+
+RESULT_PAGES_EXTRACT = f"SELECT page_id, row_pos, {SALE} FROM ({RESULT_RECORDS}) WHERE problem IS NULL"
 
 _SHEETS = f"""
 SELECT page_id, parcel_id, {_cells_of_class("DataletSideHeading")} AS labels, {_cells_of_class("DataletData")} AS texts

@@ -1,12 +1,11 @@
 """The extractors, run over all captured pages of a data folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedhouse.extract import pages, residential, results, site
-from deedhouse.operators.details import lacking_site, parcel_list
+from deedhouse.operators.details import lacking_site
+from deedhouse.operators.lookup import ParcelList, Parcels
 from deedhouse.operators.records import accepted
 from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, REJECTS, SALE_COLUMNS
 from deedhouse.sources.folders import materialize
@@ -63,8 +62,8 @@ def site_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.first_sites(read_table(spark, data_dir, CAPTURED_PAGES).dropna(subset="parcel_id"))
 
 
-def parcel_lookup(spark: SparkSession, data_dir: str, parcel_ids: Sequence[str] | None = None) -> DataFrame:
+def parcel_lookup(spark: SparkSession, data_dir: str, parcel_ids: Parcels | None = None) -> DataFrame:
     """All capture attempts of the given parcels, by default of those that still lack their site details."""
     captured, parcels = read_tables(spark, data_dir, CAPTURED_PAGES, DIM_PARCEL)
-    attempts = pages.pages_of(captured, lacking_site(parcels) if parcel_ids is None else parcel_list(spark, parcel_ids))
+    attempts = ParcelList.of(spark, lacking_site(parcels) if parcel_ids is None else parcel_ids).pick(captured)
     return attempts.select("page_id", "parcel_id", "page_kind", "url", "captured_at")

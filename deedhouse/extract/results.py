@@ -30,8 +30,8 @@ def result_records(pages: DataFrame) -> DataFrame:
 
 
 def rejected_results(records: DataFrame) -> DataFrame:
-    """Rejects for malformed grid rows, each with its position and cells."""
-    return rejected(records, "results_page", "page_id", F.col("raw"))
+    """Rejects for the grid rows with a `problem`. A malformed row is shown with its position and cells."""
+    return rejected(records, "results", "page_id", F.col("raw"))
 
 
 @cache

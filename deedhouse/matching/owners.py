@@ -8,9 +8,8 @@ slip of the pen for a buyer who is seen far more often.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.functions.owners import name_key, owner_kind, owner_of
+from deedhouse.functions.owners import name_core, name_key, owner_kind, owner_of
 from deedhouse.functions.parcels import cut_parcel_id
-from deedhouse.functions.values import empty_to_null
 from deedhouse.operators.components import connected_components
 from deedhouse.operators.edit_distance import near_pairs
 from deedhouse.operators.grouping import first_per_key, join_groups
@@ -48,7 +47,7 @@ def owner_identities(
 ) -> DataFrame:
     """One row per owner name as written: its `owner_id`, the owner's `canonical_name` and kind, and its `n_records`.
 
-    The canonical name is the owner's most used one, and the id is a digest of it. Pass the result of an `earlier`
+    The canonical name is the owner's most used one, and the id is a hash of it. Pass the result of an `earlier`
     run to let owners keep their ids even when new sales change which name that is.
     """
     records = materialize(_records(facts, staged, history, parcels))
@@ -61,7 +60,7 @@ def owner_identities(
     named = names.join(canonical, "key", "left").withColumn("canonical_name", F.coalesce("best", "key"))
     identities = named.select(
         "owner_name",
-        _digest(F.col("canonical_name")).alias("owner_id"),
+        F.xxhash64("canonical_name").alias("owner_id"),
         "canonical_name",
         owner_kind(F.col("canonical_name")).alias("owner_kind"),
         "n_records",
@@ -70,21 +69,34 @@ def owner_identities(
 
 
 def _records(facts: DataFrame, staged: DataFrame, history: DataFrame, parcels: DataFrame) -> DataFrame:
-    """The distinct mentions of a buyer in all three sources, with the cleaned name as `key`."""
+    """The distinct mentions of a buyer in all three sources, with the name's `core` and its cleaned form as `key`."""
     sale, parcel_id = ["owner_name", "sales_date"], cut_parcel_id(F.trim("parcel_id")).alias("parcel_id")
     stored = facts.join(parcels.select("id", "parcel_id"), "id", "left")
     mentions = stored.select(*sale, parcel_id).union(staged.select(*sale, parcel_id))
     mentions = mentions.union(check_history(history).select(*sale, parcel_id))
-    name = F.col("owner_name")
-    counted = mentions.where(name.rlike(r"\S")).groupBy(*mentions.columns).agg(F.count("*").alias("n_records"))
-    cleaned = counted.withColumn("key", name_key(name))
-    return cleaned.withColumn("key", F.coalesce(empty_to_null(F.col("key")), owner_of(name)))
+    counted = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("n_records"))
+    named = counted.where(F.col("owner_name").rlike(r"[^\s.,]")).withColumn("core", name_core(F.col("owner_name")))
+    return named.withColumn("key", _key("core"))
+
+
+def _key(core: str) -> Column:
+    return F.get(F.array_remove(F.array(name_key(F.col(core)), core), ""), 0)
 
 
 def _same_deed(records: DataFrame) -> DataFrame:
-    """Alike names recorded on one day for the same parcel. The same price elsewhere proves nothing."""
-    deeds = records.select("key", "sales_date", "parcel_id").dropna().where(F.col("parcel_id") != "")
-    return near_pairs(deeds, "key", within=["sales_date", "parcel_id"]).select("text_a", "text_b")
+    """The keys of alike names recorded on one day for the same parcel. The same price elsewhere proves nothing.
+
+    Names are alike if they are two edits apart at most, or if one is the other with words added, such as a spouse's.
+    """
+    deed = ["sales_date", "parcel_id"]
+    names = records.select("core", *deed).dropna()
+    misspelt = near_pairs(names, "core", within=deed).select("text_a", "text_b")
+    n_words = F.explode(F.sequence(F.lit(1), F.regexp_count("core", F.lit(" ")) + 1))
+    starts = names.distinct().withColumn("n_words", n_words).select(
+        *deed, F.expr("substring_index(core, ' ', n_words)").alias("core"), F.col("core").alias("longer")
+    )
+    extended = starts.where("core != longer").join(names.distinct(), [*deed, "core"]).select("core", "longer")
+    return misspelt.union(extended).select(_key("text_a"), _key("text_b"))
 
 
 def _slips_for_frequent_names(usage: DataFrame) -> DataFrame:
@@ -124,7 +136,3 @@ def _with_earlier_ids(identities: DataFrame, earlier: DataFrame) -> DataFrame:
     kept = first_per_key(heirs, ["owner_id"], [-F.col("weight"), "earlier_id"])
     claimed = join_groups(identities, kept, ["owner_id"], "left")
     return claimed.withColumn("owner_id", F.coalesce("earlier_id", "owner_id")).select(*identities.columns)
-
-
-def _digest(name: Column) -> Column:
-    return F.substring(F.sha2(name, 256), 1, 24)

@@ -26,11 +26,12 @@ def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every owner name in sales and histories, with a stable id of the person, household or firm it means.
 
-    In a warehouse, owners keep the ids that `resolve_owners` has stored there.
+    In a warehouse, owners keep the ids that `resolve_owners` has stored there, with their canonical names and kinds.
     """
     stored = Warehouse(spark, data_dir).snapshot()
     earlier = stored.read(OWNER_IDENTITIES) if stored.has_table(OWNER_IDENTITIES) else None
-    return owners.owner_identities(*read_tables(spark, data_dir, *owners.OWNER_SOURCES), earlier)
+    identities = owners.owner_identities(*read_tables(spark, data_dir, *owners.OWNER_SOURCES), earlier)
+    return identities.selectExpr("owner_name", "owner_id", "n_records AS n_rows")
 
 
 def address_standardization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,9 @@
 """Which parcels still lack building or site details, and what staged details add to the warehouse."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedhouse.operators.grouping import first_per_key
-from deedhouse.operators.sales import with_parcel_key
-from deedhouse.schemas import SITE_ATTRIBUTES
-
-
-def parcel_list(spark: SparkSession, parcel_ids: Sequence[str]) -> DataFrame:
-    """A work list of ids that someone has named."""
-    return spark.range(1).select(F.explode(F.lit(list(parcel_ids)).cast("array<string>")).alias("parcel_id"))
 
 
 def lacking_building(parcels: DataFrame, details: DataFrame) -> DataFrame:
@@ -41,12 +32,7 @@ def first_staged(staging: DataFrame) -> DataFrame:
     return first_per_key(staging, ["parcel_id"], ["src_seq"])
 
 
-def new_building_details(staging: DataFrame, parcels: DataFrame, details: DataFrame) -> DataFrame:
-    """The first staged row of every known parcel that has no details yet, with the parcel's key."""
-    return with_parcel_key(first_staged(staging), lacking_building(parcels, details))
-
-
-def parcels_with_sites(parcels: DataFrame, sites: DataFrame, modified_at: Column) -> DataFrame:
-    """The pending parcels that `sites` has a row for, with that row's attributes. `sites` is unique by parcel."""
-    updated = lacking_site(parcels).drop(*SITE_ATTRIBUTES).join(sites, "parcel_id")
-    return updated.withColumn("last_modified_date", modified_at)
+def parcels_with_sites(parcels: DataFrame, sites: DataFrame) -> DataFrame:
+    """The pending parcels that `sites` has a row for, with that row's columns. `sites` is unique by parcel."""
+    replaced = [name for name in sites.columns if name != "parcel_id"]
+    return lacking_site(parcels).drop(*replaced).join(sites, "parcel_id")

@@ -4,7 +4,7 @@
 most as many rows as there are days, however many facts it holds, which makes `parcel_timeline` a safe window.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deedhouse.functions.owners import owner_of
@@ -34,15 +34,15 @@ def top_amounts(facts: DataFrame) -> DataFrame:
     return dated(facts).groupBy("id", "sales_date").agg(F.max("sales_amount").alias("sales_amount"))
 
 
+def deed_precedence(amount: str = "sales_amount") -> list[Column]:
+    """Sort keys for conflicting sales of a parcel and day: the highest amount, then the smallest name, nulls last."""
+    return [F.isnull(amount), -F.col(amount), F.isnull("owner_name"), F.col("owner_name")]
+
+
 def deeds(facts: DataFrame) -> DataFrame:
-    """One fact per parcel and day, with the buyer's comparable name as `owner`.
-
-    Of conflicting facts the one with the highest amount counts, then the smallest name, with nulls last.
-    """
-    amount, name = F.col("sales_amount"), F.col("owner_name")
-    order = [amount.isNull(), -amount, name.isNull(), name]
-    kept = first_per_key(dated(facts).select(*FACT_SALES.columns), ["id", "sales_date"], order)
-    return kept.withColumn("owner", owner_of(name))
+    """One fact per parcel and day, by `deed_precedence`, with the buyer's comparable name as `owner`."""
+    kept = first_per_key(dated(facts).select(*FACT_SALES.columns), ["id", "sales_date"], deed_precedence())
+    return kept.withColumn("owner", owner_of(F.col("owner_name")))
 
 
 def homes(parcels: DataFrame) -> DataFrame:

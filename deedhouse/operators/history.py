@@ -7,6 +7,10 @@ from deedhouse.functions.values import market_price, to_money, to_sale_date
 from deedhouse.operators.records import rejected
 from deedhouse.schemas import HISTORY_STAGING
 
+# Where rejected entries come from: the name of the source, and the column that leads back into it.
+FROM_STAGING = (HISTORY_STAGING.name, "src_seq")
+FROM_PAGES = ("site", "page_id")
+
 
 def check_history(history: DataFrame) -> DataFrame:
     """Add the fact columns `sales_date`, `sales_amount` and `owner_name` to staged entries, and their `problem`.
@@ -17,15 +21,15 @@ def check_history(history: DataFrame) -> DataFrame:
     day, price = to_sale_date(date_text), to_money(price_text)
     problem = (
         F.when((date_text != "") & day.isNull(), "bad_date")
-        .when((price_text != "") & price.isNull(), "bad_price")
+        .when((price_text != "") & price.isNull(), "bad_amount")
     )
     return history.withColumns(
         {"sales_date": day, "sales_amount": market_price(price), "owner_name": F.col("owner"), "problem": problem}
     )
 
 
-def rejected_history(history: DataFrame, parcels: DataFrame) -> DataFrame:
+def rejected_history(history: DataFrame, parcels: DataFrame, origin: tuple[str, str] = FROM_STAGING) -> DataFrame:
     """Rejects for entries that are unreadable or belong to no known parcel."""
     keyed = check_history(history).join(parcels.select("parcel_id", "id"), "parcel_id", "left")
     checked = keyed.withColumn("problem", F.coalesce("problem", F.when(F.col("id").isNull(), "unknown_parcel")))
-    return rejected(checked, HISTORY_STAGING.name, "src_seq", F.to_json(F.struct("owner", "sale_date", "sale_price")))
+    return rejected(checked, *origin, F.to_json(F.struct("owner", "sale_date", "sale_price")))

@@ -19,11 +19,18 @@ def highest(column: str, table: DataFrame, *others: DataFrame) -> int:
 
     The `others` are only searched for values above the first table's, which Parquet statistics mostly rule out unread.
     """
-    (top,) = table.agg(F.greatest(F.max(column), F.lit(0))).first()
-    if not others:
-        return top
-    greater = reduce(DataFrame.union, [other.select(column).where(F.col(column) > top) for other in others])
-    return max(top, highest(column, greater))
+    top = table.agg(F.greatest(F.max(column), F.lit(0)).alias(column))
+    if others:
+        rest = reduce(DataFrame.union, [other.select(column) for other in others])
+        top = rest.where(F.col(column) > top.scalar()).agg(F.max(column).alias(column)).select(
+            F.coalesce(column, top.scalar())
+        )
+    return top.collect()[0][0]
+
+
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Write rows down with a `row_id` each, which tells identical rows apart and stays the same in every later read."""
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def with_new_keys(rows: DataFrame, name: str, natural_key: str, above: int) -> DataFrame:

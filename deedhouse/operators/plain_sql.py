@@ -46,7 +46,7 @@ def checked_history(entries: str) -> str:
     return f"""
     SELECT *, nullif(price, 1) AS sales_amount, "owner" AS owner_name,
            CASE WHEN trim(sale_date, ' ') <> '' AND sales_date IS NULL THEN 'bad_date'
-                WHEN trim(sale_price, ' ') <> '' AND price IS NULL THEN 'bad_price' END AS problem
+                WHEN trim(sale_price, ' ') <> '' AND price IS NULL THEN 'bad_amount' END AS problem
     FROM (SELECT *, {sale_date("trim(sale_date, ' ')")} AS sales_date, {money("trim(sale_price, ' ')")} AS price
           FROM ({entries}))"""
 
@@ -96,13 +96,14 @@ SITE_STAGING_PRUNE = """
 SELECT * FROM stg_parcel_site_details s
 WHERE NOT EXISTS (SELECT 1 FROM dim_parcel p WHERE p.parcel_id = s.parcel_id AND p.municipality IS NOT NULL)"""
 
+SALE_PROBLEM = f"""CASE WHEN sales_amount IS NULL OR contains(sales_amount, '...') THEN NULL
+    WHEN {AMOUNT} IS NULL THEN 'bad_amount' WHEN length(parcel_id) > 11 THEN 'long_id' END"""
+HISTORY_PROBLEM = "coalesce(problem, CASE WHEN id IS NULL THEN 'unknown_parcel' END)"
+
 STAGING_REJECTS = f"""
 SELECT * FROM (
-    SELECT 'sales_upload' AS source, src_seq AS source_id, parcel_id,
-           CASE WHEN NOT contains(sales_amount, '...') AND {AMOUNT} IS NULL THEN 'bad_amount'
-                WHEN length(parcel_id) > 11 THEN 'long_id' END AS reason
-    FROM sales_upload
+    SELECT 'sales_upload' AS source, src_seq AS source_id, parcel_id, {SALE_PROBLEM} AS reason FROM sales_upload
     UNION ALL
-    SELECT 'stg_sale_history', src_seq, parcel_id, coalesce(problem, CASE WHEN id IS NULL THEN 'unknown_parcel' END)
+    SELECT 'stg_sale_history', src_seq, parcel_id, {HISTORY_PROBLEM}
     FROM ({checked_history("FROM stg_sale_history")}) LEFT JOIN dim_parcel USING (parcel_id))
 WHERE reason IS NOT NULL"""

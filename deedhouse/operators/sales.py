@@ -30,10 +30,10 @@ def parcel_attributes(staged: DataFrame) -> DataFrame:
     )
 
 
-def parcel_listings(staged: DataFrame, precedence: Sequence[Column | str]) -> DataFrame:
+def parcel_listings(staged: DataFrame, precedence: Sequence[Column | str], lineage: Sequence[str] = ()) -> DataFrame:
     """How each staged row describes its parcel, whatever its amount or date. Rows are ranked before anything is cut."""
     ranked = staged.withColumn("precedence", F.struct(*precedence))
-    return parcel_attributes(ranked).select("parcel_id", *LISTED_ATTRIBUTES, "precedence")
+    return parcel_attributes(ranked).select("parcel_id", *LISTED_ATTRIBUTES, *lineage, "precedence")
 
 
 def first_listings(listings: DataFrame) -> DataFrame:
@@ -76,11 +76,19 @@ def cut_off_sales(staged: DataFrame) -> DataFrame:
     return staged.where(is_cut_off(F.col("sales_amount"))).select(*SALE_COLUMNS)
 
 
+def with_sale_problems(checked: DataFrame) -> DataFrame:
+    """Extend the `problem` and `raw` form of checked records to unreadable amounts and over-long parcel ids.
+
+    A missing or cut-off amount is no reject, whatever the id: the row never was a sale, or is in the error table.
+    """
+    problem = F.coalesce("problem", F.when(sale_problem().isin("bad_amount", "long_id"), sale_problem()))
+    return checked.withColumns({"problem": problem, "raw": F.coalesce("raw", F.to_json(F.struct(*SALE_COLUMNS)))})
+
+
 def rejected_sales(staged: DataFrame) -> DataFrame:
-    """Rejects for unreadable amounts, and else for over-long parcel ids, even with a missing or cut-off amount."""
-    is_unreadable, is_too_long = amount_problem() == "bad_amount", ~parcel_id_fits(F.col("parcel_id"))
-    checked = staged.withColumn("problem", F.when(is_unreadable, "bad_amount").when(is_too_long, "long_id"))
-    return rejected(checked, SALES_UPLOAD.name, "src_seq", F.to_json(F.struct(*SALE_COLUMNS)))
+    """Rejects for the rows of the staging table."""
+    checked = with_sale_problems(staged.withColumns(dict.fromkeys(("problem", "raw"), F.lit(None))))
+    return rejected(checked, SALES_UPLOAD.name, "src_seq", F.col("raw"))
 
 
 def unseen_sales(

@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import product
 from string import ascii_lowercase
 from typing import Self
 
@@ -15,9 +16,14 @@ from deedhouse.functions.values import to_iso_date
 DEFAULT_SEARCH_DAYS = 365
 
 
-def on_street(street: str) -> Column:
-    """Whether a sale's street starts with the text, in any case. No character is a wildcard."""
-    return F.lower(street_of(F.col("property_address"))).startswith(F.lower(F.lit(street)))
+def street_key() -> Column:
+    """A sale's street as searches compare it. Where it is stored as a column, a search can be pushed into the scan."""
+    return F.lower(street_of(F.col("property_address")))
+
+
+def on_street(street: str, key: Column | None = None) -> Column:
+    """Whether a sale's `street_key`, or a stored `key`, starts with the text in any case. There are no wildcards."""
+    return (street_key() if key is None else key).startswith(F.lower(F.lit(street)))
 
 
 @dataclass(frozen=True)
@@ -57,8 +63,9 @@ class StreetSearch:
             raise ValueError("a search needs the start of a street name")
         return cls(street, Period.parse(start, end, today))
 
-    def matches(self) -> Column:
-        return self.period.matches() & on_street(self.street)
+    def matches_listed(self) -> Column:
+        """Whether a row of `listed_sales` is found."""
+        return self.period.matches() & on_street(self.street, F.col("street_key"))
 
     def __str__(self) -> str:
         return f"streets starting with {self.street!r} from {self.period.start} to {self.period.end}"
@@ -94,6 +101,10 @@ class Backfill:
     def matches(self) -> Column:
         return self.period.matches() & self.initial().isNotNull()
 
+    def matches_listed(self) -> Column:
+        """Whether a row of `listed_sales` is found."""
+        return self.matches() & F.col("street_key").isNotNull()
+
     def precedence(self) -> list[Column]:
         """Sort keys that stand for running the slices in turn: newest year first, then by letter."""
         return [-F.year("sales_date"), F.position(self.initial(), F.lit(self.initials))]
@@ -121,6 +132,11 @@ class Backfill:
         counted = self.slices(sales.sparkSession).join(found, ["sale_year", "prefix"], "left")
         return counted.fillna(0, ["n_rows", "n_parcels"])
 
+    def empty_slices(self, found: DataFrame) -> list[tuple[int, str]]:
+        """The years and initials, in the order of running, that none of the sales found belongs to."""
+        filled = set(found.select(F.year("sales_date"), self.initial()).distinct().collect())
+        return [one for one in product(reversed(self.period.years()), self.initials) if one not in filled]
+
 
 def answer_searches(searches: DataFrame, staged: DataFrame) -> DataFrame:
     """Count the rows and parcels that each of many searches finds, in one pass over the sales.
@@ -130,9 +146,8 @@ def answer_searches(searches: DataFrame, staged: DataFrame) -> DataFrame:
     resolved = _resolve_searches(searches)
     asked = resolved.where("is_valid").select("search_id", "prefix", "range_start", "range_end")
     lengths = asked.agg(F.collect_set(F.length("prefix"))).scalar()
-    street = F.lower(street_of(F.col("property_address")))
     street_starts = (
-        staged.select("parcel_id", "sales_date", street.alias("street"), lengths.alias("lengths"))
+        staged.select("parcel_id", "sales_date", street_key().alias("street"), lengths.alias("lengths"))
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("street"))
         .select("parcel_id", "sales_date", F.left("street", "length").alias("prefix"))

@@ -1,86 +1,98 @@
 """Bulk-loading CSV files of sales through the staging table."""
 
 import logging
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedhouse.operators.numbering import highest, with_position
+from deedhouse.operators.numbering import highest
 from deedhouse.operators.records import accepted
+from deedhouse.operators.sales import with_sale_problems
+from deedhouse.plans.jobs import already_ran, next_run
 from deedhouse.plans.sales_load import LoadOptions, RejectedRowsError, merge_sales
 from deedhouse.schemas import LOADED_FILES, SALE_COLUMNS, SALES_UPLOAD
-from deedhouse.sources.csv_files import check_csv_records, rejected_records, without_replaced_exports
-from deedhouse.sources.csv_folder import folder_records, list_files
+from deedhouse.session import side_by_side
+from deedhouse.sources.csv_files import check_csv_records, rejected_records
+from deedhouse.sources.csv_folder import VERSION_COLUMNS, FileVersion, list_files, records_of, without_replaced_exports
 from deedhouse.sources.folders import materialize
-from deedhouse.sources.warehouse import Snapshot, Transaction, Warehouse, new_job_name
+from deedhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The most files whose paths are broadcast to the tasks that read them.
-BROADCAST_FILES = 200_000
+# The most files that one pass reads, which bounds the list of paths that is planned with and broadcast.
+FILES_PER_PASS = 100_000
 # Within a file the record with the smallest fields wins, so the outcome does not depend on how the file is sorted.
 _FIELD_ORDER = tuple("date_text" if column == "sales_date" else column for column in SALE_COLUMNS)
 
 
-def load_csv_folder(spark: SparkSession, folder: str, location: str, options: LoadOptions | None = None) -> int:
+def load_csv_folder(
+    spark: SparkSession, folder: str, location: str, options: LoadOptions | None = None, job: str | None = None
+) -> int:
     """Load the folder's new CSV files into the warehouse at `location`, and return how many there were.
 
-    Each file is a batch of its own, in the order of the paths, though all are loaded in one pass. The table
+    Each file is a batch of its own, in the order of the paths, though many are loaded in one pass. The table
     `loaded_files` is committed with the sales, so a later or restarted run takes only what is not listed there: new
-    paths, and old paths with new records. Files with their old length and modification time are not opened.
+    paths, and old paths with new records. Files with their old length and modification time are not opened. Under the
+    name of a `job` that has finished, not even new files are taken.
     """
-    warehouse = Warehouse(spark, location)
-    with warehouse.transaction(new_job_name("csv-load")) as transaction:
-        files = unseen_files(list_files(spark, folder), transaction)
-        n_files = merge_files(transaction, folder, files, options or LoadOptions())
+    warehouse, options = Warehouse(spark, location), options or LoadOptions()
+    if job and already_ran(warehouse, job):
+        return 0
+    with next_run(warehouse, job or "csv-load") as transaction:
+        passes = batched(unseen_files(list_files(spark, folder), transaction, ["file_name"]), FILES_PER_PASS)
+        n_files = sum(merge_files(transaction, files, options, skip_unchanged=True) for files in passes)
     log.info("%d new files in %s", n_files, folder)
     return n_files
 
 
-def unseen_files(listed: DataFrame, stored: Snapshot) -> DataFrame:
-    """The listed files that no load has met in their present state, each with a new `file_id`."""
-    loaded = stored.read(LOADED_FILES)
-    unseen = listed.join(loaded, ["file_name", "n_bytes", "modified_micros"], "left_anti")
-    numbered = without_replaced_exports(with_position(unseen, "file_id", ["file_name"]))
-    return numbered.withColumn("file_id", F.col("file_id") + highest("file_id", loaded))
+def unseen_files(listed: DataFrame, stored: Snapshot, order: Sequence[str]) -> Iterator[FileVersion]:
+    """The listed versions that no load has met, in `order`. They are fetched from Spark one partition at a time."""
+    unseen = listed.join(stored.read(LOADED_FILES), VERSION_COLUMNS, "left_anti").orderBy(*order)
+    return without_replaced_exports(stored.spark, map(FileVersion._make, unseen.toLocalIterator()))
 
 
-def merge_files(transaction: Transaction, folder: str, files: DataFrame, options: LoadOptions) -> int:
-    """Load those of the `unseen_files` whose path has not had the same records before, and return their number."""
-    n_files, oldest = files.agg(F.count("*"), F.min("modified_micros")).first()
-    if not n_files:
-        return 0
-    strategy = "broadcast" if n_files <= BROADCAST_FILES else "shuffle_hash"
-    file_ids = files.select("file_id", "file_name").hint(strategy)
-    records = folder_records(transaction.spark, folder, oldest).join(file_ids, "file_name").drop("file_name")
-    checked = materialize(check_csv_records(records.withColumn("record_hash", F.xxhash64("record"))))
+def merge_files(
+    transaction: Transaction, files: Sequence[FileVersion], options: LoadOptions, skip_unchanged: bool = False
+) -> int:
+    """Load each file as one batch, in the order given, and return their number. No other file is opened.
 
-    # A sum of hashes can be taken in splits. It ignores the order of the records, as a load does.
-    digest = F.sum(F.col("record_hash").cast("decimal(38,0)")).cast("string").alias("digest")
-    digests = checked.groupBy("file_id").agg(digest)
-    earlier = transaction.read(LOADED_FILES)
-    met = transaction.append(LOADED_FILES, files.join(digests, "file_id", "left").fillna("0", ["digest"]))
-    changed = met.join(earlier, ["file_name", "digest"], "left_anti").select("file_id")
-    n_changed = changed.count()
-    if not n_changed:
-        return 0
-    if n_changed < n_files:
-        checked = checked.join(changed.hint(strategy), "file_id")
+    With `skip_unchanged`, a file whose path has had the same records before is only noted in `loaded_files`.
+    """
+    spark, earlier = transaction.spark, transaction.read(LOADED_FILES)
+    last_id = highest("file_id", earlier) if transaction.has_table(LOADED_FILES) else 0
+    numbered = [{"file_id": file_id, **file._asdict()} for file_id, file in enumerate(files, last_id + 1)]
+    listed = spark.createDataFrame(pa.Table.from_pylist(numbered))
+    records = records_of(spark, files).join(F.broadcast(listed), VERSION_COLUMNS)
+    checked = materialize(check_csv_records(records.select("file_id", "record", F.xxhash64("record").alias("hash"))))
 
-    rejects = rejected_records(checked)
+    # A sum of hashes can be taken in splits. It ignores the order of the records, as a load does.
+    digests = checked.groupBy("file_id").agg(F.sum(F.col("hash").cast("decimal(38,0)")).cast("string").alias("digest"))
+    met = listed.join(digests, "file_id", "left").fillna("0", ["digest"])
+    n_files = len(files)
+    if skip_unchanged and last_id:
+        changed = materialize(met.join(earlier, ["file_name", "digest"], "left_anti").select("file_id"))
+        checked, n_files = checked.join(F.broadcast(changed), "file_id"), changed.count()
+
+    staged, rejects = as_staged(checked, options.loaded_at), rejected_records(with_sale_problems(checked))
     if options.strict and (reject := rejects.first()):
-        raise RejectedRowsError(reject, files.where(F.col("file_id") == reject.source_id).first().file_name)
-    staged = stage_records(transaction, checked, options.loaded_at)
-    merge_sales(transaction, staged, options, _FIELD_ORDER, separate_batches=True, source_rejects=rejects)
-    return n_changed
-
-
-def stage_records(transaction: Transaction, checked: DataFrame, staged_at: datetime) -> DataFrame:
-    """Replace the staging table with the accepted CSV records. A record's `file_id` becomes its `batch_id`."""
-    bookkeeping = {
-        "src_seq": F.monotonically_increasing_id(),
-        "batch_id": F.col("file_id"),
-        "scraped_at": F.lit(staged_at),
-    }
-    return transaction.replace(SALES_UPLOAD, accepted(checked).withColumns(bookkeeping))
+        raise RejectedRowsError(reject, files[reject.source_id - last_id - 1].file_name)
+    loading = [
+        lambda: merge_sales(transaction, staged, rejects, options.loaded_at, _FIELD_ORDER, separate_batches=True),
+        lambda: stage(transaction, staged),
+    ]
+    side_by_side(spark, *(loading if n_files else []), lambda: transaction.append(LOADED_FILES, met.coalesce(1)))
+    return n_files
+
+
+def as_staged(checked: DataFrame, staged_at: datetime) -> DataFrame:
+    """The accepted CSV records. A record's `file_id` becomes its `batch_id`."""
+    return accepted(checked).withColumns({"batch_id": F.col("file_id"), "scraped_at": F.lit(staged_at)})
+
+
+def stage(transaction: Transaction, staged: DataFrame) -> DataFrame:
+    """Replace the staging table with the rows of `as_staged`."""
+    return transaction.replace(SALES_UPLOAD, staged.withColumn("src_seq", F.monotonically_increasing_id()))

@@ -1,25 +1,26 @@
 """Loading the sales on captured result pages: for one street search, or as a backfill of whole years.
 
-A page is parsed by the first load that is given it, into the table `listed_sales`. Searches read the years they ask for
-from there.
+A page is parsed and its bad rows are rejected by the first load that is given it. Its rows go to the table
+`listed_sales`, which lies in folders by year and is sorted by street, so a search reads little more than it finds.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedhouse.extract.pages import successful_captures
 from deedhouse.extract.results import rejected_results, result_records
 from deedhouse.operators.records import accepted
-from deedhouse.operators.search import Backfill, StreetSearch
-from deedhouse.plans.sales_load import LoadOptions, already_ran, merge_sales
-from deedhouse.schemas import APPLIED_PAGES, LISTED_SALES, SALES_UPLOAD
+from deedhouse.operators.sales import with_sale_problems
+from deedhouse.operators.search import Backfill, StreetSearch, street_key
+from deedhouse.plans.jobs import already_ran
+from deedhouse.plans.sales_load import LoadOptions, merge_sales
+from deedhouse.schemas import LISTED_SALES, PARSED_PAGES
 from deedhouse.session import side_by_side
 from deedhouse.sources.csv_files import export_sales
 from deedhouse.sources.folders import materialize
-from deedhouse.sources.warehouse import Transaction, Warehouse
+from deedhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +41,13 @@ def load_street(
     """
     if already_ran(warehouse, job):
         return None
+
+    def export_and_count(found: DataFrame) -> int:
+        export_sales(found, csv_destination)
+        return found.count()
+
     with warehouse.transaction(job) as transaction:
-        staged = _load_matches(transaction, pages, search, _PAGE_ORDER, options or LoadOptions())
-        export_sales(staged, csv_destination)
-    n_found = staged.count()
+        n_found = _load_matches(transaction, pages, search, _PAGE_ORDER, options or LoadOptions(), export_and_count)
     log.info("found %d rows on %s", n_found, search)
     return n_found
 
@@ -66,46 +70,45 @@ def backfill_years(
     backfill = Backfill(first_year, last_year, initials)
     if already_ran(warehouse, job):
         return None
+    precedence, options = [*backfill.precedence(), *_PAGE_ORDER], options or LoadOptions()
     with warehouse.transaction(job) as transaction:
-        precedence = [*backfill.precedence(), *_PAGE_ORDER]
-        staged = _load_matches(transaction, pages, backfill, precedence, options or LoadOptions())
-    empty = backfill.slice_counts(staged).where("n_rows = 0").select("run_order", "sale_year", "prefix")
-    empty_slices = [(year, letter) for _, year, letter in sorted(empty.collect())]
+        empty_slices = _load_matches(transaction, pages, backfill, precedence, options, backfill.empty_slices)
     for year, letter in empty_slices:
         log.info("no results in %d for streets starting with %s", year, letter)
     return empty_slices
 
 
-def _load_matches(
+def search_listed_sales(stored: Snapshot, search: StreetSearch | Backfill) -> DataFrame:
+    """The well-formed rows of all parsed result pages that a search finds."""
+    return accepted(stored.read(LISTED_SALES, parts=search.period.years())).where(search.matches_listed())
+
+
+def _load_matches[T](
     transaction: Transaction,
     pages: DataFrame,
     search: StreetSearch | Backfill,
     precedence: Sequence[Column | str],
     options: LoadOptions,
-) -> DataFrame:
-    """Stage and load the matching rows of the pages. A page's malformed rows are rejected once, when it is parsed."""
-    given = pages.where(F.col("page_kind") == "results").select("page_id")
-    new_pages = successful_captures(pages, "results")
-    if transaction.has_table(APPLIED_PAGES):
-        unapplied = materialize(given.join(transaction.read(APPLIED_PAGES), "page_id", "left_anti"))
-        new_pages = new_pages.join(unapplied, "page_id", "left_semi")
-    records = materialize(result_records(new_pages))
-    earlier = transaction.read(LISTED_SALES, parts=search.period.years()).join(given, "page_id", "left_semi")
-    found = earlier.union(accepted(records).select(*LISTED_SALES.columns)).where(search.matches())
-    bookkeeping = {
-        "src_seq": F.monotonically_increasing_id(),
-        "batch_id": F.lit(transaction.version + 1),
-        "scraped_at": F.col("captured_at"),
-    }
-
-    def stage_and_merge() -> DataFrame:
-        staged = transaction.replace(SALES_UPLOAD, found.withColumns(bookkeeping))
-        merge_sales(transaction, staged, options, precedence, source_rejects=rejected_results(records))
-        return staged
-
+    report: Callable[[DataFrame], T],
+) -> T:
+    """Load the matching rows of the pages, and meanwhile make the `report` on them."""
+    new_pages, given = pages.where(F.col("page_kind") == "results"), None
+    if transaction.has_table(PARSED_PAGES):
+        given = new_pages.select("page_id")
+        unparsed = materialize(given.join(transaction.read(PARSED_PAGES), "page_id", "left_anti"))
+        new_pages = new_pages.join(unparsed, "page_id", "left_semi")
+    records = transaction.append(LISTED_SALES, result_records(new_pages).withColumn("street_key", street_key()))
+    found = search_listed_sales(transaction, search).withColumn("batch_id", F.lit(transaction.version + 1))
+    if given is not None:
+        found = materialize(found.join(given, "page_id", "left_semi"))
+
+    if options.strict:
+        unloadable = rejected_results(with_sale_problems(found.withColumn("problem", F.lit(None))))
+        options.check(rejected_results(records).union(unloadable))
+    rejects = rejected_results(with_sale_problems(records))
     return side_by_side(
         transaction.spark,
-        stage_and_merge,
-        lambda: transaction.append(LISTED_SALES, accepted(records)),
-        lambda: transaction.append(APPLIED_PAGES, new_pages),
-    )[0]
+        lambda: merge_sales(transaction, found, rejects, options.loaded_at, precedence),
+        lambda: transaction.append(PARSED_PAGES, new_pages.select("page_id").hint("rebalance")),
+        lambda: report(found),
+    )[-1]

@@ -4,18 +4,26 @@ Each function runs a job for real on a scratch warehouse that starts from the ta
 what the job left there. The data folder itself is only read.
 """
 
-from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedhouse.extract.pages import pages_of
 from deedhouse.extract.site import first_sites
-from deedhouse.operators.details import parcel_list, unstaged_sites
+from deedhouse.operators.details import unstaged_sites
+from deedhouse.operators.facts import top_amounts
+from deedhouse.operators.grouping import join_groups
+from deedhouse.operators.lookup import ParcelList, Parcels
+from deedhouse.operators.numbering import highest
+from deedhouse.operators.sales import cut_off_sales
 from deedhouse.operators.search import StreetSearch
 from deedhouse.plans import enrichment, page_loads, sales_load
-from deedhouse.plans.refresh import enrich_pending, refresh_warehouse
+from deedhouse.plans.refresh import refresh_from_csv, refresh_warehouse, refresh_years
+from deedhouse.plans.release import release_cut_off_sales
+from deedhouse.plans.repair import repair_warehouse
+from deedhouse.plans.requests import enrich_parcels
+from deedhouse.plans.screening import screen_inputs
 from deedhouse.plans.setup import describe_tables, import_tables, set_up_warehouse
 from deedhouse.schemas import (
     AMOUNT_ERRORS,
@@ -24,16 +32,19 @@ from deedhouse.schemas import (
     DIM_PARCEL,
     FACT_SALES,
     HISTORY_STAGING,
+    QUARANTINES,
+    REJECTS,
     RESIDENTIAL_DETAILS,
     RESIDENTIAL_STAGING,
+    SALES_FILES,
     SALES_UPLOAD,
     SITE_ATTRIBUTES,
     SITE_STAGING,
     WAREHOUSE_TABLES,
     Table,
 )
-from deedhouse.sources.folders import materialize, scratch_path
-from deedhouse.sources.tables import read_table, trial_warehouse
+from deedhouse.sources.folders import scratch_path
+from deedhouse.sources.tables import read_table, read_tables, trial_warehouse
 from deedhouse.sources.warehouse import Warehouse
 
 # Trial runs have a fixed name and clock, so that they are repeatable.
@@ -124,8 +135,8 @@ def dim_parcel_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prune site staging and add rows from captured pages, and return the whole staging table."""
     warehouse = trial_warehouse(spark, data_dir, SITE_STAGING, DIM_PARCEL)
-    unstaged = enrichment.worklist(unstaged_sites(warehouse.read(DIM_PARCEL), warehouse.read(SITE_STAGING)))
-    sites = first_sites(pages_of(read_table(spark, data_dir, CAPTURED_PAGES), unstaged))
+    unstaged = ParcelList.of(spark, unstaged_sites(warehouse.read(DIM_PARCEL), warehouse.read(SITE_STAGING)))
+    sites = first_sites(unstaged.pick(read_table(spark, data_dir, CAPTURED_PAGES)))
     with warehouse.transaction(TRIAL) as transaction:
         enrichment.refresh_site_staging(transaction, sites)
     return _with_is_new(warehouse, SITE_STAGING).drop("src_seq")
@@ -150,8 +161,8 @@ def enrich_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the past sales on the site pages of pending parcels, and return the added facts."""
     warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES)
-    pending = enrichment.worklist(enrichment.pending_parcels(warehouse.snapshot(), "site"))
-    sites = first_sites(pages_of(read_table(spark, data_dir, CAPTURED_PAGES), pending), with_history=True)
+    pending = enrichment.worklist(warehouse.snapshot(), "site")
+    sites = first_sites(pending.pick(read_table(spark, data_dir, CAPTURED_PAGES)), with_history=True)
     enrichment.add_past_sales(warehouse, sites, TRIAL)
     return added_facts(warehouse).select("id", "parcel_id", *_SALE)
 
@@ -169,23 +180,76 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_and_enrich(spark: SparkSession, data_dir: str, first_year: int = 2015, last_year: int = 2024) -> DataFrame:
     """Build a warehouse from pages alone, by a backfill and both enrichments, and return what each parcel got."""
     warehouse, pages = trial_warehouse(spark, data_dir), read_table(spark, data_dir, CAPTURED_PAGES)
-    page_loads.backfill_years(warehouse, pages, first_year, last_year, TRIAL, TRIAL_OPTIONS)
-    enrich_pending(warehouse, pages, TRIAL, TRIAL_OPTIONS.loaded_at)
-    return _parcel_states(warehouse)
+    refresh_years(warehouse, pages, first_year, last_year, TRIAL, TRIAL_OPTIONS)
+    return _parcel_states(warehouse).select("parcel_id", *_STATE)
 
 
-def enrich_given_parcels(spark: SparkSession, data_dir: str, parcel_ids: Sequence[str] | None = None) -> DataFrame:
+def enrich_given_parcels(spark: SparkSession, data_dir: str, parcel_ids: Parcels | None = None) -> DataFrame:
     """Enrich only the given parcels, by default those of the staged sales, and return the state of each known one."""
     warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS)
-    named = read_table(spark, data_dir, SALES_UPLOAD) if parcel_ids is None else parcel_list(spark, parcel_ids)
-    given = materialize(named.select("parcel_id").distinct())
-    enrich_pending(warehouse, read_table(spark, data_dir, CAPTURED_PAGES), TRIAL, TRIAL_OPTIONS.loaded_at, only=given)
-    return _parcel_states(warehouse).join(given, "parcel_id", "left_semi")
+    staged, pages = read_tables(spark, data_dir, SALES_UPLOAD, CAPTURED_PAGES)
+    given = ParcelList.of(spark, staged if parcel_ids is None else parcel_ids)
+    enrich_parcels(warehouse, pages, given.rows, TRIAL, TRIAL_OPTIONS.loaded_at)
+    return given.pick(_parcel_states(warehouse)).select("parcel_id", *_STATE)
+
+
+def enrich_requested_parcels(spark: SparkSession, data_dir: str, parcel_ids: Parcels | None = None) -> DataFrame:
+    """Enrich the given parcels, by default those with a cut-off amount, and return what became of each request."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS)
+    if parcel_ids is None:
+        errors, staged = read_tables(spark, data_dir, AMOUNT_ERRORS, SALES_UPLOAD)
+        parcel_ids = errors.union(cut_off_sales(staged))
+    pages = read_table(spark, data_dir, CAPTURED_PAGES)
+    return enrich_parcels(warehouse, pages, parcel_ids, TRIAL, TRIAL_OPTIONS.loaded_at)
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the keys, and return every fact and details row from where it lies afterwards, with its outcome."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, *QUARANTINES)
+    repair_warehouse(spark, warehouse.location)
+    stored = warehouse.snapshot()
+    parts = [
+        rows.withColumn("table_name", F.lit(table.name))
+        for table, quarantine in QUARANTINES.items()
+        for rows in (stored.read(table).withColumn("outcome", F.lit("kept")), stored.read(quarantine))
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return together.select("table_name", "id", *_SALE, "outcome")
+
+
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the cut-off sales whose price is known, and return each with its outcome and its day's stored amount."""
+    warehouse = trial_warehouse(spark, data_dir, AMOUNT_ERRORS, HISTORY_STAGING, DIM_PARCEL, FACT_SALES)
+    judged, day = release_cut_off_sales(spark, warehouse.location), ["parcel_id", "sales_date"]
+    parcels = warehouse.read(DIM_PARCEL).join(judged.select("parcel_id").distinct(), "parcel_id", "left_semi")
+    amounts = top_amounts(warehouse.read(FACT_SALES)).join(parcels, "id")
+    matched = join_groups(judged, amounts.select(*day, F.col("sales_amount").alias("fact_amount")), day, "left")
+    return matched.select("parcel_id", *_SALE, "outcome", "fact_amount")
+
+
+def warehouse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen all staged rows, CSV files and pages, and return the rejects table."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL)
+    screen_inputs(warehouse, *read_tables(spark, data_dir, SALES_UPLOAD, SALES_FILES, CAPTURED_PAGES, HISTORY_STAGING))
+    return warehouse.read(REJECTS)
+
+
+def build_from_pages_and_files(
+    warehouse: Warehouse, pages: DataFrame, csv_folder: str, first_year: int = 2015, last_year: int = 2024
+) -> DataFrame:
+    """Backfill an empty warehouse and then load CSV files, enriching after each, and return what each parcel got."""
+    refresh_years(warehouse, pages, first_year, last_year, f"{TRIAL}/backfill", TRIAL_OPTIONS)
+    last_backfilled_id = highest("id", warehouse.read(DIM_PARCEL))
+    refresh_from_csv(warehouse, csv_folder, pages, f"{TRIAL}/csv", TRIAL_OPTIONS)
+    first_load = F.when(F.col("id") <= last_backfilled_id, "backfill").otherwise("csv").alias("first_load")
+    details, totals = ("municipality", "has_details", "bed_rooms"), ("n_sales", "n_history", "total_amount")
+    return _parcel_states(warehouse).select("parcel_id", first_load, "property_address", *details, *totals)
 
 
 def added_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts that jobs wrote, with their lineage, their `parcel_id` and whether that parcel is new as well."""
-    parcels = warehouse.read(DIM_PARCEL, lineage=True).select("id", "parcel_id", _was_written().alias("new_parcel"))
+    """The facts that jobs wrote, with their lineage, their parcel's id and address, and whether it is new as well."""
+    parcels = warehouse.read(DIM_PARCEL, lineage=True)
+    parcels = parcels.select("id", "parcel_id", "property_address", _was_written().alias("new_parcel"))
     return _written_rows(warehouse, FACT_SALES).join(parcels, "id")
 
 
@@ -205,14 +269,15 @@ def _with_is_new(warehouse: Warehouse, table: Table) -> DataFrame:
 def _parcel_states(warehouse: Warehouse) -> DataFrame:
     details = warehouse.read(RESIDENTIAL_DETAILS).select("id", F.lit(True).alias("has_details"), "bed_rooms")
     parcels = _parcels_with_totals(warehouse).join(details, "id", "left")
-    return parcels.fillna({"has_details": False}).select("parcel_id", *_STATE)
+    return parcels.fillna({"has_details": False})
 
 
 def _parcels_with_totals(warehouse: Warehouse) -> DataFrame:
     stored = warehouse.snapshot()
-    totals = stored.read(FACT_SALES).groupBy("id").agg(
+    totals = stored.read(FACT_SALES, lineage=True).groupBy("id").agg(
         F.count("*").alias("n_sales"),
+        F.count_if(F.col("page_id").isNotNull() & F.col("batch_id").isNull()).alias("n_history"),
         F.sum("sales_amount").alias("total_amount"),
         F.max("sales_date").alias("last_sale_date"),
     )
-    return stored.read(DIM_PARCEL).join(totals, "id", "left").fillna(0, ["n_sales"])
+    return stored.read(DIM_PARCEL).join(totals, "id", "left").fillna(0, ["n_sales", "n_history"])

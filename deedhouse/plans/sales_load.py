@@ -1,26 +1,31 @@
 """Loading staged sales: new parcels first, then new sales, with cut-off amounts and rejects set aside."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from deedhouse.functions.parcels import cut_parcel_id
 from deedhouse.operators import sales
 from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.numbering import highest
-from deedhouse.schemas import AMOUNT_ERRORS, DIM_PARCEL, FACT_SALES, REJECTS, RESIDENTIAL_DETAILS
+from deedhouse.plans.jobs import already_ran
+from deedhouse.schemas import AMOUNT_ERRORS, DIM_PARCEL, FACT_SALES, QUARANTINES, REJECTS, RESIDENTIAL_DETAILS
 from deedhouse.session import side_by_side
+from deedhouse.sources.folders import materialize
+from deedhouse.sources.parcel_index import look_up_keys
+from deedhouse.sources.pending import DETAIL_KINDS, enlist
 from deedhouse.sources.warehouse import Transaction, Warehouse
 
-log = logging.getLogger(__name__)
-
 STAGING_ORDER = ("src_seq",)
 # The most rows of a batch whose parcel keys are broadcast, which comes to about 25 MB.
 BROADCAST_ROWS = 500_000
 
+_TABLES_WITH_IDS = (DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS, *QUARANTINES.values())
+
 
 class RejectedRowsError(ValueError):
     """A strict load met a row that it would have to reject. `place` names where the row is, if its id does not."""
@@ -37,12 +42,16 @@ class LoadOptions:
     loaded_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     strict: bool = False
 
+    def check(self, rejects: DataFrame) -> None:
+        if self.strict and (reject := rejects.first()):
+            raise RejectedRowsError(reject)
+
 
 class Batch:
     """Staged rows on their way into the dimension and the facts. `precedence` decides between rows that conflict.
 
-    A small batch is broadcast to the stored tables, which are then only scanned, however large they are. A large
-    one is joined with them by a shuffle. Either way, only the facts of the batch's own years are read.
+    The keys of its parcels are looked up once: a small batch is broadcast to the dimension, and a large one is joined
+    with the bucketed index, so the dimension is never shuffled. Only the facts of the batch's own years are read.
     """
 
     def __init__(self, transaction: Transaction, staged: DataFrame, precedence: Sequence[Column | str] = STAGING_ORDER):
@@ -50,22 +59,40 @@ class Batch:
         self._staged = staged
         self._precedence = precedence
         figures = F.count("*"), F.collect_set(F.year("sales_date")), F.min("sales_date"), F.max("sales_date")
-        n_rows, self._years, *self._date_range = staged.agg(*figures).first()
+        bounds = F.min(cut_parcel_id(F.col("parcel_id"))), F.max("parcel_id")
+        n_rows, self._years, *self._date_range, self._parcel_range = staged.agg(*figures, F.array(*bounds)).first()
         self._is_small = n_rows <= BROADCAST_ROWS
 
-    def add_parcels(self, loaded_at: datetime) -> None:
-        """Add the staged parcels that the dimension lacks.
+    @cached_property
+    def keys(self) -> DataFrame:
+        """The stored `parcel_id` and `id` of at least the parcels that the batch mentions, by a whole or a cut id."""
+        spellings = F.array_distinct(F.array("parcel_id", cut_parcel_id(F.col("parcel_id"))))
+        mentioned = self._staged.select(F.explode(spellings).alias("parcel_id"))
+        if not self._is_small:
+            return materialize(look_up_keys(self._transaction, mentioned))
+        parcels = self._transaction.read(DIM_PARCEL).select("parcel_id", "id")
+        if not self._transaction.has_table(DIM_PARCEL):
+            return parcels
+        hashes = F.broadcast(mentioned.select(F.xxhash64("parcel_id").alias("mentioned")))
+        nearby = parcels.where(F.col("parcel_id").between(*self._parcel_range))
+        return materialize(nearby.join(hashes, F.xxhash64("parcel_id") == F.col("mentioned"), "left_semi"))
+
+    def add_parcels(self, loaded_at: datetime) -> DataFrame:
+        """Add the staged parcels that the dimension lacks, and return them.
 
         New keys lie above every id in any table, so that a new parcel never inherits orphaned sales or details.
         """
-        listings = sales.parcel_listings(self._staged, self._precedence)
-        unseen = sales.first_listings(join_groups(listings, self._parcel_keys(listings), ["parcel_id"], "left_anti"))
-        last_id = highest("id", *map(self._transaction.read, (DIM_PARCEL, FACT_SALES, RESIDENTIAL_DETAILS)))
-        self._transaction.append(DIM_PARCEL, sales.as_new_parcels(unseen, last_id, loaded_at))
+        keys, last_id = side_by_side(self._transaction.spark, lambda: self.keys, self._last_id)
+        listings = sales.parcel_listings(self._staged, self._precedence, lineage=["batch_id"])
+        unseen = join_groups(listings, self._sized(keys), ["parcel_id"], "left_anti")
+        new_parcels = sales.as_new_parcels(sales.first_listings(unseen), last_id, loaded_at)
+        added = self._transaction.append(DIM_PARCEL, new_parcels)
+        self.keys = keys.union(added.select(*keys.columns))
+        return added
 
     def add_facts(self, typed: DataFrame, undated_scope: Sequence[str] = ()) -> None:
         """Add the unseen sales of known parcels. `typed` holds those of the batch's rows that can become facts."""
-        parcels = self._parcel_keys(self._staged)
+        parcels = self._sized(self.keys)
         facts = self._transaction.read(FACT_SALES, parts=self._years)
         facts = facts.where(F.col("sales_date").between(*self._date_range))
         if self._is_small:
@@ -74,57 +101,49 @@ class Batch:
         tasks = min(len(self._years) + 1, self._transaction.spark.sparkContext.defaultParallelism)
         self._transaction.append(FACT_SALES, unseen, tasks if self._is_small else None)
 
-    def _parcel_keys(self, rows: DataFrame) -> DataFrame:
-        """The stored `parcel_id` and `id` of at least the parcels that the rows mention."""
-        parcels = self._transaction.read(DIM_PARCEL).select("parcel_id", "id")
-        if not self._is_small:
-            return parcels
-        mentioned = F.broadcast(rows.select(F.xxhash64("parcel_id").alias("mentioned")))
-        return F.broadcast(parcels.join(mentioned, F.xxhash64("parcel_id") == F.col("mentioned"), "left_semi"))
-
+    def _sized(self, keys: DataFrame) -> DataFrame:
+        return F.broadcast(keys) if self._is_small else keys
 
-def already_ran(warehouse: Warehouse, job: str) -> bool:
-    """Whether the job has finished before, in which case that is logged and the caller has nothing to do."""
-    finished = warehouse.has_finished(job)
-    if finished:
-        log.info("%s has finished before; nothing to do", job)
-    return finished
+    def _last_id(self) -> int:
+        tables = [self._transaction.read(table) for table in _TABLES_WITH_IDS if self._transaction.has_table(table)]
+        return highest("id", *tables) if tables else 0
 
 
 def load_staged_sales(warehouse: Warehouse, staged: DataFrame, job: str, options: LoadOptions | None = None) -> None:
     """Load rows of the staging schema as one batch. Stored rows win every conflict, then the lowest `src_seq`."""
-    if not already_ran(warehouse, job):
-        with warehouse.transaction(job) as transaction:
-            merge_sales(transaction, staged, options or LoadOptions())
+    if already_ran(warehouse, job):
+        return
+    options, rejects = options or LoadOptions(), sales.rejected_sales(staged)
+    options.check(rejects)
+    with warehouse.transaction(job) as transaction:
+        merge_sales(transaction, staged, rejects, options.loaded_at)
 
 
 def merge_sales(
     transaction: Transaction,
     staged: DataFrame,
-    options: LoadOptions,
+    rejects: DataFrame,
+    loaded_at: datetime,
     precedence: Sequence[Column | str] = STAGING_ORDER,
     separate_batches: bool = False,
-    source_rejects: DataFrame | None = None,
 ) -> None:
-    """Apply staged sales to the dimension, the facts, the error table and the rejects.
+    """Apply staged sales to the dimension, the facts, the error table and the work lists, and store their `rejects`.
 
     `precedence` decides between staged rows of one parcel or one sale. With `separate_batches` the result is that
-    of loading each `batch_id` in turn, still in one pass. `source_rejects` are records that never reached staging.
+    of loading each `batch_id` in turn, still in one pass.
     """
-    rejects = sales.rejected_sales(staged)
-    if source_rejects is not None:
-        rejects = source_rejects.unionByName(rejects)
-    if options.strict and (reject := rejects.first()):
-        raise RejectedRowsError(reject)
-
     by_batch = ["batch_id"] if separate_batches else []
     # Rows are ranked by their values as staged, before any of them is typed.
     ranked = staged.withColumn("rank", F.struct(*by_batch, *precedence))
-    batch = Batch(transaction, ranked, ["rank"])
 
     def add_parcels_and_their_sales() -> None:
-        batch.add_parcels(options.loaded_at)
-        batch.add_facts(sales.loadable_sales(ranked), undated_scope=by_batch)
+        batch = Batch(transaction, ranked, ["rank"])
+        new_parcels = batch.add_parcels(loaded_at)
+        side_by_side(
+            transaction.spark,
+            lambda: batch.add_facts(sales.loadable_sales(ranked), undated_scope=by_batch),
+            *[partial(enlist, transaction, kind, new_parcels) for kind in DETAIL_KINDS],
+        )
 
     side_by_side(
         transaction.spark,

@@ -6,19 +6,23 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedhouse.schemas import WAREHOUSE_TABLES, Table
+from deedhouse.plans.jobs import next_run
+from deedhouse.schemas import CAPTURED_PAGES, WAREHOUSE_TABLES, Table
 from deedhouse.session import side_by_side
-from deedhouse.sources.warehouse import Warehouse, new_job_name
+from deedhouse.sources.folders import materialize
+from deedhouse.sources.pending import relist_after_import, start_worklists
+from deedhouse.sources.warehouse import Warehouse
 
 
 def set_up_warehouse(spark: SparkSession, location: str) -> Warehouse:
-    """Create whichever of the eight tables the location lacks, empty and typed. Existing tables are left alone."""
+    """Create whichever of the eight tables the location lacks, empty and typed, and the work lists. Others stay."""
     warehouse = Warehouse(spark, location)
     stored = warehouse.snapshot()
     missing = [table for table in WAREHOUSE_TABLES if not stored.has_table(table)]
     if missing:
-        with warehouse.transaction(new_job_name("setup")) as transaction:
+        with next_run(warehouse, "setup") as transaction:
             side_by_side(spark, *[partial(transaction.create, table) for table in missing])
+    start_worklists(warehouse)
     return warehouse
 
 
@@ -27,11 +31,21 @@ def import_tables(warehouse: Warehouse, rows: Mapping[Table, DataFrame], job: st
     if not warehouse.has_finished(job):
         with warehouse.transaction(job) as transaction:
             side_by_side(warehouse.spark, *[partial(transaction.append, table, rows[table]) for table in rows])
+            relist_after_import(transaction, *rows)
+
+
+def store_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Copy the captured pages that the warehouse lacks, into files sorted by kind and parcel, with Bloom filters."""
+    with next_run(warehouse, "store-pages") as transaction:
+        if transaction.has_table(CAPTURED_PAGES):
+            unseen = pages.select("page_id").join(transaction.read(CAPTURED_PAGES), "page_id", "left_anti")
+            pages = pages.join(materialize(unseen), "page_id", "left_semi")
+        transaction.append(CAPTURED_PAGES, pages)
 
 
 def compact_tables(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> None:
     """Gather the files that many small loads left behind, and copy attached data in. The rows stay the same."""
-    with warehouse.transaction(new_job_name("compact")) as transaction:
+    with next_run(warehouse, "compact") as transaction:
         for table in tables:
             transaction.keep(table, lambda rows: rows.hint("rebalance"))
 

@@ -10,9 +10,6 @@ PARCEL_ID_LENGTH = 11
 TAX_MAP_ID_LENGTH = 14
 
 BY_SALE_YEAR = "year(sales_date)"
-BY_PARCEL = "pmod(xxhash64(parcel_id), 16)"
-# Parcels that are loaded together get neighbouring ids and are enriched together, which then touches few buckets.
-BY_RANGE_OF_IDS = "pmod(id DIV 4194304, 64)"
 
 
 def ddl(types: Mapping[str, str]) -> str:
@@ -26,7 +23,8 @@ class Table:
 
     `key` names the columns by which rows are updated in place. `lineage` lists further columns that a warehouse
     stores to tell where a row came from; they are only returned on request. `partition` is SQL for the integer that
-    names a row's folder; in a table with a key it depends on the key alone.
+    names a row's folder; without one, a table with a key lies in folders by ranges of that key. Files are sorted by
+    `order`, or else by the key.
     """
 
     name: str
@@ -34,6 +32,7 @@ class Table:
     key: tuple[str, ...] = ()
     lineage: Mapping[str, str] = field(default_factory=dict)
     partition: str | None = None
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -131,6 +130,7 @@ CAPTURED_PAGES = Table(
         "html": "string",
         "captured_at": "timestamp",
     },
+    order=("page_kind", "parcel_id"),
 )
 STREET_SEARCHES = Table(
     "street_searches",
@@ -160,9 +160,8 @@ DIM_PARCEL = Table(
         **dict.fromkeys(SITE_ATTRIBUTES, "string"),
         "last_modified_date": "timestamp",
     },
-    key=("id",),
-    lineage={"page_id": "bigint"},
-    partition=BY_RANGE_OF_IDS,
+    key=("parcel_id", "id"),
+    lineage={"batch_id": "bigint", "page_id": "bigint"},
 )
 FACT_SALES = Table(
     "fact_sales",
@@ -211,14 +210,51 @@ LOADED_FILES = Table(
     {"file_id": "bigint", "file_name": "string", "n_bytes": "bigint", "modified_micros": "bigint", "digest": "string"},
 )
 # The result pages whose rows are in `listed_sales`, and the site pages whose past sales have been merged.
+PARSED_PAGES = Table("parsed_pages", {"page_id": "bigint"})
 APPLIED_PAGES = Table("applied_pages", {"page_id": "bigint"})
+# Every row of a parsed result grid. `street_key` is its street in lower case; a malformed row has a `problem`.
 LISTED_SALES = Table(
     "listed_sales",
-    {"page_id": "bigint", "row_pos": "int", "captured_at": "timestamp", **SALE_TYPES, "date_text": "string"},
+    {"page_id": "bigint", "row_pos": "int", **SALE_TYPES, **dict.fromkeys(("street_key", "problem", "raw"), "string")},
     partition=BY_SALE_YEAR,
+    order=("street_key",),
+)
+# For each kind of detail the parcels that lack it, and the log of those that have left a list.
+_LISTED_PARCEL = {"parcel_id": "string", "id": "bigint", "batch_id": "bigint"}
+WORKLISTS = {kind: Table(f"{kind}_worklist", _LISTED_PARCEL, key=DIM_PARCEL.key) for kind in ("residential", "site")}
+FINISHED_PARCELS = Table("finished_parcels", {"detail_kind": "string", **_LISTED_PARCEL, "page_id": "bigint"})
+# The rows that a repair took out of each table, with the job that had written them.
+QUARANTINES = {
+    table: Table(
+        f"quarantined_{table.name}",
+        {**table.types, "outcome": "string"},
+        lineage={**table.lineage, "written_by": "string"},
+    )
+    for table in (FACT_SALES, RESIDENTIAL_DETAILS)
+}
+# One row that describes the bucketed copy of the dimension's keys.
+PARCEL_INDEX = Table(
+    "parcel_index", {"folder": "string", "n_buckets": "int", "n_parcels": "bigint", "last_id": "bigint"}
 )
 OWNER_IDENTITIES = Table(
     "owner_identities",
-    {**dict.fromkeys(("owner_name", "owner_id", "canonical_name", "owner_kind"), "string"), "n_records": "bigint"},
+    {
+        "owner_name": "string",
+        "owner_id": "bigint",
+        "canonical_name": "string",
+        "owner_kind": "string",
+        "n_records": "bigint",
+    },
+)
+BOOKKEEPING_TABLES = (
+    REJECTS,
+    LOADED_FILES,
+    PARSED_PAGES,
+    APPLIED_PAGES,
+    LISTED_SALES,
+    *WORKLISTS.values(),
+    FINISHED_PARCELS,
+    *QUARANTINES.values(),
+    PARCEL_INDEX,
+    OWNER_IDENTITIES,
 )
-BOOKKEEPING_TABLES = (REJECTS, LOADED_FILES, APPLIED_PAGES, LISTED_SALES, OWNER_IDENTITIES)

@@ -4,7 +4,7 @@ Incoming files are cut up with patterns rather than by Spark's CSV reader. That
 file and rewrites line breaks inside quotes, which would merge records of mixed files and alter owner names.
 """
 
-from urllib.parse import unquote
+import re
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deedhouse.functions.values import empty_to_null, us_date_text
 from deedhouse.operators.records import RECORD_PROBLEMS, check_sale_fields, computed_once, rejected
-from deedhouse.schemas import CSV_HEADER, SALE_COLUMNS, ddl
+from deedhouse.schemas import CSV_HEADER, SALE_COLUMNS, SALES_FILES, ddl
 from deedhouse.sources.folders import Folder
 
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -30,8 +30,9 @@ CLOSES_FIELD = rf'\A{_QUOTED}"'
 STAYS_IN_FIELD = rf'\A{_QUOTED}(?:\z|"{_UNQUOTED},{_UP_TO_OPEN_FIELD})'
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_EXPORT_POINTER = "_exports/{:06d}"
-_EXPORTED_FILE = r"\A(.*/export-[0-9a-f]{12})/[^/]+\z"
+EXPORT_POINTERS = "_exports"
+_EXPORT_POINTER = f"{EXPORT_POINTERS}/{{:06d}}"
+_EXPORT_FOLDER = re.compile("export-[0-9a-f]{12}")
 # A file with line breaks inside quotes is read by a single task, so exported files are kept small.
 _RECORDS_PER_FILE = 500_000
 
@@ -52,7 +53,7 @@ def check_csv_records(records: DataFrame) -> DataFrame:
 
 def rejected_records(checked: DataFrame) -> DataFrame:
     """Rejects for bad records, each with its file and its text."""
-    return rejected(checked, "sales_file", "file_id", F.col("raw"))
+    return rejected(checked, SALES_FILES.name, "file_id", F.col("raw"))
 
 
 def file_verdicts(files: DataFrame, checked: DataFrame) -> DataFrame:
@@ -94,19 +95,13 @@ def current_export(spark: SparkSession, destination: str) -> str:
     return f"{folder.uri}/{folder.read_text(_EXPORT_POINTER.format(exports))}"
 
 
-def without_replaced_exports(files: DataFrame) -> DataFrame:
-    """Drop the rows whose `file_name` lies in an export that a later one has replaced, or that was never finished."""
-    export = F.regexp_extract("file_name", _EXPORTED_FILE, 1)
-
-    def is_replaced(path: str) -> bool:
-        destination, _, name = unquote(path).rpartition("/")
-        try:
-            return not current_export(files.sparkSession, destination).endswith(name)
-        except FileNotFoundError:
-            return False
-
-    exports = [path for (path,) in files.select(export).distinct().collect() if path]
-    return files.where(~export.isin([path for path in exports if is_replaced(path)]))
+def is_stale_export(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds an export that a later one has replaced, or that was never finished."""
+    destination, _, name = folder.rpartition("/")
+    try:
+        return bool(_EXPORT_FOLDER.fullmatch(name)) and not current_export(spark, destination).endswith(name)
+    except FileNotFoundError:
+        return False
 
 
 def read_export(spark: SparkSession, destination: str) -> DataFrame:

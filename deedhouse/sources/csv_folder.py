@@ -1,86 +1,102 @@
-"""The records of a folder of CSV files, however large a single file is."""
+"""The CSV files of a folder, and the records of chosen ones, however large a single file is."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deedhouse.sources.csv_files import CLOSES_FIELD, OPENS_FIELD, STAYS_IN_FIELD, file_records
+from deedhouse.sources.csv_files import CLOSES_FIELD, OPENS_FIELD, STAYS_IN_FIELD, file_records, is_stale_export
 from deedhouse.sources.folders import materialize
 
 # Files up to this size are cut into records by one task each, without a shuffle. Larger ones are read in splits,
 # and give the same records.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
+CSV_SUFFIXES = (".csv", ".CSV")
+VERSION_SCHEMA = "file_name string, n_bytes bigint, modified_micros bigint"
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV}"}
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_SPLIT = ["file_name", "split_start"]
+_SPLIT = ["file", "split_start"]
+
+
+class FileVersion(NamedTuple):
+    """A file in one state: its full path, its length and the time of its last change."""
+
+    file_name: str
+    n_bytes: int
+    modified_micros: int
+
+
+VERSION_COLUMNS = list(FileVersion._fields)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` (the full path), `n_bytes` and `modified_micros` of every non-empty `*.csv` file below it."""
-    return _described(_reader(spark).format("binaryFile").load(folder))
+    """The `FileVersion` of every non-empty CSV file below a folder. None is opened."""
+    pattern = f"*{{{','.join(CSV_SUFFIXES)}}}"
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return listing.select(_version()).select("file.*")
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of `list_files` as a stream, with each path once, when it appears. No file is too old for it."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING).options(maxFileAge="36500d", **_CSV_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _described(reader.load(folder))
+def without_replaced_exports(spark: SparkSession, files: Iterable[FileVersion]) -> Iterator[FileVersion]:
+    """Leave out the files of the exports that are not their destination's current one."""
+    is_stale = lru_cache(maxsize=1024)(partial(is_stale_export, spark))
+    return (file for file in files if not is_stale(file.file_name.rpartition("/")[0]))
 
 
-def folder_records(
-    spark: SparkSession, folder: str, since_micros: int = 0, whole_file_bytes: int = WHOLE_FILE_BYTES
+def records_of(
+    spark: SparkSession, files: Sequence[FileVersion], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """One row per `record` with its `file_name`, without headers and empty lines.
+    """One row per `record` of one or more files, without headers and empty lines. The scan is given just their paths.
 
-    Files last modified before `since_micros` are not opened.
+    Each row carries the version that was read, which is not the one asked for if the file has been rewritten since.
     """
-    is_recent = F.unix_micros("_metadata.file_modification_time") >= since_micros
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = _reader(spark).text(folder, wholetext=True).where(is_recent & is_small)
-    records = file_records(texts.select(_file_name(), F.col("value").alias("csv_text")))
-    lines = _reader(spark).text(folder, lineSep="\n").where(is_recent & ~is_small)
-    return records if lines.isEmpty() else records.unionByName(_records_from_lines(lines))
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_CSV_FILES)
+    small = [_literal_path(file) for file in files if file.n_bytes <= whole_file_bytes]
+    large = [_literal_path(file) for file in files if file.n_bytes > whole_file_bytes]
+    parts = []
+    if small:
+        texts = spark.read.text(small, wholetext=True, recursiveFileLookup=True)
+        parts.append(file_records(texts.select(_version(), F.col("value").alias("csv_text"))))
+    if large:
+        parts.append(_records_from_lines(spark.read.text(large, lineSep="\n", recursiveFileLookup=True)))
+    return reduce(DataFrame.unionByName, parts).select("file.*", "record")
 
 
-def _described(listing: DataFrame) -> DataFrame:
-    modified = F.unix_micros("modificationTime").alias("modified_micros")
-    return listing.select(_file_name(), F.col("length").alias("n_bytes"), modified)
+def _literal_path(file: FileVersion) -> str:
+    """Spark takes every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.file_name)
 
 
-def _file_name() -> Column:
-    return F.col("_metadata.file_path").alias("file_name")
+def _version() -> Column:
+    """The `FileVersion` of a scanned row. Spark gives the path as a URL, in which a plus sign stands for itself."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    values = path, F.col("_metadata.file_size"), F.unix_micros("_metadata.file_modification_time")
+    return F.struct(*[value.alias(name) for value, name in zip(values, VERSION_COLUMNS)]).alias("file")
 
 
 def _records_from_lines(lines: DataFrame) -> DataFrame:
     """Glue each line that starts inside a quoted field to the one before, provided that the field is ever closed."""
     split_start = F.col("_metadata.file_block_start").alias("split_start")
     place = F.struct(split_start, F.monotonically_increasing_id().alias("line")).alias("place")
-    placed = materialize(lines.select(_file_name(), split_start, place, F.col("value").alias("text")))
-    files = placed.groupBy("file_name").agg(
+    placed = materialize(lines.select(_version(), split_start, place, F.col("value").alias("text")))
+    files = placed.groupBy("file").agg(
         F.min(F.when(~F.col("text").isin("", "\r"), F.col("place"))).alias("header"),
         F.max(F.when(F.col("text").rlike(CLOSES_FIELD), F.col("place"))).alias("last_closing"),
     )
-    judged = _with_quote_states(placed).join(materialize(files), "file_name").selectExpr(
+    judged = _with_quote_states(placed).join(materialize(files), "file").selectExpr(
         *placed.columns,
         "header",
         "starts_inside AND coalesce(place <= last_closing, false) AS follows",
         "ends_inside AND coalesce(place < last_closing, false) AS goes_on",
     )
-    single = judged.where("NOT follows AND NOT goes_on AND place > header").select("file_name", "text")
+    single = judged.where("NOT follows AND NOT goes_on AND place > header").select("file", "text")
     first_line = F.when(~F.col("follows"), F.col("place"))
     parts = _greatest_before(judged.where("follows OR goes_on"), "start", first_line)
     parts = parts.withColumn("start", F.coalesce(first_line, "start"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
-    glued = parts.where("start > header").groupBy("file_name", "start").agg(F.array_join(in_order.text, "\n"))
+    glued = parts.where("start > header").groupBy("file", "start").agg(F.array_join(in_order.text, "\n"))
     records = single.union(glued.drop("start")).withColumn("record", F.regexp_replace("text", r"\r\z", ""))
-    return records.where(F.col("record") != "").select("file_name", "record")
+    return records.where(F.col("record") != "").select("file", "record")
 
 
 def _with_quote_states(lines: DataFrame) -> DataFrame:
@@ -120,6 +136,6 @@ def _before(lines: DataFrame, value: Column, aggregate: Callable[[Column], Colum
 
     lines = materialize(lines)
     splits = lines.groupBy(*_SPLIT).agg(aggregate(value).alias("whole"))
-    carried = aggregate(F.col("whole")).over(earlier("split_start", "file_name")).alias("in_earlier_splits")
+    carried = aggregate(F.col("whole")).over(earlier("split_start", "file")).alias("in_earlier_splits")
     in_split = aggregate(value).over(earlier("place", *_SPLIT))
     return lines.join(splits.select(*_SPLIT, carried), _SPLIT).withColumn("in_split", in_split)

@@ -5,7 +5,7 @@ from uuid import NAMESPACE_URL, uuid5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedhouse.plans.csv_load import stage_records
+from deedhouse.plans.csv_load import as_staged, stage
 from deedhouse.plans.queries import TRIAL, TRIAL_OPTIONS
 from deedhouse.schemas import DIM_PARCEL, FACT_SALES, REJECTS, SALE_COLUMNS, SALES_FILES, SALES_UPLOAD
 from deedhouse.sources import csv_files
@@ -18,7 +18,7 @@ def sales_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace staging with the good records of the CSV files, and return them typed."""
     checked = csv_files.check_csv_records(csv_files.file_records(read_table(spark, data_dir, SALES_FILES)))
     with trial_warehouse(spark, data_dir).transaction(TRIAL) as transaction:
-        staged = stage_records(transaction, checked, TRIAL_OPTIONS.loaded_at)
+        staged = stage(transaction, as_staged(checked, TRIAL_OPTIONS.loaded_at))
     return staged.select(F.col("batch_id").alias("file_id"), *SALE_COLUMNS)
 
 

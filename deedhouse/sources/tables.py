@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedhouse.schemas import CAPTURED_PAGES, SALES_FILES, WAREHOUSE_TABLES, Table
 from deedhouse.sources.folders import scratch_path
+from deedhouse.sources.pending import relist_after_import
 from deedhouse.sources.warehouse import Warehouse, new_job_name
 
 
@@ -47,6 +48,7 @@ def attach_tables(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     with warehouse.transaction(new_job_name("attach")) as transaction:
         for table in tables:
             transaction.attach(table, table_path(data_dir, table))
+        relist_after_import(transaction, *tables)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:

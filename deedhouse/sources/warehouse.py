@@ -15,9 +15,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedhouse.operators.grouping import join_groups
 from deedhouse.schemas import Table, ddl
 from deedhouse.sources.folders import RANDOM_DIGITS, Folder
+from deedhouse.sources.layout import table_writer
 
 _VERSION_FILE = "_versions/{:012d}.json"
 _WRITTEN_FOLDER = re.compile(r"\w+/(?P<version>\d+)-\w+/part=(?P<part>-?\d+)")
@@ -33,6 +33,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
         self._folder = folder
+        self.location = folder.uri
         self.version = folder.count_numbered(_VERSION_FILE)
         listed = json.loads(folder.read_text(_VERSION_FILE.format(self.version))) if self.version else {}
         self._tables: dict[str, list[str]] = listed["folders"] if listed else {}
@@ -50,16 +51,16 @@ class Snapshot:
 
         With `parts`, the folders of other partitions are skipped. Attached data has no partitions and is always read.
         """
-        rows = self._scan(table, self._folders(table, parts))
+        rows = self._scan(table, self.folders(table, parts))
         return rows if lineage else rows.select(*table.columns)
 
     def unused_folders(self) -> list[str]:
         """The table folders that this version does not list: replaced, left by a stopped job, or still in the works."""
         listed = {folder for folders in self._tables.values() for folder in folders}
         written = self._folder.matching(f"*/[0-9]*-{'[0-9a-f]' * RANDOM_DIGITS}/part=*")
-        return [f"{self._folder.uri}/{folder}" for folder in written if folder not in listed]
+        return [f"{self.location}/{folder}" for folder in written if folder not in listed]
 
-    def _folders(self, table: Table, parts: Container[int] | None = None) -> list[str]:
+    def folders(self, table: Table, parts: Container[int] | None = None) -> list[str]:
         def is_wanted(folder: str) -> bool:
             written = _WRITTEN_FOLDER.fullmatch(folder)
             return parts is None or not written or int(written["part"]) in parts
@@ -70,7 +71,7 @@ class Snapshot:
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) `{name}`" for name, kind in table.stored_types.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
-        paths = [folder if urlparse(folder).scheme else f"{self._folder.uri}/{folder}" for folder in folders]
+        paths = [folder if urlparse(folder).scheme else f"{self.location}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(table.stored_types)).parquet(*paths)
 
 
@@ -95,8 +96,8 @@ class Transaction(Snapshot):
 
         Spark shares partitions out by size, so one task would write all files of a small batch unless given `tasks`.
         """
-        folders = self._write(table, self._stamp(rows), tasks)
-        self._tables[table.name] = self._folders(table) + folders
+        folders = self._write(table, rows.withColumn("job", F.lit(self.job)), tasks)
+        self._tables[table.name] = self.folders(table) + folders
         self._appended_to.add(table)
         return self._scan(table, folders)
 
@@ -108,32 +109,24 @@ class Transaction(Snapshot):
     def clear(self, table: Table) -> None:
         self._tables[table.name] = []
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Put `rows` in the place of all stored rows with the same keys, rewriting just the partitions they fall in."""
-        if not table.key:
-            raise ValueError(f"{table.name} has no key to update by")
-        if folders := self._write(table, self._stamp(rows)):
-            keys = self._scan(table, folders).select(*table.key)
-            touched = self._folders(table, {int(_WRITTEN_FOLDER.fullmatch(folder)["part"]) for folder in folders})
-            self._rewrite(table, touched, lambda stored: join_groups(stored, keys, table.key, "left_anti"))
-            self._tables[table.name] = self._folders(table) + folders
-
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet data part of the table without copying it. It is only ever read."""
         uri = Folder(self.spark, path).uri
-        if uri not in self._folders(table):
-            self._tables[table.name] = [*self._folders(table), uri]
+        if uri not in self.folders(table):
+            self._tables[table.name] = [*self.folders(table), uri]
 
-    def keep(self, table: Table, select_rows: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite a table with only the selected rows, which keep their lineage."""
-        self._rewrite(table, self._folders(table), select_rows)
+    def keep(self, table: Table, select: Callable[[DataFrame], DataFrame], folders: list[str] | None = None) -> None:
+        """Rewrite a table, or some of its `folders`, with only the selected rows, which keep their lineage."""
+        if replaced := set(self.folders(table) if folders is None else folders):
+            written = self._write(table, select(self._scan(table, sorted(replaced))))
+            self._tables[table.name] = [folder for folder in self.folders(table) if folder not in replaced] + written
 
     def gather_recent(self, n_versions: int) -> None:
         """In the tables appended to, turn the folders of this and the last few versions into one per partition."""
         for table in self._appended_to:
-            written = filter(None, map(_WRITTEN_FOLDER.fullmatch, self._folders(table)))
+            written = filter(None, map(_WRITTEN_FOLDER.fullmatch, self.folders(table)))
             recent = [folder[0] for folder in written if self.version + 1 - int(folder["version"]) < n_versions]
-            self._rewrite(table, recent, lambda rows: rows.hint("rebalance"))
+            self.keep(table, lambda rows: rows.hint("rebalance"), recent)
 
     def commit(self, step: int) -> None:
         """Publish the changes as the next version. Those of a job that had finished before are dropped."""
@@ -145,22 +138,11 @@ class Transaction(Snapshot):
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"the warehouse changed while {self.job} was running") from clash
 
-    def _stamp(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("job", F.lit(self.job))
-
-    def _rewrite(self, table: Table, folders: list[str], select_rows: Callable[[DataFrame], DataFrame]) -> None:
-        if replaced := set(folders):
-            written = self._write(table, select_rows(self._scan(table, folders)))
-            self._tables[table.name] = [folder for folder in self._folders(table) if folder not in replaced] + written
-
     def _write(self, table: Table, rows: DataFrame, tasks: int | None = None) -> list[str]:
         missing = set(table.columns) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
-        placed = _conform(rows, table.stored_types).withColumn("part", F.expr(f"coalesce({table.partition or 0}, 0)"))
-        if table.partition:
-            placed = placed.repartition(tasks, "part") if tasks else placed.hint("rebalance", "part")
-        return self._write_folders(table, placed.write.partitionBy("part").parquet)
+        return self._write_folders(table, table_writer(table, _conform(rows, table.stored_types), tasks).parquet)
 
     def _write_folders(self, table: Table, write: Callable[[str], None]) -> list[str]:
         return self._folder.write_new(f"{table.name}/{self.version + 1:06d}", write, "part=*")

@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedhouse.extract.site import site_blocks
 from deedhouse.functions.parcels import cut_parcel_id
-from deedhouse.operators.details import parcels_with_sites
 from deedhouse.operators.grouping import first_per_key, join_groups
-from deedhouse.plans.enrichment import DETAIL_KINDS
-from deedhouse.schemas import BY_PARCEL, DIM_PARCEL, SITE_ATTRIBUTES, Table
+from deedhouse.operators.lookup import ParcelList
+from deedhouse.plans.enrichment import apply_sites
+from deedhouse.schemas import SITE_ATTRIBUTES, Table
 from deedhouse.session import side_by_side
 from deedhouse.sources.folders import materialize
+from deedhouse.sources.pending import DETAIL_KINDS
 from deedhouse.sources.tables import spread_for_parsing
+from deedhouse.sources.updates import upsert
 from deedhouse.sources.warehouse import Transaction, Warehouse
 from deedhouse.streaming.sink import start_committing
 
@@ -43,7 +45,6 @@ CAPTURE_BURSTS = Table(
         "is_captured": "boolean",
     },
     key=("parcel_id", "page_kind"),
-    partition=BY_PARCEL,
 )
 
 
@@ -59,7 +60,7 @@ def enrich_sites(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
         order = [is_incomplete, F.when(is_incomplete, F.bitwise_not(page_id)).otherwise(page_id)]
         candidates = blocks.select("parcel_id", "page_id", "captured_at", *SITE_ATTRIBUTES)
         sites = materialize(first_per_key(candidates, ["parcel_id"], order), transaction.spark)
-        transaction.upsert(DIM_PARCEL, parcels_with_sites(transaction.read(DIM_PARCEL), sites, F.col("captured_at")))
+        apply_sites(transaction, sites, F.col("captured_at"), ParcelList(sites))
 
     return start_committing(pages.where(F.col("page_kind") == "site"), warehouse, "enrich-sites", apply_pages, every)
 
@@ -117,7 +118,7 @@ def log_capture_bursts(pages: DataFrame, warehouse: Warehouse, every: str | None
         )
         fresh = materialize(slots.drop("slot"), transaction.spark)
         stored = transaction.read(CAPTURE_BURSTS).join(fresh, key, "left_semi")
-        transaction.upsert(CAPTURE_BURSTS, _join_close_bursts(fresh.union(stored.select(*fresh.columns))))
+        upsert(transaction, CAPTURE_BURSTS, _join_close_bursts(fresh.union(stored.select(*fresh.columns))))
 
     return start_committing(attempts, warehouse, CAPTURE_BURSTS.name, merge, every)
 

@@ -1,6 +1,6 @@
 """The final tables of the streaming jobs as plain DuckDB SQL."""
 
-from deedhouse.extract.plain_sql import SITE_BLOCK_EXTRACT
+from deedhouse.extract.plain_sql import SITE_BLOCK_EXTRACT, SITE_PROJECTION
 from deedhouse.operators.plain_sql import AMOUNT, SALE, distinct_sales, unstored
 from deedhouse.schemas import SITE_ATTRIBUTES
 
@@ -8,6 +8,21 @@ INCREMENTAL_SALES_INGEST = f"""
 SELECT batch_id, parcel_id, sales_date, sales_amount, owner_name
 FROM ({unstored(distinct_sales("FROM sales_upload", "batch_id, src_seq", undated_scope="batch_id"))})"""
 
+WORKLIST_UPKEEP = f"""
+WITH parcels AS (
+    SELECT id, parcel_id, municipality, NULL AS batch_id FROM dim_parcel
+    UNION ALL
+    SELECT NULL, left(parcel_id, 11), NULL, min(batch_id) FROM sales_upload
+    WHERE left(parcel_id, 11) NOT IN (SELECT parcel_id FROM dim_parcel) GROUP BY 2)
+SELECT 'residential' AS detail_kind, parcel_id, batch_id, page_id IS NULL AS is_pending, page_id
+FROM (FROM parcels ANTI JOIN dim_parcel_residential_details USING (id))
+LEFT JOIN (SELECT parcel_id, min(page_id) AS page_id FROM captured_pages
+           WHERE page_kind = 'residential' AND html IS NOT NULL GROUP BY 1) USING (parcel_id)
+UNION ALL
+SELECT 'site', parcel_id, batch_id, page_id IS NULL, page_id
+FROM (FROM parcels WHERE municipality IS NULL)
+LEFT JOIN (FROM ({SITE_PROJECTION}) WHERE municipality IS NOT NULL) USING (parcel_id)"""
+
 STREAM_SALES_DEDUP = f"SELECT DISTINCT {SALE} FROM sales_upload"
 
 STREAM_MONTHLY_TOTALS = f"""

@@ -6,9 +6,19 @@ the table that the job maintains there.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedhouse.plans.queries import TRIAL_OPTIONS, added_facts
-from deedhouse.schemas import AMOUNT_ERRORS, CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, SALES_UPLOAD, SITE_ATTRIBUTES
-from deedhouse.sources.tables import stream_table, trial_warehouse
+from deedhouse.plans.queries import TRIAL, TRIAL_OPTIONS, added_facts
+from deedhouse.plans.refresh import enrich_pending
+from deedhouse.schemas import (
+    AMOUNT_ERRORS,
+    CAPTURED_PAGES,
+    DIM_PARCEL,
+    FACT_SALES,
+    RESIDENTIAL_DETAILS,
+    SALES_UPLOAD,
+    SITE_ATTRIBUTES,
+)
+from deedhouse.sources.pending import start_worklists, worklist_entries
+from deedhouse.sources.tables import read_table, stream_table, trial_warehouse
 from deedhouse.streaming import pages, sales
 
 
@@ -20,6 +30,16 @@ def incremental_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return added_facts(warehouse).select("batch_id", "parcel_id", "sales_date", "sales_amount", "owner_name")
 
 
+def worklist_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the work lists, stream the staged batches in and enrich, and return every parcel that was on a list."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_PARCEL, FACT_SALES, AMOUNT_ERRORS, RESIDENTIAL_DETAILS)
+    start_worklists(warehouse)
+    staged = stream_table(spark, data_dir, SALES_UPLOAD)
+    sales.ingest_sales(staged, warehouse, loaded_at=TRIAL_OPTIONS.loaded_at).awaitTermination()
+    enrich_pending(warehouse, read_table(spark, data_dir, CAPTURED_PAGES), TRIAL, TRIAL_OPTIONS.loaded_at)
+    return worklist_entries(warehouse.snapshot())
+
+
 def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct staged sale, passed on once."""
     warehouse = trial_warehouse(spark, data_dir)

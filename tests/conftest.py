@@ -2,10 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from deedhouse import Warehouse, build_session
+from deedhouse.plans.setup import import_tables
 from tests.building import arrow_table
 from tests.odd_tables import ALL_TABLES, odd_rows, write_tables
+from tests.plans import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +66,25 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stock(warehouse, frame):
+    """Copies the given rows by table into the warehouse, and returns it."""
+
+    def fill(rows):
+        import_tables(warehouse, {table: frame(table, rows[table]) for table in rows}, "stock")
+        return warehouse
+
+    return fill
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    return plans
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
@@ -70,9 +92,12 @@ def settings(spark):
 
     def change(values):
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

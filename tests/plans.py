@@ -16,6 +16,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The plan that adaptive execution ends with."""
+    rows.collect()
+    return plan_of(rows).split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the one scan of a plan without shuffles hands on to the filter above it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def assert_scales(rows: DataFrame) -> None:
     plan = plan_of(rows)
     for flaw, pattern in _UNSCALABLE.items():

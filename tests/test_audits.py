@@ -101,7 +101,7 @@ def test_the_outcome_and_the_reject_of_each_kind_of_staged_row(spark, data_folde
         (sale("3", amount="12..."), "cut_amount", None),
         (sale("3", amount="$5"), "bad_amount", "bad_amount"),
         (sale(long_id), "long_id", "long_id"),
-        (sale(long_id, amount=None), "no_amount", "long_id"),
+        (sale(long_id, amount=None), "no_amount", None),
     ]
     entries = [("1", "1/1/2000", "$5"), ("1", "2/30/2000", "$5"), ("1", "1/1/2000", "EXEMPT"), ("9", "1/1/2000", "$5")]
     tables = {
@@ -116,7 +116,7 @@ def test_the_outcome_and_the_reject_of_each_kind_of_staged_row(spark, data_folde
     assert bag(staging_rejects(spark, data_dir), "source", "source_id", "reason") == {
         **{("sales_upload", seq, reason): 1 for seq, (_, _, reason) in enumerate(cases, start=1) if reason},
         ("stg_sale_history", 2, "bad_date"): 1,
-        ("stg_sale_history", 3, "bad_price"): 1,
+        ("stg_sale_history", 3, "bad_amount"): 1,
         ("stg_sale_history", 4, "unknown_parcel"): 1,
     }
 

@@ -21,7 +21,11 @@ def test_a_warehouse_is_built_enriched_reported_on_and_published(spark, warehous
     url = "jdbc:derby:memory:from_command_line;create=true"
     main(["setup", location])
     main(["backfill", location, pages, "1985", "2024"])
-    main(["enrich", location, pages])
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming/a.csv").write_text("header\n1,t,,,,10,")
+    main(["load-csv", location, str(tmp_path / "incoming")])
+    main(["store-pages", location, pages])
+    main(["enrich", location, location])
     main(["compact", location])
     main(["export", location, str(tmp_path / "csv")])
     main(["publish", location, url])
@@ -59,6 +63,20 @@ def test_loads_chain_enrichment_and_named_parcels_are_served_alone(warehouse, da
     assert capsys.readouterr().out.count("county.invalid") == 1
 
 
+def test_an_attached_warehouse_is_screened_released_and_repaired(warehouse, odd_dir, capsys):
+    main(["setup", warehouse.location, "--attach", odd_dir])
+    for command, *more, shown in [
+        ("pending", "residential 12\n"),
+        ("screen", "--pages", f"{odd_dir}/captured_pages.parquet", "bad_number"),
+        ("release", "unrecovered"),
+        ("release", "--pages", f"{odd_dir}/captured_pages.parquet", "unrecovered"),
+        ("repair", ""),
+        ("show", "quarantined_dim_parcel_residential_details", "orphan"),
+    ]:
+        main([command, warehouse.location, *more])
+        assert shown in capsys.readouterr().out
+
+
 def test_page_queries_need_the_pages_to_be_attached(warehouse, small_dir, capsys):
     main(["setup", warehouse.location, "--attach", small_dir])
     for query, message in [("enrichment_backlog", "not attached"), ("load_sales", "is a warehouse")]:

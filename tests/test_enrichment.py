@@ -2,14 +2,18 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from deedhouse.extract.queries import parcel_lookup
 from deedhouse.extract.site import first_sites
+from deedhouse.operators import lookup
+from deedhouse.operators.search import StreetSearch
 from deedhouse.plans import enrichment, queries
 from deedhouse.plans.enrichment import enrich
-from deedhouse.plans.refresh import refresh_warehouse
+from deedhouse.plans.refresh import enrich_pending, refresh_from_csv, refresh_street, refresh_warehouse
+from deedhouse.plans.requests import enrich_parcels
 from deedhouse.plans.setup import import_tables
 from deedhouse.schemas import (
     CAPTURED_PAGES,
@@ -59,7 +63,7 @@ def test_building_details_come_from_the_first_page_and_only_once(one_parcel, pag
     assert not enrich(one_parcel, pages, "residential", "second")
     assert bag(one_parcel.read(RESIDENTIAL_DETAILS), "id", "bed_rooms", "full_baths") == {(10, 3, None): 1}
     assert bag(one_parcel.read(RESIDENTIAL_STAGING), "parcel_id") == {("1",): 1}
-    assert bag(one_parcel.read(REJECTS)) == {("residential_page", 2, "1", "bad_full_baths", "1.5"): 1}
+    assert bag(one_parcel.read(REJECTS)) == {("residential", 2, "1", "bad_number", '{"full_baths":"1.5"}'): 1}
 
 
 def test_later_residential_captures_are_not_parsed(one_parcel, pages, monkeypatch):
@@ -85,9 +89,80 @@ def test_given_parcels_are_looked_up_and_enriched(spark, data_folder):
     assert bag(enriched) == {("2", "Elm", False, None, 1, 3, date(2020, 1, 15)): 1}
 
 
-def test_other_parcels_stay_pending_when_ids_are_given(one_parcel, pages, frame):
-    assert not enrich(one_parcel, pages, "site", "run", only=frame(DIM_PARCEL, [{"parcel_id": "2"}]))
-    assert bag(one_parcel.read(DIM_PARCEL), "municipality") == {(None,): 1}
+@pytest.mark.parametrize("filter_ids", [1000, 0])
+def test_each_request_is_answered_and_a_restart_doubles_nothing(stock, frame, monkeypatch, filter_ids):
+    monkeypatch.setattr(lookup, "FILTER_IDS", filter_ids)
+    parcels = [{"id": 1, "parcel_id": "pending"}, {"id": 2, "parcel_id": "finished", "municipality": "Oak"}]
+    details, facts = [{"id": 2, "bed_rooms": 5}], [{"id": 2, "sales_date": date(2020, 1, 15)}]
+    warehouse = stock({DIM_PARCEL: parcels, RESIDENTIAL_DETAILS: details, FACT_SALES: facts})
+    htmls = {
+        "site": site_html([("Municipality", "Elm")], HISTORY),
+        "residential": residential_html([("Bed Rooms", "3")]),
+    }
+    names = ["pending", "finished", "unknown"]
+    captured = [page(n, kind, htmls[kind], name) for n, (name, kind) in enumerate(product(names, htmls), start=1)]
+
+    def request(job):
+        answers = enrich_parcels(warehouse, frame(CAPTURED_PAGES, captured), [*names, "pending", " pending"], job)
+        return set(bag(answers))
+
+    assert request("request") == request("request") == {
+        ("pending", True, 1, 2, "Elm", 3, True, 4, 9),
+        ("finished", True, 3, 4, "Oak", 5, False, 3, 6),
+        ("unknown", False, 5, 6, None, None, False, 0, None),
+        (" pending", False, None, None, None, None, False, 0, None),
+    }
+    assert {row[-3:] for row in request("later")} == {(False, 0, None)}
+    assert warehouse.read(FACT_SALES).count() == 8 and warehouse.read(REJECTS).isEmpty()
+
+
+def test_a_request_changes_no_other_parcel_though_site_staging_is_full(stock, pages):
+    parcels = [{"id": n, "parcel_id": str(n)} for n in (1, 2, 3)]
+    waiting = staged(*[{"parcel_id": str(n), "municipality": "Staged"} for n in (1, 2, 3, 4)])
+    warehouse = stock({DIM_PARCEL: parcels, SITE_STAGING: waiting, HISTORY_STAGING: staged({"parcel_id": "2"})})
+    enrich_parcels(warehouse, pages, "1", "request")
+    assert bag(warehouse.read(DIM_PARCEL), "id", "municipality") == {(1, "Staged"): 1, (2, None): 1, (3, None): 1}
+    assert bag(warehouse.read(SITE_STAGING), "parcel_id") == {("2",): 1, ("3",): 1, ("4",): 1}
+    assert warehouse.read(HISTORY_STAGING).count() == 1
+    assert bag(warehouse.read(REJECTS), "source") == {("residential",): 1, ("site",): 1}
+
+
+def test_a_csv_load_after_a_backfill_yields_to_its_sales_and_histories(warehouse, frame, tmp_path):
+    captured = [
+        page(1, "results", results_html([["1", "t", "A", "5 ELM ST", "01/15/2020", "100", ""]])),
+        page(2, "site", site_html([("Property Type", "Exempt")], [*HISTORY, ["BAD", "", "?"]]), "1"),
+        page(3, "site", site_html([("Municipality", "Elm")], HISTORY), "2"),
+        page(4, "residential", residential_html([("Bed Rooms", "3")]), "2"),
+    ]
+    pages, folder = frame(CAPTURED_PAGES, captured), tmp_path / "incoming"
+    folder.mkdir()
+    (folder / "a.csv").write_text("header\n1,t,A,9 OAK ST,1/15/2010,1000,\n2,t,A,9 OAK ST,1/15/2010,1000,\n3,t,,,,,")
+    assert set(bag(queries.build_from_pages_and_files(warehouse, pages, str(folder)))) == {
+        ("1", "backfill", "5 ELM ST", None, False, None, 4, 3, 106),
+        ("2", "csv", "9 OAK ST", "Elm", True, 3, 4, 3, 1006),
+        ("3", "csv", None, None, False, None, 0, 0, None),
+    }
+    assert enrich_pending(warehouse, pages, "further") == {"residential": 2, "site": 2}
+    assert [warehouse.read(table).count() for table in (FACT_SALES, REJECTS)] == [8, 1]
+
+
+def test_a_restarted_csv_refresh_skips_its_finished_load(warehouse, pages, tmp_path, monkeypatch):
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    (folder / "a.csv").write_text("header\n1,t,,,,10,")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(enrichment, "apply_site_staging", stop)
+        refresh_from_csv(warehouse, str(folder), pages, "nightly")
+    (folder / "for the next run.csv").write_text("header\n2,t,,,,10,")
+    assert refresh_from_csv(warehouse, str(folder), pages, "nightly") == {"residential": 0, "site": 0}
+    assert bag(warehouse.read(DIM_PARCEL), "parcel_id", "municipality") == {("1", "Elm"): 1}
+    assert warehouse.read(FACT_SALES).count() == 5
+
+
+def test_a_street_search_is_followed_by_both_enrichments(warehouse, pages, frame, tmp_path):
+    listed = page(9, "results", results_html([[n, "t", "A", "5 ELM ST", "01/15/2020", "100", ""] for n in "13"]))
+    pages, search = pages.union(frame(CAPTURED_PAGES, [listed])), StreetSearch.parse("elm", "2020-01-01")
+    assert refresh_street(warehouse, pages, search, str(tmp_path / "csv"), "search") == {"residential": 1, "site": 1}
 
 
 def test_a_backfill_is_followed_by_both_enrichments(spark, data_folder):
@@ -143,8 +218,8 @@ def test_a_restarted_refresh_ranks_stored_over_staged_over_page_sales(one_parcel
     assert bag(one_parcel.read(DIM_PARCEL), "parcel_id", "property_type") == {("1", None): 1, ("2", "Exempt"): 1}
     assert bag(one_parcel.read(REJECTS), "source", "reason") == {
         ("sales_upload", "bad_amount"): 1,
-        ("residential_page", "bad_full_baths"): 1,
-        ("stg_sale_history", "bad_price"): 1,
+        ("residential", "bad_number"): 1,
+        ("site", "bad_amount"): 1,
     }
 
 

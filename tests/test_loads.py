@@ -74,9 +74,9 @@ def test_csv_folder_load_applies_every_rule_and_takes_each_file_once(spark, ware
         ("00000000006", None, Decimal(0), "DOE CHRIS", "6 ELM ST"): 1,
     }
     assert bag(warehouse.read(REJECTS), "source", "parcel_id", "reason") == {
-        ("sales_upload", "000000000059", "long_id"): 1,
-        ("sales_upload", "00000000006", "bad_amount"): 1,
-        ("sales_file", "00000000007", "bad_date"): 1,
+        ("sales_files", "000000000059", "long_id"): 1,
+        ("sales_files", "00000000006", "bad_amount"): 1,
+        ("sales_files", "00000000007", "bad_date"): 1,
     }
     parcels = bag(warehouse.read(DIM_PARCEL))
 
@@ -140,19 +140,16 @@ def test_replaying_a_batch_changes_nothing(warehouse, frame):
         assert sizes(warehouse) == expected
 
 
-@pytest.mark.parametrize(
-    "bad",
-    [sale("2", amount=amount) for amount in ("1.50", "3000000000")]
-    + [sale("2" * 12, amount=amount) for amount in ("1000", None, "12...")],
-)
+@pytest.mark.parametrize("bad", [sale("2", amount="1.50"), sale("2", amount="3000000000"), sale("2" * 12)])
 def test_a_strict_load_fails_on_any_reject_and_changes_nothing(warehouse, frame, bad):
     with pytest.raises(RejectedRowsError):
         load_staged_sales(warehouse, frame(SALES_UPLOAD, staged(sale("1"), bad)), "load", LoadOptions(strict=True))
     assert not warehouse.exists()
 
 
-def test_missing_and_cut_off_amounts_pass_a_strict_load(warehouse, frame):
-    batch = frame(SALES_UPLOAD, staged(sale("1", amount=None), sale("2", amount="...")))
+@pytest.mark.parametrize("id_length", [1, 12])
+def test_missing_and_cut_off_amounts_pass_a_strict_load(warehouse, frame, id_length):
+    batch = frame(SALES_UPLOAD, staged(sale("1" * id_length, amount=None), sale("2" * id_length, amount="...")))
     load_staged_sales(warehouse, batch, "load", LoadOptions(strict=True))
     assert sizes(warehouse) == [2, 0, 1]
 
@@ -209,7 +206,16 @@ def test_a_street_load_reports_its_rows_and_adds_nothing_the_second_time(spark,
         assert load_street(warehouse, pages, search, destination, job) == n_found
         assert parcel_sales(warehouse) == {("1", date(2024, 1, 1), Decimal(10), "A"): 1}
     assert bag(read_export(spark, destination), "owner_name") == {("A",): 1, ("B",): 1, ("C",): 1}
-    assert bag(warehouse.read(REJECTS), "source", "reason") == {("results_page", "bad_width"): 1}
+    assert bag(warehouse.read(REJECTS), "source", "reason") == {("results", "bad_width"): 1}
+
+
+def test_a_strict_search_fails_only_on_an_unreadable_amount_that_it_finds(warehouse, frame, tmp_path):
+    listed = [["1", "t", "A", f"5 {street} ST", "1/1/2024", amount, ""] for street, amount in ("E1", "O?")]
+    pages, strict = frame(CAPTURED_PAGES, [page(1, "results", results_html(listed))]), LoadOptions(strict=True)
+    elm, oak = (StreetSearch.parse(street, today=date(2024, 12, 31)) for street in "eo")
+    assert load_street(warehouse, pages, elm, str(tmp_path / "csv"), "elm", strict) == 1
+    with pytest.raises(RejectedRowsError, match="bad_amount in results 1"):
+        load_street(warehouse, pages, oak, str(tmp_path / "csv"), "oak", strict)
 
 
 def test_a_result_page_is_parsed_by_one_search_only(warehouse, frame, tmp_path, monkeypatch):

@@ -13,6 +13,7 @@ from deedhouse.plans.setup import import_tables
 from deedhouse.schemas import DIM_PARCEL, FACT_SALES, HISTORY_STAGING, OWNER_IDENTITIES, SALES_UPLOAD, SITE_STAGING
 from tests.building import bag, sale, staged
 from tests.comparing import assert_equals_sql
+from tests.plain_owners import recall_and_precision
 
 DAY = date(2020, 1, 15)
 PARCELS = [{"id": n, "parcel_id": str(n)} for n in (1, 2, 3)]
@@ -30,6 +31,26 @@ def groups(identities):
     return {key[:2]: members for key, members in names.items()}
 
 
+def identities_of(frame, facts):
+    others = frame(SALES_UPLOAD, []), frame(HISTORY_STAGING, []), frame(DIM_PARCEL, PARCELS)
+    return owner_identities(frame(FACT_SALES, facts), *others)
+
+
+def test_a_name_with_words_added_is_joined_on_the_same_deed_only(frame):
+    facts = [fact("ASH JO"), fact("ASH JO & SAMANTHA"), fact("ASH JOHANNA"), fact(" ., ")]
+    facts += [fact("ASH JO ANN", 1), fact("A.S.H. JO", 2)]
+    assert sorted(map(sorted, groups(identities_of(frame, facts)).values())) == [
+        ["A.S.H. JO", "ASH JO", "ASH JO & SAMANTHA"],
+        ["ASH JO ANN"],
+        ["ASH JOHANNA"],
+    ]
+
+
+def test_owners_agree_with_comparing_all_names_of_each_deed(spark, medium_dir):
+    recall, precision = recall_and_precision(queries.owner_identity_resolution(spark, medium_dir), medium_dir)
+    assert recall == 1 and precision > 0.75
+
+
 def test_names_are_joined_by_cleaning_or_on_evidence_but_not_for_looking_alike(frame):
     facts = [fact("O'NEIL, PAT"), fact("Oneil Pat et al", 1), fact("LEE KIM", 2), fact("LEE KIN", 3), fact(" ", 4)]
     facts += [fact("FIRST OAK BANK", 100 + n) for n in range(SLIP_RATIO)] + [fact("FRIST OAK BANK", 5), fact("?", 6)]
@@ -53,17 +74,17 @@ def test_names_are_joined_by_cleaning_or_on_evidence_but_not_for_looking_alike(f
     }
 
 
-def test_the_same_day_and_price_on_different_parcels_joins_no_buyers(spark, data_folder):
+def test_the_same_day_and_price_on_different_parcels_joins_no_buyers(frame):
     names = ["SMITH JOHN", "SMITH JOAN", "SMYTH JEAN"]
     facts = [fact(name, amount=250_000) | {"id": n} for n, name in enumerate(names, start=1)]
-    found = queries.owner_identity_resolution(spark, data_folder({FACT_SALES: facts, DIM_PARCEL: PARCELS}))
+    found = identities_of(frame, facts)
     assert groups(found) == {(name, "person"): {name} for name in names}
 
 
-def test_a_slip_is_told_by_the_ratio_of_the_counts(spark, data_folder):
+def test_a_slip_is_told_by_the_ratio_of_the_counts(frame):
     counts = {"FIRST OAK BANK": 10 * SLIP_RATIO, "FRIST OAK BANK": 10, "FIRST OAT BANK": 11}
     facts = [fact(name, 1000 * at + n) for at, (name, count) in enumerate(counts.items()) for n in range(count)]
-    found = queries.owner_identity_resolution(spark, data_folder({FACT_SALES: facts, DIM_PARCEL: PARCELS}))
+    found = identities_of(frame, facts)
     assert sorted(map(sorted, groups(found).values())) == [["FIRST OAK BANK", "FRIST OAK BANK"], ["FIRST OAT BANK"]]
 
 
@@ -76,7 +97,7 @@ def test_an_owner_keeps_the_id_when_new_sales_change_the_canonical_name(spark, w
     import_tables(warehouse, {FACT_SALES: more}, "second")
     reported = bag(queries.owner_identity_resolution(spark, warehouse.location))
     resolve_owners(warehouse)
-    assert bag(warehouse.read(OWNER_IDENTITIES)) == reported
+    assert bag(warehouse.read(OWNER_IDENTITIES), "owner_name", "owner_id", "n_records") == reported
     later = {row.owner_name: row for row in warehouse.read(OWNER_IDENTITIES).collect()}
     assert later["ONEILL PAT"].canonical_name == "ONEIL PAT"
     assert later["ONEIL PAT"].owner_id == later["ONEILL PAT"].owner_id == earlier.first().owner_id
@@ -85,12 +106,12 @@ def test_an_owner_keeps_the_id_when_new_sales_change_the_canonical_name(spark, w
 
 def test_every_written_name_gets_exactly_one_identity(spark, odd_dir):
     sql = r"""
-        SELECT owner_name, count(*) AS n_records
+        SELECT owner_name, count(*) AS n_rows
         FROM (SELECT owner_name FROM fact_sales UNION ALL SELECT owner_name FROM sales_upload
               UNION ALL SELECT "owner" FROM stg_sale_history)
-        WHERE regexp_matches(owner_name, '\S') GROUP BY 1"""
+        WHERE regexp_matches(owner_name, '[^\s.,]') GROUP BY 1"""
     identities = queries.owner_identity_resolution(spark, odd_dir).dropna()
-    assert_equals_sql(identities.select("owner_name", "n_records"), sql, odd_dir)
+    assert_equals_sql(identities.select("owner_name", "n_rows"), sql, odd_dir)
 
 
 def test_sources_vote_for_a_parcels_address(frame):

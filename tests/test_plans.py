@@ -16,14 +16,8 @@ from deedhouse.operators.records import accepted
 from deedhouse.plans.sales_load import load_staged_sales
 from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, SALES_UPLOAD
 from deedhouse.sources.tables import attach_tables, table_path
-from deedhouse.sources.warehouse import Transaction
 from tests.building import sale, staged
-from tests.plans import assert_scales, plan_of
-
-
-def final_plan(rows):
-    rows.collect()
-    return plan_of(rows).split("== Initial Plan ==")[0]
+from tests.plans import assert_scales, final_plan, plan_of
 
 
 @pytest.mark.parametrize(
@@ -63,21 +57,15 @@ def test_a_median_report_scans_the_facts_once_and_only_what_it_needs(spark, smal
     assert "owner_name" not in scan
 
 
-def test_a_small_load_narrows_stored_tables_before_any_shuffle(warehouse, frame, small_dir, settings, monkeypatch):
+def test_a_small_load_narrows_stored_tables_before_any_shuffle(warehouse, frame, small_dir, settings, written_plans):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
     attach_tables(warehouse, small_dir, DIM_PARCEL, FACT_SALES)
-    plans, append = {}, Transaction.append
-
-    def note_plan_and_append(transaction, table, rows, *more):
-        plans[table] = plan_of(rows)
-        return append(transaction, table, rows, *more)
-
-    monkeypatch.setattr(Transaction, "append", note_plan_and_append)
     load_staged_sales(warehouse, frame(SALES_UPLOAD, staged(sale("1", date(2020, 1, 15)))), "load")
-    for table in (DIM_PARCEL, FACT_SALES):
-        above_scan, _ = plans[table].split(f"{table.name}.parquet")
+    for table, pushed in [(DIM_PARCEL, "(parcel_id,1)"), (FACT_SALES, "(sales_date,2020-01-15)")]:
+        (plan,) = [plan for plan in written_plans if f"{table.name}.parquet" in plan]
+        above_scan, _ = plan.split(f"{table.name}.parquet")
         assert re.findall(r"\w*Exchange|\w+Join", above_scan)[-1] == "BroadcastHashJoin"
-    assert "GreaterThanOrEqual(sales_date,2020-01-15)" in plans[FACT_SALES]
+        assert f"GreaterThanOrEqual{pushed}" in plan
 
 
 @pytest.mark.parametrize(

@@ -80,6 +80,13 @@ def test_parcel_merge_equals_its_statement_but_for_the_new_keys(spark, request,
     assert set(QUERIES["dim_parcel_merge"](spark, data_dir).collect()) == set(rows)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_the_rejects_equal_their_statement_and_each_shows_its_values(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    shown = QUERIES["warehouse_rejects"](spark, data_dir).where("raw IS NOT NULL")
+    assert assert_equals_sql(shown.drop("raw"), plain_sql.REJECT_REASONS, data_dir)
+
+
 @pytest.mark.parametrize("name", ["missing_residential", "missing_site"])
 def test_work_lists_come_in_order(spark, small_dir, settings, name):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

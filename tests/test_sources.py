@@ -18,7 +18,7 @@ from pyspark.sql import DataFrameWriter
 from deedhouse.operators.records import accepted
 from deedhouse.schemas import CSV_HEADER, DIM_PARCEL, FACT_SALES, SALE_COLUMNS, SALES_FILES, SALES_UPLOAD
 from deedhouse.sources import csv_files
-from deedhouse.sources.csv_folder import folder_records
+from deedhouse.sources.csv_folder import FileVersion, list_files, records_of
 from deedhouse.sources.database import Database
 from deedhouse.sources.folders import Folder, materialize, scratch_path
 from tests.building import NOON, bag, sale, staged
@@ -29,6 +29,11 @@ AWKWARD_TEXTS += ["\\", '\\"', "#a"]
 AWKWARD_TEXTS += ["é🏠", "null", " ", "\0", "a\0b", "a\x85\u2028b", "\ufeffa", "x" * 50_000]
 
 
+def folder_records(spark, folder, **limits):
+    files = [FileVersion(*row) for row in list_files(spark, folder).collect()]
+    return records_of(spark, files, **limits).select("file_name", "record")
+
+
 def checked_records(frame, text):
     files = frame(SALES_FILES, [{"file_id": 1, "file_name": "a.csv", "csv_text": text}])
     return csv_files.check_csv_records(csv_files.file_records(files))

@@ -24,18 +24,9 @@ from deedhouse.streaming import pages, plain_sql, sales, sink
 from tests.building import arrow_table, bag, page, sale, staged
 from tests.comparing import assert_equals_sql
 from tests.odd_tables import odd_rows
+from tests.stopping import crash_after, crash_before
 
 ROWS = odd_rows()
-REAL_COMMIT = Transaction.commit
-
-
-def crash_before(transaction, step):
-    raise RuntimeError("stopped")
-
-
-def crash_after(transaction, step):
-    REAL_COMMIT(transaction, step)
-    raise RuntimeError("stopped")
 
 
 @pytest.fixture

@@ -8,6 +8,7 @@ from deedhouse import Warehouse
 from deedhouse.plans.setup import compact_tables, import_tables, set_up_warehouse
 from deedhouse.schemas import DIM_PARCEL, FACT_SALES, REJECTS, WAREHOUSE_TABLES, Table
 from deedhouse.sources.tables import attach_tables, read_table
+from deedhouse.sources.updates import upsert
 from deedhouse.sources.warehouse import ConcurrentWriteError
 from tests.building import bag
 from tests.plans import plan_of
@@ -48,7 +49,7 @@ def test_the_second_of_two_writers_of_a_table_fails(warehouse, notes):
 def test_empty_writes_add_no_folder(warehouse, notes, frame, tmp_path):
     with warehouse.transaction("nothing") as transaction:
         transaction.append(NOTES, notes())
-        transaction.upsert(NOTES, notes())
+        upsert(transaction, NOTES, notes())
         transaction.replace(REJECTS, frame(REJECTS, []))
     assert [path.parent.name for path in tmp_path.glob("warehouse/*/[0-9]*")] == ["_versions"]
 
@@ -65,7 +66,7 @@ def test_only_replaced_folders_count_as_unused(spark, warehouse, notes):
     with warehouse.transaction("load") as transaction:
         transaction.append(NOTES, notes(("replaced", 1)))
         transaction.replace(NOTES, notes(("a", 1)))
-        transaction.upsert(NOTES, notes(("elsewhere", 1)))
+        upsert(transaction, NOTES, notes(("elsewhere", 1)))
     assert bag(spark.read.parquet(*warehouse.snapshot().unused_folders()), "place") == {("replaced",): 1}
 
 
@@ -74,7 +75,7 @@ def test_upserts_replace_all_rows_of_a_key_and_rewrite_no_other_partition(wareho
     untouched = warehouse.snapshot().read(NOTES, parts=[len("kept")]).inputFiles()
     for step, rows in enumerate([[("a", 1), ("b", 1)], [(None, 2)], [("a", 3), ("a", 4)], [], [(None, 5)]]):
         with warehouse.transaction("updates", step) as transaction:
-            transaction.upsert(NOTES, notes(*rows))
+            upsert(transaction, NOTES, notes(*rows))
     updated = [("a", 3), ("a", 4), ("b", 1), (None, 5)]
     expected = {("kept", 0, "base"): 1, **{(*row, "updates"): 1 for row in updated}}
     assert bag(warehouse.read(NOTES, lineage=True)) == expected
