@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from deedhouse.functions.parcels import cut_parcel_id
+from deedhouse.functions.parcels import cut_parcel_id, parcel_id_fits
 from deedhouse.operators import sales
 from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.numbering import highest
@@ -66,7 +66,9 @@ class Batch:
     @cached_property
     def keys(self) -> DataFrame:
         """The stored `parcel_id` and `id` of at least the parcels that the batch mentions, by a whole or a cut id."""
-        spellings = F.array_distinct(F.array("parcel_id", cut_parcel_id(F.col("parcel_id"))))
+        parcel_id = F.col("parcel_id")
+        spellings = F.when(parcel_id_fits(parcel_id), F.array(parcel_id))
+        spellings = spellings.otherwise(F.array(parcel_id, cut_parcel_id(parcel_id)))
         mentioned = self._staged.select(F.explode(spellings).alias("parcel_id"))
         if not self._is_small:
             return materialize(look_up_keys(self._transaction, mentioned))
@@ -86,7 +88,7 @@ class Batch:
         listings = sales.parcel_listings(self._staged, self._precedence, lineage=["batch_id"])
         unseen = join_groups(listings, self._sized(keys), ["parcel_id"], "left_anti")
         new_parcels = sales.as_new_parcels(sales.first_listings(unseen), last_id, loaded_at)
-        added = self._transaction.append(DIM_PARCEL, new_parcels)
+        added = self._transaction.append(DIM_PARCEL, new_parcels, self._tasks(1))
         self.keys = keys.union(added.select(*keys.columns))
         return added
 
@@ -98,8 +100,14 @@ class Batch:
         if self._is_small:
             facts = facts.join(parcels, "id", "left_semi")
         unseen = sales.unseen_sales(sales.with_parcel_key(typed, parcels), facts, self._precedence, undated_scope)
-        tasks = min(len(self._years) + 1, self._transaction.spark.sparkContext.defaultParallelism)
-        self._transaction.append(FACT_SALES, unseen, tasks if self._is_small else None)
+        self._transaction.append(FACT_SALES, unseen, self._tasks(len(self._years) + 1))
+
+    def enlist(self, kind: str, new_parcels: DataFrame) -> None:
+        enlist(self._transaction, kind, new_parcels, self._tasks(1))
+
+    def _tasks(self, wanted: int) -> int | None:
+        """How many tasks write a small batch. Spark sizes the writes of a large one."""
+        return min(wanted, self._transaction.spark.sparkContext.defaultParallelism) if self._is_small else None
 
     def _sized(self, keys: DataFrame) -> DataFrame:
         return F.broadcast(keys) if self._is_small else keys
@@ -142,7 +150,7 @@ def merge_sales(
         side_by_side(
             transaction.spark,
             lambda: batch.add_facts(sales.loadable_sales(ranked), undated_scope=by_batch),
-            *[partial(enlist, transaction, kind, new_parcels) for kind in DETAIL_KINDS],
+            *[partial(batch.enlist, kind, new_parcels) for kind in DETAIL_KINDS],
         )
 
     side_by_side(

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RANDOM_DIGITS = 12
+# A write option for folders that nobody learns of before they are complete.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 # Some file systems let a rename replace a file, so at least the threads of one application take turns.
 _RENAMING = Lock()
 
@@ -100,7 +102,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from deedhouse.schemas import Table
+from deedhouse.sources.folders import NO_SUCCESS_FILE
 
 # An update rewrites whole ranges, and each range is a folder. Raise this setting as tables grow beyond some thousands.
 RANGE_SETTING = "spark.deedhouse.rowsPerRange"
@@ -13,8 +14,7 @@ _FILE_OPTIONS = {
     # A lookup skips the row groups whose filter lacks the id. Each filter is sized by the ids that it gets.
     "parquet.bloom.filter.enabled#parcel_id": True,
     "parquet.bloom.filter.adaptive.enabled": True,
-    # The warehouse's version file tells that a folder is complete.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    **NO_SUCCESS_FILE,
 }
 # `monotonically_increasing_id` starts each task at a multiple of this number.
 _IDS_PER_TASK = 1 << 33
@@ -26,15 +26,15 @@ def table_writer(table: Table, rows: DataFrame, tasks: int | None = None) -> Dat
         placed = rows.withColumn("part", F.expr(f"coalesce({table.partition}, 0)"))
         placed = placed.repartition(tasks, "part") if tasks else placed.hint("rebalance", "part")
     else:
-        placed = _in_key_ranges(rows, table.key) if table.key else rows.withColumn("part", F.lit(0))
+        placed = _in_key_ranges(rows, table.key, tasks) if table.key else rows.withColumn("part", F.lit(0))
     if order := table.order or table.key:
         placed = placed.sortWithinPartitions("part", *order)
     return placed.write.options(**_FILE_OPTIONS).partitionBy("part")
 
 
-def _in_key_ranges(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def _in_key_ranges(rows: DataFrame, key: tuple[str, ...], tasks: int | None) -> DataFrame:
     """Ranges are cut by counting sorted rows, so they are of bounded size however unevenly the keys are spread."""
     size = int(rows.sparkSession.conf.get(RANGE_SETTING, str(ROWS_PER_RANGE)))
-    in_order = rows.repartitionByRange(*key).sortWithinPartitions(*key)
+    in_order = (rows.coalesce(1) if tasks == 1 else rows.repartitionByRange(*key)).sortWithinPartitions(*key)
     numbered, number = in_order.withColumn("part", F.monotonically_increasing_id()), F.col("part")
     return numbered.withColumn("part", number - number % _IDS_PER_TASK % size)

@@ -69,9 +69,9 @@ def relist_after_import(transaction: Transaction, *imported: Table) -> None:
         write_worklists(transaction)
 
 
-def enlist(transaction: Transaction, kind: str, new_parcels: DataFrame) -> None:
+def enlist(transaction: Transaction, kind: str, new_parcels: DataFrame, tasks: int | None = None) -> None:
     if has_worklists(transaction):
-        transaction.append(WORKLISTS[kind], new_parcels)
+        transaction.append(WORKLISTS[kind], new_parcels, tasks)
 
 
 def take_off(transaction: Transaction, kind: str, finished: DataFrame) -> None:
