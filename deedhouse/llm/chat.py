@@ -3,8 +3,8 @@
 A service that logs the whole history with each request stores a conversation of n turns up to n times. A rolling hash
 names every prefix of every conversation, and an anti-join keeps the conversations that are no proper prefix.
 
-Turns are handled in *parts*, ranges of turn numbers, so that no task ever holds all of a very long conversation. Texts
-are shuffled once, to be rendered; everything before that works on digests.
+Hashes are rolled over digests in *parts*, ranges of turn numbers, which spreads a very long conversation over tasks.
+Texts are shuffled once, to be rendered as one row per conversation.
 """
 
 import re
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deedhouse.operators.grouping import join_groups
 from deedhouse.sources.folders import materialize
 
 _PART = ["conv_id", "part"]
@@ -49,13 +48,13 @@ def format_conversations(
     A conversation is its sequence of roles and texts in the order of `turn`. It is dropped if another one starts with
     it and goes on. Of equal conversations the smallest id stays.
 
-    Returns `conv_id`, `part` (the turn number divided by `turns_per_part`, so 0 for all but huge conversations), the
-    part's `n_turns`, the conversation's `n_copies`, the rendered `text`, and `loss_spans`: the half-open character
-    ranges of the trained role's texts with their closing markers.
+    Returns one row per kept conversation: `conv_id`, `n_turns`, `n_copies`, the rendered `text`, and `loss_spans`, the
+    half-open character ranges of the trained role's texts with their closing markers. That row must fit a task's
+    memory. `turns_per_part` never affects the result.
 
     Rows without a `conv_id` belong to no conversation, and repeated rows count once. A null text is empty, a null role
-    is the template's `unknown_role`, and a null turn number comes first in part 0. Different turns with one number are
-    all kept, in the order of their digests. Other columns are ignored.
+    is the template's `unknown_role`, and a null turn number comes first. Different turns with one number are
+    all kept, in the order of their digests. Other columns are ignored, and an empty log gives no rows.
     """
     turns = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
@@ -66,8 +65,8 @@ def format_conversations(
     )
     turns = turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
     rolled = materialize(_roll_hashes(turns.select(*_PART, "turn", "digest").distinct()))
-    parts = join_groups(rolled.select(*_PART).distinct(), _maximal(rolled), ["conv_id"])
-    return _render(turns.join(parts, _PART).dropDuplicates([*_PART, "turn", "digest"]), template)
+    kept = turns.drop("part").repartition("conv_id").join(_maximal(rolled), "conv_id")
+    return _render(kept.dropDuplicates(["conv_id", "turn", "digest"]), template)
 
 
 def _roll_hashes(turns: DataFrame) -> DataFrame:
@@ -90,13 +89,13 @@ def _accumulate(
     totals = turns.groupBy(*_PART).agg(*[total(name).alias(name) for name in names])
     carried = totals.select(*_PART, *[total(name).over(earlier).alias(f"carried_{name}") for name in names])
     running = {
-        name: combine(total(name).over(_so_far()), F.coalesce(f"carried_{name}", F.lit(0))) for name in names
+        name: combine(total(name).over(_so_far(*_PART)), F.coalesce(f"carried_{name}", F.lit(0))) for name in names
     }
     return turns.join(carried, _PART).withColumns(running).select(*turns.columns)
 
 
-def _so_far() -> WindowSpec:
-    return Window.partitionBy(*_PART).orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(*within: str) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _maximal(rolled: DataFrame) -> DataFrame:
@@ -111,9 +110,9 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     header = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit(template.separator))
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
     written = turns.withColumn("body", body).withColumn("text", F.concat(header, "body", F.lit(template.separator)))
-    ended = written.withColumn("end", F.sum(F.length("text")).over(_so_far()) - len(template.separator))
+    ended = written.withColumn("end", F.sum(F.length("text")).over(_so_far("conv_id")) - len(template.separator))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    return ended.groupBy(*_PART).agg(
+    return ended.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"),
         F.max("n_copies").alias("n_copies"),
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "text")))["text"], "").alias("text"),

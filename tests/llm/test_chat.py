@@ -5,6 +5,7 @@ import random
 import pytest
 
 from deedhouse.llm.chat import format_conversations
+from tests.building import bag
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -21,7 +22,7 @@ def test_snapshots_and_copies_collapse_but_branches_stay(spark):
     logged = {1: [hello], 2: [hello, answer], 3: [hello, answer, more], 4: [hello, answer, more], 5: [hello, other]}
     rows = [(conv_id, conv_id * n, *turn) for conv_id, turns in logged.items() for n, turn in enumerate(turns)]
     kept = format_conversations(log(spark, rows)).orderBy("conv_id").collect()
-    assert [(row.conv_id, row.part, row.n_turns, row.n_copies) for row in kept] == [(3, 0, 3, 2), (5, 0, 2, 1)]
+    assert [(row.conv_id, row.n_turns, row.n_copies) for row in kept] == [(3, 3, 2), (5, 2, 1)]
     assert kept[1].text == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nOther<|im_end|>\n"
     assert [kept[0].text[start:end] for start, end in kept[0].loss_spans] == ["Héllo<|im_end|>"]
 
@@ -31,11 +32,19 @@ def test_kept_conversations_equal_those_of_comparing_all_pairs(spark, turns_per_
     chance, turns = random.Random(0), [("user", "a"), ("assistant", "a"), ("user", "b")]
     logged = [chance.choices(turns, k=chance.randint(1, 7)) for _ in range(150)]
     rows = [(conv_id, n, *turn) for conv_id, one in enumerate(logged) for n, turn in enumerate(one, conv_id % 3)]
-    texts = {}
-    for row in format_conversations(log(spark, rows), turns_per_part=turns_per_part).orderBy("part").collect():
-        texts[row.conv_id] = texts.get(row.conv_id, "") + row.text
+    texts = bag(format_conversations(log(spark, rows), turns_per_part=turns_per_part), "conv_id", "text")
     maximal = [one for one in logged if not any(other[: len(one)] == one and other != one for other in logged)]
-    assert texts == {logged.index(one): rendered(one) for one in maximal}
+    assert texts == {(logged.index(one), rendered(one)): 1 for one in maximal}
+
+
+def test_a_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    numberings = [[4095, 4096], [1_700_000_000_000, 1_700_000_060_000], range(10_000)]
+    logged = [[(("user", "assistant")[at % 2], f"No. {n}") for at, n in enumerate(numbers)] for numbers in numberings]
+    rows = [(conv_id, n, *turn) for conv_id, one in enumerate(logged) for n, turn in zip(numberings[conv_id], one)]
+    for row, turns in zip(format_conversations(log(spark, rows)).orderBy("conv_id").collect(), logged, strict=True):
+        assert (row.n_turns, row.text) == (len(turns), rendered(turns))
+        answers = [f"{text}<|im_end|>" for _, text in turns[1::2]]
+        assert [row.text[start:end] for start, end in row.loss_spans] == answers
 
 
 def test_odd_turns(spark):
