@@ -20,7 +20,7 @@ from deedhouse.llm.cover_tree import DualTreeSearch, score_bounds, separated_net
 from deedhouse.sources.folders import materialize
 
 _ROUTED_ROWS = 256
-# Beyond this a component counts as infinite, as its square soon would be.
+# Beyond this a component is refused, as its square would soon be infinite.
 _LARGEST = 1e150
 
 
@@ -46,7 +46,8 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, layout: Layo
     are no candidates. Scores are doubles, and exact for whole numbers as long as they stay below 2^53.
 
     Rows take no part if their id or vector is null, or a component is null or not finite. Shorter vectors are padded
-    with zeros. Repeated rows are each a candidate, and each answered as a query. Other columns are ignored.
+    with zeros. Repeated rows are each a candidate, and each answered as a query. Other columns are ignored, and an
+    empty table on either side gives no rows. A finite component of 1e150 or more fails the job.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -72,8 +73,11 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, layout: Layo
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast("array<double>"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < _LARGEST))
-    return rows.where(F.col("id").isNotNull() & finite).withColumnRenamed("embedding", "vector")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < np.inf))
+    is_too_large = F.greatest(F.array_max("embedding"), -F.array_min("embedding")) >= _LARGEST
+    refusal = F.raise_error(F.concat(F.lit("a component is too large to be squared in vector "), "id"))
+    vector = F.when(is_too_large, refusal).otherwise(F.col("embedding")).alias("vector")
+    return rows.where(F.col("id").isNotNull() & finite).select("id", vector)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
