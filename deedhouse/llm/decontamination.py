@@ -40,7 +40,7 @@ def find_contamination(
     Returns for each input row its `doc_id`, `n_words`, the `spans` of words inside occurrences as maximal half-open
     ranges, the `n_hit` words in them, and the sorted distinct `item_ids` whose windows occur. A null text has no
     words. Repeated rows each get their result, and other columns are ignored. An item with a null id hits words but is
-    not listed.
+    not listed. One text must fit a task's memory, and an empty table gives no rows. An empty benchmark hits nothing.
     """
     documents, findings = _search(docs, benchmark, window_words, shingle_words, containment, broadcast_bytes)
     return documents.join(findings, "key", "left").select(

@@ -73,6 +73,7 @@ def near_duplicate_groups(
     Words lie between ASCII white space, with A-Z in lower case, and shingles are told apart by a 64-bit hash. A text
     with too few words is one shingle. A null or blank text has none and links with nothing. Repeated rows are copies of
     each other. A null id takes part in links, but names a component only if it has no other. Other columns are ignored.
+    One text must fit a task's memory, and an empty table gives no rows.
 
     `slab_weight` is about the number of shingles on one side of a tile. It does not affect the result.
     """

@@ -54,7 +54,8 @@ def score_with_corpus_model(
     (`score`). Other columns are ignored.
 
     A null text is an empty one and has just the end token. Repeated rows each count in training and each get a score.
-    Without training documents every token has probability 1.
+    Without training documents every token has probability 1. One text must fit a task's memory, and an empty table
+    gives no rows.
     """
     if order < 1:
         raise ValueError("the order of the model must be at least 1")

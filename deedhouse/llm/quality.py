@@ -77,7 +77,11 @@ class QualityModel:
     parameters: Parameters
 
     def score(self, text: Column | str) -> Column:
-        """The probability that each whole text is of good quality. A null text is an empty one."""
+        """The probability that each whole text is of good quality. A null text is an empty one.
+
+        Equal texts get equal scores, and no other column plays a part. One text must fit a task's memory, and an empty
+        table gives no rows.
+        """
         return score_column(text, lambda texts: self.read(texts).probability)
 
     def read(self, texts: pa.Array) -> "Reading":

@@ -47,7 +47,7 @@ def remove_repeats(
     All occurrences go, also those within one document and those that overlap. No match crosses documents. Returns for
     each input row its `doc_id`, `n_bytes`, the maximal removed `spans` as half-open byte ranges, and the `kept` bytes,
     which can end within a character. Other columns are ignored. A null text is an empty one, and repeated rows are
-    copies of each other.
+    copies of each other. One text must fit a task's memory, and an empty table gives no rows.
 
     A task sorts about `bucket_windows` suffixes at a time. The windows of a trigger with more than `crowded_uses` are
     parsed again with each window as a trigger of its own, which spreads them over all buckets. A window that is

@@ -28,7 +28,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, piece_row
 
     The shards' row counts are at most one apart, the larger ones first. Values play no part, so nulls, copies and
     repeated rows are rows like any other. The same partitions and `seed` give the same result. `piece_rows` bounds the
-    rows that one task puts in order.
+    rows that one task puts in order. One text must fit a task's memory, and an empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -94,7 +94,11 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that each text's worst passage is toxic. A null or empty text gets that of the bias alone."""
+        """The probability that each text's worst passage is toxic. A null or empty text gets that of the bias alone.
+
+        Equal texts get equal scores, and no other column plays a part. One text must fit a task's memory, and an empty
+        table gives no rows.
+        """
         return score_column(text, self.score_texts)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:

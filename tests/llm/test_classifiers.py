@@ -10,6 +10,7 @@ from deedhouse.llm.quality import N_FEATURES, Reading, initial_parameters, passa
 from deedhouse.llm.toxicity import CharacterGrams, log_count_ratios, train_toxicity
 from deedhouse.llm.training import SampleBound, labelled_texts, sample_features
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of, with_clashing_columns
+from tests.llm.plain_classifiers import plain_quality, plain_toxicity
 
 INSULTS = ["zyxwyf", "qwörph", "vexxuj"]
 JUNK = ["BUY!! NOW!! " * 50, "home | about | shop | " * 30, "spam " * 120]
@@ -52,6 +53,16 @@ def test_toxicity_of_unseen_texts(spark, toxicity):
     assert at_the_end > without
 
 
+def test_toxicity_equals_scoring_string_grams_passage_by_passage(spark, toxicity):
+    texts = [*mixed_texts(range(2000, 2008), INSULTS, 500), *ODD_TEXTS, f"{'é ' * 498}{INSULTS[1]}\n{INSULTS[0]}"]
+    assert scores(spark, toxicity, texts) == pytest.approx([plain_toxicity(toxicity, text) for text in texts])
+
+
+def test_quality_equals_reading_one_passage_after_the_other(spark, quality):
+    texts = [*mixed_texts(range(2000, 2008), JUNK, 300), *ODD_TEXTS, "Twice TWICE 12, é\r\n" * 70]
+    assert scores(spark, quality, texts) == pytest.approx([plain_quality(quality, text) for text in texts])
+
+
 def test_a_megabyte_of_text_is_as_toxic_as_its_worst_passage(spark, toxicity):
     clean, toxic = prose(1, 150_000, vocabulary=300), with_insert(1000, INSULTS, 60)
     assert len(clean) > 1_000_000

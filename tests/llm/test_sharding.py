@@ -1,4 +1,6 @@
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import permutations
 from math import comb
 
 import numpy as np
@@ -27,6 +29,17 @@ def test_the_order_forgets_the_input_and_follows_the_seed(spark):
     assert rows_of(sharded) != rows_of(shuffle_into_shards(rows, 4, seed=1, piece_rows=1000))
 
 
+def test_all_orders_of_a_tiny_table_are_equally_likely(spark):
+    def order(seed):
+        sharded = shuffle_into_shards(spark.range(3, numPartitions=2), 2, seed).collect()
+        return tuple(row.id for row in sorted(sharded, key=lambda row: (row.shard, row.slot)))
+
+    with ThreadPoolExecutor(8) as pool:
+        drawn = Counter(pool.map(order, range(90)))
+    # Chance exceeds this value of the chi-squared statistic with five degrees of freedom once in a thousand times.
+    assert sum((drawn[one] - 15) ** 2 / 15 for one in permutations(range(3))) < 20.5
+
+
 def test_odd_rows_survive_the_round_trip_through_files(spark, tmp_path):
     texts = ODD_TEXTS * 2 + ["long " * 200_000]
     docs = with_clashing_columns(documents(spark, texts, [None, 1] * len(ODD_TEXTS) + [2]))
