@@ -8,16 +8,19 @@ Everything here is a DataFrame expression. The documents are summed before any s
 extra, and the cells stay in Spark, so there may be millions of sources.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedhouse.llm.frames import broadcast_if_few, unused_name
 from deedhouse.operators.grouping import join_groups
 from deedhouse.sources.folders import materialize
 
+log = logging.getLogger(__name__)
+
 _LOTS = 1 << 53
 
 
@@ -52,15 +55,6 @@ def count_words(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
-def vocabulary_topic(text: Column | str, n_topics: int = 8, min_letters: int = 7) -> Column:
-    """A stand-in for a topic label: the lowest hash of a text's long words, modulo `n_topics`. Null without any.
-
-    Two texts agree in it at least as often as they share their long words.
-    """
-    words = F.regexp_extract_all(text, F.lit(rf"\p{{Ll}}{{{min_letters},}}"), 0)
-    return F.pmod(F.array_min(F.transform(words, lambda word: F.xxhash64(word))), F.lit(n_topics)).cast("int")
-
-
 def mix_to_targets(
     docs: DataFrame,
     marginals: Sequence[Marginal],
@@ -74,7 +68,7 @@ def mix_to_targets(
     Returns the chosen rows with all their columns and their probability as `output`, which replaces a column of that
     name. A row is chosen by a hash of `seed`, its `doc_id` and its `text`, so the sample does not depend on the
     partitioning, and repeated rows stay or go together. Null is a value like any other. Rows without tokens are sampled
-    at the rate of their cell.
+    at the rate of their cell. One text must fit a task's memory, and an empty table gives no rows.
     """
     rates = fit_rates(docs, marginals, tokens, keep_share)
     cell, probability = unused_name(docs, f"{output}_cell"), unused_name(docs, f"{output}_of_cell")
@@ -96,9 +90,10 @@ def fit_rates(
 ) -> DataFrame:
     """One row per cell: `value_0`, `value_1` ... of the marginals, its `tokens`, and its sampling `probability`.
 
-    Sweeps end once one moves less than the share `tolerance` of the wanted tokens, or after `max_sweeps`; if the
-    targets contradict each other, the last marginal prevails. No document is repeated, so a probability stops at 1, and
-    a value with too few tokens for its target is taken whole. `one_task_cells` changes the plan, but not the result.
+    Sweeps end once one moves less than the share `tolerance` of the wanted tokens, or with a warning after
+    `max_sweeps`; if the targets contradict each other, the last marginal prevails. No document is repeated, so a
+    probability stops at 1, and a value with too few tokens for its target is taken whole. `one_task_cells` changes the
+    plan, but not the result.
     """
     if not marginals or not 0 < keep_share <= 1:
         raise ValueError("mixing needs a marginal, and a share to keep that is above 0 and at most 1")
@@ -114,16 +109,18 @@ def fit_rates(
     for name, marginal in zip(names, marginals):
         available = margins.with_total(cells, name, F.col("tokens"))
         cells = available.withColumn(f"target_{name}", _target(cells, name, marginal, budget))
-    moved = F.sum(F.col("tokens") * F.abs(_capped("rate") - _capped("rate_before"))).alias("moved")
+    moved = F.sum(F.col("tokens") * F.abs(_capped("rate") - _capped("rate_before")))
     for _ in range(max_sweeps):
         cells = cells.withColumn("rate_before", F.col("rate"))
         for name in names:
             expected = margins.with_total(cells, name, F.col("tokens") * _capped("rate"))
             factor = F.coalesce(F.try_divide(f"target_{name}", "total"), F.lit(1.0))
             cells = expected.withColumn("rate", F.col("rate") * factor)
-        cells = materialize(cells.observe(sweep := Observation(), moved))
-        if not budget or sweep.get["moved"] <= tolerance * budget:
+        cells = materialize(cells)
+        if not budget or cells.agg(moved).first()[0] <= tolerance * budget:
             break
+    else:
+        log.warning("the rates have not settled after %d sweeps, so the earlier marginals may be missed", max_sweeps)
     return cells.select(*names, "tokens", _capped("rate").alias("probability"))
 
 

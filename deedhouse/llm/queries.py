@@ -11,12 +11,11 @@ from deedhouse.llm.decontamination import find_contamination
 from deedhouse.llm.frames import write_step
 from deedhouse.llm.jaccard import near_duplicate_groups
 from deedhouse.llm.language_model import score_with_corpus_model
-from deedhouse.llm.mixing import count_words, mix_to_targets, vocabulary_topic
 from deedhouse.llm.quality import train_quality
 from deedhouse.llm.repeats import remove_repeats
 from deedhouse.llm.search import top_inner_products
 from deedhouse.llm.sharding import shuffle_into_shards
-from deedhouse.llm.stages import N_SHARDS, QUALITY_THRESHOLD, corpus_marginals
+from deedhouse.llm.stages import N_SHARDS, QUALITY_THRESHOLD, mix_corpus
 from deedhouse.llm.tables import CLASSIFIER_FOLD, LANGUAGE_MODEL_FOLD, in_fold, read_corpus_table, training_examples
 from deedhouse.llm.toxicity import train_toxicity
 from deedhouse.llm.warc import describe_records, page_records, read_warc, write_warc
@@ -38,9 +37,8 @@ CRAWL_DATE = datetime(2025, 1, 1, tzinfo=UTC)
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a sample of half the words, calibrated to flattened shares of source, language and topic."""
-    mixed = mix_to_targets(read_corpus_table(spark, data_dir, "documents"), corpus_marginals(), count_words("text"))
-    topic, n_tokens = vocabulary_topic("text").alias("topic"), count_words("text").cast("bigint").alias("n_tokens")
-    return mixed.select("doc_id", "source", "lang", topic, n_tokens, "sampling_probability")
+    mixed = mix_corpus(read_corpus_table(spark, data_dir, "documents"), "topic", "n_tokens", "sampling_probability")
+    return mixed.select("doc_id", "source", "lang", "topic", F.col("n_tokens").cast("bigint"), "sampling_probability")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +150,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = F.lit([str(total) for total in dimension_sums(distinct, "decimal(20,0)")]).try_cast("array<bigint>")
     offsets = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.nvl(x, zero)), total))
     deviation = F.aggregate(offsets, zero, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
-    measured = vectors.select("vec_id", deviation.alias("deviation"), fitted.whiten("embedding").alias("vector"))
-    return measured.select("*", F.posexplode("vector").alias("at", "whitened")).select(
+    components = F.posexplode(fitted.whiten("embedding")).alias("at", "whitened")
+    return vectors.withColumn("deviation", deviation).select("*", components).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         n.alias("n"),

@@ -1,50 +1,68 @@
 """The steps from raw documents to training shards. Each takes the session, the documents so far and the data folder.
 
-A step returns the columns that it was given, whatever they are; the last adds two. All accept an empty table.
+A step returns the columns that it was given, whatever they are; the last adds two. In every step an empty table gives
+an empty one, and a text of any length is taken whole, for which it must fit one task's memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedhouse.llm.decontamination import drop_contaminated
-from deedhouse.llm.frames import unused_name
+from deedhouse.llm.frames import unused_name, write_step
 from deedhouse.llm.jaccard import drop_near_duplicates
-from deedhouse.llm.mixing import Marginal, count_words, mix_to_targets, vocabulary_topic
+from deedhouse.llm.mixing import Marginal, count_words, mix_to_targets
 from deedhouse.llm.quality import train_quality
 from deedhouse.llm.sharding import shuffle_into_shards
 from deedhouse.llm.tables import read_corpus_table, training_examples
+from deedhouse.llm.topics import fit_topics
 
 # Losing a good document costs more than keeping a doubtful one, so the bar is below one half.
 QUALITY_THRESHOLD = 0.3
 N_SHARDS = 40
 
 
-def corpus_marginals() -> list[Marginal]:
-    """Sources, languages and topics, each flattened so that its small values gain on its large ones."""
-    return [Marginal(vocabulary_topic("text")), Marginal("lang"), Marginal("source")]
+def mix_corpus(docs: DataFrame, topic: str, n_words: str, probability: str) -> DataFrame:
+    """Half of the words, with the shares of topics, languages and sources flattened so that small ones gain.
+
+    The other arguments name the columns that are added. Topics and words are worked out once and written down.
+    """
+    described = write_step(docs.withColumns({topic: fit_topics(docs).of("text"), n_words: count_words("text")}))
+    marginals = [Marginal(topic), Marginal("lang"), Marginal("source")]
+    return mix_to_targets(described, marginals, F.col(n_words), output=probability)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that score too low. Null is scored as empty."""
+    """Learn quality from the labelled documents, and drop those that score too low.
+
+    Null and blank texts go too, as there is nothing in them to judge. Repeated rows stay or go together.
+    """
     model = train_quality(training_examples(spark, docs, data_dir, "quality"))
-    return docs.where(model.score("text") >= QUALITY_THRESHOLD)
+    return docs.where(F.col("text").rlike(r"\S") & (model.score("text") >= QUALITY_THRESHOLD))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep one row with the smallest id. Blank texts all stay."""
+    """Of exact copies, near copies and repeated rows, keep one row with the smallest id. Null and blank texts stay."""
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one. Blank texts stay."""
+    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one.
+
+    Null and blank texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample half of the words, calibrated to `corpus_marginals`. A null source or language is one of its own."""
-    probability = unused_name(docs, "probability")
-    return mix_to_targets(docs, corpus_marginals(), count_words("text"), output=probability).drop(probability)
+    """The rows of `mix_corpus`. A null topic, language or source is one of its own; repeated rows share their lot."""
+    added = [unused_name(docs, name) for name in ("topic", "n_words", "probability")]
+    return mix_corpus(docs, *added).drop(*added)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Shuffle all rows, and add each one's `shard` and `slot`."""
-    return shuffle_into_shards(docs, N_SHARDS)
+    """Shuffle all rows, null and repeated ones included, and add each one's `shard` and `slot`.
+
+    Given columns of those names are kept, with underscores added to their names.
+    """
+    own = {name: unused_name(docs, name.lower()) for name in docs.columns if name.lower() in ("shard", "slot")}
+    return shuffle_into_shards(docs.withColumnsRenamed(own), N_SHARDS)

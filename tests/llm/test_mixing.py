@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deedhouse.llm.mixing import Marginal, count_words, fit_rates, mix_to_targets, vocabulary_topic
+from deedhouse.llm.mixing import Marginal, count_words, fit_rates, mix_to_targets
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, with_clashing_columns
 
 SHARES = {
@@ -55,9 +55,15 @@ def test_a_scarce_value_is_taken_whole_and_an_unnamed_one_not_at_all(corpus):
     assert dict(rates.collect()) == pytest.approx({"web": 0.05 / 0.7, "books": 1.0, None: 0.0})
 
 
+def test_raking_that_is_cut_short_says_so(corpus, caplog):
+    for max_sweeps, warns in [(30, False), (1, True)]:
+        fit_rates(corpus, MARGINALS, count_words("text"), 0.1, max_sweeps=max_sweeps)
+        assert ("not settled" in caplog.text) == warns
+
+
 def test_odd_rows_keep_their_columns(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2 + ["lengthy " * 100_000], [None, 1] * 8 + [2]))
-    unchanged = [Marginal(vocabulary_topic("text"), exponent=1), Marginal("doc_id", exponent=1)]
+    unchanged = [Marginal(F.length("text"), exponent=1), Marginal("doc_id", exponent=1)]
     mixed = mix_to_targets(docs, unchanged, count_words("text"), keep_share=1)
     assert mixed.columns == [*docs.columns, "sampling_probability"]
     assert rows_of(mixed.drop("sampling_probability")) == rows_of(docs)

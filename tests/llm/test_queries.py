@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline on whole data folders."""
 
+import random
 import zlib
 from base64 import b32encode
 from collections import Counter
@@ -22,8 +23,10 @@ from tests.llm.corpus import (
     in_order,
     plain_groups,
     plain_repeats,
+    prose,
     rows_of,
     with_clashing_columns,
+    word,
 )
 from tests.plans import plan_of
 
@@ -56,6 +59,36 @@ def test_queries_equal_their_sql(spark, medium_dir, name):
     assert assert_equals_sql(getattr(queries, name)(spark, medium_dir), getattr(plain_sql, name.upper()), medium_dir)
 
 
+def test_the_mixture_meets_the_flattened_shares_of_topic_language_and_source(spark, tmp_path):
+    chance, rows = random.Random(0), []
+    for doc_id in range(20_000):
+        subject = chance.choices(range(3), [6, 3, 1])[0]
+        source, lang = chance.choices("abc", [7, 2, 1 + subject])[0], chance.choices(["en", "de"], [5, 1 + subject])[0]
+        text = f"{word(subject)} " * chance.randint(1, 9)
+        rows.append({"doc_id": doc_id, "text": text, "lang": lang, "source": source, "subject": subject})
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    mixed = queries.source_mixture(spark, str(tmp_path)).collect()
+    assert all(row.topic == rows[row.doc_id]["subject"] for row in mixed)
+
+    for name in ("subject", "lang", "source"):
+        given, taken = Counter(), Counter()
+        for row in rows:
+            given[row[name]] += len(row["text"].split())
+        for row in mixed:
+            taken[rows[row.doc_id][name]] += row.n_tokens
+        scale = given.total() / 2 / sum(n_words**0.7 for n_words in given.values())
+        assert taken == pytest.approx({value: scale * n_words**0.7 for value, n_words in given.items()}, rel=0.05)
+
+
+def test_chat_texts(spark, small_dir):
+    texts = {}
+    for turn in stored(small_dir, "conversations").sort_by("turn").to_pylist():
+        rendered = f"<|im_start|>{turn['role']}\n{turn['text']}<|im_end|>\n"
+        texts[turn["conv_id"]] = texts.get(turn["conv_id"], "") + rendered
+    maximal = [one for one in texts.items() if sum(other.startswith(one[1]) for other in texts.values()) == 1]
+    assert rows_of(queries.chat_texts(spark, small_dir).select("conv_id", "text")) == in_order(maximal)
+
+
 def test_repeated_passages(spark, small_dir, texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
@@ -160,6 +193,19 @@ def test_each_stage_takes_effect_on_odd_rows_with_clashing_columns(spark, small_
     assert kept["sharding"] == kept["mixing"]
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_megabyte_and_blank_texts_and_keeps_a_given_shard(spark, small_dir, name, stage):
+    documents, long = stored(small_dir, "documents"), prose(0, 150_000)
+    odd = pa.Table.from_pylist([{"doc_id": -1, "text": text} for text in (long, None, "", " \n")], documents.schema)
+    docs = spark.createDataFrame(pa.concat_tables([documents, odd])).selectExpr("*", "'own' AS shard", "0 AS topic")
+    result = stage(spark, docs, small_dir).toArrow()
+    assert len(long) > 1_000_000 and set(result["shard_" if name == "sharding" else "shard"].to_pylist()) == {"own"}
+
+    kept = {row["text"] for row in result.to_pylist() if row["doc_id"] == -1}
+    everything = set(odd["text"].to_pylist())
+    assert {"quality": kept <= {long}, "mixing": kept <= everything}.get(name, kept == everything)
+
+
 def test_the_pipeline_on_empty_tables(spark, small_dir, tmp_path):
     shards = corpus_pipeline.run(spark, altered_folder(tmp_path, small_dir, lambda _, table: table.slice(0, 0)))
     assert shards.columns == [*stored(small_dir, "documents").column_names, "shard", "slot"] and shards.isEmpty()
