@@ -9,6 +9,7 @@ DataFrame expressions.
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ TERM_SLOTS = 2048
 _TERM = r"\p{L}{4,}+"
 # Weights are whole multiples of one part in so many, so that a text's topic does not depend on the order of any sum.
 _WEIGHT_STEPS = 10_000
+# Each addition costs an interpreted call, so the weights of three topics share a 64-bit number.
+_FIELD_BITS = 21
+_FIELD_SHIFTS = range(0, 63, _FIELD_BITS)
+_STRETCH = (1 << _FIELD_BITS) // _WEIGHT_STEPS
 
 
 @dataclass(frozen=True)
@@ -39,18 +44,29 @@ class Topics:
         return self._from_scores(slots, F.array_max)
 
     def _from_scores(self, slots: Column, conclude: Callable[[Column], Column]) -> Column:
+        """Apply `conclude` to the topics' summed weights. Terms are taken in stretches that fit a field."""
         if not self.centroids:
             return F.lit(None).cast("int")
-
-        def score(weights: Column) -> Column:
-            def add(scores: Column, slot: Column) -> Column:
-                return F.coalesce(F.zip_with(scores, weights[slot], lambda old, new: old + new), weights[slot])
-
-            return F.aggregate(slots, F.lit(None).cast("array<bigint>"), add, conclude)
-
-        # The weights are bound to a variable, because over local rows Spark would parse a literal anew for every term.
-        by_slot = json.dumps([list(zip(*self.centroids))], separators=",:")
-        return F.transform(F.from_json(F.lit(by_slot), "array<array<array<bigint>>>"), score)[0]
+        packed = [
+            [sum(weight << shift for weight, shift in zip(weights, _FIELD_SHIFTS)) for weights in zip(*some)]
+            for some in batched(self.centroids, len(_FIELD_SHIFTS))
+        ]
+        packs, zero = F.from_json(F.lit(json.dumps(packed)), "array<array<bigint>>"), F.lit(0).cast("bigint")
+
+        def fields(total: Column) -> Column:
+            return F.array(*[F.shiftright(total, shift) % (1 << _FIELD_BITS) for shift in _FIELD_SHIFTS])
+
+        def add(scores: Column, stretch: Column) -> Column:
+            totals = F.transform(packs, lambda pack: F.aggregate(stretch, zero, lambda total, slot: total + pack[slot]))
+            return F.zip_with(scores, F.flatten(F.transform(totals, fields)), lambda old, new: old + new)
+
+        def score(terms: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.size(terms), F.lit(_STRETCH))
+            stretches = F.transform(starts, lambda start: F.slice(terms, start, _STRETCH))
+            nothing = F.array_repeat(zero, len(self.centroids))
+            return F.when(F.size(terms) > 0, F.aggregate(stretches, nothing, add, conclude))
+
+        return F.transform(F.array(slots), score)[0]
 
 
 def term_slots(text: Column | str) -> Column:
