@@ -43,8 +43,9 @@ def load_csv_folder(
     if job and already_ran(warehouse, job):
         return 0
     with next_run(warehouse, job or "csv-load") as transaction:
-        passes = batched(unseen_files(list_files(spark, folder), transaction, ["file_name"]), FILES_PER_PASS)
-        n_files = sum(merge_files(transaction, files, options, skip_unchanged=True) for files in passes)
+        n_files = 0
+        for files in batched(unseen_files(list_files(spark, folder), transaction, ["file_name"]), FILES_PER_PASS):
+            n_files += merge_files(transaction, files, options, skip_unchanged=True, keep_staged=n_files > 0)
     log.info("%d new files in %s", n_files, folder)
     return n_files
 
@@ -56,11 +57,16 @@ def unseen_files(listed: DataFrame, stored: Snapshot, order: Sequence[str]) -> I
 
 
 def merge_files(
-    transaction: Transaction, files: Sequence[FileVersion], options: LoadOptions, skip_unchanged: bool = False
+    transaction: Transaction,
+    files: Sequence[FileVersion],
+    options: LoadOptions,
+    skip_unchanged: bool = False,
+    keep_staged: bool = False,
 ) -> int:
     """Load each file as one batch, in the order given, and return their number. No other file is opened.
 
-    With `skip_unchanged`, a file whose path has had the same records before is only noted in `loaded_files`.
+    With `skip_unchanged`, a file whose path has had the same records before is only noted in `loaded_files`. The
+    records replace the staging table, unless `keep_staged` adds them to those of an earlier pass.
     """
     spark, earlier = transaction.spark, transaction.read(LOADED_FILES)
     last_id = highest("file_id", earlier) if transaction.has_table(LOADED_FILES) else 0
@@ -82,7 +88,7 @@ def merge_files(
         raise RejectedRowsError(reject, files[reject.source_id - last_id - 1].file_name)
     loading = [
         lambda: merge_sales(transaction, staged, rejects, options.loaded_at, _FIELD_ORDER, separate_batches=True),
-        lambda: stage(transaction, staged),
+        lambda: stage(transaction, staged, keep_staged),
     ]
     side_by_side(spark, *(loading if n_files else []), lambda: transaction.append(LOADED_FILES, met.coalesce(1)))
     return n_files
@@ -93,6 +99,7 @@ def as_staged(checked: DataFrame, staged_at: datetime) -> DataFrame:
     return accepted(checked).withColumns({"batch_id": F.col("file_id"), "scraped_at": F.lit(staged_at)})
 
 
-def stage(transaction: Transaction, staged: DataFrame) -> DataFrame:
-    """Replace the staging table with the rows of `as_staged`."""
-    return transaction.replace(SALES_UPLOAD, staged.withColumn("src_seq", F.monotonically_increasing_id()))
+def stage(transaction: Transaction, staged: DataFrame, keep_staged: bool = False) -> DataFrame:
+    """Replace the staging table with the rows of `as_staged`, or add them to it."""
+    write = transaction.append if keep_staged else transaction.replace
+    return write(SALES_UPLOAD, staged.withColumn("src_seq", F.monotonically_increasing_id()))

@@ -121,6 +121,13 @@ def test_the_outcome_and_the_reject_of_each_kind_of_staged_row(spark, data_folde
     }
 
 
+def test_the_wait_before_a_retry_stops_doubling_at_the_given_bound(spark, data_folder):
+    data_dir = data_folder({DIM_PARCEL: parcels(1), CAPTURED_PAGES: [page(n, "site", None, "1") for n in range(10)]})
+    for bound, hours in [({}, 168), ({"longest_wait_hours": 1000}, 512)]:
+        (retry,) = queries.capture_queue(spark, data_dir, **bound).where("page_kind = 'site'").collect()
+        assert (retry.retry_after - retry.last_attempt_at).total_seconds() == hours * 3600
+
+
 def test_orphans_and_broken_constraints(spark, data_folder):
     tables = {
         DIM_PARCEL: [*parcels(1), {"id": 2, "parcel_id": "1", "land_use_type": "RR"}],

@@ -12,7 +12,7 @@ from deedhouse.plans import csv_load
 from deedhouse.plans.csv_load import load_csv_folder, merge_files
 from deedhouse.plans.sales_load import LoadOptions
 from deedhouse.plans.setup import import_tables
-from deedhouse.schemas import AMOUNT_ERRORS, DIM_PARCEL, FACT_SALES, LOADED_FILES, REJECTS
+from deedhouse.schemas import AMOUNT_ERRORS, DIM_PARCEL, FACT_SALES, LOADED_FILES, REJECTS, SALES_UPLOAD
 from deedhouse.sources.csv_folder import FileVersion, list_files
 from deedhouse.sources.folders import Folder
 from deedhouse.sources.warehouse import Transaction
@@ -116,6 +116,7 @@ def test_a_folder_load_in_several_passes_equals_one_pass(spark, warehouse, folde
         deliver(f"{name}.csv", f"1,t,{name},,1/1/2020,10,", "1,t,UNDATED,,,10,")
     assert load_csv_folder(spark, str(folder), warehouse.location) == 3
     assert bag(warehouse.read(FACT_SALES), "owner_name") == {("a",): 1, ("UNDATED",): 3}
+    assert warehouse.read(SALES_UPLOAD).count() == 6
 
 
 def test_the_source_lists_what_spark_lists_and_delivers_only_what_is_new(spark, folder, deliver):
