@@ -38,7 +38,7 @@ def screen_inputs(
         if pages is not None:
             rejects.append(rejected_results(with_sale_problems(result_records(pages))))
             rejects.append(rejected_history(owner_histories(pages), parcels, FROM_PAGES))
-            rejects.append(rejected_numbers(building_sheets(pages)))
+            rejects.append(rejected_numbers(building_sheets(pages), homes_only=False))
         if history is not None:
             rejects.append(rejected_history(history, parcels))
         if not rejects:
