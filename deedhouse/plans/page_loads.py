@@ -14,6 +14,7 @@ from deedhouse.extract.results import rejected_results, result_records
 from deedhouse.operators.records import accepted
 from deedhouse.operators.sales import with_sale_problems
 from deedhouse.operators.search import Backfill, StreetSearch, street_key
+from deedhouse.operators.sieve import with_listed_keys
 from deedhouse.plans.jobs import already_ran
 from deedhouse.plans.sales_load import LoadOptions, merge_sales
 from deedhouse.schemas import LISTED_SALES, PARSED_PAGES
@@ -96,7 +97,7 @@ def _load_matches[T](
     if transaction.has_table(PARSED_PAGES):
         given = new_pages.select("page_id")
         unparsed = materialize(given.join(transaction.read(PARSED_PAGES), "page_id", "left_anti"))
-        new_pages = new_pages.join(unparsed, "page_id", "left_semi")
+        new_pages = with_listed_keys(new_pages, unparsed)
     records = transaction.append(LISTED_SALES, result_records(new_pages).withColumn("street_key", street_key()))
     found = search_listed_sales(transaction, search).withColumn("batch_id", F.lit(transaction.version + 1))
     if given is not None:

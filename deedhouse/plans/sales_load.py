@@ -12,6 +12,7 @@ from deedhouse.functions.parcels import cut_parcel_id, parcel_id_fits
 from deedhouse.operators import sales
 from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.numbering import highest
+from deedhouse.operators.sieve import Sieve
 from deedhouse.plans.jobs import already_ran
 from deedhouse.schemas import AMOUNT_ERRORS, DIM_PARCEL, FACT_SALES, QUARANTINES, REJECTS, RESIDENTIAL_DETAILS
 from deedhouse.session import side_by_side
@@ -51,7 +52,8 @@ class Batch:
     """Staged rows on their way into the dimension and the facts. `precedence` decides between rows that conflict.
 
     The keys of its parcels are looked up once: a small batch is broadcast to the dimension, and a large one is joined
-    with the bucketed index, so the dimension is never shuffled. Only the facts of the batch's own years are read.
+    with the bucketed index, so the dimension is never shuffled. Only the facts of the batch's own years are read, and
+    they are narrowed before any shuffle: to a small batch's parcels, or by a `Sieve` of a large one's sales.
     """
 
     def __init__(self, transaction: Transaction, staged: DataFrame, precedence: Sequence[Column | str] = STAGING_ORDER):
@@ -61,7 +63,7 @@ class Batch:
         figures = F.count("*"), F.collect_set(F.year("sales_date")), F.min("sales_date"), F.max("sales_date")
         bounds = F.min(cut_parcel_id(F.col("parcel_id"))), F.max("parcel_id")
         n_rows, self._years, *self._date_range, self._parcel_range = staged.agg(*figures, F.array(*bounds)).first()
-        self._is_small = n_rows <= BROADCAST_ROWS
+        self._n_rows, self._is_small = n_rows, n_rows <= BROADCAST_ROWS
 
     @cached_property
     def keys(self) -> DataFrame:
@@ -95,11 +97,14 @@ class Batch:
     def add_facts(self, typed: DataFrame, undated_scope: Sequence[str] = ()) -> None:
         """Add the unseen sales of known parcels. `typed` holds those of the batch's rows that can become facts."""
         parcels = self._sized(self.keys)
+        keyed = sales.with_parcel_key(typed, parcels)
         facts = self._transaction.read(FACT_SALES, parts=self._years)
         facts = facts.where(F.col("sales_date").between(*self._date_range))
         if self._is_small:
             facts = facts.join(parcels, "id", "left_semi")
-        unseen = sales.unseen_sales(sales.with_parcel_key(typed, parcels), facts, self._precedence, undated_scope)
+        elif self._transaction.folders(FACT_SALES, self._years):
+            facts = Sieve(keyed.select("id", "sales_date"), self._n_rows).sift(facts)
+        unseen = sales.unseen_sales(keyed, facts, self._precedence, undated_scope)
         self._transaction.append(FACT_SALES, unseen, self._tasks(len(self._years) + 1))
 
     def enlist(self, kind: str, new_parcels: DataFrame) -> None:

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedhouse.operators.sieve import with_listed_keys
 from deedhouse.plans.jobs import next_run
 from deedhouse.schemas import CAPTURED_PAGES, WAREHOUSE_TABLES, Table
 from deedhouse.session import side_by_side
@@ -39,7 +40,7 @@ def store_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     with next_run(warehouse, "store-pages") as transaction:
         if transaction.has_table(CAPTURED_PAGES):
             unseen = pages.select("page_id").join(transaction.read(CAPTURED_PAGES), "page_id", "left_anti")
-            pages = pages.join(materialize(unseen), "page_id", "left_semi")
+            pages = with_listed_keys(pages, materialize(unseen))
         transaction.append(CAPTURED_PAGES, pages)
 
 

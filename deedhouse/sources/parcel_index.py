@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedhouse.operators.sieve import with_listed_keys
 from deedhouse.schemas import DIM_PARCEL, PARCEL_INDEX
 from deedhouse.sources.folders import Folder, materialize
 from deedhouse.sources.warehouse import Snapshot, Transaction
@@ -37,7 +38,7 @@ def look_up_keys(transaction: Transaction, parcel_ids: DataFrame) -> DataFrame:
         return parcels
     wanted = materialize(parcel_ids.distinct())
     indexed, later = _open(transaction, index), parcels.where(F.col("id") > index.last_id)
-    return indexed.join(wanted, "parcel_id", "left_semi").union(later.join(wanted, "parcel_id", "left_semi"))
+    return indexed.join(wanted, "parcel_id", "left_semi").union(with_listed_keys(later, wanted))
 
 
 def unused_indexes(stored: Snapshot) -> list[str]:

@@ -28,6 +28,19 @@ def rows_scanned(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows all shuffles of a plan write together."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_scales(rows: DataFrame) -> None:
     plan = plan_of(rows)
     for flaw, pattern in _UNSCALABLE.items():
