@@ -17,7 +17,14 @@ from deedhouse.plans.sales_load import LoadOptions, RejectedRowsError, merge_sal
 from deedhouse.schemas import LOADED_FILES, SALE_COLUMNS, SALES_UPLOAD
 from deedhouse.session import side_by_side
 from deedhouse.sources.csv_files import check_csv_records, rejected_records
-from deedhouse.sources.csv_folder import VERSION_COLUMNS, FileVersion, list_files, records_of, without_replaced_exports
+from deedhouse.sources.csv_folder import (
+    VERSION_COLUMNS,
+    FileVersion,
+    list_files,
+    records_of,
+    rewritten_files,
+    without_replaced_exports,
+)
 from deedhouse.sources.folders import materialize
 from deedhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -67,6 +74,9 @@ def merge_files(
 
     With `skip_unchanged`, a file whose path has had the same records before is only noted in `loaded_files`. The
     records replace the staging table, unless `keep_staged` adds them to those of an earlier pass.
+
+    A file that is rewritten before the reading ends may have given parts of two batches, so none of it is loaded. It is
+    warned of and noted with a null `digest`, and a later run takes its new version.
     """
     spark, earlier = transaction.spark, transaction.read(LOADED_FILES)
     last_id = highest("file_id", earlier) if transaction.has_table(LOADED_FILES) else 0
@@ -78,9 +88,13 @@ def merge_files(
     # A sum of hashes can be taken in splits. It ignores the order of the records, as a load does.
     digests = checked.groupBy("file_id").agg(F.sum(F.col("hash").cast("decimal(38,0)")).cast("string").alias("digest"))
     met = listed.join(digests, "file_id", "left").fillna("0", ["digest"])
-    n_files = len(files)
+    lost = _overtaken_ids(spark, files, last_id + 1)
+    n_files = len(files) - len(lost)
+    if lost:
+        is_whole = ~F.col("file_id").isin(lost)
+        checked, met = checked.where(is_whole), met.withColumn("digest", F.when(is_whole, F.col("digest")))
     if skip_unchanged and last_id:
-        changed = materialize(met.join(earlier, ["file_name", "digest"], "left_anti").select("file_id"))
+        changed = materialize(met.dropna().join(earlier, ["file_name", "digest"], "left_anti").select("file_id"))
         checked, n_files = checked.join(F.broadcast(changed), "file_id"), changed.count()
 
     staged, rejects = as_staged(checked, options.loaded_at), rejected_records(with_sale_problems(checked))
@@ -103,3 +117,10 @@ def stage(transaction: Transaction, staged: DataFrame, keep_staged: bool = False
     """Replace the staging table with the rows of `as_staged`, or add them to it."""
     write = transaction.append if keep_staged else transaction.replace
     return write(SALES_UPLOAD, staged.withColumn("src_seq", F.monotonically_increasing_id()))
+
+
+def _overtaken_ids(spark: SparkSession, files: Sequence[FileVersion], first_id: int) -> list[int]:
+    rewritten = rewritten_files(spark, files)
+    for file in sorted(rewritten):
+        log.warning("%s was rewritten before its %d bytes were read; deliver them again", file.file_name, file.n_bytes)
+    return [file_id for file_id, file in enumerate(files, first_id) if file in rewritten]

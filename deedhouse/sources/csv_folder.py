@@ -38,6 +38,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(_version()).select("file.*")
 
 
+def rewritten_files(spark: SparkSession, files: Sequence[FileVersion]) -> set[FileVersion]:
+    """Those of one or more files whose path shows another version by now. None is opened."""
+    listing = spark.read.load(list(map(_literal_path, files)), "binaryFile", recursiveFileLookup=True)
+    return set(files) - {FileVersion(*file) for (file,) in listing.select(_version()).collect()}
+
+
 def without_replaced_exports(spark: SparkSession, files: Iterable[FileVersion]) -> Iterator[FileVersion]:
     """Leave out the files of the exports that are not their destination's current one."""
     is_stale = lru_cache(maxsize=1024)(partial(is_stale_export, spark))

@@ -110,6 +110,24 @@ def test_a_file_rewritten_between_listing_and_reading_counts_once(spark, warehou
     assert bag(warehouse.read(FACT_SALES), "owner_name") == {("NEW",): 1}
 
 
+def test_a_file_rewritten_while_it_is_read_is_reported_and_not_loaded_in_part(
+    spark, warehouse, folder, deliver, monkeypatch, caplog
+):
+    def rewrite_after_planning(records, check=csv_load.check_csv_records):
+        deliver("sales.csv", "1,t,NEW,,,10,", "1,t,NEWER,,,10,")
+        return check(records)
+
+    deliver("other.csv", "1,t,OTHER,,,10,")
+    deliver("sales.csv", "1,t,OLD,,,10,")
+    with monkeypatch.context() as patch:
+        patch.setattr(csv_load, "check_csv_records", rewrite_after_planning)
+        assert load_csv_folder(spark, str(folder), warehouse.location) == 1
+    assert "sales.csv was rewritten" in caplog.text
+    assert load_csv_folder(spark, str(folder), warehouse.location) == 1
+    assert bag(warehouse.read(FACT_SALES), "owner_name") == {("OTHER",): 1, ("NEW",): 1, ("NEWER",): 1}
+    assert bag(warehouse.read(LOADED_FILES).where("digest IS NULL"), "file_id") == {(2,): 1}
+
+
 def test_a_folder_load_in_several_passes_equals_one_pass(spark, warehouse, folder, deliver, monkeypatch):
     monkeypatch.setattr(csv_load, "FILES_PER_PASS", 2)
     for name in "cba":
