@@ -15,6 +15,7 @@ from deedhouse.operators.edit_distance import near_pairs
 from deedhouse.operators.grouping import first_per_key, join_groups
 from deedhouse.operators.history import check_history
 from deedhouse.schemas import DIM_PARCEL, FACT_SALES, HISTORY_STAGING, OWNER_IDENTITIES, SALES_UPLOAD
+from deedhouse.session import side_by_side
 from deedhouse.sources.folders import materialize
 from deedhouse.sources.warehouse import Warehouse, new_job_name
 
@@ -52,9 +53,16 @@ def owner_identities(
     """
     records = materialize(_records(facts, staged, history, parcels))
     n_deeds = F.count_distinct(F.struct("parcel_id", "sales_date")).alias("n_deeds")
-    usage = materialize(records.groupBy("key").agg(n_deeds, F.sum("n_records").alias("n_uses")))
-    links = _same_deed(records).union(_slips_for_frequent_names(usage))
-    canonical = _most_used_names(links, usage)
+
+    def count_and_find_slips() -> tuple[DataFrame, DataFrame]:
+        usage = materialize(records.groupBy("key").agg(n_deeds, F.sum("n_records").alias("n_uses")))
+        return usage, materialize(_slips_for_frequent_names(usage))
+
+    # Cleaning a name is costly, and each use of links that are not written down would do it again.
+    alike, (usage, slips) = side_by_side(
+        facts.sparkSession, lambda: materialize(_same_deed(records)), count_and_find_slips
+    )
+    canonical = _most_used_names(alike.union(slips), usage)
 
     names = records.groupBy("owner_name", "key").agg(F.sum("n_records").alias("n_records"))
     named = names.join(canonical, "key", "left").withColumn("canonical_name", F.coalesce("best", "key"))
@@ -90,12 +98,14 @@ def _same_deed(records: DataFrame) -> DataFrame:
     """
     deed = ["sales_date", "parcel_id"]
     names = records.select("core", *deed).dropna()
+    disputed = names.groupBy(*deed).agg((F.min("core") < F.max("core")).alias("differ")).where("differ")
+    names = materialize(join_groups(names, disputed, deed, "left_semi").distinct())
     misspelt = near_pairs(names, "core", within=deed).select("text_a", "text_b")
     n_words = F.explode(F.sequence(F.lit(1), F.regexp_count("core", F.lit(" ")) + 1))
-    starts = names.distinct().withColumn("n_words", n_words).select(
+    starts = names.withColumn("n_words", n_words).select(
         *deed, F.expr("substring_index(core, ' ', n_words)").alias("core"), F.col("core").alias("longer")
     )
-    extended = starts.where("core != longer").join(names.distinct(), [*deed, "core"]).select("core", "longer")
+    extended = starts.where("core != longer").join(names, [*deed, "core"]).select("core", "longer")
     return misspelt.union(extended).select(_key("text_a"), _key("text_b"))
 
 
