@@ -5,10 +5,10 @@ shingles of every set ordered by rarity, two similar sets share one near the fro
 shingle names a leading set, and a canopy holds the sets that have a shingle with the same leader. Most documents start
 with shingles that nobody else has, and are in no canopy.
 
-A canopy is cut into size bands, a band into slabs of bounded weight, and a tile compares two slabs of the same or of
-neighbouring bands. A first pass takes each set to just one of its canopies, and compares the slabs along a tree. That
-finds most links at linear cost. The second pass is complete, but leaves out what is connected by then. So a huge group
-of near copies takes linear work, and no link that matters for the components is missed.
+A canopy is cut into size bands, a band into slabs of bounded weight and number of sets, and a tile compares two slabs
+of the same or of neighbouring bands. A first pass takes each set to just one of its canopies, and compares the slabs
+along a tree. That finds most links at linear cost. The second pass is complete, but leaves out what is connected by
+then. So a huge group of near copies takes linear work, and no link that matters for the components is missed.
 """
 
 import math
@@ -34,6 +34,8 @@ from deedhouse.sources.folders import materialize
 _SPARE_BITS = 4
 # What a set weighs in a slab besides its shingles.
 _SET_WEIGHT = 64
+# A tile takes a step in Python for each of its sets, so even light ones come about this many to a slab at most.
+SLAB_SETS = 256
 _BITS_PER_SHINGLE = 4
 
 _SETS = "digest binary, n_shingles bigint, n_shared bigint, prefix array<bigint>, shingles binary"
@@ -256,13 +258,17 @@ def _in_first_canopy(members: DataFrame) -> DataFrame:
 def _pool_classes(members: DataFrame, slab_weight: int) -> DataFrame:
     """Give each class that fills a fair part of a slab a `pool` of its own, whose slabs need not meet each other."""
     keys = ["canopy", "band", "class"]
-    weights = members.groupBy(*keys).agg(F.sum("weight").alias("class_weight"))
-    pool = F.when(F.col("class_weight") * 8 >= slab_weight, F.col("class")).otherwise(_MIXED)
-    return join_groups(members, weights, keys).withColumn("pool", pool).drop("class_weight")
+    sizes = members.groupBy(*keys).agg(_slabs_filled(slab_weight).alias("filled"))
+    pool = F.when(F.col("filled") * 8 >= 1, F.col("class")).otherwise(_MIXED)
+    return join_groups(members, sizes, keys).withColumn("pool", pool).drop("filled")
+
+
+def _slabs_filled(slab_weight: int) -> Column:
+    return F.greatest(F.sum("weight") / slab_weight, F.count("*") / SLAB_SETS)
 
 
 def _count_slabs(members: DataFrame, slab_weight: int) -> DataFrame:
-    n_slabs = F.least(F.ceil(F.sum("weight") / slab_weight), F.count("*"))
+    n_slabs = F.least(F.ceil(_slabs_filled(slab_weight)), F.count("*"))
     return materialize(members.groupBy(*_SLAB_GROUP).agg(n_slabs.alias("n_slabs"), F.count("*").alias("n_sets")))
 
 

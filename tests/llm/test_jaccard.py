@@ -70,6 +70,21 @@ def test_a_large_group_of_near_copies_takes_tiles_in_proportion(spark, monkeypat
     assert sum(tiles) <= 2 * n_slabs
 
 
+def test_many_light_sets_are_shared_out_over_tiles(spark, monkeypatch):
+    largest, choose = [], jaccard.broadcast_if_few
+
+    def note_tiles(rows):
+        if "tile" in rows.columns:
+            largest.extend(n_sets for _, n_sets in rows.groupBy("tile").count().collect())
+        return choose(rows)
+
+    monkeypatch.setattr(jaccard, "broadcast_if_few", note_tiles)
+    original = prose(1, 20)
+    found = near_duplicate_groups(documents(spark, [f"{original} copy{number}" for number in range(3000)]))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert max(largest) < 2.5 * jaccard.SLAB_SETS
+
+
 def test_null_and_repeated_ids(spark):
     one, other = prose(1, 50), prose(2, 50)
     docs = documents(spark, [one, one, one, other, other, "", "", prose(3, 9)], [None, 5, 5, 5, 9, 3, 3, None])
