@@ -9,10 +9,11 @@ Smoothing is by a Dirichlet prior (MacKay and Peto, 1995): with h' for the conte
     p(w | h) = (c(h w) + m(h) p(w | h')) / (c(h) + m(h)),      m(h) = prior * c(h) ** growth.
 
 It needs no figure but counts, and the failure arc of h weighs exactly m(h) / (c(h) + m(h)). The prior grows with the
-count as the number of different words after a context does. The empty context adds one half to every count.
+count as the number of different words after a context does, and each length of context has its own. The empty context
+adds one half to every count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -35,15 +36,19 @@ _SCORES = "is_training boolean, n_tokens bigint, n_known bigint, train_tokens bi
 
 @dataclass(frozen=True)
 class Smoothing:
-    prior: float = 20.0
-    growth: float = 0.75
+    prior: float
+    growth: float
+
+
+# For contexts of one word and of more. They gave the lowest perplexity to texts set aside from the training texts.
+SMOOTHING = (Smoothing(6.0, 0.9), Smoothing(1.0, 1.0))
 
 
 def score_with_corpus_model(
     docs: DataFrame,
     is_training: Column,
     order: int = 3,
-    smoothing: Smoothing = Smoothing(),
+    smoothing: Smoothing | Sequence[Smoothing] = SMOOTHING,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn from the documents for which `is_training` is true, and score all of them.
@@ -51,7 +56,7 @@ def score_with_corpus_model(
     The tokens of a text are its words between ASCII white space, with A-Z in lower case, and one end token. Returns for
     each input row its `doc_id`, `is_training`, `n_tokens`, the `n_known` of them that occur in training, the number of
     `train_tokens`, and the log10 probability of the text under the word counts alone (`base_score`) and under the model
-    (`score`). Other columns are ignored.
+    (`score`). Other columns are ignored. `smoothing` goes by the length of the context; the last serves longer ones.
 
     A null text is an empty one and has just the end token. Repeated rows each count in training and each get a score.
     Without training documents every token has probability 1. One text must fit a task's memory, and an empty table
@@ -59,6 +64,7 @@ def score_with_corpus_model(
     """
     if order < 1:
         raise ValueError("the order of the model must be at least 1")
+    smoothing = [smoothing] if isinstance(smoothing, Smoothing) else smoothing
     carried = F.struct("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"))
     blocks = TextBlocks(docs, carried, block_bytes)
 
@@ -127,15 +133,17 @@ class NGrams:
 class BackoffAutomaton:
     """The part of the model that one block can reach. The root has an arc for every word, known or not."""
 
-    def __init__(self, grams: NGrams, counts: Counts, smoothing: Smoothing):
+    def __init__(self, grams: NGrams, counts: Counts, smoothing: Sequence[Smoothing]):
         uses = np.append(0, counts.of_keys)
-        prior = smoothing.prior * np.maximum(uses, 1) ** smoothing.growth
+        prior = np.ones(len(uses))
         probability = (uses + 0.5) / (counts.marked_total + 0.5 * (counts.n_marked + 1))
         target = np.zeros(len(uses), np.int32)
         for length, level in grams.by_length():
             states, shorter = np.arange(level.start, level.stop) + 1, grams.suffixes[level]
             context, word = np.divmod(grams.labels[level], grams.n_words)
             is_context = (uses[states] > 0) & (length < grams.order)
+            own = smoothing[:length][-1]
+            prior[states] = own.prior * np.maximum(uses[states], 1) ** own.growth
             if length > 1:
                 expected = prior[context] * probability[shorter]
                 probability[states] = (uses[states] + expected) / (uses[context] + prior[context])

@@ -88,12 +88,12 @@ def plain_groups(texts: list, shingle_words: int = 5, percent: int = 80) -> list
 
 
 class PlainModel:
-    """The smoothed n-gram probabilities by their recursive definition."""
+    """The smoothed n-gram probabilities by their recursive definition, with `smoothing` by length of context."""
 
     END = "end of text"
 
-    def __init__(self, training: list, order: int, prior: float, growth: float):
-        self.order, self.prior, self.growth = order, prior, growth
+    def __init__(self, training: list, order: int, *smoothing):
+        self.order, self.smoothing = order, smoothing
         longest = [gram for text in training for gram in self.grams(text)]
         self.counts = Counter(gram[skip:] for gram in longest for skip in range(len(gram)))
         self.words = [gram[0] for gram in self.counts if len(gram) == 1]
@@ -106,8 +106,8 @@ class PlainModel:
     def probability(self, gram: tuple[str, ...]) -> float:
         if len(gram) == 1:
             return (self.counts[gram] + 0.5) / (self.n_tokens + 0.5 * (len(self.words) + 1))
-        seen = self.counts[gram[:-1]]
-        prior = self.prior * max(seen, 1) ** self.growth
+        seen, own = self.counts[gram[:-1]], self.smoothing[min(len(gram) - 1, len(self.smoothing)) - 1]
+        prior = own.prior * max(seen, 1) ** own.growth
         return (self.counts[gram] + prior * self.probability(gram[1:])) / (seen + prior)
 
     def report(self, text: str | None) -> tuple:

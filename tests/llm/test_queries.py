@@ -14,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from deedhouse.llm import plain_sql, queries
-from deedhouse.llm.language_model import Smoothing
+from deedhouse.llm.language_model import SMOOTHING
 from deedhouse.sources.folders import materialize
 from tests.comparing import assert_equals_sql
 from tests.llm.corpus import (
@@ -103,7 +103,7 @@ def test_near_duplicates(spark, small_dir, texts):
 
 def test_language_model_scores(spark, small_dir, texts):
     training = [text for doc_id, text in enumerate(texts) if fold(doc_id) != 1]
-    model = PlainModel(training, 3, Smoothing.prior, Smoothing.growth)
+    model = PlainModel(training, 3, *SMOOTHING)
     scores = queries.language_model_scores(spark, small_dir).collect()
     assert len(scores) == len(texts)
     for doc_id, held_out, *figures in scores:
