@@ -77,7 +77,11 @@ def describe_records(records: DataFrame) -> DataFrame:
 
     Size and base32 SHA-1 are measured on the bytes. A revisit has those of the record that it refers to, whose page is
     `refers_to`; all three are null if that record is not among the given ones.
+
+    A null payload is empty, and a null head has no fields. Repeated records get a row each, and other columns are
+    ignored.
     """
+    records = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
     header = F.substring_index(F.make_valid_utf8(F.col("head").cast("string")), RECORD_END.decode(), 1).alias("header")
     measured = records.select(header, F.octet_length("payload").alias("n_bytes"), F.sha1("payload").alias("sha1"))
     listed = write_step(
@@ -106,11 +110,17 @@ def describe_records(records: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 50_000, level: int = 6) -> None:
-    """Write records to `.warc.gz` files in a new folder. Each starts a gzip member, so an index can point at it."""
+    """Write records to `.warc.gz` files in a new folder. Each starts a gzip member, so an index can point at it.
+
+    A null payload is empty. A row whose head is null or empty is no record and is left out, as it would make its file
+    unreadable. Repeated records all stay, other columns are ignored, and one record must fit a task's memory. No
+    records give a folder without WARC files.
+    """
 
     def compress(whole: pa.Array) -> pa.Array:
         return pa.array([_gzip_members(record, level)[:-1] for record in whole.to_pylist()], pa.binary())
 
+    records = records.where(F.octet_length("head") > 0).withColumn("payload", F.coalesce("payload", F.lit(b"")))
     members = F.arrow_udf(compress, "binary")(F.concat("head", "payload", F.lit(RECORD_END)))
     # The text writer ends every row with a separator, which puts back the zero byte that was cut off above.
     writer = records.select(members.cast("string")).write.options(maxRecordsPerFile=records_per_file)

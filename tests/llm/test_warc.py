@@ -129,6 +129,15 @@ def test_a_broken_file_is_named(spark, tmp_path, content, message):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_null_payloads_are_empty_and_rows_without_a_head_are_not_written(spark, tmp_path):
+    head = foreign_record(b"").removesuffix(warc.RECORD_END)
+    given = records(spark, [(head, None), (head, None), (None, None), (None, b"x"), (b"", b"x")])
+    write_warc(given, str(tmp_path / "out"))
+    assert bag(read_warc(spark, str(tmp_path / "out")), "head", "payload") == {(head, b""): 2}
+    described = bag(describe_records(given), "record_type", "payload_bytes", "payload_digest")
+    assert described == {("resource", 0, digest(b"")): 2, (None, 0, digest(b"")): 1, (None, 1, digest(b"x")): 2}
+
+
 def test_later_batches_store_only_new_payloads_and_a_replay_nothing(spark, archive):
     first, second = [(b"1", b"old"), (b"1", b"old"), (None, None)], [(b"2", b"old"), (b"3", b"new")]
     for name, rows in [("first", first), ("second", second), ("first", first)]:
