@@ -1,5 +1,6 @@
-"""Changing some rows of a stored table at the cost of the folders that hold them, which a join finds."""
+"""Changing some rows of a stored table at the cost of the folders that hold them."""
 
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
@@ -16,41 +17,64 @@ _FOLDER_OF_FILE = r"([^/]+/[^/]+/[^/]+)/[^/]+\z"
 
 def upsert(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Put `rows` in the place of all stored rows with the same keys. Returns them, computed once."""
-    if not table.key:
-        raise ValueError(f"{table.name} has no key to update by")
-    changed = materialize(rows.withColumn("job", F.lit(transaction.job)), transaction.spark)
+    changed = _computed_once(transaction, table, rows)
     replace_rows(transaction, table, changed.select(*table.key), changed)
     return changed
 
 
+def update(transaction: Transaction, table: Table, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the rows that `change` picks from a table and alters. It keeps their keys and columns. Returns them.
+
+    Each row carries its `file` through the change, so no second search of the table is needed to find the folders.
+    """
+    file = F.col("_metadata.file_path") if transaction.folders(table) else F.lit("")
+    located = _computed_once(transaction, table, change(transaction.read(table, lineage=True).withColumn("file", file)))
+    changed = located.drop("file")
+    _rewrite(transaction, table, _folders_of(transaction, table, located), changed.select(*table.key), changed)
+    return changed
+
+
 def replace_rows(transaction: Transaction, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
     """Take out the stored rows that equal one of the `keys` in its columns, and put `rows` in their place.
 
     Both are read several times, so they should be stored. The other rows of a rewritten folder keep their lineage.
     """
+    if folders := _folders_holding(transaction, table, keys):
+        _rewrite(transaction, table, folders, keys, rows)
+    elif rows is not None:
+        transaction.append(table, rows)
+
 
+def _computed_once(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    if not table.key:
+        raise ValueError(f"{table.name} has no key to update by")
+    return materialize(rows.withColumn("job", F.lit(transaction.job)), transaction.spark)
+
+
+def _rewrite(
+    transaction: Transaction, table: Table, folders: list[str], keys: DataFrame, rows: DataFrame | None
+) -> None:
     def changed(stored: DataFrame) -> DataFrame:
         others = join_groups(stored, keys, keys.columns, "left_anti")
         return others if rows is None else others.unionByName(rows, allowMissingColumns=True)
 
-    if folders := _folders_holding(transaction, table, keys):
-        transaction.keep(table, changed, folders)
-    elif rows is not None:
-        transaction.append(table, rows)
+    transaction.keep(table, changed, folders)
 
 
 def _folders_holding(transaction: Transaction, table: Table, keys: DataFrame) -> list[str]:
-    """The bounds of the first key column reach the scan, so only the footers of other key ranges are read.
-
-    All attached data counts as one folder.
-    """
-    if not (folders := transaction.folders(table)):
+    """The bounds of the first key column reach the scan, so only the footers of other key ranges are read."""
+    if not transaction.folders(table):
         return []
     lead = F.col(keys.columns[0])
     lowest, highest = (keys.agg(bound(lead)).scalar() for bound in (F.min, F.max))
     nearby = transaction.read(table).where(lead.between(lowest, highest) | lead.isNull())
     located = nearby.select(*keys.columns, F.input_file_name().alias("file"))
-    files = join_groups(located, keys, keys.columns, "left_semi").select("file").distinct()
+    return _folders_of(transaction, table, join_groups(located, keys, keys.columns, "left_semi"))
+
+
+def _folders_of(transaction: Transaction, table: Table, located: DataFrame) -> list[str]:
+    """The table's folders in which the rows have their `file`. All attached data counts as one folder."""
+    files, folders = located.select("file").distinct(), transaction.folders(table)
     found = {folder for (folder,) in files.select(F.regexp_extract("file", _FOLDER_OF_FILE, 1)).collect()}
     is_in_attached = not found <= set(folders)
     return [folder for folder in folders if folder in found or (is_in_attached and urlparse(folder).scheme)]
