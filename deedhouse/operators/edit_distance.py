@@ -4,26 +4,41 @@ Two edits leave one of three segments of a text untouched, so texts can be bucke
 Feng, "Pass-Join", 2011). A common segment, such as `PARTNERS LP`, makes a crowded bucket. Its texts agree on that
 segment, so the same argument applies to what is left of them, and the bucket is split again until none is crowded.
 
+Every split multiplies a bucket's rows, and the more texts there are, the more buckets need one. Spark therefore splits
+only those that are too large for a task, and shuffles the buckets once. All finer splits are made within the tasks.
+
 A row of a bucket stands for a `text`, of which the `rest` is not yet known to match. A text is an `anchor` for its
-own length; it also visits the anchors that are shorter than it by a `surplus` of one or two characters.
+own length; it also visits the anchors that are shorter than it by a `surplus` of one or two characters. `length` is
+that of the anchors' rests.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedhouse.operators.edit_buckets import HASH_BITS, MAX_EDITS, candidate_pairs
 from deedhouse.operators.grouping import join_groups
 from deedhouse.sources.folders import materialize
 
-MAX_EDITS = 2
 # The most anchors that a text is compared with in one bucket. Fuller buckets are split, not cut short.
 ANCHORS_PER_BUCKET = 64
+# The most rows of a bucket that a task holds in memory. Fuller buckets are split before the shuffle.
+ROWS_PER_BUCKET = 200_000
+
+# A text makes eleven rows, so a task sorts about 100 MB.
+_TEXTS_PER_TASK = 100_000
+# A split makes at most four rows of one, so the average counter reaches a sixteenth of its limit.
+_COUNTER_ROOM_PER_ROW = 64
 
 
 def near_pairs(
-    rows: DataFrame, column: str, within: Sequence[str] = (), anchors_per_bucket: int = ANCHORS_PER_BUCKET
+    rows: DataFrame,
+    column: str,
+    within: Sequence[str] = (),
+    anchors_per_bucket: int = ANCHORS_PER_BUCKET,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """The pairs `text_a` < `text_b` of a column's values at Levenshtein `distance` 1 or 2.
 
@@ -31,39 +46,67 @@ def near_pairs(
     """
     scope = F.struct(*within) if within else F.lit(0)
     texts = rows.select(scope.alias("scope"), F.col(column).alias("text")).where(F.col("text") != "").distinct()
-    start = {"bucket": F.xxhash64("scope"), "rest": F.col("text"), "surplus": F.lit(0), "anchor": F.lit(True)}
-    crowded, settled = texts.withColumns(start), []
-
-    def settle(buckets: DataFrame, can_split: Column) -> DataFrame:
-        sized = materialize(_promising_buckets(buckets))
-        is_crowded = (F.col("n_anchors") > anchors_per_bucket) & can_split
-        settled.append(sized.where(~is_crowded))
-        return sized.where(is_crowded)
-
-    if within:
-        crowded = settle(crowded, can_split=F.lit(True))
-    crowded = _split_by_length(crowded)
-    while not settled or not crowded.isEmpty():
-        # Anchors with no more than two characters left all match each other, so a split would gain nothing.
-        crowded = settle(_split_by_segment(crowded), can_split=F.length("rest") - F.col("surplus") > MAX_EDITS)
-    return _verified_pairs(reduce(DataFrame.unionByName, settled))
+    texts = texts.withColumn("bucket", F.xxhash64("scope"))
+    if not within:
+        return _verified_pairs(_candidates(materialize(texts), anchors_per_bucket, rows_per_bucket))
+
+    sizes = texts.groupBy("bucket").agg(F.count("*").alias("n_texts")).where("n_texts > 1")
+    sized, is_crowded = materialize(join_groups(texts, sizes, ["bucket"])), F.col("n_texts") > anchors_per_bucket
+    few, crowded = sized.where(~is_crowded), sized.where(is_crowded)
+    others = few.select("bucket", "scope", F.col("text").alias("other"))
+    candidates = few.join(others, ["bucket", "scope"]).where("text < other").select("text", "other")
+    if not crowded.isEmpty():
+        candidates = candidates.union(_candidates(crowded, anchors_per_bucket, rows_per_bucket))
+    return _verified_pairs(candidates)
+
+
+def _candidates(texts: DataFrame, anchors_per_bucket: int, rows_per_bucket: int) -> DataFrame:
+    """Each `text` with every `other` of its scope that is near it and a few that are not, in at least one order."""
+    n_texts = texts.count()
+    n_tasks = max(n_texts // _TEXTS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
+    rows = _split_to_fit(_split_by_length(texts), n_texts * (MAX_EDITS + 1), rows_per_bucket)
+    # Buckets that get the same number are searched as one, which loses no pair.
+    number = F.shiftleft(F.col("length").cast("bigint"), HASH_BITS) + F.shiftrightunsigned("bucket", 64 - HASH_BITS)
+    numbered = rows.select(number.alias("bucket"), "scope", "text", "rest", "anchor")
+    pairs = numbered.repartition(n_tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        partial(candidate_pairs, anchors_per_bucket=anchors_per_bucket),
+        texts.selectExpr("scope", "text", "scope AS other_scope", "text AS other").schema,
+    )
+    return pairs.where("scope = other_scope").select("text", "other")
 
 
-def _split_by_length(rows: DataFrame) -> DataFrame:
-    surpluses = F.sequence(F.lit(0), F.least(F.length("text") - 1, F.lit(MAX_EDITS)))
-    return rows.withColumn("surplus", F.explode(surpluses)).withColumns(
-        {"bucket": F.xxhash64("bucket", F.length("text") - F.col("surplus")), "anchor": F.col("surplus") == 0}
+def _split_to_fit(rows: DataFrame, n_rows: int, rows_per_bucket: int) -> DataFrame:
+    """Split all buckets once, and again while they are too large. Many share a counter, which keeps the counts few."""
+    settled = []
+    while True:
+        rows, n_counters = _split_by_segment(rows), 1 + n_rows * _COUNTER_ROOM_PER_ROW // rows_per_bucket
+        # Anchors with no more than two characters left all match each other, so a split would gain nothing.
+        counter = F.when(F.col("length") > MAX_EDITS, F.pmod("bucket", F.lit(n_counters)))
+        counts = rows.groupBy(counter.alias("counter")).count().dropna()
+        overfull = materialize(counts.where(F.col("count") > rows_per_bucket).select("counter"))
+        if overfull.isEmpty():
+            return reduce(DataFrame.unionByName, settled, rows)
+        settled.append(rows.join(F.broadcast(overfull), counter == F.col("counter"), "left_anti"))
+        rows = materialize(rows.join(F.broadcast(overfull), counter == F.col("counter"), "left_semi"))
+        n_rows = rows.count()
+
+
+def _split_by_length(texts: DataFrame) -> DataFrame:
+    surpluses = F.sequence(F.lit(0), F.least(F.length("rest") - 1, F.lit(MAX_EDITS)))
+    rows = texts.withColumn("rest", F.make_valid_utf8("text")).withColumn("surplus", F.explode(surpluses))
+    return rows.withColumn("length", F.length("rest") - F.col("surplus")).withColumns(
+        {"bucket": F.xxhash64("bucket", "length"), "anchor": F.col("surplus") == 0}
     )
 
 
 def _split_by_segment(rows: DataFrame) -> DataFrame:
     """Put each row into one sub-bucket for every place where an anchor's untouched segment could lie in its rest.
 
-    That is the start, the end, or, if one edit falls on either side, the middle shifted by at most one character.
+    That is the start, the end, or, if one edit falls on either side, the middle shifted by at most one character. A
+    shift to the left needs equally long texts, and is one to the right when the other text is the anchor.
     """
-    surplus = F.col("surplus")
-    anchor_length = F.length("rest") - surplus
-    first_cut, second_cut = ((anchor_length * thirds / 3).cast("int") for thirds in (1, 2))
+    surplus, length = F.col("surplus"), F.col("length")
+    first_cut, second_cut = ((length * thirds / 3).cast("int") for thirds in (1, 2))
 
     def place(segment: int, start: Column, end: Column, shift: Column) -> Column:
         fields = {"segment": F.lit(segment), "start": start + shift, "end": end + shift, "shift": shift}
@@ -71,30 +114,23 @@ def _split_by_segment(rows: DataFrame) -> DataFrame:
 
     places = F.array(
         place(0, F.lit(0), first_cut, F.lit(0)),
-        *[place(1, first_cut, second_cut, F.lit(shift)) for shift in (-1, 0, 1)],
-        place(2, second_cut, anchor_length, surplus),
+        *[place(1, first_cut, second_cut, F.lit(shift)) for shift in (0, 1)],
+        place(2, second_cut, length, surplus),
     )
-    is_possible = (F.col("segment") != 1) | ((F.abs(surplus - F.col("shift")) <= 1) & (F.col("start") >= 0))
-    matched = F.substr("rest", F.col("start") + 1, F.col("end") - F.col("start"))
+    is_possible = (F.col("segment") != 1) | (surplus - F.col("shift") <= 1)
+    n_matched = F.col("end") - F.col("start")
     return rows.select("*", F.inline(places)).where(is_possible).select(
-        F.xxhash64("bucket", "segment", matched).alias("bucket"),
+        F.xxhash64("bucket", "segment", F.substr("rest", F.col("start") + 1, n_matched)).alias("bucket"),
         "scope",
         "text",
         F.concat(F.left("rest", "start"), F.substr("rest", F.col("end") + 1)).alias("rest"),
         surplus,
+        (length - n_matched).alias("length"),
         (F.col("anchor") & (F.col("shift") == 0)).alias("anchor"),
     )
 
 
-def _promising_buckets(rows: DataFrame) -> DataFrame:
-    """The rows of buckets that can hold a pair, with their bucket's `n_anchors`."""
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.count_if("anchor").alias("n_anchors"))
-    return join_groups(rows, sizes.where("n_rows > 1 AND n_anchors > 0").drop("n_rows"), ["bucket"])
-
-
-def _verified_pairs(rows: DataFrame) -> DataFrame:
-    anchors = rows.where("anchor").select("bucket", "scope", F.col("text").alias("other"))
-    candidates = rows.join(anchors, ["bucket", "scope"]).where(~F.col("anchor") | (F.col("text") < F.col("other")))
+def _verified_pairs(candidates: DataFrame) -> DataFrame:
     measured = candidates.select(
         F.least("text", "other").alias("text_a"),
         F.greatest("text", "other").alias("text_b"),

@@ -15,6 +15,7 @@ from deedhouse.operators.edit_distance import near_pairs
 from deedhouse.operators.medians import summarize
 from deedhouse.operators.numbering import with_new_keys, with_position
 from tests.building import bag
+from tests.plans import rows_shuffled
 
 
 def rows_of(spark, names, rows):
@@ -115,3 +116,18 @@ def test_near_pairs_stay_within_their_scope(spark, anchors_per_bucket):
     rows = [(1, "LEE KIM"), (1, "LEE KIN"), (2, "LEE KIT"), (3, "LEE KIM"), (3, "LEE KIN"), (3, "L"), (3, "LEE")]
     found = near_pairs(rows_of(spark, "deed name", rows), "name", ["deed"], anchors_per_bucket)
     assert bag(found) == {("LEE KIM", "LEE KIN", 1): 1, ("L", "LEE", 2): 1}
+
+
+def test_crowded_buckets_add_no_shuffled_or_written_rows(spark, written_plans):
+    names = spark.range(3000).selectExpr("concat(left(md5(CAST(id AS STRING)), 7), ' PROPERTY PARTNERS LP') AS name")
+    assert rows_shuffled(near_pairs(names, "name", anchors_per_bucket=3)) < 12 * 3000
+    assert len(written_plans) == 2
+
+
+def test_near_pairs_miss_nothing_in_buckets_too_large_for_a_task_or_a_batch(spark, settings, written_plans):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    draw = random.Random(7)
+    texts = {"".join(draw.choices("ab𝔁\0", k=draw.randint(1, 5))) + draw.choice(["", " LP"]) for _ in range(300)}
+    expected = {(a, b, d): 1 for a, b in combinations(sorted(texts), 2) if (d := distance(a, b)) <= 2}
+    found = near_pairs(rows_of(spark, "name", zip(texts)), "name", anchors_per_bucket=4, rows_per_bucket=60)
+    assert bag(found) == expected and len(written_plans) > 2
