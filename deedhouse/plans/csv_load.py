@@ -21,6 +21,7 @@ from deedhouse.sources.csv_folder import (
     VERSION_COLUMNS,
     FileVersion,
     list_files,
+    packing_small_files,
     records_of,
     rewritten_files,
     without_replaced_exports,
@@ -60,7 +61,8 @@ def load_csv_folder(
 def unseen_files(listed: DataFrame, stored: Snapshot, order: Sequence[str]) -> Iterator[FileVersion]:
     """The listed versions that no load has met, in `order`. They are fetched from Spark one partition at a time."""
     unseen = listed.join(stored.read(LOADED_FILES), VERSION_COLUMNS, "left_anti").orderBy(*order)
-    return without_replaced_exports(stored.spark, map(FileVersion._make, unseen.toLocalIterator()))
+    with packing_small_files(stored.spark):
+        return without_replaced_exports(stored.spark, map(FileVersion._make, unseen.toLocalIterator()))
 
 
 def merge_files(
@@ -82,8 +84,10 @@ def merge_files(
     last_id = highest("file_id", earlier) if transaction.has_table(LOADED_FILES) else 0
     numbered = [{"file_id": file_id, **file._asdict()} for file_id, file in enumerate(files, last_id + 1)]
     listed = spark.createDataFrame(pa.Table.from_pylist(numbered))
-    records = records_of(spark, files).join(F.broadcast(listed), VERSION_COLUMNS)
-    checked = materialize(check_csv_records(records.select("file_id", "record", F.xxhash64("record").alias("hash"))))
+    with packing_small_files(spark):
+        records = records_of(spark, files).join(F.broadcast(listed), VERSION_COLUMNS)
+        hashed = records.select("file_id", "record", F.xxhash64("record").alias("hash"))
+        checked = materialize(check_csv_records(hashed))
 
     # A sum of hashes can be taken in splits. It ignores the order of the records, as a load does.
     digests = checked.groupBy("file_id").agg(F.sum(F.col("hash").cast("decimal(38,0)")).cast("string").alias("digest"))

@@ -2,12 +2,14 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from deedhouse.session import default_settings
 from deedhouse.sources.csv_files import CLOSES_FIELD, OPENS_FIELD, STAYS_IN_FIELD, file_records, is_stale_export
 from deedhouse.sources.folders import materialize
 
@@ -18,6 +20,8 @@ CSV_SUFFIXES = (".csv", ".CSV")
 VERSION_SCHEMA = "file_name string, n_bytes bigint, modified_micros bigint"
 
 _SPLIT = ["file", "split_start"]
+# What opening a file counts for when files are dealt out to tasks. Spark's 4 MB would make a task of every 32 files.
+_OPEN_COST_BYTES = 32 * 1024
 
 
 class FileVersion(NamedTuple):
@@ -31,6 +35,17 @@ class FileVersion(NamedTuple):
 VERSION_COLUMNS = list(FileVersion._fields)
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which the number of tasks that list or read files follows the cores and the bytes, not the files."""
+    return default_settings(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        },
+    )
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `FileVersion` of every non-empty CSV file below a folder. None is opened."""
     pattern = f"*{{{','.join(CSV_SUFFIXES)}}}"
@@ -40,8 +55,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def rewritten_files(spark: SparkSession, files: Sequence[FileVersion]) -> set[FileVersion]:
     """Those of one or more files whose path shows another version by now. None is opened."""
-    listing = spark.read.load(list(map(_literal_path, files)), "binaryFile", recursiveFileLookup=True)
-    return set(files) - {FileVersion(*file) for (file,) in listing.select(_version()).collect()}
+    with packing_small_files(spark):
+        listing = spark.read.load(list(map(_literal_path, files)), "binaryFile", recursiveFileLookup=True)
+        return set(files) - {FileVersion(*file) for (file,) in listing.select(_version()).collect()}
 
 
 def without_replaced_exports(spark: SparkSession, files: Iterable[FileVersion]) -> Iterator[FileVersion]:

@@ -160,3 +160,21 @@ def test_the_source_lists_what_spark_lists_and_delivers_only_what_is_new(spark,
 def test_a_missing_folder_is_refused(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_csv_files(str(tmp_path / "nowhere"), warehouse)
+
+
+def test_many_small_files_do_not_take_a_task_each(spark, warehouse, folder, settings):
+    settings({"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"})
+    context = spark.sparkContext
+    n_files, tracker = 40 * context.defaultParallelism, context.statusTracker()
+    for n in range(n_files):
+        (folder / f"{n}.csv").write_text(f"header\n{n},t,LEE,,,10,")
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        assert load_csv_folder(spark, str(folder), warehouse.location) == n_files
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
+    stages = filter(None, [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds])
+    assert max(stage.numTasks for stage in stages) < n_files / 2
+    assert warehouse.read(FACT_SALES).count() == n_files
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None

@@ -8,13 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deedhouse.analytics.queries import monthly_price_trend
-from deedhouse.extract.residential import building_sheets, unreadable_numbers
+from deedhouse.extract.residential import building_attributes, building_sheets, unreadable_numbers
 from deedhouse.extract.results import result_records
 from deedhouse.extract.site import owner_histories, site_blocks
 from deedhouse.operators.grouping import join_groups
 from deedhouse.operators.records import accepted
 from deedhouse.plans.sales_load import load_staged_sales
 from deedhouse.schemas import CAPTURED_PAGES, DIM_PARCEL, FACT_SALES, SALES_UPLOAD
+from deedhouse.sources.folders import materialize
 from deedhouse.sources.tables import attach_tables, table_path
 from tests.building import sale, staged
 from tests.plans import assert_scales, final_plan, plan_of
@@ -83,3 +84,9 @@ def test_extractors_parse_each_page_once_and_shuffle_nothing(spark, small_dir, s
     assert plan.count("script|style") == 1
     assert "EqualTo(page_kind" in plan
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("read", [building_attributes, unreadable_numbers])
+def test_a_building_sheet_is_searched_in_one_place(spark, small_dir, read):
+    sheets = materialize(building_sheets(spark.read.parquet(table_path(small_dir, CAPTURED_PAGES))))
+    assert plan_of(read(sheets)).count("element_at(") == 1
