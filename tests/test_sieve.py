@@ -11,7 +11,7 @@ from deedhouse.operators.lookup import ParcelList
 from deedhouse.operators.sieve import Sieve, with_listed_keys
 from deedhouse.plans import plain_sql, queries, sales_load
 from deedhouse.plans.sales_load import load_staged_sales
-from deedhouse.schemas import DIM_PARCEL, FACT_SALES, SALES_UPLOAD
+from deedhouse.schemas import DIM_PARCEL, FACT_SALES, PARCEL_INDEX, SALES_UPLOAD
 from deedhouse.sources.folders import materialize
 from deedhouse.sources.tables import attach_tables
 from tests.building import bag, sale, staged
@@ -81,3 +81,14 @@ def test_a_large_load_sifts_the_stored_facts_before_any_shuffle(warehouse, frame
 @pytest.mark.parametrize("name", ["warehouse_refresh", "enrich_requested_parcels"])
 def test_jobs_give_the_same_rows_through_sieves(spark, odd_dir, long_lists, name):
     assert assert_equals_sql(getattr(queries, name)(spark, odd_dir), getattr(plain_sql, name.upper()), odd_dir)
+
+
+def test_a_load_larger_than_the_stored_tables_builds_no_sieve_and_no_index(stock, frame, long_lists, written_plans):
+    day = date(2020, 1, 15)
+    stored_sale = {"id": 1, "sales_date": day, "owner_name": "OLD"}
+    warehouse = stock({DIM_PARCEL: [{"id": 1, "parcel_id": "a"}], FACT_SALES: [stored_sale]})
+    load_staged_sales(warehouse, frame(SALES_UPLOAD, staged(*[sale(name, day, owner="NEW") for name in "abc"])), "load")
+    assert not any("sieve_words" in plan for plan in written_plans)
+    assert warehouse.read(PARCEL_INDEX).isEmpty()
+    facts = warehouse.read(FACT_SALES).join(warehouse.read(DIM_PARCEL), "id")
+    assert bag(facts, "parcel_id", "owner_name") == {("a", "OLD"): 1, ("b", "NEW"): 1, ("c", "NEW"): 1}
